@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import month_start
+from tillhouse.functions.labels import UNKNOWN
 from tillhouse.functions.money import ratio, units_and_revenue
 from tillhouse.operators import graph
-from tillhouse.operators.cooccurrence import shared_groups
+from tillhouse.operators.cooccurrence import Groups, with_both_items
 from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.minhash import similar_pairs
@@ -21,33 +22,26 @@ BASKET = ["customer_id", "transaction_date"]
 _ARTICLE_PAIR = {"item_a": "article_a", "item_b": "article_b"}
 
 
-class Baskets:
-    """The distinct articles of every basket, worked out once.
+def _basket_groups(star: Star) -> Groups:
+    return Groups.of(star.sales().withColumnRenamed("article_id", "item"), BASKET)
 
-    ``lines`` has a row per basket and article (``item``); ``support`` counts each one's baskets.
-    """
+
+class Baskets:
+    """The distinct articles of every basket, and each article's ``support``, worked out once."""
 
     def __init__(self, star: Star):
-        sales = star.sales().select(*BASKET, F.col("article_id").alias("item"))
-        self.lines = materialize(sales.distinct())
-        self.support = materialize(self.lines.groupBy("item").agg(F.count("*").alias("support")))
+        self.groups = _basket_groups(star).stored()
+        self.support = materialize(self.groups.support())
 
     def pairs(self, min_baskets: int) -> DataFrame:
         """Articles ``item_a < item_b`` that share enough baskets, with both their supports."""
         frequent = self.support.where(F.col("support") >= min_baskets)
-        lines = lookup(self.lines, frequent, ["item"], "left_semi", spread_by=BASKET)
-        pairs = counted = materialize(shared_groups(lines, BASKET, min_baskets))
-        for side, other in ("ab", "ba"):
-            own = frequent.toDF(f"item_{side}", f"support_{side}")
-            pairs = lookup(
-                pairs, own, [f"item_{side}"], spread_by=[f"item_{other}"], key_sample=counted
-            )
-        return pairs
+        return with_both_items(materialize(self.groups.pairs(min_baskets)), frequent)
 
     def with_lift(self, pairs: DataFrame) -> DataFrame:
         """Add how many times more often a pair meets than it would by chance."""
-        baskets = self.lines.select(BASKET).distinct().agg(F.count("*")).scalar()
-        return pairs.withColumn("lift", F.expr("shared / support_a / support_b") * baskets)
+        lift = F.expr("shared / support_a / support_b") * self.groups.count()
+        return pairs.withColumn("lift", lift)
 
 
 def _as_edges(pairs: DataFrame) -> DataFrame:
@@ -56,14 +50,17 @@ def _as_edges(pairs: DataFrame) -> DataFrame:
 
 def basket_profile(star: Star) -> DataFrame:
     """The size and value of baskets by month and channel; ``Mixed`` if their channels differ."""
-    channels = F.collect_set(star.channel_name())
+    # Channels are compared by their place in this list: numbers keep the aggregate in a hash table.
+    names = F.lit(sorted({*star.channel_names.values(), UNKNOWN}))
+    place = F.array_position(names, star.channel_name()).cast("int")
+    shared_channel = F.when(F.min(place) == F.max(place), F.element_at(names, F.min(place)))
     baskets = (
         star.sales()
         .groupBy(BASKET)
         .agg(
             *units_and_revenue(),
             F.count_distinct("article_id").alias("articles"),
-            F.when(F.size(channels) == 1, channels[0]).otherwise("Mixed").alias("basket_channel"),
+            shared_channel.otherwise("Mixed").alias("basket_channel"),
         )
     )
     count = F.count("*")
@@ -97,7 +94,7 @@ def articles_bought_together(star: Star, min_baskets: int = 5) -> DataFrame:
 def frequent_article_sets(star: Star, min_baskets: int = 10, max_size: int = 4) -> DataFrame:
     """Outfits: sets of two to ``max_size`` articles that enough baskets hold in full."""
     baskets = Baskets(star)
-    sets = frequent_sets(baskets.lines, BASKET, baskets.pairs(min_baskets), min_baskets, max_size)
+    sets = frequent_sets(baskets.groups, baskets.pairs(min_baskets), min_baskets, max_size)
     return sets.selectExpr(
         "array_join(items, '|') AS article_ids", "size(items) AS set_size", "shared AS baskets"
     )
@@ -107,14 +104,14 @@ def similar_articles(
     star: Star, threshold: Fraction = Fraction(1, 5), min_buyers: int = 5
 ) -> DataFrame:
     """Pairs of articles bought by largely the same customers. A few pairs may be missed."""
-    audiences = star.sales().selectExpr("article_id AS item", "customer_id AS member").distinct()
-    pairs = similar_pairs(materialize(audiences), threshold, min_buyers)
+    audiences = star.sales().selectExpr("article_id AS item", "customer_id AS member")
+    pairs = similar_pairs(audiences, threshold, min_buyers)
     return pairs.withColumnsRenamed({**_ARTICLE_PAIR, "shared": "shared_buyers"})
 
 
 def article_centrality(star: Star, min_baskets: int = 5, iterations: int = 20) -> DataFrame:
     """Rank articles by their weighted PageRank in the network of joint purchases."""
-    edges = _as_edges(Baskets(star).pairs(min_baskets))
+    edges = _as_edges(_basket_groups(star).pairs(min_baskets))
     return graph.pagerank(edges, iterations).withColumnRenamed("node", "article_id")
 
 

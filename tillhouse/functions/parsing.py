@@ -12,6 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.functions.labels import UNKNOWN
 from tillhouse.schemas import PRICE
 
 # The spellings of "no value" that spreadsheets and data frame libraries write. Case matters.
@@ -57,6 +58,11 @@ def present(name: str, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
     return F.expr(f"CASE WHEN NOT {_is_missing(name, tokens)} THEN {quoted(name)} END")
 
 
+def label(name: str, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
+    """The text exactly as written, or ``Unknown`` if it is missing."""
+    return F.expr(f"IF(NOT {_is_missing(name, tokens)}, {quoted(name)}, '{UNKNOWN}')")
+
+
 def padded_id(
     name: str, width: int = ARTICLE_ID_WIDTH, tokens: Iterable[str] = MISSING_TOKENS
 ) -> Column:

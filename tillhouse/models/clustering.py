@@ -53,7 +53,8 @@ def cluster_customers(star: Star, clusters: int = 6, seed: int = 0) -> DataFrame
     placed = assigned.join(F.broadcast(means), "cluster_no").selectExpr(
         "profile", "cluster_no", f"sqrt(aggregate({squares}, 0D, (sum, x) -> sum + x)) AS distance"
     )
-    return lookup(buyers, materialize(placed), ["profile"], spread_by=["customer_id"]).drop("profile")
+    clustered = lookup(buyers, materialize(placed), ["profile"], spread_by=["customer_id"])
+    return clustered.drop("profile")
 
 
 def _assign(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
@@ -68,7 +69,8 @@ def _assign(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
     learner = KMeans(k=clusters, weightCol="weight", predictionCol="cluster_no", maxIter=100)
     # Once in a while k-means ends with an empty cluster; another start then helps.
     for start in range(seed, seed + _MAX_STARTS):
-        assigned = materialize(learner.setSeed(start).fit(points).transform(points).drop("features"))
+        model = learner.setSeed(start).fit(points)
+        assigned = materialize(model.transform(points).drop("features"))
         if assigned.select("cluster_no").distinct().count() == clusters:
             return assigned
     raise RuntimeError(f"{_MAX_STARTS} starts of k-means all left a cluster empty")

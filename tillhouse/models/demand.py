@@ -57,6 +57,7 @@ def _cases(series: DataFrame, origins: list[int], horizon_weeks: int) -> DataFra
     level = _mean("origin", 4)
     target_last_year = _mean(f"greatest(origin, origin - horizon + {YEAR_WEEKS - 2})", 5)
     level_last_year = _mean(f"origin + {YEAR_WEEKS}", 4)
+    has_last_year = f"first_week >= origin + {YEAR_WEEKS + 4}"
     return (
         series.withColumn("origin", F.explode(F.lit(origins)))
         .where("first_week >= origin")
@@ -68,8 +69,7 @@ def _cases(series: DataFrame, origins: list[int], horizon_weeks: int) -> DataFra
             f"{level} AS level",
             f"{_mean('origin', 2)} - {level} AS momentum",
             f"IF(first_week >= origin + 13, {_mean('origin', 13)} - {level}, 0) AS reversion",
-            f"IF(first_week >= origin + {YEAR_WEEKS + 4}, {target_last_year} - {level_last_year}, 0)"
-            " AS season",
+            f"IF({has_last_year}, {target_last_year} - {level_last_year}, 0) AS season",
             "coalesce(weekly[origin - horizon], 0) AS actual_units",
             "first_week >= origin + 4 AS is_established",
         )

@@ -1,23 +1,27 @@
-"""Measuring the data on its way in: column profiles, row counts per stage and repeated ids."""
+"""Measuring the data on its way in: column profiles, counts per stage, repeated and unknown ids."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import or_zero
+from tillhouse.functions.money import or_zero, units_and_revenue
 from tillhouse.functions.parsing import quoted
 from tillhouse.operators.cleaning import (
     DEFAULT_RULES,
     CleaningRules,
     clean_dimension,
     is_complete,
+    type_transactions,
 )
-from tillhouse.operators.triage import triage_sources
+from tillhouse.operators.constraints import FOREIGN_KEYS, key_usage, mark_orphans
+from tillhouse.operators.star import build_dimension, distinct_days
+from tillhouse.operators.triage import triage, triage_sources
 from tillhouse.schemas import DIMENSIONS, Source, SourceRows
+from tillhouse.sources.scratch import materialize
 
 
 def value_counts(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -26,20 +30,22 @@ def value_counts(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     return cells.groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
 
 
+def _with_every_column(totals: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Add an empty row per ``column_name``, so that each is reported even without data."""
+    one_row = totals.sparkSession.range(1, numPartitions=1)
+    listed = one_row.select(F.explode(F.lit(list(names))).alias("column_name"))
+    return totals.unionByName(listed, allowMissingColumns=True)
+
+
 def profile_columns(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Rows, nulls, exact distinct values and lengths of each text field, from one scan."""
-    # Counts of zero keep a field in the profile when there are no rows at all.
-    nothing = rows.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(fields))).alias("column_name"), F.lit(0).alias("row_count")
-    )
     count, length = F.col("row_count"), F.length("value")
     return (
-        value_counts(rows, fields)
-        .unionByName(nothing, allowMissingColumns=True)
+        _with_every_column(value_counts(rows, fields), fields)
         .groupBy("column_name")
         .agg(
-            F.sum(count).alias("row_count"),
-            F.sum(F.when(F.col("value").isNull(), count)).alias("missing_count"),
+            or_zero(F.sum(count)).alias("row_count"),
+            or_zero(F.sum(F.when(F.col("value").isNull(), count))).alias("missing_count"),
             F.count("value").alias("distinct_count"),
             or_zero(F.max(length)).alias("max_length"),
             or_zero(F.sum(length * count)).alias("total_length"),
@@ -94,3 +100,42 @@ def stage_counts(sources: SourceRows, rules: CleaningRules = DEFAULT_RULES) -> D
             'fact_sales', 'loaded', valid)""")
     )
     return reduce(DataFrame.union, stages).toDF("table_name", "stage", "row_count")
+
+
+def foreign_key_report(sources: SourceRows, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """For each foreign key, the rows, distinct values and revenue that its dimension lacks.
+
+    Stage ``clean`` checks all clean transactions, and stage ``fact`` those that a load accepts.
+    """
+    articles, customers = (build_dimension(sources.of(s), s, rules) for s in DIMENSIONS)
+    triaged = triage(type_transactions(sources.transactions, rules), articles, customers)
+    fact_price = F.when(F.col("reason").isNull(), F.col("price"))
+    usage = materialize(
+        key_usage(
+            triaged.where(is_complete()),
+            *units_and_revenue(),
+            F.count(fact_price).alias("fact_units"),
+            F.sum(fact_price).alias("fact_revenue"),
+        )
+    )
+    dimensions = {
+        "dim_articles": articles,
+        "dim_customers": customers,
+        "dim_date": distinct_days(usage.dropna(subset="transaction_date")),
+    }
+
+    def of_orphans(amount: str) -> Column:
+        return or_zero(F.sum(F.when(F.col("is_orphan"), F.col(amount))))
+
+    stages = "stack(2, 'clean', units, revenue, 'fact', fact_units, fact_revenue)"
+    return (
+        _with_every_column(mark_orphans(usage, dimensions), FOREIGN_KEYS)
+        .selectExpr(f"{stages} AS (stage, units, revenue)", "column_name", "is_orphan")
+        .groupBy("stage", "column_name")
+        .agg(
+            or_zero(F.sum("units")).alias("checked_rows"),
+            of_orphans("units").alias("orphan_rows"),
+            F.count_if(F.expr("is_orphan AND units > 0")).alias("orphan_keys"),
+            of_orphans("revenue").cast("double").alias("orphan_revenue"),
+        )
+    )

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse.functions import parsing
-from tillhouse.functions.labels import AGE_BANDS, UNKNOWN, age_group
+from tillhouse.functions.labels import AGE_BANDS, age_group
 from tillhouse.functions.parsing import quoted
 from tillhouse.schemas import (
     ARTICLES,
     CUSTOMERS,
     DIM_ARTICLES,
+    DIM_CUSTOMERS,
     INT,
     PURCHASE_COLUMNS,
     TRANSACTIONS,
@@ -47,7 +48,7 @@ class CleaningRules:
         return parsing.present(name, self.missing_tokens)
 
     def label(self, name: str) -> Column:
-        return F.coalesce(self.text(name), F.lit(UNKNOWN))
+        return parsing.label(name, self.missing_tokens)
 
     def key(self, name: str) -> Column:
         """An id as the warehouse stores it: padded for articles, as written for customers."""
@@ -103,24 +104,27 @@ def clean_articles(
             return parsing.rounded_int(column.name)
         return rules.label(column.name)
 
-    return raw.select(*keep, *(cleaned(column).alias(column.name) for column in DIM_ARTICLES))
+    typed = raw.withColumns({column.name: cleaned(column) for column in DIM_ARTICLES})
+    return typed.selectExpr(*keep, *DIM_ARTICLES.names)
 
 
 def clean_customers(
     raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, keep: Sequence[str] = FILE_ORDER
 ) -> DataFrame:
     """Type the numbers, default the two labels and add the age band. No row is dropped."""
-    typed = with_fields(normalize_headers(raw), CUSTOMERS.fields[1:]).select(
-        *keep,
-        rules.key("customer_id").alias("customer_id"),
-        parsing.number("fn").alias("fn"),
-        parsing.number("active").alias("active"),
-        rules.label("club_member_status").alias("club_member_status"),
-        rules.label("fashion_news_frequency").alias("fashion_news_frequency"),
-        parsing.number("age").alias("age"),
-        rules.text("postal_code").alias("postal_code"),
+    typed = with_fields(normalize_headers(raw), CUSTOMERS.optional).withColumns(
+        {
+            "customer_id": rules.key("customer_id"),
+            "fn": parsing.number("fn"),
+            "active": parsing.number("active"),
+            "club_member_status": rules.label("club_member_status"),
+            "fashion_news_frequency": rules.label("fashion_news_frequency"),
+            "age": parsing.number("age"),
+            "postal_code": rules.text("postal_code"),
+        }
     )
-    return typed.withColumn("age_group", age_group(F.col("age"), rules.age_bands))
+    banded = typed.withColumn("age_group", age_group(F.col("age"), rules.age_bands))
+    return banded.selectExpr(*keep, *DIM_CUSTOMERS.names)
 
 
 def clean_dimension(

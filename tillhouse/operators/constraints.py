@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import parsing
-from tillhouse.functions.money import or_zero, units_and_revenue
 from tillhouse.operators.cleaning import (
     DEFAULT_RULES,
     CleaningRules,
@@ -100,49 +99,31 @@ def require_primary_key(rows: DataFrame, table: str, key: str) -> int:
     return total
 
 
-def check_foreign_keys(purchases: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """For each foreign key, the rows, distinct values and revenue that its dimension lacks.
-
-    ``dimensions`` holds the three tables by name. One scan totals the purchases by every key
-    value, and only those totals are joined.
-    """
-    values = ", ".join(f"'{name}', CAST({name} AS STRING)" for name in FOREIGN_KEYS)
-    used = (
-        purchases.selectExpr(f"stack({len(FOREIGN_KEYS)}, {values}) AS (name, value)", "price")
-        .groupBy("name", "value")
-        .agg(*units_and_revenue())
+def key_usage(purchases: DataFrame, *aggregates: Column) -> DataFrame:
+    """``aggregates`` for each ``value`` of each foreign key (``column_name``), from one scan."""
+    totals = purchases.groupingSets([[name] for name in FOREIGN_KEYS], *FOREIGN_KEYS).agg(
+        F.coalesce(*(F.when(F.grouping(n) == 0, n) for n in FOREIGN_KEYS)).alias("column_name"),
+        *aggregates,
     )
+    value = F.coalesce(*(F.col(name).cast("string") for name in FOREIGN_KEYS))
+    return totals.withColumn("value", value)
+
+
+def mark_orphans(usage: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Add ``is_orphan`` to ``key_usage``. ``dimensions`` holds the three tables by name."""
     keys = (
         dimensions[table].selectExpr(
-            f"'{name}' AS name", f"CAST({key} AS STRING) AS value", "true AS is_known"
+            f"'{name}' AS column_name", f"CAST({key} AS STRING) AS value", "false AS is_orphan"
         )
         for name, (table, key) in FOREIGN_KEYS.items()
     )
-
-    def result(name: str) -> Column:
-        checked = F.col("name") == name
-        orphan = checked & F.col("is_known").isNull()
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            or_zero(F.sum(F.when(checked, F.col("units")))).alias("checked_rows"),
-            or_zero(F.sum(F.when(orphan, F.col("units")))).alias("orphan_rows"),
-            F.count_if(orphan).alias("orphan_keys"),
-            or_zero(F.sum(F.when(orphan, F.col("revenue")))).cast("double").alias("orphan_revenue"),
-        )
-
-    # One ungrouped aggregate, so that every key has its row even if there are no purchases.
-    return (
-        used.join(reduce(DataFrame.unionByName, keys), ["name", "value"], "left")
-        .agg(F.array(*map(result, FOREIGN_KEYS)).alias("results"))
-        .select(F.inline("results"))
-    )
+    known = reduce(DataFrame.unionByName, keys)
+    return usage.join(known, ["column_name", "value"], "left").fillna(True, "is_orphan")
 
 
 def require_foreign_keys(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> None:
     """Raise ``ConstraintError`` if a fact names an article, customer or day that is not stored."""
-    broken = check_foreign_keys(facts, dimensions).where("orphan_rows > 0").collect()
+    usage = mark_orphans(key_usage(facts, F.count("*").alias("units")), dimensions)
+    broken = usage.where("is_orphan").groupBy("column_name").sum("units").collect()
     if broken:
-        raise ConstraintError(
-            Violation("fact_sales", row.column_name, "foreign_key", row.orphan_rows)
-            for row in broken
-        )
+        raise ConstraintError(Violation("fact_sales", name, "foreign_key", n) for name, n in broken)

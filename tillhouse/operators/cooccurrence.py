@@ -1,108 +1,154 @@
 """Counting exactly how many groups two items share, such as baskets for two articles.
 
-A self-join on the group would give one task every pair of a huge group. Two things prevent that:
+A self-join on the group would hand one task every pair of a huge group. Here a group is only ever
+held as an array of bounded length, so an ordinary row causes a bounded amount of work. Groups
+beyond that bound are not dropped, but treated in two exact ways:
 
 * A pair that shares ``t`` groups still shares one after each item sets its ``t - 1`` largest
-  groups aside. Memberships set aside this way are never paired up; they are only probed for pairs
-  found elsewhere (prefix filtering; Chaudhuri, Ganti and Kaushik, ICDE 2006).
-* What remains of a large group is cut into chunks, and tasks work on two chunks at a time.
+  groups aside. Memberships set aside are never paired up; they are only probed for pairs found
+  elsewhere (prefix filtering; Chaudhuri, Ganti and Kaushik, ICDE 2006).
+* What then remains of a large group is cut into chunks, and tasks take two chunks at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import lookup, shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
 CHUNK_ITEMS = 128
 PAIR = ["item_a", "item_b"]
 
 
-def shared_groups(
-    members: DataFrame, group: Sequence[str], min_shared: int, chunk_items: int = CHUNK_ITEMS
-) -> DataFrame:
-    """Pairs ``item_a < item_b`` with the number of groups ``shared``, if at least ``min_shared``.
+@dataclass(frozen=True)
+class Groups:
+    """Groups of distinct items.
 
-    ``members`` has one row per ``item`` and ``group``. It is read several times.
+    ``small`` has one array of ``members`` per group of up to ``chunk_items`` rows. ``large`` has
+    the other groups, if there are any, as one row per ``key`` and ``item`` with the group's size.
     """
-    group = list(group)
-    large = _large_groups(members, group, chunk_items)
-    if large.isEmpty():
-        chunks = members.groupBy(group).agg(F.collect_list("item").alias("items"))
-        return _count(_pairs_inside(chunks)).where(F.col("shared") >= min_shared)
-
-    sized = lookup(members, materialize(large), group, "left", spread_by=["item"])
-    in_large = materialize(sized.where("size IS NOT NULL"))
-    largest_first = Window.partitionBy("item").orderBy(F.desc("size"), *group)
-    set_aside = materialize(
-        in_large.withColumn("place", F.row_number().over(largest_first))
-        .where(F.col("place") < min_shared)
-        .select("item", *group)
-    )
-    remaining = materialize(members.join(set_aside, ["item", *group], "left_anti"))
-    found = materialize(_count(_pairs_by_chunks(remaining, group, chunk_items)))
-    return (
-        found.unionByName(_count(_probe(found, set_aside, in_large, group)))
-        .groupBy(PAIR)
-        .agg(F.sum("shared").alias("shared"))
-        .where(F.col("shared") >= min_shared)
-    )
-
 
-def _large_groups(members: DataFrame, group: list[str], chunk_items: int) -> DataFrame:
-    return members.groupBy(group).agg(F.count("*").alias("size")).where(F.col("size") > chunk_items)
-
-
-def _count(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy(
+    small: DataFrame
+    large: DataFrame | None
+    key: list[str]
+    chunk_items: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: Sequence[str], chunk_items: int = CHUNK_ITEMS) -> Groups:
+        """Group the ``item`` of each row by ``key``. Rows may repeat."""
+        key = list(key)
+        rows = materialize(rows.select(*key, "item"))
+        sizes = rows.groupBy(key).agg(F.count("*").alias("size"))
+        oversized = sizes.where(F.col("size") > chunk_items)
+        large = None
+        if not oversized.isEmpty():
+            oversized = materialize(oversized)
+            rows = rows.distinct()
+            large = materialize(lookup(rows, oversized, key, spread_by=["item"]))
+            rows = lookup(rows, oversized, key, "left_anti", spread_by=["item"])
+        small = rows.groupBy(key).agg(F.collect_set("item").alias("members")).select("members")
+        return cls(small, large, key, chunk_items)
+
+    def stored(self) -> Groups:
+        """The same groups, worked out once for being read several times."""
+        return replace(self, small=materialize(self.small))
+
+    def count(self) -> int:
+        large = self.large.select(self.key).distinct().count() if self.large is not None else 0
+        return self.small.count() + large
+
+    def support(self) -> DataFrame:
+        """Each ``item`` with the number of groups that hold it, as ``support``."""
+        items = self.small.select(F.explode("members").alias("item"))
+        if self.large is not None:
+            items = items.unionByName(self.large.select("item"))
+        return items.groupBy("item").agg(F.count("*").alias("support"))
+
+    def pairs(self, min_shared: int) -> DataFrame:
+        """Items ``item_a < item_b`` with the groups they have ``shared``, if ``min_shared``."""
+        meetings = _pairs_inside(self.small)
+        if self.large is None:
+            return _count(meetings).where(F.col("shared") >= min_shared)
+
+        largest_first = Window.partitionBy("item").orderBy(F.desc("size"), *self.key)
+        set_aside = materialize(
+            self.large.withColumn("place", F.row_number().over(largest_first))
+            .where(F.col("place") < min_shared)
+            .select("item", *self.key)
+        )
+        remaining = materialize(self.large.join(set_aside, ["item", *self.key], "left_anti"))
+        found = materialize(_count(meetings.unionByName(self._pairs_by_chunks(remaining))))
+        return (
+            found.unionByName(_count(self._probe(found, set_aside, min_shared)))
+            .groupBy(PAIR)
+            .agg(F.sum("shared").alias("shared"))
+            .where(F.col("shared") >= min_shared)
+        )
+
+    def _pairs_by_chunks(self, rows: DataFrame) -> DataFrame:
+        needed = F.ceil(F.count("*") / self.chunk_items).cast("int").alias("chunks")
+        chunks = (
+            lookup(rows, rows.groupBy(self.key).agg(needed), self.key, spread_by=["item"])
+            .groupBy(*self.key, "chunks", F.pmod(F.hash("item"), "chunks").alias("chunk"))
+            .agg(F.collect_list("item").alias("members"))
+        )
+        # Each chunk meets every other chunk of its group in a tile. Tiles are few bytes but much
+        # work, so their number of partitions is fixed rather than left to be coalesced.
+        tiles = (
+            chunks.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+            .where("partner <> chunk")
+            .withColumn("tile", F.sort_array(F.array("chunk", "partner")))
+            .repartition(shuffle_partitions(rows), *self.key, "tile")
+            .groupBy(*self.key, "tile")
+            .agg(F.collect_list("members").alias("sides"))
+        )
+        across = tiles.selectExpr("explode(sides[0]) AS item", "sides[1] AS others").select(
+            "item", F.explode("others").alias("other")
+        )
+        return _pairs_inside(chunks).unionByName(across)
+
+    def _probe(self, pairs: DataFrame, set_aside: DataFrame, min_shared: int) -> DataFrame:
+        """One row per pair and group that holds both items and that either of them set aside.
+
+        Pairs that these groups could not lift to ``min_shared`` are not probed.
+        """
+        most = min(set_aside.select(self.key).distinct().count(), min_shared - 1)
+        both_ways = pairs.where(F.col("shared") + most >= min_shared).selectExpr(
+            "stack(2, item_a, item_b, item_b, item_a) AS (item, other)"
+        )
+        return (
+            lookup(both_ways, set_aside, ["item"], spread_by=["other"])
+            .join(self.large.withColumnRenamed("item", "other"), ["other", *self.key], "left_semi")
+            .selectExpr("least(item, other) AS item", "greatest(item, other) AS other", *self.key)
+            .distinct()
+        )
+
+
+def with_both_items(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """Join what ``items`` holds per ``item`` to both sides of pairs, as ``<name>_a``, ``_b``."""
+    joined = pairs
+    for side, other in ("ab", "ba"):
+        own = items.toDF(*(f"{name}_{side}" for name in items.columns))
+        on, spread_by = [f"item_{side}"], [f"item_{other}"]
+        joined = lookup(joined, own, on, spread_by=spread_by, key_sample=pairs)
+    return joined
+
+
+def _count(meetings: DataFrame) -> DataFrame:
+    return meetings.groupBy(
         F.least("item", "other").alias("item_a"), F.greatest("item", "other").alias("item_b")
     ).agg(F.count("*").alias("shared"))
 
 
 def _pairs_inside(chunks: DataFrame) -> DataFrame:
-    later = F.slice("items", F.col("place") + 2, F.size("items"))
-    return chunks.select("items", F.posexplode("items").alias("place", "item")).select(
-        "item", F.explode(later).alias("other")
-    )
-
-
-def _pairs_by_chunks(members: DataFrame, group: list[str], chunk_items: int) -> DataFrame:
-    large = _large_groups(members, group, chunk_items)
-    chunks = (
-        lookup(members, large, group, "left", spread_by=["item"])
-        .withColumn("chunks", F.expr(f"coalesce(int(ceil(size / {chunk_items})), 1)"))
-        .groupBy(*group, "chunks", F.pmod(F.hash("item"), "chunks").alias("chunk"))
-        .agg(F.collect_list("item").alias("items"))
-    )
-    # Each chunk meets every other chunk of its group in a tile. Tiles are few bytes but much
-    # work, so their number of partitions is fixed rather than left to be coalesced.
-    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiles = (
-        chunks.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-        .where("partner <> chunk")
-        .withColumn("tile", F.sort_array(F.array("chunk", "partner")))
-        .repartition(partitions, *group, "tile")
-        .groupBy(*group, "tile")
-        .agg(F.collect_list("items").alias("sides"))
-    )
-    across = tiles.selectExpr("explode(sides[0]) AS item", "sides[1] AS others").select(
-        "item", F.explode("others").alias("other")
-    )
-    return _pairs_inside(chunks).unionByName(across)
-
-
-def _probe(
-    pairs: DataFrame, set_aside: DataFrame, members: DataFrame, group: list[str]
-) -> DataFrame:
-    """One row per pair and group that holds both items and that either of them set aside."""
-    both_ways = pairs.selectExpr("stack(2, item_a, item_b, item_b, item_a) AS (item, other)")
+    later = F.slice("members", F.col("place") + 2, F.size("members"))
     return (
-        lookup(both_ways, set_aside, ["item"], spread_by=["other"])
-        .join(members.withColumnRenamed("item", "other"), ["other", *group], "left_semi")
-        .selectExpr("least(item, other) AS item", "greatest(item, other) AS other", *group)
-        .distinct()
+        chunks.where(F.size("members") > 1)
+        .select("members", F.posexplode("members").alias("place", "item"))
+        .select("item", F.explode(later).alias("other"))
     )

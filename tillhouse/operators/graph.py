@@ -21,7 +21,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _with_node(arcs: DataFrame, nodes: DataFrame, end: str, how: str = "inner") -> DataFrame:
-    """Join columns that ``nodes`` holds per ``node`` to one end of the arcs, as ``<end>_<name>``."""
+    """Join what ``nodes`` holds per ``node`` to one end of the arcs, as ``<end>_<name>``."""
     renamed = nodes.toDF(*(end if name == "node" else f"{end}_{name}" for name in nodes.columns))
     return lookup(arcs, renamed, [end], how, spread_by=["src", "dst"])
 
@@ -146,4 +146,5 @@ def _merges(arcs: DataFrame, chance_weight: float) -> DataFrame:
         .selectExpr("node", "pick.dst AS target", "pick.is_anchor")
     )
     anchors = picks.where("is_anchor").selectExpr("node AS target")
-    return picks.where("NOT is_anchor").join(anchors, "target", "left_semi").select("node", "target")
+    followers = picks.where("NOT is_anchor").select("node", "target")
+    return followers.join(anchors, "target", "left_semi")

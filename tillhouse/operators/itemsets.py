@@ -1,66 +1,72 @@
 """Frequent sets of items, grown level by level (Agrawal and Srikant, VLDB 1994).
 
 A set is only counted if all its subsets are frequent, and only in the groups that hold its first
-items. Counting is a chain of equi-joins, so no group's subsets are ever listed. Sets start with
-their rarest item; a best seller comes last, where it is probed for but never extended.
+items, so no group's subsets are ever listed. Sets start with their rarest item; a best seller
+comes last, where it is probed for but never extended.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.cooccurrence import Groups
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.scratch import materialize
 
 
-def frequent_sets(
-    members: DataFrame, group: Sequence[str], pairs: DataFrame, min_shared: int, max_size: int
-) -> DataFrame:
+def frequent_sets(groups: Groups, pairs: DataFrame, min_shared: int, max_size: int) -> DataFrame:
     """Sorted ``items`` arrays of 2 to ``max_size`` that ``shared >= min_shared`` groups hold.
 
-    ``members`` has one row per ``item`` and ``group``. ``pairs`` are the frequent pairs:
-    ``item_a``, ``item_b``, ``shared``, and each item's groups as ``support_a`` and ``support_b``.
+    ``pairs`` are the frequent pairs, with each item's groups as ``support_a`` and ``support_b``.
     """
-    group = list(group)
     rarest_first = "IF(support_a <= support_b, array(item_a, item_b), array(item_b, item_a))"
     levels = [materialize(pairs.selectExpr(f"{rarest_first} AS items", "shared"))]
-    occurrences = None
     for size in range(3, max_size + 1):
         candidates = materialize(_candidates(levels[-1], levels[0], size))
         if candidates.isEmpty():
             break
-        if occurrences is None:
-            singles = members.select(*group, F.array("item").alias("items"))
-            openings = candidates.selectExpr("array(items[0]) AS items", "items[1] AS item")
-            occurrences = _extend(singles, openings.distinct(), members, group)
-        occurrences = materialize(_extend(occurrences, candidates, members, group))
-        counted = occurrences.groupBy("items").agg(F.count("*").alias("shared"))
-        levels.append(counted.where(F.col("shared") >= min_shared))
+        counted = _occurrences(groups, candidates, size).groupBy("items").count()
+        frequent = counted.where(F.col("count") >= min_shared).toDF("items", "shared")
+        levels.append(materialize(frequent) if size < max_size else frequent)
     return reduce(DataFrame.unionByName, levels).withColumn("items", F.sort_array("items"))
 
 
 def _candidates(frequent: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
-    """Frequent ``items`` with a further ``item`` such that every subset of the two is frequent."""
+    """The sets of ``size`` items whose subsets of one item less are all ``frequent``."""
     followers = pairs.selectExpr("items[0] AS last", "items[1] AS item")
     ends = frequent.selectExpr("items", "element_at(items, -1) AS last")
-    candidates = lookup(ends, followers, ["last"], spread_by=["items"]).drop("last")
+    grown = lookup(ends, followers, ["last"], spread_by=["items"])
+    candidates = grown.selectExpr("array_append(items, item) AS items")
     known = frequent.selectExpr("items AS subset")
     for left_out in range(size - 1):
-        subset = F.expr(f"array_append(array_remove(items, items[{left_out}]), item)")
-        candidates = candidates.join(known, subset == F.col("subset"), "left_semi")
+        is_known = F.expr(f"array_remove(items, items[{left_out}]) = subset")
+        candidates = candidates.join(known, is_known, "left_semi")
     return candidates
 
 
-def _extend(
-    occurrences: DataFrame, candidates: DataFrame, members: DataFrame, group: list[str]
-) -> DataFrame:
-    """From the groups that hold ``items``, those that also hold a candidate's further item."""
-    return (
-        lookup(occurrences, candidates, ["items"], spread_by=group)
-        .join(members, ["item", *group], "left_semi")
-        .select(*group, F.expr("array_append(items, item)").alias("items"))
-    )
+def _occurrences(groups: Groups, candidates: DataFrame, size: int) -> DataFrame:
+    """One row of ``items`` per candidate and group that holds it, found one item at a time."""
+    steps = [
+        candidates.selectExpr(f"slice(items, 1, {n}) AS items", f"items[{n}] AS item").distinct()
+        for n in range(1, size)
+    ]
+
+    def grow(held: DataFrame) -> DataFrame:
+        return held.withColumn("items", F.array_append("items", F.col("item"))).drop("item")
+
+    small = groups.small.withColumn("item", F.explode("members"))
+    small = small.select("members", F.array("item").alias("items"))
+    for step in steps:
+        offered = lookup(small, step, ["items"], spread_by=["members"])
+        small = grow(offered.where(F.array_contains("members", F.col("item"))))
+    if groups.large is None:
+        return small.select("items")
+
+    large = groups.large.select(*groups.key, F.array("item").alias("items"))
+    for step in steps:
+        offered = lookup(large, step, ["items"], spread_by=groups.key)
+        large = grow(offered.join(groups.large, ["item", *groups.key], "left_semi"))
+    return small.select("items").unionByName(large.select("items"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import quoted
+from tillhouse.operators.lookup import narrowed
 
 
 def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
@@ -38,5 +39,6 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
 def new_keys_only(candidates: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The first candidate row of every key that is neither null nor in ``stored``."""
     firsts = first_per_key(candidates.where(F.col(key).isNotNull()), [key])
-    unseen = firsts.join(stored.select(key).distinct(), key, "left_anti")
+    known = narrowed(stored.select(key), candidates, [key]).distinct()
+    unseen = firsts.join(known, key, "left_anti")
     return unseen.selectExpr(*map(quoted, candidates.columns))

@@ -17,12 +17,27 @@ HOT_KEYS = 256
 SAMPLE_FRACTION = 0.01
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
+def narrowed(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """``table`` without the keys that ``batch`` lacks, if only the batch is small.
+
+    Joining a small batch to the result then scans a huge table without shuffling it.
+    """
+    keys = batch.select(*on).distinct()
+    if fits_broadcast(table) or not fits_broadcast(keys):
+        return table
+    return table.join(F.broadcast(keys), list(on), "left_semi")
+
+
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
     """Hashes of the most frequent keys in a sample. They steer the work, never the result.
 
@@ -50,9 +65,8 @@ def salted_join(
     """
     if not hot:
         return rows.join(table, list(on), how)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.expr(f"xxhash64({', '.join(on)}) IN ({', '.join(f'{key}L' for key in hot)})")
-    ways = F.when(is_hot, salts).otherwise(1)
+    ways = F.when(is_hot, shuffle_partitions(rows)).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), ways))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")

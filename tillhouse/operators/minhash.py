@@ -1,8 +1,8 @@
-"""Finding items with similar sets of members by MinHash (Broder, 1997), not by comparing all pairs.
+"""Finding items with similar sets of members by MinHash (Broder, 1997), not by trying all pairs.
 
-Each band of an item's signature draws two of its members. Items that drew the same two become
-candidates. Their signatures weed out the hopeless ones, and the rest are measured exactly, so a
-similar pair can be missed but a reported one is always right.
+Each band draws two of an item's members. Items that drew the same two become candidates. Set
+sketches weed out the hopeless ones and the rest are measured exactly, so a similar pair can be
+missed but a reported one is always right.
 """
 
 from __future__ import annotations
@@ -13,42 +13,52 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.cooccurrence import PAIR, shared_groups
+from tillhouse.operators.cooccurrence import PAIR, Groups, with_both_items
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.scratch import materialize
 
-# Minima are taken this many at a time, which keeps the aggregate within generated code.
-_HASHES_PER_PASS = 64
-_LOW_BITS = (1 << 32) - 1
+# Bands are drawn this many at a time, which keeps the aggregate within generated code.
+_BANDS_PER_PASS = 32
+_TAG_MASK = (1 << 32) - 1
+
+# A sketch is exact up to 2^10 members. Beyond, a similarity of a fifth is off by 6% of itself
+# in the mean, so three quarters of the threshold lie four standard errors below it.
+_SKETCH_BITS = 10
+_SKETCH_MARGIN = 0.75
 
 
 def similar_pairs(
-    members: DataFrame, threshold: Fraction, min_members: int, miss_rate: float = 0.01
+    rows: DataFrame, threshold: Fraction, min_members: int, miss_rate: float = 0.01
 ) -> DataFrame:
     """Pairs whose Jaccard ``similarity`` reaches ``threshold``, with their ``shared`` members.
 
-    ``members`` has one row per ``item`` and ``member``. A pair right at the threshold is missed
-    with a chance of about ``miss_rate``, and more similar ones far less often.
+    ``rows`` name an ``item`` and a ``member``, and may repeat. A pair right at the threshold is
+    missed with a chance of about ``miss_rate``, and more similar ones far less often.
     """
     if threshold * (2 * min_members - 1) <= 1:
         raise ValueError("raise min_members or threshold, so that similar items share two members")
-    bands = math.ceil(-math.log(miss_rate) / threshold**2)
-    passes = math.ceil(2 * bands / _HASHES_PER_PASS)
-    hashes = passes * _HASHES_PER_PASS
-    signatures = materialize(_signatures(members, passes).where(F.col("size") >= min_members))
-
-    candidates = shared_groups(materialize(_buckets(signatures, hashes)), ["bucket"], 1)
-    for side, other in ("ab", "ba"):
-        own = signatures.toDF(*(f"{name}_{side}" for name in signatures.columns))
-        candidates = lookup(candidates, own, [f"item_{side}"], spread_by=[f"item_{other}"])
-    # Four standard deviations below the agreement expected at the threshold.
-    least_agreement = hashes * threshold - 4 * math.sqrt(hashes * threshold * (1 - threshold))
-    agreement = F.size(F.array_intersect("signature_a", "signature_b"))
-    likely = materialize(
-        candidates.where(agreement >= least_agreement).select(*PAIR, "size_a", "size_b")
+    # Ranges keep an item's rows together for the partial aggregates, yet split a best seller's.
+    members = materialize(rows.distinct().orderBy("item", "member"))
+    sketches = materialize(
+        members.groupBy("item")
+        .agg(
+            F.count("*").alias("size"),
+            F.theta_sketch_agg(F.xxhash64("member"), _SKETCH_BITS).alias("sketch"),
+        )
+        .where(F.col("size") >= min_members)
     )
+    eligible = lookup(members, sketches.select("item"), ["item"], "left_semi", spread_by=["member"])
+    passes = math.ceil(-math.log(miss_rate) / threshold**2 / _BANDS_PER_PASS)
+    candidates = materialize(Groups.of(_buckets(eligible, passes), ["bucket"]).pairs(1))
 
     either = F.col("size_a") + F.col("size_b") - F.col("shared")
+    estimate = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
+    likely = materialize(
+        with_both_items(candidates, sketches)
+        .withColumn("shared", estimate)
+        .where(F.col("shared") >= either * (_SKETCH_MARGIN * threshold))
+        .select(*PAIR, "size_a", "size_b")
+    )
     return (
         _count_shared(likely, members)
         .where(F.col("shared") * threshold.denominator >= either * threshold.numerator)
@@ -56,34 +66,33 @@ def similar_pairs(
     )
 
 
-def _signatures(members: DataFrame, passes: int) -> DataFrame:
-    """Each item's ``size`` and ``signature``. A minimum's low bits tell which member it is."""
+def _buckets(members: DataFrame, passes: int) -> DataFrame:
+    """Each ``item`` with every ``bucket``, an unordered pair of members, that its bands draw.
+
+    A draw is the member with the lowest hash; the hash's low bits are a tag that names them. A
+    band that draws one member twice is left out. It would put all that a reseller bought into one
+    bucket, and a single shared member never makes two items similar.
+    """
     seeded = members.selectExpr(
         "item", "xxhash64(member) AS member", f"explode(sequence(1, {passes})) AS pass"
-    ).selectExpr("item", "pass", "xxhash64(member, pass) AS seed", f"member & {_LOW_BITS} AS tag")
-    minima = ", ".join(
-        f"min(shiftleft(xxhash64(seed ^ {i}), 32) | tag)" for i in range(_HASHES_PER_PASS)
-    )
+    ).selectExpr("item", "pass", "xxhash64(member, pass) AS seed", f"member & {_TAG_MASK} AS tag")
+
+    def bucket(band: int) -> str:
+        one, other = (
+            f"(min(shiftleft(xxhash64(seed ^ {draw}), 32) | tag) & {_TAG_MASK})"
+            for draw in (2 * band, 2 * band + 1)
+        )
+        return f"nullif(xxhash64({one}) ^ xxhash64({other}), 0)"
+
+    drawn = F.expr(f"array({', '.join(map(bucket, range(_BANDS_PER_PASS)))})").alias("drawn")
     return (
         seeded.groupBy("item", "pass")
-        .agg(F.count("*").alias("size"), F.expr(f"array({minima})").alias("minima"))
-        .groupBy("item", "size")
-        .agg(F.expr("flatten(sort_array(collect_list((pass, minima))).minima)").alias("signature"))
+        .agg(drawn)
+        .select("item", F.explode(F.array_distinct("drawn")).alias("bucket"))
+        .dropna()
     )
 
 
-def _buckets(signatures: DataFrame, hashes: int) -> DataFrame:
-    """One row per item and ``bucket``: an unordered pair of members that one of its bands drew.
-
-    A band that drew one member twice is left out. It would put everything that a reseller bought
-    into one bucket, and a single shared member never makes two items similar.
-    """
-    first, second = f"(signature[i] & {_LOW_BITS})", f"(signature[i + 1] & {_LOW_BITS})"
-    bucket = f"shiftleft(least({first}, {second}), 32) | greatest({first}, {second})"
-    drawn = f"transform(sequence(0, {hashes - 2}, 2), i -> IF({first} <> {second}, {bucket}, NULL))"
-    return signatures.selectExpr("item", f"explode(array_distinct({drawn})) AS bucket").dropna()
-
-
 def _count_shared(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Add ``shared`` by looking the smaller item's members up among those of the larger."""
     oriented = pairs.selectExpr(

@@ -12,6 +12,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillhouse.functions.parsing import quoted
+from tillhouse.operators.lookup import fits_broadcast
 from tillhouse.sources.scratch import materialize
 
 # Line numbers are unique, so a block of 2^16 of them holds at most that many rows. A region
@@ -31,27 +33,29 @@ def number_rows(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
     Every window is bounded however the line numbers are spread. ``rows`` is read twice.
     """
     blocked = rows.withColumn("_block", F.shiftright("line_no", _BLOCK_BITS))
-    blocks = (
-        blocked.groupBy("_block")
-        .agg(F.count("*").alias("_rows"))
-        .withColumn("_region", F.shiftright("_block", _REGION_BITS))
+    offsets = _block_offsets(blocked.groupBy("_block").agg(F.count("*").alias("_rows")))
+    in_block = F.row_number().over(Window.partitionBy("_block").orderBy("line_no"))
+    return (
+        blocked.withColumn("_place", in_block)
+        .join(offsets, "_block", "left")
+        .selectExpr(f"_offset + _place + {start - 1} AS {name}", *map(quoted, rows.columns))
     )
+
+
+def _block_offsets(blocks: DataFrame) -> DataFrame:
+    """Each ``_block`` with the rows of all earlier blocks, as ``_offset``."""
+    if fits_broadcast(blocks):
+        return blocks.withColumn("_offset", _sum_before("_rows", Window.orderBy("_block")))
+    blocks = blocks.withColumn("_region", F.shiftright("_block", _REGION_BITS))
     regions = (
         blocks.groupBy("_region")
         .agg(F.sum("_rows").alias("_rows"))
         .select("_region", _sum_before("_rows", Window.orderBy("_region")).alias("_earlier"))
     )
     in_region = _sum_before("_rows", Window.partitionBy("_region").orderBy("_block"))
-    # Outer joins add no null filter to one branch, so both share the shuffle of block sizes.
-    offsets = blocks.join(regions, "_region", "full").select(
-        "_block", (F.col("_earlier") + in_region + (start - 1)).alias("_offset")
-    )
-    in_block = F.row_number().over(Window.partitionBy("_block").orderBy("line_no"))
-    return (
-        blocked.withColumn("_place", in_block)
-        .join(offsets, "_block", "left")
-        .select((F.col("_offset") + F.col("_place")).alias(name), *(rows[c] for c in rows.columns))
-    )
+    # An outer join adds no null filter to one branch, so both share the shuffle of block sizes.
+    placed = blocks.join(regions, "_region", "full")
+    return placed.withColumn("_offset", F.col("_earlier") + in_region)
 
 
 def first_rows(rows: DataFrame, count: int, block_bits: int = _BLOCK_BITS) -> DataFrame:

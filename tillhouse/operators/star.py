@@ -18,7 +18,7 @@ from tillhouse.operators.cleaning import (
     clean_transactions,
 )
 from tillhouse.operators.keys import first_per_key
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import fits_broadcast, lookup
 from tillhouse.operators.ordering import number_rows
 from tillhouse.schemas import ARTICLES, CUSTOMERS, DIMENSIONS, FACT_SALES, Source, SourceRows
 from tillhouse.sources.scratch import materialize
@@ -121,7 +121,10 @@ class Star:
         """The same star with its sales numbered as the fact table numbers them."""
         if "sale_id" in self.purchases.columns:
             return self
-        return replace(self, purchases=build_facts(self.sales()), verified=True)
+        # Numbering reads the sales twice. That is cheaper than storing them, unless they shuffle.
+        is_cheap = all(fits_broadcast(self._dimension(s).select(s.key)) for s in DIMENSIONS)
+        sales = (self if is_cheap else self.settled()).sales()
+        return replace(self, purchases=build_facts(sales), verified=True)
 
     def enriched(self) -> DataFrame:
         """Every sale with its calendar, article and customer attributes.

@@ -11,7 +11,7 @@ from tillhouse.operators.cleaning import (
     is_complete,
     type_transactions,
 )
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import lookup, narrowed
 from tillhouse.operators.star import build_dimension
 from tillhouse.schemas import DIMENSIONS, PURCHASE_COLUMNS, SourceRows
 
@@ -26,7 +26,7 @@ def triage(typed: DataFrame, articles: DataFrame, customers: DataFrame) -> DataF
         (articles, "article_id", "has_article"),
         (customers, "customer_id", "has_customer"),
     ):
-        known = dimension.select(key, F.lit(True).alias(flag))
+        known = narrowed(dimension.select(key, F.lit(True).alias(flag)), typed, [key])
         rows = lookup(rows, known, [key], "left", spread_by=["line_no"], key_sample=typed)
     reason = F.expr("""CASE
         WHEN transaction_date IS NULL THEN 'bad_date'

@@ -100,13 +100,18 @@ class FullLoad:
         self._notes = self._draft.notes
 
     def run(self) -> LoadReport:
-        if self._load_id in self._warehouse.snapshot().notes.get("loads", []):
-            log.info("load %s is already published", self._load_id)
-            return LoadReport.of(self._draft)
+        self.build()
+        return self.publish()
+
+    def build(self) -> Snapshot:
+        """Finish the four tables and return them; for a published load, the tables of today."""
+        current = self._warehouse.snapshot()
+        if self._load_id in current.notes.get("loads", []):
+            return current
         self.prepare()
         while self.slices_left:
             self.write_fact_slice()
-        return self._publish()
+        return self._draft
 
     def prepare(self) -> None:
         """Build the dimensions, sort the transactions into sales and others, and check them."""
@@ -133,18 +138,26 @@ class FullLoad:
         counts = self._notes["counts"]["fact_sales"]
         loaded = counts.get("loaded", 0)
         sales = accepted(self._draft.read("triaged_transactions"))
-        facts = build_facts(sales.where(F.col("line_no").between(first_line, last_line)), loaded + 1)
+        in_slice = F.col("line_no").between(first_line, last_line)
+        facts = build_facts(sales.where(in_slice), first_id=loaded + 1)
         written = self._draft.append("fact_sales", conform(facts, FACT_SALES))
         counts["loaded"] = loaded + written.count()
         self._notes["slices"].pop(0)
         self._draft.commit()
 
-    def _publish(self) -> LoadReport:
+    def publish(self) -> LoadReport:
+        """Check the built tables' foreign keys and let them replace the warehouse, at most once."""
+        report = LoadReport.of(self._draft)
+        published = self._warehouse.snapshot().notes.get("loads", [])
+        if self._load_id in published:
+            log.info("load %s is already published", self._load_id)
+            return report
+        if self.slices_left:
+            raise RuntimeError(f"load {self._load_id} has not written all its facts")
         tables = {table: self._draft.read(table) for table in STAR_TABLES}
         require_foreign_keys(tables["fact_sales"], tables)
-        report = LoadReport.of(self._draft)
         notes = {
-            "loads": [*self._warehouse.snapshot().notes.get("loads", []), self._load_id],
+            "loads": [*published, self._load_id],
             "last_sale_id": report.counts["fact_sales"]["loaded"],
         }
         self._warehouse.publish(self._draft, STAR_TABLES, notes)
@@ -227,7 +240,7 @@ def reload_facts(warehouse: Warehouse, star: Star) -> DataFrame:
     facts = change.replace("fact_sales", conform(star.with_sale_ids().purchases, FACT_SALES))
     # Ids are handed out to the valid rows before the write, so the highest one counts them.
     valid, loaded = facts.agg(F.coalesce(F.max("sale_id"), F.lit(0)), F.count("*")).first()
-    change.notes["last_sale_id"] = valid
+    change.notes.update(last_sale_id=valid, batches={})
     change.commit()
     log.info("fact_sales: %d valid, %d loaded", valid, loaded)
     return facts

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.reports import monthly_figures
 from tillhouse.functions.calendar import month_start
 from tillhouse.functions.money import summed_units_and_revenue
+from tillhouse.operators.lookup import narrowed
 from tillhouse.operators.star import Star
 from tillhouse.session import concurrently
 from tillhouse.sources.scratch import cached
@@ -28,8 +29,9 @@ def revise_months(change: Change, sales: Star, is_addition: bool = True) -> None
         if TOTALS in change:
             months = [row.month_start for row in visits.select("month_start").distinct().collect()]
             touched = F.col("month_start").isin(months)
-            seen = change.read(BUYERS).where(touched).withColumn("is_new", F.lit(False))
-            marked = visits.join(seen, visit, "left").fillna(True, "is_new")
+            seen = narrowed(change.read(BUYERS).where(touched), visits, visit)
+            marked = visits.join(seen.withColumn("is_new", F.lit(False)), visit, "left")
+            marked = marked.fillna(True, "is_new")
             before = change.read(TOTALS).where(touched)
         else:
             marked, before = visits.withColumn("is_new", F.lit(True)), None

@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.reports import REPORTS
+from tillhouse.analytics.reports import REPORTS, Report
 from tillhouse.functions.money import TOTAL
 from tillhouse.operators.extension import EXTENDED_ORDER, extend_source
 from tillhouse.operators.star import Star
 from tillhouse.plans.catalog import register_views, stored_star
 from tillhouse.plans.load import DEFAULT_OPTIONS, FullLoad, LoadOptions, LoadReport
 from tillhouse.schemas import SOURCES, SourceRows
+from tillhouse.session import concurrently
 from tillhouse.sources.csv_source import SourceRoots, read_sources, write_sources
-from tillhouse.sources.exports import read_export, write_exports
+from tillhouse.sources.exports import PendingExport, write_export
 from tillhouse.sources.files import join
 from tillhouse.sources.warehouse import Warehouse
 
@@ -64,24 +65,40 @@ class Refreshed:
         return reduce(DataFrame.unionByName, totals)
 
 
+def _write_reports(star: Star, folder: str) -> list[PendingExport]:
+    def write(report: Report) -> PendingExport:
+        return write_export(report.build(star), report.order(), folder, report.export_name)
+
+    return concurrently(star.purchases.sparkSession, *(partial(write, r) for r in REPORTS))
+
+
+def _publish_reports(written: list[PendingExport]) -> dict[str, DataFrame]:
+    return {report.export_name: export.publish() for report, export in zip(REPORTS, written)}
+
+
 def export_reports(star: Star, folder: str) -> dict[str, DataFrame]:
-    """Save the six reports as CSV files in ``folder`` and return them read back, by name."""
-    spark = star.purchases.sparkSession
-    star = star.settled()
-    reports = {report.export_name: report.build(star) for report in REPORTS}
-    write_exports([(r.export_name, reports[r.export_name], r.order()) for r in REPORTS], folder)
-    return {name: read_export(spark, folder, name, rows.schema) for name, rows in reports.items()}
+    """Save the six reports as CSV files in ``folder`` and return them read back, by name.
+
+    No earlier file is replaced until all six are written.
+    """
+    return _publish_reports(_write_reports(star.settled(), folder))
 
 
 def rebuild(
     sources: SourceRows, locations: Locations, options: LoadOptions = DEFAULT_OPTIONS
 ) -> Refreshed:
     """Replace the warehouse with one built from ``sources``, offer it to SQL and export it."""
-    warehouse = Warehouse(sources.transactions.sparkSession, locations.warehouse)
-    load = FullLoad(warehouse, sources, options).run()
-    snapshot = warehouse.snapshot()
-    exports = export_reports(stored_star(snapshot), locations.exports)
-    return Refreshed(load, register_views(snapshot), exports)
+    spark = sources.transactions.sparkSession
+    warehouse = Warehouse(spark, locations.warehouse)
+    load = FullLoad(warehouse, sources, options)
+    star = stored_star(load.build())
+    # Reports are written while the tables are checked, but only published if the tables were.
+    (report, relations), written = concurrently(
+        spark,
+        lambda: (load.publish(), register_views(warehouse.snapshot())),
+        lambda: _write_reports(star, locations.exports),
+    )
+    return Refreshed(report, relations, _publish_reports(written))
 
 
 def refresh(

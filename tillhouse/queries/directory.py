@@ -38,11 +38,15 @@ def named_queries() -> dict[str, Query]:
     }
 
 
+def over_cleaned_tables(select: str) -> str:
+    """Make a whole DuckDB statement of a query that reads the shared table expressions."""
+    return f"{(_SQL / _SHARED_SQL).read_text()}SELECT * FROM (\n{select})"
+
+
 def result_sql() -> dict[str, str]:
     """DuckDB statements over the landed tables, for the queries whose result SQL can state."""
-    shared = (_SQL / _SHARED_SQL).read_text()
     return {
-        file.name.removesuffix(".sql"): f"{shared}SELECT * FROM (\n{file.read_text()})"
+        file.name.removesuffix(".sql"): over_cleaned_tables(file.read_text())
         for file in sorted(_SQL.iterdir(), key=lambda file: file.name)
         if file.name != _SHARED_SQL
     }

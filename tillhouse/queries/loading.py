@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import month_start
-from tillhouse.operators import cleaning, star
+from tillhouse.operators import cleaning
 from tillhouse.operators.audit import profile_columns
 from tillhouse.operators.constraints import ConstraintError
 from tillhouse.operators.extension import EXTENDED_ORDER, extend_source

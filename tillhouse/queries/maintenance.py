@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics import customers
 from tillhouse.operators.cleaning import clean_articles, clean_transactions
+from tillhouse.operators.star import Star
 from tillhouse.plans import monthly_report, quarantine
 from tillhouse.plans.catalog import stored_star
 from tillhouse.plans.customer_history import record_profiles, start_history
@@ -17,6 +18,7 @@ from tillhouse.plans.incremental import load_batch
 from tillhouse.queries.workspace import (
     fresh_warehouse,
     landed_dimension,
+    landed_star,
     loaded_warehouse,
     warehouse_with_dimensions,
 )
@@ -54,16 +56,21 @@ def incremental_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored monthly report after the new sales were counted into it in two batches."""
-    warehouse = loaded_warehouse(spark, data_dir)
-    monthly_report.start_report(warehouse, stored_star(warehouse.snapshot()))
-    sale_ids = load_batch(warehouse, "new-rows", new_sources(spark, data_dir))
-    star = stored_star(warehouse.snapshot())
+    """The stored monthly report after the new sales came in two batches, one of them twice."""
+    mart = fresh_warehouse(spark)
+
+    def load_new_sales() -> tuple[range, Star]:
+        warehouse = warehouse_with_dimensions(spark, data_dir, *DIMENSIONS)
+        sale_ids = load_batch(warehouse, "new-rows", new_sources(spark, data_dir))
+        return sale_ids, stored_star(warehouse.snapshot())
+
+    start = partial(monthly_report.start_report, mart, landed_star(spark, data_dir))
+    (sale_ids, added), _ = concurrently(spark, load_new_sales, start)
     first, second = sale_ids[: len(sale_ids) // 2], sale_ids[len(sale_ids) // 2 :]
     for batch_id, ids in (("first", first), ("second", second), ("second", second)):
-        batch = star.where(F.col("sale_id").between(ids.start, ids.stop - 1))
-        monthly_report.add_batch(warehouse, batch_id, batch)
-    return monthly_report.read_report(warehouse)
+        batch = added.where(F.col("sale_id").between(ids.start, ids.stop - 1))
+        monthly_report.add_batch(mart, batch_id, batch)
+    return monthly_report.read_report(mart)
 
 
 def recover_orphans(spark: SparkSession, data_dir: str) -> DataFrame:

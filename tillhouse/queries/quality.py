@@ -5,12 +5,10 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.operators import audit, constraints
-from tillhouse.operators.star import build_dim_date
 from tillhouse.plans.quarantine import quarantine_rejects
-from tillhouse.queries.workspace import fresh_warehouse, landed_star
+from tillhouse.queries.workspace import fresh_warehouse
 from tillhouse.schemas import DIMENSIONS
 from tillhouse.sources import deliveries
 from tillhouse.sources.landing import raw_sources, read_raw, read_table
@@ -23,17 +21,7 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unknown articles, customers and days among the clean transactions, and among the facts."""
-    star = landed_star(spark, data_dir)
-    dimensions = {
-        "dim_articles": star.articles,
-        "dim_customers": star.customers,
-        "dim_date": build_dim_date(star.purchases),
-    }
-    checks = (
-        constraints.check_foreign_keys(rows, dimensions).select(F.lit(stage).alias("stage"), "*")
-        for stage, rows in (("clean", star.purchases), ("fact", star.sales()))
-    )
-    return reduce(DataFrame.unionByName, checks)
+    return audit.foreign_key_report(raw_sources(spark, data_dir))
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:

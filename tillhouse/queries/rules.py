@@ -77,7 +77,7 @@ def coerce_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def truncate_to_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each day, the rows and the different spellings, times of day included, that fall on it."""
+    """Each day with its rows and its different spellings, such as those with a time of day."""
     return (
         coerce_date(spark, data_dir)
         .dropna(subset="transaction_date")

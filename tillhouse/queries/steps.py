@@ -83,7 +83,8 @@ def project_known_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def nan_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of the customer profiles as they are stored: null wherever a source says NaN."""
     cleaned = cleaning.clean_customers(read_raw(spark, data_dir, CUSTOMERS))
-    return cleaning.conform(cleaned, DIM_CUSTOMERS, ["line_no"]).select("line_no", *CUSTOMER_NUMBERS)
+    as_stored = cleaning.conform(cleaned, DIM_CUSTOMERS, keep=["line_no"])
+    return as_stored.select("line_no", *CUSTOMER_NUMBERS)
 
 
 def align_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,8 +56,8 @@ def warehouse_with_dimensions(spark: SparkSession, data_dir: str, *sources: Sour
     """A fresh warehouse that holds the dimensions of the given sources."""
     warehouse = fresh_warehouse(spark)
     change = warehouse.begin()
-    inserts = (partial(insert_unknown_ids, change, s, read_raw(spark, data_dir, s)) for s in sources)
-    concurrently(spark, *inserts)
+    landed = [(source, read_raw(spark, data_dir, source)) for source in sources]
+    concurrently(spark, *(partial(insert_unknown_ids, change, *rows) for rows in landed))
     change.commit()
     return warehouse
 

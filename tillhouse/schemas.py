@@ -103,6 +103,10 @@ class Source:
     key: str | None = None
     max_lengths: Mapping[str, int] = field(default_factory=dict)
 
+    @property
+    def optional(self) -> tuple[str, ...]:
+        return tuple(name for name in self.fields if name not in self.required)
+
     @property
     def schema(self) -> T.StructType:
         """The layout of the warehouse table that this source feeds."""

@@ -42,10 +42,14 @@ def _records() -> Column:
 
 def _fields(record: str) -> Column:
     """The unquoted fields of the record in the named column."""
-    return F.expr(f"""CASE WHEN NOT contains({record}, '"') THEN split({record}, ',') ELSE transform(
-        regexp_extract_all({record} || ',', r'({_FIELD}),'),
-        text -> IF(text LIKE '"%"', replace(substring(text, 2, length(text) - 2), '""', '"'), text)
-    ) END""")
+
+    def unquoted(text: Column) -> Column:
+        inner = text.substr(F.lit(2), F.length(text) - 2)
+        return F.when(text.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(text)
+
+    written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
+    has_quotes = F.col(record).contains('"')
+    return F.when(has_quotes, F.transform(written, unquoted)).otherwise(F.split(record, ","))
 
 
 def with_header(deliveries: DataFrame) -> DataFrame:

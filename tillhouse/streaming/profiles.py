@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.cleaning import ARRIVAL_ORDER, clean_customers
 from tillhouse.operators.keys import first_per_key
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import lookup, narrowed
 from tillhouse.plans.dimensions import insert_unknown_ids
 from tillhouse.schemas import CUSTOMERS
 from tillhouse.session import concurrently
@@ -96,7 +96,8 @@ def _settle(change: Change, messages: DataFrame, patience: timedelta, is_due: Co
     )
     matched = messages
     for profiles in (stored, arrived):
-        matched = lookup(matched, profiles, customer, "left", spread_by=["message_id"])
+        own = narrowed(profiles, messages, customer)
+        matched = lookup(matched, own, customer, "left", spread_by=["message_id"])
 
     received_at, arrived_at = F.col("received_at"), F.col("arrived_at")
     is_stored = F.col("stored_group").isNotNull()

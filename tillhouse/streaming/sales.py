@@ -11,14 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.analytics.reports import LOYAL_ABOVE, REPEAT_ABOVE
 from tillhouse.functions.money import rounded
-from tillhouse.operators.cleaning import clean_transactions, is_complete, type_transactions
+from tillhouse.operators.cleaning import clean_transactions, type_transactions
 from tillhouse.operators.star import Star
 from tillhouse.operators.triage import accepted, rejected, triage
 from tillhouse.plans.dimensions import insert_unseen_days
 from tillhouse.plans.monthly_report import revise_months
 from tillhouse.plans.quarantine import QUARANTINE
 from tillhouse.session import concurrently
-from tillhouse.sources.scratch import cached
 from tillhouse.sources.warehouse import Change, Snapshot, Warehouse
 from tillhouse.streaming.inputs import transaction_stream
 from tillhouse.streaming.sink import start_stream
@@ -37,13 +36,14 @@ def start_fact_load(warehouse: Warehouse, inbox: str) -> StreamingQuery:
 
     def load(change: Change, batch: DataFrame) -> None:
         dimensions = change.read("dim_articles"), change.read("dim_customers")
-        with cached(triage(type_transactions(batch), *dimensions)) as triaged:
-            concurrently(
-                warehouse.spark,
-                lambda: change.append(STREAMED_SALES, accepted(triaged)),
-                lambda: change.append(QUARANTINE, rejected(triaged)),
-                lambda: insert_unseen_days(change, triaged.where(is_complete())),
-            )
+        triaged = triage(type_transactions(batch), *dimensions)
+        sales, rejects = concurrently(
+            warehouse.spark,
+            lambda: change.append(STREAMED_SALES, accepted(triaged)),
+            lambda: change.append(QUARANTINE, rejected(triaged)),
+        )
+        # The calendar also holds the days on which there were only orphans.
+        insert_unseen_days(change, sales.unionByName(clean_transactions(rejects)))
 
     return start_stream(transaction_stream(warehouse.spark, inbox), warehouse, "fact_load", load)
 
