@@ -33,7 +33,9 @@ def frequent(groups, size, least):
     return {found: count for found, count in counts.items() if count >= least}
 
 
-@pytest.mark.parametrize("chunk_items, least", [(100, 3), (6, 1), (6, 4), (6, 10)])
+@pytest.mark.parametrize(
+    "chunk_items, least", [(100, 3), (6, 1), (6, 4), (6, 10), (2, 4), (1, 10)]
+)
 def test_pairs_are_exact_whatever_counts_as_a_large_group(spark, chunk_items, least):
     groups = random_groups()
     counted = as_groups(spark, groups, chunk_items)

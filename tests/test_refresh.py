@@ -131,6 +131,8 @@ def test_batches_can_fill_an_empty_warehouse_from_the_command_line(site, warehou
     assert capsys.readouterr().out.count("/fact_sales/") == 3
     assert run(site, "sql", "SELECT sum(price) FROM fact_sales") == 0
     assert "0.1226" in capsys.readouterr().out
+    assert run(site, "analyze", "daily_trend") == 0
+    assert "|2021-05-04|1    |0.0613 |0.1226    |1         |" in capsys.readouterr().out
     assert run(site, "export") == 0
     assert exported(site, "obj6_loyalty") == ["55+,Unknown,1,2.0,0.12,1,0"]
 
@@ -140,6 +142,12 @@ def test_the_command_line_runs_a_named_query(spark, shop, tmp_path):
     assert spark.read.parquet(str(tmp_path / "top")).count() == 20
 
 
+def test_the_command_line_takes_in_the_usable_files_of_a_folder(spark, site):
+    assert main(["ingest", "transactions", str(site / "new"), "--output", str(site / "out")]) == 0
+    taken_in = tuples(spark.read.parquet(str(site / "out")), "source_file", "record_no")
+    assert taken_in == [("transactions.csv", 1), ("transactions.csv", 2)]
+
+
 def test_the_command_line_reports_an_absent_source(spark, tmp_path, caplog):
     assert run(tmp_path, "refresh") == 1
     assert "source is absent" in caplog.text

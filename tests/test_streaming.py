@@ -8,6 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.helpers import frame, text_rows, text_table, tuples
+from tillhouse.cli import main
+from tillhouse.plans.catalog import reset_warehouse
 from tillhouse.plans.dimensions import load_dimension
 from tillhouse.plans.quarantine import QUARANTINE
 from tillhouse.schemas import ARTICLES, CUSTOMERS, TRANSACTIONS
@@ -72,7 +74,7 @@ def test_a_batch_counts_once_whichever_side_of_its_commit_the_job_dies(
 
     expected = ("ann", 6, 0.03, date(2025, 1, 1), date(2025, 3, 2), "loyal")
     assert tuples(stocked.read(sales.LOYALTY)) == [expected]
-    assert len(stocked.snapshot().tables[sales.LOYALTY]["folders"]) == 2
+    assert len(stocked.snapshot().folders(sales.LOYALTY)) == 2
 
 
 def test_the_fact_stream_accounts_for_every_row(stocked, tmp_path):
@@ -100,6 +102,16 @@ def test_copies_count_once_across_restarts_and_late_messages_stay_apart(warehous
     assert tuples(warehouse.read(feed.LATE_MESSAGES), "message_id") == [(3,)]
 
 
+def test_a_stream_starts_anew_on_a_replaced_warehouse(warehouse, tmp_path):
+    inbox = Inbox(tmp_path / "in", MESSAGE)
+    inbox.receive(message(1))
+    for _ in range(2):
+        reset_warehouse(warehouse)
+        places = [str(inbox.folder), "--warehouse", warehouse.root]
+        assert main(["stream", "daily-revenue", *places, "--once"]) == 0
+        assert tuples(warehouse.read(feed.DAILY_REVENUE), "units") == [(1,)]
+
+
 def test_an_article_outside_the_chart_can_climb_into_it(stocked, tmp_path):
     inbox = Inbox(tmp_path / "in", MESSAGE)
     for batch in (enumerate("112239"), enumerate("99", start=10)):

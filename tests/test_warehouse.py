@@ -1,10 +1,13 @@
 """Atomic changes to stored tables, and intermediate results in shared storage."""
 
+from decimal import Decimal
 from types import SimpleNamespace
 
 import pytest
 
 from tests.helpers import frame, tuples
+from tillhouse.plans.catalog import reset_warehouse, run_sql
+from tillhouse.session import concurrently
 from tillhouse.sources import scratch
 from tillhouse.sources import warehouse as storage
 
@@ -27,13 +30,39 @@ def test_writes_are_invisible_until_committed_and_snapshots_stay_readable(spark,
     assert tuples(before.read("t")) == [(1,)]
 
 
-def test_the_second_of_two_rival_commits_is_refused(spark, warehouse):
+def test_jobs_can_commit_to_different_tables_but_not_to_the_same(spark, warehouse):
+    rival, neighbour = warehouse.begin(), warehouse.begin()
+    rival.replace("t", frame(spark, "n", [(1,)]))
+    neighbour.replace("other", frame(spark, "n", [(3,)]))
+    store(warehouse, "replace", frame(spark, "n", [(2,)]))
+    neighbour.commit()
+    with pytest.raises(storage.ConflictError, match="has changed t"):
+        rival.commit()
+    assert tuples(warehouse.read("t").union(warehouse.read("other"))) == [(2,), (3,)]
+
+
+def test_no_simultaneous_commit_is_lost(spark, warehouse):
+    changes = [warehouse.begin() for _ in range(8)]
+    for number, change in enumerate(changes):
+        change.notes[f"job {number}"] = number
+    concurrently(spark, *(change.commit for change in changes))
+    assert sorted(warehouse.snapshot().notes.values()) == list(range(8))
+
+
+def test_work_on_a_warehouse_that_was_replaced_meanwhile_is_refused(spark, warehouse):
     slow = warehouse.begin()
     slow.replace("t", frame(spark, "n", [(1,)]))
-    store(warehouse, "replace", frame(spark, "n", [(2,)]))
-    with pytest.raises(FileExistsError):
+    reset_warehouse(warehouse)
+    with pytest.raises(storage.ConflictError, match="was replaced"):
         slow.commit()
-    assert tuples(warehouse.read("t")) == [(2,)]
+
+
+def test_sql_casts_to_a_bare_numeric_keep_their_decimals(spark, warehouse):
+    store(warehouse, "replace", frame(spark, "n", [(0.125,)]))
+    text = """SELECT round(n::NUMERIC, 2), cast(n as numeric), -- it's not the cast below
+              n::NUMERIC(5,1), 'a::numeric' AS numeric FROM t;"""
+    expected = (Decimal("0.13"), Decimal("0.125"), Decimal("0.1"), "a::numeric")
+    assert tuples(run_sql(warehouse, text)) == [expected]
 
 
 def test_rows_of_another_layout_are_not_appended(spark, warehouse):

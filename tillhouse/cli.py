@@ -8,6 +8,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.analytics import baskets, customers, products, reports, sketches, trends
+from tillhouse.models import (
+    clustering,
+    demand,
+    embeddings,
+    recommender,
+    repeat_purchase,
+    sales_channel,
+)
 from tillhouse.operators.cleaning import DEFAULT_RULES, CleaningRules, with_fields
 from tillhouse.operators.constraints import ConstraintError
 from tillhouse.plans import refresh
@@ -17,12 +26,51 @@ from tillhouse.plans.load import SAMPLE_ROWS, LoadOptions
 from tillhouse.queries.directory import named_queries
 from tillhouse.schemas import SOURCES, Source, SourceRows
 from tillhouse.session import build_session
+from tillhouse.sources import deliveries
 from tillhouse.sources.csv_source import SourceError, SourceRoots, read_csv
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import feed, profiles, sales
 
 log = logging.getLogger(__name__)
 
+ANALYSES = {
+    analysis.__name__: analysis
+    for analysis in (
+        *(report.build for report in reports.REPORTS),
+        reports.customer_summary,
+        reports.reconcile_reports,
+        products.product_hierarchy_rollup,
+        products.channel_share_by_department,
+        products.top_articles_per_month,
+        products.article_abc_classes,
+        products.article_lifecycle,
+        products.markdown_sales,
+        products.price_elasticity,
+        trends.category_growth,
+        trends.daily_trend,
+        customers.segment_product_affinity,
+        customers.cohort_retention,
+        customers.monthly_customer_flow,
+        customers.rfm_scores,
+        customers.repurchase_intervals,
+        baskets.basket_profile,
+        baskets.articles_bought_together,
+        baskets.frequent_article_sets,
+        baskets.similar_articles,
+        baskets.article_centrality,
+        baskets.article_families,
+        baskets.article_communities,
+        sketches.price_quantiles,
+        sketches.best_sellers,
+        recommender.recommend_articles,
+        repeat_purchase.predict_repeat_purchase,
+        demand.forecast_department_demand,
+        clustering.cluster_customers,
+        sales_channel.infer_sales_channel,
+        embeddings.article_embeddings,
+    )
+}
+
 STREAMS = {
     "fact-load": sales.start_fact_load,
     "monthly-trend": sales.start_monthly_trend,
@@ -33,6 +81,12 @@ STREAMS = {
     "profile-matching": profiles.start_profile_matching,
 }
 
+INGESTS = {
+    "articles": deliveries.ingest_articles,
+    "customers": deliveries.ingest_customers,
+    "transactions": deliveries.ingest_transactions,
+}
+
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 
@@ -102,6 +156,19 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(run_sql(Warehouse(spark, args.warehouse), args.text), args)
 
 
+def _analyze(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a report, analysis or model on the warehouse."""
+    _deliver(ANALYSES[args.name](stored_star(Warehouse(spark, args.warehouse).snapshot())), args)
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Read a folder of small CSV files whose columns vary into one clean table."""
+    source = next(source for source in SOURCES if source.name == args.source)
+    delivered = deliveries.read_deliveries(spark, args.folder, source)
+    job = deliveries.check_headers if args.check else INGESTS[source.name]
+    _deliver(job(delivered), args)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of landed Parquet tables."""
     _deliver(named_queries()[args.name](spark, args.data), args)
@@ -164,6 +231,12 @@ def _parser() -> argparse.ArgumentParser:
     command("load-batch", _load_batch, new_rows, warehouse, rules).add_argument("batch_id")
     command("export", _export, warehouse, exports, shown)
     command("sql", _sql, warehouse, shown, saved).add_argument("text")
+    analyze = command("analyze", _analyze, warehouse, shown, saved)
+    analyze.add_argument("name", choices=ANALYSES, metavar="name", help="one of %(choices)s")
+    ingest = command("ingest", _ingest, shown, saved)
+    ingest.add_argument("source", choices=INGESTS)
+    ingest.add_argument("folder")
+    ingest.add_argument("--check", action="store_true", help="only report on the headers")
     query = command("query", _query, shown, saved)
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of %(choices)s")
     query.add_argument("--data", required=True, help="folder of landed tables")

@@ -110,6 +110,4 @@ def day(name: str, pattern: str | None = None) -> Column:
     text = quoted(name)
     if pattern:
         return F.try_to_timestamp(F.trim(text), F.lit(pattern)).cast("date")
-    return F.expr(
-        f"CASE WHEN {text} RLIKE r'{_ISO_DAY}' THEN try_cast(left(ltrim({text}), 10) AS DATE) END"
-    )
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_ISO_DAY}' THEN try_cast({text} AS DATE) END")

@@ -48,8 +48,9 @@ def forecast_department_demand(star: Star, horizon_weeks: int = 4) -> DataFrame:
 
 
 def _mean(latest_week: str, weeks: int) -> str:
-    units = (f"coalesce(weekly[{latest_week} + {back}], 0)" for back in range(weeks))
-    return f"(({' + '.join(units)}) / {weeks})"
+    """SQL for a department's mean units in ``weeks`` weeks, counted back from ``latest_week``."""
+    span = f"sequence({latest_week}, {latest_week} + {weeks - 1})"
+    return f"(aggregate({span}, 0L, (sum, week) -> sum + coalesce(weekly[week], 0)) / {weeks})"
 
 
 def _cases(series: DataFrame, origins: list[int], horizon_weeks: int) -> DataFrame:

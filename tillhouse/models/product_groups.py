@@ -4,20 +4,23 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import UNKNOWN
 from tillhouse.sources.scratch import materialize
 
-HASHED_TERMS = 1 << 16
+VOCABULARY_SIZE = 1 << 16
 
 
 def _words(column: str) -> Column:
-    """The distinct words of a whole text, marked with the column that they stand in."""
+    """The distinct words of a whole text, marked with the column that they stand in.
+
+    The end of the text counts as an empty word, so that no text is without any.
+    """
     text = F.lower(F.coalesce(column, F.lit("")))
-    words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+|\z"), 0))
     return F.transform(words, lambda word: F.concat(F.lit(f"{column}:"), word))
 
 
@@ -25,7 +28,7 @@ def classify_product_group(articles: DataFrame) -> DataFrame:
     """Predict the group of unlabelled articles, and of held-out ones to show the accuracy.
 
     Products whose code ends in 0 or 5 are held out, with all their colours. The model is naive
-    Bayes over hashed words, which learns in one pass and keeps no vocabulary.
+    Bayes, which learns in one pass; its vocabulary is bounded, so it does not grow with the data.
     """
     is_labelled = F.coalesce("product_group_name", F.lit(UNKNOWN)) != UNKNOWN
     is_held_out = F.coalesce(F.col("product_code").rlike(r"[05]\z"), F.lit(False))
@@ -45,7 +48,7 @@ def classify_product_group(articles: DataFrame) -> DataFrame:
         return questions.withColumn("predicted_group", F.lit(None).cast("string")).select(result)
 
     groups = StringIndexer(inputCol="product_group_name", outputCol="label").fit(examples)
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_TERMS)
-    model = Pipeline(stages=[hashing, NaiveBayes(smoothing=0.01)]).fit(groups.transform(examples))
+    counting = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE)
+    model = Pipeline(stages=[counting, NaiveBayes(smoothing=0.3)]).fit(groups.transform(examples))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_group", labels=groups.labels)
     return naming.transform(model.transform(questions)).select(result)

@@ -74,12 +74,15 @@ def key_conflicts(
 
 
 def transaction_counts(triaged: DataFrame) -> DataFrame:
-    """One row: transactions ``read``, ``cleaned`` and ``valid``, and the clean ones' ``days``."""
+    """One row: transactions by stage, the clean ones' days, and the lines that the sales span."""
+    sale_line = F.when(F.col("reason").isNull(), F.col("line_no"))
     return triaged.agg(
         F.count("*").alias("read"),
         F.count_if(is_complete()).alias("cleaned"),
-        F.count_if(F.col("reason").isNull()).alias("valid"),
+        F.count(sale_line).alias("valid"),
         F.count_distinct(F.when(is_complete(), F.col("transaction_date"))).alias("days"),
+        F.min(sale_line).alias("first_line"),
+        F.max(sale_line).alias("last_line"),
     )
 
 

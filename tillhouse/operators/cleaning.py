@@ -167,6 +167,12 @@ def type_transactions(
     )
 
 
+def transaction_ids(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Just the two ids of every transaction, which are much cheaper to clean than the rest."""
+    ids = [rules.key(key).alias(key) for key in (ARTICLES.key, CUSTOMERS.key)]
+    return normalize_headers(raw).select(ids)
+
+
 def is_complete() -> Column:
     """Whether a typed transaction has a day, both ids and a price. The channel may be unknown."""
     return F.expr(

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.functions import parsing
@@ -32,6 +32,11 @@ class Violation(NamedTuple):
     rule: str
     rows: int
 
+    @classmethod
+    def of(cls, result: Row) -> Violation:
+        """From a row of ``check_source``."""
+        return cls(result.source_name, result.column_name, result.rule, result.violations)
+
     @property
     def is_blocking(self) -> bool:
         """Repeated ids never stop a load, because the first row of an id simply wins."""

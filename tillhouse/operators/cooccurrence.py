@@ -4,10 +4,11 @@ A self-join on the group would hand one task every pair of a huge group. Here a
 held as an array of bounded length, so an ordinary row causes a bounded amount of work. Groups
 beyond that bound are not dropped, but treated in two exact ways:
 
-* A pair that shares ``t`` groups still shares one after each item sets its ``t - 1`` largest
-  groups aside. Memberships set aside are never paired up; they are only probed for pairs found
-  elsewhere (prefix filtering; Chaudhuri, Ganti and Kaushik, ICDE 2006).
-* What then remains of a large group is cut into chunks, and tasks take two chunks at a time.
+* They lose the items that are too rare to matter and are cut into chunks, and tasks take two
+  chunks at a time.
+* A pair that shares ``t`` groups still shares one after each item sets up to ``t - 1`` of its
+  largest groups aside. Huge groups are set aside like this: they are not paired up, only probed
+  for pairs found elsewhere (prefix filtering; Chaudhuri, Ganti and Kaushik, ICDE 2006).
 """
 
 from __future__ import annotations
@@ -21,7 +22,10 @@ from pyspark.sql import functions as F
 from tillhouse.operators.lookup import lookup, shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
+# The length up to which a group is one array, and the number of chunks above which it is huge.
 CHUNK_ITEMS = 128
+HUGE_CHUNKS = 8
+
 PAIR = ["item_a", "item_b"]
 
 
@@ -75,20 +79,24 @@ class Groups:
         if self.large is None:
             return _count(meetings).where(F.col("shared") >= min_shared)
 
+        frequent = self.support().where(F.col("support") >= min_shared)
+        rows = materialize(lookup(self.large, frequent, ["item"], "left_semi", spread_by=self.key))
         largest_first = Window.partitionBy("item").orderBy(F.desc("size"), *self.key)
         set_aside = materialize(
-            self.large.withColumn("place", F.row_number().over(largest_first))
+            rows.where(F.col("size") > HUGE_CHUNKS * self.chunk_items)
+            .withColumn("place", F.row_number().over(largest_first))
             .where(F.col("place") < min_shared)
             .select("item", *self.key)
         )
-        remaining = materialize(self.large.join(set_aside, ["item", *self.key], "left_anti"))
-        found = materialize(_count(meetings.unionByName(self._pairs_by_chunks(remaining))))
-        return (
-            found.unionByName(_count(self._probe(found, set_aside, min_shared)))
-            .groupBy(PAIR)
-            .agg(F.sum("shared").alias("shared"))
-            .where(F.col("shared") >= min_shared)
-        )
+        most_probed = min(set_aside.select(self.key).distinct().count(), min_shared - 1)
+        if most_probed:
+            rows = materialize(rows.join(set_aside, ["item", *self.key], "left_anti"))
+        found = _count(meetings.unionByName(self._pairs_by_chunks(rows)))
+        if most_probed:
+            within_reach = materialize(found.where(F.col("shared") + most_probed >= min_shared))
+            found = within_reach.unionByName(_count(self._probe(within_reach, set_aside)))
+            found = found.groupBy(PAIR).agg(F.sum("shared").alias("shared"))
+        return found.where(F.col("shared") >= min_shared)
 
     def _pairs_by_chunks(self, rows: DataFrame) -> DataFrame:
         needed = F.ceil(F.count("*") / self.chunk_items).cast("int").alias("chunks")
@@ -106,21 +114,16 @@ class Groups:
             .repartition(shuffle_partitions(rows), *self.key, "tile")
             .groupBy(*self.key, "tile")
             .agg(F.collect_list("members").alias("sides"))
+            .where(F.size("sides") == 2)
         )
         across = tiles.selectExpr("explode(sides[0]) AS item", "sides[1] AS others").select(
             "item", F.explode("others").alias("other")
         )
         return _pairs_inside(chunks).unionByName(across)
 
-    def _probe(self, pairs: DataFrame, set_aside: DataFrame, min_shared: int) -> DataFrame:
-        """One row per pair and group that holds both items and that either of them set aside.
-
-        Pairs that these groups could not lift to ``min_shared`` are not probed.
-        """
-        most = min(set_aside.select(self.key).distinct().count(), min_shared - 1)
-        both_ways = pairs.where(F.col("shared") + most >= min_shared).selectExpr(
-            "stack(2, item_a, item_b, item_b, item_a) AS (item, other)"
-        )
+    def _probe(self, pairs: DataFrame, set_aside: DataFrame) -> DataFrame:
+        """One row per pair and group that holds both items and that either of them set aside."""
+        both_ways = pairs.selectExpr("stack(2, item_a, item_b, item_b, item_a) AS (item, other)")
         return (
             lookup(both_ways, set_aside, ["item"], spread_by=["other"])
             .join(self.large.withColumnRenamed("item", "other"), ["other", *self.key], "left_semi")

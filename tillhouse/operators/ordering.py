@@ -16,10 +16,10 @@ from tillhouse.functions.parsing import quoted
 from tillhouse.operators.lookup import fits_broadcast
 from tillhouse.sources.scratch import materialize
 
-# Line numbers are unique, so a block of 2^16 of them holds at most that many rows. A region
-# holds at most 2^24 blocks, and 64 bits leave room for at most 2^24 regions.
-_BLOCK_BITS = 16
-_REGION_BITS = 24
+# Line numbers are unique, so a block of 2^13 of them holds at most that many rows. Blocks are
+# grouped 2^17 at a time, and those groups again, until all 64 bits are used up.
+_BLOCK_BITS = 13
+_LEVEL_BITS = 17
 
 
 def _sum_before(amount: str, window: WindowSpec) -> Column:
@@ -42,20 +42,17 @@ def number_rows(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
     )
 
 
-def _block_offsets(blocks: DataFrame) -> DataFrame:
-    """Each ``_block`` with the rows of all earlier blocks, as ``_offset``."""
-    if fits_broadcast(blocks):
+def _block_offsets(blocks: DataFrame, bits: int = 64 - _BLOCK_BITS) -> DataFrame:
+    """For each ``_block``, a number of ``bits``, the ``_rows`` of earlier ones as ``_offset``."""
+    if bits <= _LEVEL_BITS or fits_broadcast(blocks):
         return blocks.withColumn("_offset", _sum_before("_rows", Window.orderBy("_block")))
-    blocks = blocks.withColumn("_region", F.shiftright("_block", _REGION_BITS))
-    regions = (
-        blocks.groupBy("_region")
-        .agg(F.sum("_rows").alias("_rows"))
-        .select("_region", _sum_before("_rows", Window.orderBy("_region")).alias("_earlier"))
-    )
-    in_region = _sum_before("_rows", Window.partitionBy("_region").orderBy("_block"))
-    # An outer join adds no null filter to one branch, so both share the shuffle of block sizes.
-    placed = blocks.join(regions, "_region", "full")
-    return placed.withColumn("_offset", F.col("_earlier") + in_region)
+    blocks = blocks.withColumn("_group", F.shiftright("_block", _LEVEL_BITS))
+    groups = blocks.groupBy("_group").sum("_rows").toDF("_block", "_rows")
+    earlier = _block_offsets(groups, bits - _LEVEL_BITS).selectExpr("_block AS _group", "_offset")
+    in_group = _sum_before("_rows", Window.partitionBy("_group").orderBy("_block"))
+    # An outer join adds no null filter to one branch, so all levels share the shuffle of sizes.
+    placed = blocks.join(earlier, "_group", "full")
+    return placed.withColumn("_offset", F.col("_offset") + in_group)
 
 
 def first_rows(rows: DataFrame, count: int, block_bits: int = _BLOCK_BITS) -> DataFrame:

@@ -16,6 +16,7 @@ from tillhouse.operators.cleaning import (
     CleaningRules,
     clean_dimension,
     clean_transactions,
+    transaction_ids,
 )
 from tillhouse.operators.keys import first_per_key
 from tillhouse.operators.lookup import fits_broadcast, lookup
@@ -80,12 +81,11 @@ class Star:
     @classmethod
     def from_sources(cls, sources: SourceRows, rules: CleaningRules = DEFAULT_RULES) -> Star:
         """A star that cleans the sources as it is read, for questions that need no stored table."""
-        ids = [rules.key(source.key).alias(source.key) for source in DIMENSIONS]
         return cls(
             purchases=clean_transactions(sources.transactions, rules),
             articles=build_dimension(sources.articles, ARTICLES, rules),
             customers=build_dimension(sources.customers, CUSTOMERS, rules),
-            key_sample=sources.transactions.select(ids),
+            key_sample=transaction_ids(sources.transactions, rules),
         )
 
     def channel_name(self) -> Column:

@@ -11,9 +11,10 @@ import logging
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillhouse.operators.audit import transaction_counts
 from tillhouse.operators.cleaning import (
     DEFAULT_RULES,
     CleaningRules,
@@ -48,6 +49,8 @@ log = logging.getLogger(__name__)
 # The number of leading transactions in a sample run.
 SAMPLE_ROWS = 50_000
 
+_TRIAGED = "triaged_transactions"
+
 
 @dataclass(frozen=True)
 class LoadOptions:
@@ -97,7 +100,6 @@ class FullLoad:
         self._options = options
         self._load_id = options.load_id or unique_name("load")
         self._draft = warehouse.draft(self._load_id).begin()
-        self._notes = self._draft.notes
 
     def run(self) -> LoadReport:
         self.build()
@@ -115,12 +117,8 @@ class FullLoad:
 
     def prepare(self) -> None:
         """Build the dimensions, sort the transactions into sales and others, and check them."""
-        if "slices" not in self._notes:
-            self._notes.update(counts={table: {} for table in STAR_TABLES}, violations=[])
-            checks = (partial(self._check_dimension_source, source) for source in DIMENSIONS)
-            concurrently(self._warehouse.spark, self._stage, *checks)
-            self._notes["violations"].sort()
-            self._draft.commit()
+        if "slices" not in self._draft.notes:
+            self._stage()
         violations = LoadReport.of(self._draft).violations
         for violation in violations:
             log.warning("%s", violation)
@@ -130,19 +128,15 @@ class FullLoad:
 
     @property
     def slices_left(self) -> int:
-        return len(self._notes["slices"])
+        return len(self._draft.notes["slices"])
 
     def write_fact_slice(self) -> None:
         """Number and write the next range of lines, and save that it is done."""
-        first_line, last_line = self._notes["slices"][0]
-        counts = self._notes["counts"]["fact_sales"]
-        loaded = counts.get("loaded", 0)
-        sales = accepted(self._draft.read("triaged_transactions"))
-        in_slice = F.col("line_no").between(first_line, last_line)
-        facts = build_facts(sales.where(in_slice), first_id=loaded + 1)
-        written = self._draft.append("fact_sales", conform(facts, FACT_SALES))
-        counts["loaded"] = loaded + written.count()
-        self._notes["slices"].pop(0)
+        slices, counts = self._draft.notes["slices"], self._draft.notes["counts"]["fact_sales"]
+        sales = accepted(self._draft.read(_TRIAGED)).where(F.col("line_no").between(*slices[0]))
+        facts = conform(build_facts(sales, first_id=counts["loaded"] + 1), FACT_SALES)
+        counts["loaded"] += self._draft.append("fact_sales", facts).count()
+        slices.pop(0)
         self._draft.commit()
 
     def publish(self) -> LoadReport:
@@ -152,86 +146,79 @@ class FullLoad:
         if self._load_id in published:
             log.info("load %s is already published", self._load_id)
             return report
-        if self.slices_left:
+        fact_counts = report.counts["fact_sales"]
+        if self.slices_left or fact_counts["loaded"] != fact_counts["valid"]:
             raise RuntimeError(f"load {self._load_id} has not written all its facts")
         tables = {table: self._draft.read(table) for table in STAR_TABLES}
         require_foreign_keys(tables["fact_sales"], tables)
-        notes = {
-            "loads": [*published, self._load_id],
-            "last_sale_id": report.counts["fact_sales"]["loaded"],
-        }
-        self._warehouse.publish(self._draft, STAR_TABLES, notes)
+
+        change = self._warehouse.begin()
+        change.start_over(self._draft, STAR_TABLES)
+        change.notes.update(loads=[*published, self._load_id], last_sale_id=fact_counts["loaded"])
+        change.commit()
         for table, stages in report.counts.items():
             log.info("%s: %s", table, ", ".join(f"{n} {stage}" for stage, n in stages.items()))
         return report
 
     def _stage(self) -> None:
+        """Write everything but the facts, and note the counts, violations and slices."""
+
+        def check(source: Source) -> list[Row]:
+            return check_source(self._sources.of(source), source, self._options.rules).collect()
+
+        (tally, checks, loaded), *dimension_checks = concurrently(
+            self._warehouse.spark, self._write_and_measure, *(partial(check, s) for s in DIMENSIONS)
+        )
+        counts = {}
+        for source, results in zip(DIMENSIONS, dimension_checks):
+            read = results[0].checked_rows
+            counts[source.table] = {"read": read, "cleaned": read, "loaded": loaded[source.table]}
+            checks += results
+        counts["dim_date"] = {"loaded": loaded["dim_date"]}
+        counts["fact_sales"] = {**{s: tally[s] for s in ("read", "cleaned", "valid")}, "loaded": 0}
+        self._draft.notes.update(
+            counts=counts,
+            violations=sorted(list(Violation.of(row)) for row in checks if row.violations),
+            slices=_equal_ranges(tally.first_line, tally.last_line, self._options.fact_slices),
+        )
+        self._draft.commit()
+
+    def _write_and_measure(self) -> tuple[Row, list[Row], dict[str, int]]:
+        """Returns the transactions' tally and checks, and the rows of each dimension."""
         spark = self._warehouse.spark
         dimensions = concurrently(spark, *(partial(self._write_dimension, s) for s in DIMENSIONS))
-        triaged = self._draft.replace(
-            "triaged_transactions", triage(self._typed_transactions(), *dimensions)
-        )
-        concurrently(
+        triaged = self._draft.replace(_TRIAGED, triage(self._typed_transactions(), *dimensions))
+        days = conform(build_dim_date(triaged.where(is_complete())), DIM_DATE)
+        tally, checks, *loaded = concurrently(
             spark,
-            partial(self._write_dim_date, triaged),
-            partial(self._plan_slices, triaged),
-            partial(self._check, triaged.select("unread.*"), TRANSACTIONS),
-            *(partial(self._count_loaded, source.table) for source in DIMENSIONS),
+            lambda: transaction_counts(triaged).drop("days").first(),
+            check_source(triaged.select("unread.*"), TRANSACTIONS, self._options.rules).collect,
+            *(dimension.count for dimension in dimensions),
+            lambda: self._draft.replace("dim_date", days).count(),
         )
+        return tally, checks, dict(zip([*(s.table for s in DIMENSIONS), "dim_date"], loaded))
+
+    def _write_dimension(self, source: Source) -> DataFrame:
+        rows = build_dimension(self._sources.of(source), source, self._options.rules)
+        return self._draft.replace(source.table, conform(rows, source.schema))
 
     def _typed_transactions(self) -> DataFrame:
         """Typed rows that keep the text of unreadable numbers, so the source is parsed once."""
         raw, rules = self._sources.transactions, self._options.rules
         if self._options.sample:
             raw = first_rows(raw, self._options.sample_rows)
-        unread = F.struct(
-            F.expr("IF(price IS NULL, raw.price, NULL)").alias("price"),
-            F.expr("IF(sales_channel IS NULL, raw.sales_channel_rcd, NULL)").alias(
-                rules.channel_column
-            ),
-        )
+        price = F.expr("IF(price IS NULL, raw.price, NULL)")
+        channel = F.expr("IF(sales_channel IS NULL, raw.sales_channel_rcd, NULL)")
+        unread = F.struct(price.alias("price"), channel.alias(rules.channel_column))
         return type_transactions(raw, rules).withColumn("unread", unread).drop("raw")
 
-    def _write_dimension(self, source: Source) -> DataFrame:
-        rows = build_dimension(self._sources.of(source), source, self._options.rules)
-        return self._draft.replace(source.table, conform(rows, source.schema))
 
-    def _write_dim_date(self, triaged: DataFrame) -> None:
-        days = build_dim_date(triaged.where(is_complete()))
-        self._draft.replace("dim_date", conform(days, DIM_DATE))
-        self._count_loaded("dim_date")
-
-    def _count_loaded(self, table: str) -> None:
-        self._notes["counts"][table]["loaded"] = self._draft.read(table).count()
-
-    def _plan_slices(self, triaged: DataFrame) -> None:
-        """Count the transactions by stage, and cut the sales' lines into equal ranges."""
-        sale_line = F.when(F.col("reason").isNull(), F.col("line_no"))
-        read, cleaned, valid, low, high = triaged.agg(
-            F.count("*"),
-            F.count_if(is_complete()),
-            F.count(sale_line),
-            F.coalesce(F.min(sale_line), F.lit(0)),
-            F.coalesce(F.max(sale_line), F.lit(0)),
-        ).first()
-        self._notes["counts"]["fact_sales"].update(read=read, cleaned=cleaned, valid=valid)
-        width = (high - low) // self._options.fact_slices + 1
-        self._notes["slices"] = [
-            [start, min(start + width - 1, high)] for start in range(low, high + 1, width)
-        ]
-
-    def _check_dimension_source(self, source: Source) -> None:
-        read = self._check(self._sources.of(source), source)
-        self._notes["counts"][source.table].update(read=read, cleaned=read)
-
-    def _check(self, raw: DataFrame, source: Source) -> int:
-        """Note the rules that a source breaks, and return how many rows it has."""
-        results = check_source(raw, source, self._options.rules).collect()
-        self._notes["violations"].extend(
-            [[row.source_name, row.column_name, row.rule, row.violations] for row in results
-             if row.violations]
-        )
-        return results[0].checked_rows
+def _equal_ranges(first: int | None, last: int | None, count: int) -> list[list[int]]:
+    """Up to ``count`` inclusive ranges that cover the lines; one empty range if there are none."""
+    if first is None or last is None:
+        return [[1, 0]]
+    width = (last - first) // count + 1
+    return [[start, min(start + width - 1, last)] for start in range(first, last + 1, width)]
 
 
 def reload_facts(warehouse: Warehouse, star: Star) -> DataFrame:

@@ -70,16 +70,22 @@ class Files:
         finally:
             stream.close()
 
-    def create_text(self, location: str, text: str) -> None:
-        """Make a new file that appears whole or not at all."""
-        pending = join(location.rpartition("/")[0], unique_name("_pending"))
-        system, path = self._resolve(pending)
+    def claim(self, location: str, text: str) -> bool:
+        """Create a file together with its folder, unless someone else does so first.
+
+        The file appears whole or not at all. A folder is renamed rather than the file, because
+        on local disks a rename replaces a file but never a folder that holds one.
+        """
+        parent, folder, name = location.rsplit("/", 2)
+        pending = join(parent, unique_name("_pending"))
+        system, path = self._resolve(join(pending, name))
         stream = system.create(path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(pending, location)
+        system.rename(self._path(pending), self._path(join(parent, folder)))
+        return self.read_text(location) == text
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a name that is still free."""

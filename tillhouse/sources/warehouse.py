@@ -1,7 +1,7 @@
 """Parquet tables under one root that change together or not at all.
 
 Spark writes all data, always to a new folder ``<root>/tables/<table>/<unique name>``. A small
-numbered JSON file in ``<root>/commits`` then says which folders make up each table. Readers
+numbered JSON file under ``<root>/commits`` then says which folders make up each table. Readers
 follow the latest one, so they never see the work of a job that failed or is still running.
 """
 
@@ -22,6 +22,12 @@ from tillhouse.sources.files import Files, join, unique_name
 # An upserted table is rewritten as one folder once it has this many.
 MAX_UPSERT_FOLDERS = 16
 
+_STATE_FILE = "state.json"
+
+
+class ConflictError(RuntimeError):
+    """Another job changed the same table first. Nothing was published; the job can run again."""
+
 
 class Snapshot:
     """The tables as one commit left them, and ``notes``: small JSON values that jobs keep."""
@@ -44,6 +50,9 @@ class Snapshot:
             rows = last_per_key(rows, entry["key"], ["_version"])
         return rows.drop("_version")
 
+    def folders(self, table: str) -> list[str]:
+        return self.tables[table]["folders"] if table in self.tables else []
+
     def _scan(self, table: str, folders: Iterable[str], schema: T.StructType) -> DataFrame:
         paths = [self.warehouse.table_folder(table, folder) for folder in folders]
         return self.warehouse.spark.read.schema(schema).parquet(*paths)
@@ -55,6 +64,10 @@ class Change(Snapshot):
     Each write returns the rows it stored, read back. Different tables may be written at once.
     """
 
+    def __init__(self, base: Snapshot):
+        super().__init__(base.warehouse, base.version, *copy.deepcopy((base.tables, base.notes)))
+        self._base = base
+
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         folder = self._write(table, rows)
         self.tables[table] = {"schema": rows.schema.jsonValue(), "folders": [folder]}
@@ -68,15 +81,14 @@ class Change(Snapshot):
         if dict(rows.dtypes) != {column.name: column.dataType.simpleString() for column in schema}:
             raise TypeError(f"{table} is {schema.simpleString()}, not {rows.schema.simpleString()}")
         folder = self._write(table, rows)
-        self.tables[table]["folders"].append(folder)
+        self.folders(table).append(folder)
         return self._scan(table, [folder], schema)
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Store one new state per ``key``. Only these rows are written; reads take the latest."""
-        if len(self.tables.get(table, {}).get("folders", ())) >= MAX_UPSERT_FOLDERS:
+        if len(self.folders(table)) >= MAX_UPSERT_FOLDERS:
             self.compact(table)
-        version = len(self.tables.get(table, {}).get("folders", ()))
-        stored = self.append(table, rows.withColumn("_version", F.lit(version)))
+        stored = self.append(table, rows.withColumn("_version", F.lit(len(self.folders(table)))))
         self.tables[table]["key"] = list(key)
         return stored.drop("_version")
 
@@ -89,11 +101,23 @@ class Change(Snapshot):
         else:
             self.replace(table, rows)
 
+    def start_over(self, source: Snapshot | None = None, tables: Iterable[str] = ()) -> None:
+        """Forget every table and note, and take ``tables`` over from ``source`` without copying."""
+        self.tables = {table: copy.deepcopy(source.tables[table]) for table in tables}
+        self.notes = {"generation": unique_name("generation")}
+
     def commit(self) -> None:
-        """Publish the writes. Raises ``FileExistsError`` if another job has committed since."""
-        content = json.dumps({"tables": self.tables, "notes": self.notes})
-        self.warehouse.files.create_text(self.warehouse.commit_file(self.version + 1), content)
+        """Publish the writes, beside what other jobs have committed to other tables meanwhile."""
+        while not self.warehouse.save(self.version + 1, self.tables, self.notes):
+            latest = self.warehouse.snapshot()
+            if latest.notes.get("generation") != self._base.notes.get("generation"):
+                raise ConflictError("the warehouse was replaced while this job ran")
+            self.tables = _merged(self._base.tables, self.tables, latest.tables)
+            self.notes = _merged(self._base.notes, self.notes, latest.notes)
+            self._base, self.version = latest, latest.version
         self.version += 1
+        saved = copy.deepcopy((self.tables, self.notes))
+        self._base = Snapshot(self.warehouse, self.version, *saved)
 
     def _write(self, table: str, rows: DataFrame) -> str:
         folder = unique_name("rows")
@@ -101,54 +125,63 @@ class Change(Snapshot):
         return folder
 
 
+def _merged(base: dict, ours: dict, theirs: dict) -> dict:
+    """Both jobs' changes to ``base``, which must concern different names."""
+    changed = {name for name in base | ours if base.get(name) != ours.get(name)}
+    if contested := sorted(name for name in changed if base.get(name) != theirs.get(name)):
+        raise ConflictError(f"another job has changed {', '.join(contested)}")
+    kept = {name: value for name, value in theirs.items() if name not in changed}
+    return copy.deepcopy(kept) | {name: value for name, value in ours.items() if name in changed}
+
+
 class Warehouse:
     """The tables under ``root``, which may be any location that Spark can write to."""
 
     def __init__(self, spark: SparkSession, root: str, commits: str = "commits"):
         self.spark = spark
         self.root = root
-        self.files = Files(spark)
+        self._files = Files(spark)
         self._commits = join(root, commits)
-        names = (entry.name for entry in self.files.entries(self._commits))
-        self._version = max((int(name.removesuffix(".json")) for name in names), default=0)
-
-    def table_folder(self, table: str, folder: str) -> str:
-        return join(self.root, "tables", table, folder)
-
-    def commit_file(self, version: int) -> str:
-        return join(self._commits, f"{version:010d}.json")
+        self._version = max((int(e.name) for e in self._files.entries(self._commits)), default=0)
 
     def snapshot(self) -> Snapshot:
         """The latest committed state. Later commits do not alter it."""
-        while self.files.exists(self.commit_file(self._version + 1)):
-            self._version += 1
-        if not self._version:
+        version = self._version
+        while self._files.exists(self._state_file(version + 1)):
+            version += 1
+        self._version = version
+        if not version:
             return Snapshot(self, 0, {}, {})
-        content = json.loads(self.files.read_text(self.commit_file(self._version)))
-        return Snapshot(self, self._version, content["tables"], content["notes"])
+        state = json.loads(self._files.read_text(self._state_file(version)))
+        return Snapshot(self, version, state["tables"], state["notes"])
 
     def read(self, table: str) -> DataFrame:
         return self.snapshot().read(table)
 
     def begin(self) -> Change:
-        latest = self.snapshot()
-        return Change(self, latest.version, latest.tables, latest.notes)
+        return Change(self.snapshot())
 
     def draft(self, name: str) -> Warehouse:
         """A separate line of commits in which a long job saves progress that readers never see."""
         return Warehouse(self.spark, self.root, join("drafts", name))
 
-    def publish(self, draft: Snapshot, tables: Iterable[str], notes: dict[str, Any]) -> None:
-        """Make these tables of a draft the whole warehouse, without moving any data."""
-        entries = {table: copy.deepcopy(draft.tables[table]) for table in tables}
-        Change(self, self.snapshot().version, entries, notes).commit()
-
     def unused_folders(self) -> list[str]:
         """Data folders outside the latest commit. They can go once no job or reader needs them."""
-        tables = self.snapshot().tables
+        latest = self.snapshot()
         return sorted(
             folder.path
-            for table in self.files.entries(join(self.root, "tables"))
-            for folder in self.files.entries(table.path)
-            if folder.name not in tables.get(table.name, {}).get("folders", ())
+            for table in self._files.entries(join(self.root, "tables"))
+            for folder in self._files.entries(table.path)
+            if folder.name not in latest.folders(table.name)
         )
+
+    def table_folder(self, table: str, folder: str) -> str:
+        return join(self.root, "tables", table, folder)
+
+    def save(self, version: int, tables: dict, notes: dict[str, Any]) -> bool:
+        """Store a commit under its number. Returns false if another job has taken the number."""
+        state = json.dumps({"id": unique_name("commit"), "tables": tables, "notes": notes})
+        return self._files.claim(self._state_file(version), state)
+
+    def _state_file(self, version: int) -> str:
+        return join(self._commits, f"{version:010d}", _STATE_FILE)

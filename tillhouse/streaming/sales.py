@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.analytics.reports import LOYAL_ABOVE, REPEAT_ABOVE
 from tillhouse.functions.money import rounded
-from tillhouse.operators.cleaning import clean_transactions, type_transactions
+from tillhouse.operators.cleaning import clean_transactions, transaction_ids, type_transactions
 from tillhouse.operators.star import Star
 from tillhouse.operators.triage import accepted, rejected, triage
 from tillhouse.plans.dimensions import insert_unseen_days
@@ -26,9 +26,9 @@ STREAMED_SALES = "streamed_sales"
 LOYALTY = "customer_loyalty"
 
 
-def _star(raw: DataFrame, snapshot: Snapshot) -> Star:
+def _star(raw: DataFrame, snapshot: Snapshot, typical_rows: DataFrame) -> Star:
     dimensions = snapshot.read("dim_articles"), snapshot.read("dim_customers")
-    return Star(clean_transactions(raw), *dimensions)
+    return Star(clean_transactions(raw), *dimensions, key_sample=transaction_ids(typical_rows))
 
 
 def start_fact_load(warehouse: Warehouse, inbox: str) -> StreamingQuery:
@@ -52,7 +52,7 @@ def start_monthly_trend(warehouse: Warehouse, inbox: str) -> StreamingQuery:
     """Revise the stored monthly report with every batch, as the batch job does."""
 
     def revise(change: Change, batch: DataFrame) -> None:
-        revise_months(change, _star(batch, change))
+        revise_months(change, _star(batch, change, batch))
 
     rows = transaction_stream(warehouse.spark, inbox)
     return start_stream(rows, warehouse, "monthly_trend", revise)
@@ -61,8 +61,10 @@ def start_monthly_trend(warehouse: Warehouse, inbox: str) -> StreamingQuery:
 def start_customer_loyalty(warehouse: Warehouse, inbox: str) -> StreamingQuery:
     """Keep exact totals per buyer in Spark's state, and store the buyers that a batch changes.
 
-    The dimensions are taken as they are when the stream starts.
+    The dimensions, and the ids that have very many rows, are taken as they are at the start.
     """
+    rows = transaction_stream(warehouse.spark, inbox)
+    arrived = warehouse.spark.read.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
     purchases = F.count("*")
     tier = (
         F.when(purchases > LOYAL_ABOVE, "loyal")
@@ -70,7 +72,7 @@ def start_customer_loyalty(warehouse: Warehouse, inbox: str) -> StreamingQuery:
         .otherwise("single")
     )
     buyers = (
-        _star(transaction_stream(warehouse.spark, inbox), warehouse.snapshot())
+        _star(rows, warehouse.snapshot(), arrived)
         .sales()
         .groupBy("customer_id")
         .agg(
