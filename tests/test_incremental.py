@@ -39,17 +39,20 @@ def test_a_batch_continues_the_ids_adds_its_days_and_loads_once(spark, warehouse
 def test_a_batch_revises_only_its_months_from_exact_totals(spark, warehouse):
     start = [("2024-01-05", "a", "1", "1"), ("2024-02-05", "a", "1", "0.004")]
     late = [("2024-02-06", "a", "1", "0.004"), ("2024-02-07", "b", "1", "0")]
+    late += [("0001-01-09", "a", "1", "2")]
     monthly_report.start_report(warehouse, small_star(spark, start))
     old_files = set(warehouse.read(monthly_report.TOTALS).inputFiles())
     for _ in range(2):
         monthly_report.add_batch(warehouse, "late", small_star(spark, late))
 
     assert tuples(monthly_report.read_report(warehouse)) == [
+        (1, 1, "January", 1, 1, 2.0, 2.0, 1),
         (2024, 1, "January", 1, 1, 1.0, 1.0, 0),
         (2024, 2, "February", 3, 2, 0.01, 0.0027, 2),
     ]
     new_files = set(warehouse.read(monthly_report.TOTALS).inputFiles()) - old_files
-    assert tuples(spark.read.parquet(*new_files), "month_start") == [(date(2024, 2, 1),)]
+    written = tuples(spark.read.parquet(*new_files), "month_start")
+    assert sorted(written) == [(date.min,), (date(2024, 2, 1),)]
 
 
 def test_corrections_overwrite_the_columns_they_have_and_can_be_repeated(spark, warehouse):

@@ -6,7 +6,9 @@ bought in each month, which keeps the count of distinct buyers exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.reports import monthly_figures
@@ -21,20 +23,18 @@ from tillhouse.sources.warehouse import Change, Warehouse
 TOTALS = "monthly_totals"
 BUYERS = "monthly_buyers"
 
+_BUYER = ["month_start", "customer_id"]
+
 
 def revise_months(change: Change, sales: Star, is_addition: bool = True) -> None:
     """Count ``sales`` into the report. Only the months they fall in are read and written."""
-    visit = ["month_start", "customer_id"]
-    with cached(sales.customer_totals(by=[month_start()])) as visits:
+    with cached(sales.customer_totals(by=[month_start()])) as buyers:
         if TOTALS in change:
-            months = [row.month_start for row in visits.select("month_start").distinct().collect()]
-            touched = F.col("month_start").isin(months)
-            seen = narrowed(change.read(BUYERS).where(touched), visits, visit)
-            marked = visits.join(seen.withColumn("is_new", F.lit(False)), visit, "left")
-            marked = marked.fillna(True, "is_new")
-            before = change.read(TOTALS).where(touched)
+            touched = _in_months_of(buyers)
+            marked = _mark_new(buyers, change.read(BUYERS).where(touched))
+            so_far = [change.read(TOTALS).where(touched)]
         else:
-            marked, before = visits.withColumn("is_new", F.lit(True)), None
+            marked, so_far = buyers.withColumn("is_new", F.lit(True)), []
 
         entries = marked.select(
             "month_start",
@@ -44,16 +44,12 @@ def revise_months(change: Change, sales: Star, is_addition: bool = True) -> None
             (F.col("units") if is_addition else F.lit(0)).alias("added"),
         )
         totals = (
-            (entries if before is None else entries.unionByName(before))
+            reduce(DataFrame.unionByName, so_far, entries)
             .groupBy("month_start")
-            .agg(
-                *summed_units_and_revenue(),
-                F.sum("buyers").alias("buyers"),
-                F.sum("added").alias("added"),
-            )
+            .agg(*summed_units_and_revenue(), *(F.sum(n).alias(n) for n in ("buyers", "added")))
         )
         # Sorted by month, so that Parquet statistics let later batches skip the other months.
-        new_buyers = marked.where("is_new").select(visit).sortWithinPartitions("month_start")
+        new_buyers = marked.where("is_new").select(_BUYER).sortWithinPartitions("month_start")
         concurrently(
             change.warehouse.spark,
             lambda: change.upsert(TOTALS, totals, ["month_start"]),
@@ -61,6 +57,17 @@ def revise_months(change: Change, sales: Star, is_addition: bool = True) -> None
         )
 
 
+def _in_months_of(rows: DataFrame) -> Column:
+    """A filter of literal months, which reaches the Parquet scan. The calendar bounds them."""
+    months = rows.select("month_start").distinct().collect()
+    return F.col("month_start").isin([F.lit(month.isoformat()).cast("date") for (month,) in months])
+
+
+def _mark_new(buyers: DataFrame, stored: DataFrame) -> DataFrame:
+    seen = narrowed(stored, buyers, _BUYER).withColumn("is_new", F.lit(False))
+    return buyers.join(seen, _BUYER, "left").fillna(True, "is_new")
+
+
 def start_report(warehouse: Warehouse, sales: Star) -> None:
     """Store the report of ``sales`` as the starting point, in place of any earlier one."""
     change = warehouse.begin()
