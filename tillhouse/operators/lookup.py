@@ -32,10 +32,10 @@ def narrowed(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame
 
     Joining a small batch to the result then scans a huge table without shuffling it.
     """
-    keys = batch.select(*on).distinct()
-    if fits_broadcast(table) or not fits_broadcast(keys):
+    if fits_broadcast(table):
         return table
-    return table.join(F.broadcast(keys), list(on), "left_semi")
+    keys = batch.select(*on).distinct()
+    return table.join(F.broadcast(keys), list(on), "left_semi") if fits_broadcast(keys) else table
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:

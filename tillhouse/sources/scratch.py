@@ -33,13 +33,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return join(scratch_root(spark), application, unique_name(purpose))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table and return that table.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table and return it, opened in ``spark`` if given.
 
     This cuts the lineage as a checkpoint does. In addition, later steps read only the columns
     they need, and the optimizer learns the real size when it picks a join.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     folder = scratch_folder(spark, "step")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

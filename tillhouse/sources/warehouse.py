@@ -144,12 +144,13 @@ class Warehouse:
         self._commits = join(root, commits)
         self._version = max((int(e.name) for e in self._files.entries(self._commits)), default=0)
 
-    def snapshot(self) -> Snapshot:
-        """The latest committed state. Later commits do not alter it."""
-        version = self._version
-        while self._files.exists(self._state_file(version + 1)):
-            version += 1
-        self._version = version
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The latest committed state, or an earlier ``version``. Later commits do not alter it."""
+        if version is None:
+            version = self._version
+            while self._files.exists(self._state_file(version + 1)):
+                version += 1
+            self._version = version
         if not version:
             return Snapshot(self, 0, {}, {})
         state = json.loads(self._files.read_text(self._state_file(version)))

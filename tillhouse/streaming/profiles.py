@@ -14,7 +14,6 @@ from tillhouse.operators.lookup import lookup, narrowed
 from tillhouse.plans.dimensions import insert_unknown_ids
 from tillhouse.schemas import CUSTOMERS
 from tillhouse.session import concurrently
-from tillhouse.sources.scratch import cached
 from tillhouse.sources.warehouse import Change, Warehouse
 from tillhouse.streaming.feed import clean_messages
 from tillhouse.streaming.inputs import profile_stream
@@ -26,6 +25,8 @@ OUTCOMES = "message_outcomes"
 
 PATIENCE = timedelta(hours=72)
 
+_CUSTOMER = ["customer_id"]
+
 
 def start_customer_inserts(warehouse: Warehouse, inbox: str) -> StreamingQuery:
     """Insert each unknown customer from their first profile. Stored ones are never updated."""
@@ -57,23 +58,22 @@ def start_profile_matching(
     )
 
     def match(change: Change, events: DataFrame) -> None:
-        with cached(events):
-            received = events.where("message_id IS NULL").select(profiles.columns)
-            firsts = first_per_key(received, ["customer_id"], ARRIVAL_ORDER)
-            latest, _ = concurrently(
-                spark,
-                lambda: received.agg(F.max("received_at").cast("string")).first()[0],
-                lambda: change.append(ARRIVALS, firsts.dropna(subset="customer_id")),
-            )
-            change.notes["profile_clock"] = latest or change.notes.get("profile_clock")
-            undecided = events.where("message_id IS NOT NULL").select(messages.columns)
-            if WAITING in change:
-                undecided = change.read(WAITING).unionByName(undecided)
-            clock = F.lit(change.notes["profile_clock"]).cast("timestamp_ntz")
-            _settle(change, undecided, patience, is_due=F.col("decided_at") < clock)
+        received = events.where("message_id IS NULL").select(profiles.columns)
+        firsts = first_per_key(received.dropna(subset="customer_id"), _CUSTOMER, ARRIVAL_ORDER)
+        latest, _ = concurrently(
+            spark,
+            lambda: received.agg(F.max("received_at").cast("string")).first()[0],
+            lambda: change.append(ARRIVALS, firsts),
+        )
+        change.notes["profile_clock"] = latest or change.notes.get("profile_clock")
+        undecided = events.where("message_id IS NOT NULL").select(messages.columns)
+        if WAITING in change:
+            undecided = undecided.unionByName(change.read(WAITING))
+        clock = F.lit(change.notes["profile_clock"]).cast("timestamp_ntz")
+        _settle(change, undecided, patience, is_due=F.col("decided_at") < clock)
 
     events = messages.unionByName(profiles, allowMissingColumns=True)
-    return start_stream(events, warehouse, "profile_matching", match)
+    return start_stream(events, warehouse, "profile_matching", match, store_batch=True)
 
 
 def close_profile_matching(warehouse: Warehouse, patience: timedelta = PATIENCE) -> None:
@@ -89,15 +89,16 @@ def _settle(change: Change, messages: DataFrame, patience: timedelta, is_due: Co
 
     ``is_due`` may use ``decided_at``: the time after which no profile can alter an outcome.
     """
-    customer = ["customer_id"]
-    stored = change.read("dim_customers").selectExpr(*customer, "age_group AS stored_group")
-    arrived = first_per_key(change.read(ARRIVALS), customer, ARRIVAL_ORDER).selectExpr(
-        *customer, "age_group AS arrived_group", "received_at AS arrived_at"
+    stored = change.read("dim_customers").selectExpr("customer_id", "age_group AS stored_group")
+    arrivals = narrowed(change.read(ARRIVALS), messages, _CUSTOMER)
+    arrived = first_per_key(arrivals, _CUSTOMER, ARRIVAL_ORDER).selectExpr(
+        "customer_id", "age_group AS arrived_group", "received_at AS arrived_at"
     )
     matched = messages
-    for profiles in (stored, arrived):
-        own = narrowed(profiles, messages, customer)
-        matched = lookup(matched, own, customer, "left", spread_by=["message_id"])
+    for profiles in (narrowed(stored, messages, _CUSTOMER), arrived):
+        matched = lookup(
+            matched, profiles, _CUSTOMER, "left", spread_by=["message_id"], key_sample=messages
+        )
 
     received_at, arrived_at = F.col("received_at"), F.col("arrived_at")
     is_stored = F.col("stored_group").isNotNull()
