@@ -22,7 +22,6 @@ def spark(tmp_path_factory):
         # A zone with daylight saving time shows up any result that depends on the zone.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.log.level": "ERROR",
-        "spark.sql.codegen.cache.maxEntries": "5000",
     }
     session = build_session("local[*]", settings)
     if not session.conf.get("spark.checkpoint.dir", None):

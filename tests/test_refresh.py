@@ -6,6 +6,7 @@ import pytest
 
 from tests.helpers import small_sources, tuples
 from tillhouse.cli import main
+from tillhouse.operators.cleaning import CleaningRules
 from tillhouse.operators.constraints import ConstraintError
 from tillhouse.plans.catalog import reset_warehouse, run_sql
 from tillhouse.plans.load import FullLoad, LoadOptions
@@ -80,6 +81,16 @@ def test_a_sample_is_cut_before_cleaning(spark, site):
     assert counts["fact_sales"] == {"read": 2, "cleaned": 1, "valid": 1, "loaded": 1}
 
 
+def test_a_retailer_can_name_its_own_channel_column_and_channels(spark, site, warehouse):
+    source = site / "transactions" / "transactions_train.csv"
+    source.write_text(source.read_text().replace("sales_channel_rcd", "Via"))
+    rules = CleaningRules(channel_column="via", channel_names={2: "Web"})
+    refresh(spark, Locations.under(str(site)), LoadOptions(rules=rules))
+    expected = ["Knit,Web,1,0.05,0.05", "Knit,Unknown,1,0.03,0.03"]
+    assert exported(site, "obj5_online_vs_store") == expected
+    assert run_sql(warehouse, "SELECT max(channel_name) FROM v_sales_enriched").first()[0] == "Web"
+
+
 def test_without_transactions_facts_days_and_reports_are_empty(spark, site):
     (site / "transactions" / "transactions_train.csv").write_text(TRANSACTION_HEADER)
     totals = tuples(refresh(spark, Locations.under(str(site))).control_totals())

@@ -13,7 +13,7 @@ from tillhouse.analytics.reports import SEGMENT, segment_figures
 from tillhouse.functions.calendar import month_number, month_start
 from tillhouse.functions.money import or_zero, ratio, summed_units_and_revenue
 from tillhouse.operators.ordering import running_totals
-from tillhouse.operators.star import Star
+from tillhouse.operators.star import Star, hot_ids
 from tillhouse.sources.scratch import materialize
 
 
@@ -179,7 +179,7 @@ def segments_as_of_sale(purchases: DataFrame, articles: DataFrame, history: Data
     Purchases from before a customer's first version take that version.
     """
     day = F.col("transaction_date")
-    star = Star(purchases, articles, customers=history.where("version_no = 1"))
+    star = Star(purchases, articles, history.where("version_no = 1"), hot=hot_ids(purchases))
     has_begun = (F.col("version_no") == 1) | (day >= F.col("valid_from"))
     has_not_ended = F.col("valid_to").isNull() | (day < F.col("valid_to"))
     return segment_figures(

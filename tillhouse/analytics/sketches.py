@@ -5,25 +5,46 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import month_start
 from tillhouse.operators.star import Star
+from tillhouse.schemas import PRICE
 
 # 2^14 registers give a standard error of 0.8%, so that 5% lies six standard errors out.
 BUYER_SKETCH_BITS = 14
+
+# A KLL sketch of this size misses a rank by under 0.1 percentage points in 99% of cases.
+PRICE_SKETCH_SIZE = 4000
 PERCENTS = (10, 25, 50, 75, 90, 99)
 
+_MERGE_TASKS = 64
 
-def buyer_sketches(star: Star) -> DataFrame:
-    """One HyperLogLog sketch of the ``buyers`` per month and category, at most 16 KB each."""
-    # The sketch skips empty strings, so it is given a hash of each id.
-    buyers = F.hll_sketch_agg(F.xxhash64("customer_id"), BUYER_SKETCH_BITS)
+
+def _sketched(rows: DataFrame, by: dict[str, Column], build: str, merge: str) -> DataFrame:
+    """``units`` and a ``sketch`` per group, from the SQL aggregates ``build`` and ``merge``.
+
+    Every task makes a sketch of its own. They are merged in two steps, so that a large group's
+    are not all sent to one task.
+    """
+    merge_task = F.pmod(F.spark_partition_id(), F.lit(_MERGE_TASKS))
     return (
-        star.sales("index_group_name")
-        .groupBy(month_start(), F.col("index_group_name").alias("category"))
-        .agg(F.count("*").alias("units"), buyers.alias("buyers"))
+        rows.withColumns({**by, "merge_task": merge_task})
+        .groupBy(*by, "merge_task")
+        .agg(F.count("*").alias("units"), F.expr(build).alias("sketch"))
+        .groupBy(*by)
+        .agg(F.sum("units").alias("units"), F.expr(merge).alias("sketch"))
+    )
+
+
+def buyer_sketches(star: Star) -> DataFrame:
+    """One HyperLogLog ``sketch`` of the buyers per month and category, at most 16 KB each."""
+    return _sketched(
+        star.sales("index_group_name"),
+        by={"month_start": month_start(), "category": F.col("index_group_name")},
+        build=f"hll_sketch_agg(xxhash64(customer_id), {BUYER_SKETCH_BITS})",
+        merge="hll_union_agg(sketch)",
     )
 
 
@@ -43,29 +64,27 @@ def unique_buyers(sketches: DataFrame) -> DataFrame:
         .groupBy("period", "all_categories", category.alias("category"))
         .agg(
             F.sum("units").alias("units"),
-            F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("approx_buyers"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_buyers"),
         )
     )
 
 
-def price_quantiles(
-    star: Star, percents: Sequence[int] = PERCENTS, rank_error: float = 0.001
-) -> DataFrame:
-    """Prices at the given percents per year and category, within ``rank_error`` of the rank."""
-    fractions = [percent / 100 for percent in percents]
-    prices = F.percentile_approx("price", fractions, math.ceil(1 / rank_error))
-    return (
-        star.sales("index_group_name")
-        .groupBy(F.year("transaction_date").alias("year"), "index_group_name")
-        .agg(F.count("*").alias("units"), prices.alias("prices"))
-        .select("*", F.posexplode("prices").alias("place", "approx_price"))
-        .select(
-            "year",
-            F.col("index_group_name").alias("category"),
-            F.get(F.lit(list(percents)), "place").alias("percent"),
-            "units",
-            "approx_price",
-        )
+def price_quantiles(star: Star, percents: Sequence[int] = PERCENTS) -> DataFrame:
+    """For each year and category, prices that occur there and lie near the given percents."""
+    ticks = 10**PRICE.scale
+    sketches = _sketched(
+        star.sales("index_group_name"),
+        by={"year": F.year("transaction_date"), "category": F.col("index_group_name")},
+        build=f"kll_sketch_agg_bigint(bigint(price * {ticks}), {PRICE_SKETCH_SIZE})",
+        merge="kll_merge_agg_bigint(sketch)",
+    )
+    found = F.kll_sketch_get_quantile_bigint("sketch", F.lit([p / 100 for p in percents]))
+    return sketches.select("*", F.posexplode(found).alias("place", "ticks")).select(
+        "year",
+        "category",
+        F.get(F.lit(list(percents)), "place").alias("percent"),
+        "units",
+        (F.col("ticks").cast("decimal(10,0)") / ticks).cast(PRICE).alias("approx_price"),
     )
 
 
@@ -77,19 +96,15 @@ def best_sellers(star: Star, min_share: float = 0.002) -> DataFrame:
     """
     counters = math.ceil(3.5 / (min_share / 4))
     contenders = math.ceil(2 / min_share)
-    day = F.col("transaction_date")
-    return (
-        star.sales()
-        .groupBy(F.year(day).alias("year"), F.quarter(day).alias("quarter"))
-        .agg(
-            F.expr(f"approx_top_k(article_id, {contenders}, {counters})").alias("leaders"),
-            F.count("*").alias("quarter_units"),
-        )
-        .select(
-            "year",
-            "quarter",
-            F.inline("leaders").alias("article_id", "approx_units"),
-            "quarter_units",
-        )
-        .where(F.col("approx_units") >= F.col("quarter_units") * (0.75 * min_share))
+    sketches = _sketched(
+        star.sales(),
+        by={"year": F.year("transaction_date"), "quarter": F.quarter("transaction_date")},
+        build=f"approx_top_k_accumulate(article_id, {counters})",
+        merge=f"approx_top_k_combine(sketch, {counters})",
     )
+    return sketches.selectExpr(
+        "year",
+        "quarter",
+        f"inline(approx_top_k_estimate(sketch, {contenders})) AS (article_id, approx_units)",
+        "units AS quarter_units",
+    ).where(F.col("approx_units") >= F.col("quarter_units") * (0.75 * min_share))

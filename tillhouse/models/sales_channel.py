@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.calendar import calendar_columns
 from tillhouse.functions.labels import IN_STORE, ONLINE
 from tillhouse.models.logistic import fit_logistic
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import HotKeys, lookup
 from tillhouse.operators.star import Star
 from tillhouse.sources.scratch import materialize
 
@@ -56,8 +56,9 @@ def infer_sales_channel(star: Star, held_out_every: int = 5) -> DataFrame:
     customer_lean = _lean(other_baskets("online"), other_baskets("store"))
     baskets = sales.groupBy(basket).agg(*votes("basket")).withColumn("customer_lean", customer_lean)
     articles = sales.groupBy("article_id").agg(*votes("article"))
-    evidence = lookup(sales, baskets, basket, spread_by=["sale_id"])
-    evidence = lookup(evidence, articles, ["article_id"], spread_by=["sale_id"], key_sample=sales)
+    hot = HotKeys(sales, basket, ["article_id"])
+    evidence = lookup(sales, baskets, basket, spread_by=["sale_id"], hot=hot)
+    evidence = lookup(evidence, articles, ["article_id"], spread_by=["sale_id"], hot=hot)
     described = materialize(
         evidence.select(
             "sale_id",

@@ -15,7 +15,6 @@ from tillhouse.operators.cleaning import (
     CleaningRules,
     clean_dimension,
     is_complete,
-    type_transactions,
 )
 from tillhouse.operators.constraints import FOREIGN_KEYS, key_usage, mark_orphans
 from tillhouse.operators.star import build_dimension, distinct_days
@@ -111,7 +110,7 @@ def foreign_key_report(sources: SourceRows, rules: CleaningRules = DEFAULT_RULES
     Stage ``clean`` checks all clean transactions, and stage ``fact`` those that a load accepts.
     """
     articles, customers = (build_dimension(sources.of(s), s, rules) for s in DIMENSIONS)
-    triaged = triage(type_transactions(sources.transactions, rules), articles, customers)
+    triaged = triage(sources.transactions, articles, customers, rules)
     fact_price = F.when(F.col("reason").isNull(), F.col("price"))
     usage = materialize(
         key_usage(

@@ -7,15 +7,15 @@ optional ones, and pass on the columns named in ``keep``.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse.functions import parsing
-from tillhouse.functions.labels import AGE_BANDS, age_group
+from tillhouse.functions.labels import AGE_BANDS, CHANNEL_NAMES, age_group
 from tillhouse.functions.parsing import quoted
 from tillhouse.schemas import (
     ARTICLES,
@@ -42,6 +42,7 @@ class CleaningRules:
     article_id_width: int = parsing.ARTICLE_ID_WIDTH
     age_bands: Sequence[tuple[str, float]] = AGE_BANDS
     channel_column: str = "sales_channel_rcd"
+    channel_names: Mapping[int, str] = field(default_factory=lambda: CHANNEL_NAMES)
     day_pattern: str | None = None
 
     def text(self, name: str) -> Column:

@@ -19,7 +19,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import lookup, shuffle_partitions
+from tillhouse.operators.lookup import HotKeys, lookup, shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
 # The length up to which a group is one array, and the number of chunks above which it is huge.
@@ -134,12 +134,11 @@ class Groups:
 
 def with_both_items(pairs: DataFrame, items: DataFrame) -> DataFrame:
     """Join what ``items`` holds per ``item`` to both sides of pairs, as ``<name>_a``, ``_b``."""
-    joined = pairs
+    hot = HotKeys(pairs, ["item_a"], ["item_b"])
     for side, other in ("ab", "ba"):
         own = items.toDF(*(f"{name}_{side}" for name in items.columns))
-        on, spread_by = [f"item_{side}"], [f"item_{other}"]
-        joined = lookup(joined, own, on, spread_by=spread_by, key_sample=pairs)
-    return joined
+        pairs = lookup(pairs, own, [f"item_{side}"], spread_by=[f"item_{other}"], hot=hot)
+    return pairs
 
 
 def _count(meetings: DataFrame) -> DataFrame:

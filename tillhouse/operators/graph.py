@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import fits_broadcast, hot_keys, lookup, salted_join
+from tillhouse.operators.lookup import HotKeys, fits_broadcast, lookup, salted_join
 from tillhouse.sources.scratch import materialize
 
 _ITERATIONS_PER_STORE = 5
@@ -41,14 +41,14 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
         _with_node(both_ways, nodes, "src").selectExpr("src", "dst", "weight / src_strength share")
     )
     # Scores have one row per node, so one look at the nodes settles the join for all iterations.
-    hot = None if fits_broadcast(nodes) else hot_keys(arcs, ["src"])
+    is_small, hubs = fits_broadcast(nodes), HotKeys(arcs, ["src"])
 
     scores = nodes.select(F.col("node").alias("src"), F.lit(even_share).alias("score"))
     for done in range(1, iterations + 1):
-        if hot is None:
+        if is_small:
             passed = arcs.join(F.broadcast(scores), "src")
         else:
-            passed = salted_join(arcs, scores, ["src"], "inner", ["dst"], hot)
+            passed = salted_join(arcs, scores, ["src"], "inner", ["dst"], hubs)
         received = F.sum(F.col("score") * F.col("share"))
         scores = passed.groupBy(F.col("dst").alias("src")).agg(
             ((1 - damping) * even_share + damping * received).alias("score")

@@ -8,15 +8,35 @@ meet in one task. These joins spread them out themselves.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# How many of the most frequent keys are spread. Any other key has under 0.4% of the rows.
-HOT_KEYS = 256
+# How many of a key's most frequent values are spread. Any other has about 0.4% of the rows at most.
+HOT_VALUES = 256
 SAMPLE_FRACTION = 0.01
 
 
+class HotKeys:
+    """The most frequent values of one or more ``keys``, each a list of columns, in ``rows``.
+
+    They are found from a sample, in one pass, and only if a join turns out to need them. They
+    steer where rows are processed and never affect a result.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: Sequence[str]):
+        self._rows = rows
+        self._keys = keys
+
+    @cached_property
+    def hashes(self) -> list[int]:
+        values = F.explode(F.array(*(F.xxhash64(*key) for key in self._keys))).alias("value")
+        counts = self._rows.sample(SAMPLE_FRACTION, seed=0).select(values).groupBy("value").count()
+        hottest = counts.orderBy(F.desc("count")).take(HOT_VALUES * len(self._keys))
+        return [row.value for row in hottest]
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -38,34 +58,22 @@ def narrowed(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame
     return table.join(F.broadcast(keys), list(on), "left_semi") if fits_broadcast(keys) else table
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    """Hashes of the most frequent keys in a sample. They steer the work, never the result.
-
-    A stream cannot be sampled, and has none: the size of a micro-batch bounds its keys.
-    """
-    if rows.isStreaming:
-        return []
-    sample = rows.select(*on).sample(SAMPLE_FRACTION, seed=0)
-    counts = sample.groupBy(F.xxhash64(*on).alias("key_hash")).count()
-    return [row.key_hash for row in counts.orderBy(F.desc("count")).take(HOT_KEYS)]
-
-
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
     on: Sequence[str],
     how: str,
     spread_by: Sequence[str],
-    hot: Sequence[int],
+    hot: HotKeys,
 ) -> DataFrame:
     """A shuffle join in which each hot key's rows are dealt out over all partitions.
 
     Only the hot keys' rows of ``table`` are copied. The salt is a hash of ``spread_by`` rather
     than a random number, so a task that runs again sends every row to the same place.
     """
-    if not hot:
+    if not hot.hashes:
         return rows.join(table, list(on), how)
-    is_hot = F.expr(f"xxhash64({', '.join(on)}) IN ({', '.join(f'{key}L' for key in hot)})")
+    is_hot = F.expr(f"xxhash64({', '.join(on)}) IN ({', '.join(f'{h}L' for h in hot.hashes)})")
     ways = F.when(is_hot, shuffle_partitions(rows)).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), ways))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
@@ -79,15 +87,13 @@ def lookup(
     how: str = "inner",
     *,
     spread_by: Sequence[str],
-    key_sample: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table``: by broadcast if it is small enough, else by a salted shuffle.
 
     ``how`` is inner, left, left_semi or left_anti. ``spread_by`` names columns that differ among
-    the rows of one key. Hot keys are searched in ``key_sample`` if given, for when that is
-    cheaper to read than ``rows``.
+    the rows of one key. Pass ``hot`` if there is a cheaper place than ``rows`` to find hot keys.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    hot = hot_keys(rows if key_sample is None else key_sample, on)
-    return salted_join(rows, table, on, how, spread_by, hot)
+    return salted_join(rows, table, on, how, spread_by, hot or HotKeys(rows, on))

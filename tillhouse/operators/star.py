@@ -19,7 +19,7 @@ from tillhouse.operators.cleaning import (
     transaction_ids,
 )
 from tillhouse.operators.keys import first_per_key
-from tillhouse.operators.lookup import fits_broadcast, lookup
+from tillhouse.operators.lookup import HotKeys, fits_broadcast, lookup
 from tillhouse.operators.ordering import number_rows
 from tillhouse.schemas import ARTICLES, CUSTOMERS, DIMENSIONS, FACT_SALES, Source, SourceRows
 from tillhouse.sources.scratch import materialize
@@ -62,20 +62,26 @@ def build_facts(sales: DataFrame, first_id: int = 1) -> DataFrame:
     return number_rows(sales, "sale_id", first_id).select(FACT_SALES.names)
 
 
+def hot_ids(rows: DataFrame) -> HotKeys:
+    """The best sellers and the resellers among rows with cleaned ids."""
+    return HotKeys(rows, *([source.key] for source in DIMENSIONS))
+
+
 @dataclass(frozen=True)
 class Star:
     """Purchases with the article and customer dimensions that describe them.
 
     A sale is a purchase whose article and customer are both known. If ``verified`` is set, as for
     stored facts, that holds for every purchase and a dimension is joined only for its attributes.
-    ``key_sample`` is a cheaper place than ``purchases`` to look for ids with very many rows.
+    Joins spread the ``hot`` ids over many tasks. Without them that is left to adaptive execution,
+    which is enough if the dimensions are stored tables.
     """
 
     purchases: DataFrame
     articles: DataFrame
     customers: DataFrame
     verified: bool = False
-    key_sample: DataFrame | None = None
+    hot: HotKeys | None = None
     channel_names: Mapping[int, str] = field(default_factory=lambda: CHANNEL_NAMES)
 
     @classmethod
@@ -85,7 +91,8 @@ class Star:
             purchases=clean_transactions(sources.transactions, rules),
             articles=build_dimension(sources.articles, ARTICLES, rules),
             customers=build_dimension(sources.customers, CUSTOMERS, rules),
-            key_sample=transaction_ids(sources.transactions, rules),
+            hot=hot_ids(transaction_ids(sources.transactions, rules)),
+            channel_names=rules.channel_names,
         )
 
     def channel_name(self) -> Column:
@@ -115,7 +122,8 @@ class Star:
         """The same star with its sales worked out once, for reading them several times."""
         if self.verified:
             return self
-        return replace(self, purchases=materialize(self.sales()), verified=True, key_sample=None)
+        sales = materialize(self.sales())
+        return replace(self, purchases=sales, verified=True, hot=hot_ids(sales))
 
     def with_sale_ids(self) -> Star:
         """The same star with its sales numbered as the fact table numbers them."""
@@ -153,14 +161,12 @@ class Star:
         wanted = [name for name in attributes if name in source.schema.names]
         if self.verified and not wanted:
             return rows
-        return lookup(
-            rows,
-            self._dimension(source).select(source.key, *wanted),
-            [source.key],
-            "inner" if wanted else "left_semi",
-            spread_by=["sale_id" if "sale_id" in rows.columns else "line_no"],
-            key_sample=self.purchases if self.key_sample is None else self.key_sample,
-        )
+        table = self._dimension(source).select(source.key, *wanted)
+        how = "inner" if wanted else "left_semi"
+        if self.hot is None:
+            return rows.join(table, source.key, how)
+        row_id = "sale_id" if "sale_id" in rows.columns else "line_no"
+        return lookup(rows, table, [source.key], how, spread_by=[row_id], hot=self.hot)
 
     def _totals(
         self, source: Source, other: Source, attributes: Sequence[str], by: Sequence[Column | str]

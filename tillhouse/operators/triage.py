@@ -9,25 +9,36 @@ from tillhouse.operators.cleaning import (
     DEFAULT_RULES,
     CleaningRules,
     is_complete,
+    transaction_ids,
     type_transactions,
 )
 from tillhouse.operators.lookup import lookup, narrowed
-from tillhouse.operators.star import build_dimension
+from tillhouse.operators.star import build_dimension, hot_ids
 from tillhouse.schemas import DIMENSIONS, PURCHASE_COLUMNS, SourceRows
 
 
-def triage(typed: DataFrame, articles: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add ``has_article``, ``has_customer`` and ``reason`` to typed transactions.
+def triage(
+    raw: DataFrame, articles: DataFrame, customers: DataFrame, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """Type raw transactions and add ``has_article``, ``has_customer`` and ``reason``.
 
     ``reason`` is the first fault that keeps the row out of the fact table, and null for a sale.
+    ``unread`` holds just those numbers of ``raw`` that could not be typed: enough to check the
+    constraints without storing all the text or parsing the source again.
     """
-    rows = typed
+    price = F.expr("IF(price IS NULL, raw.price, NULL)")
+    channel = F.expr("IF(sales_channel IS NULL, raw.sales_channel_rcd, NULL)")
+    unread = F.struct(price.alias("price"), channel.alias(rules.channel_column))
+    rows = type_transactions(raw, rules).withColumn("unread", unread)
+
+    ids = transaction_ids(raw, rules)
+    hot = hot_ids(ids)
     for dimension, key, flag in (
         (articles, "article_id", "has_article"),
         (customers, "customer_id", "has_customer"),
     ):
-        known = narrowed(dimension.select(key, F.lit(True).alias(flag)), typed, [key])
-        rows = lookup(rows, known, [key], "left", spread_by=["line_no"], key_sample=typed)
+        known = narrowed(dimension.select(key, F.lit(True).alias(flag)), ids, [key])
+        rows = lookup(rows, known, [key], "left", spread_by=["line_no"], hot=hot)
     reason = F.expr("""CASE
         WHEN transaction_date IS NULL THEN 'bad_date'
         WHEN customer_id IS NULL THEN 'no_customer_id'
@@ -42,7 +53,7 @@ def triage(typed: DataFrame, articles: DataFrame, customers: DataFrame) -> DataF
 def triage_sources(sources: SourceRows, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Triage a source's transactions against the articles and customers that come with them."""
     dimensions = [build_dimension(sources.of(source), source, rules) for source in DIMENSIONS]
-    return triage(type_transactions(sources.transactions, rules), *dimensions)
+    return triage(sources.transactions, *dimensions, rules)
 
 
 def accepted(triaged: DataFrame) -> DataFrame:

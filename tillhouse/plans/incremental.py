@@ -5,13 +5,7 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from tillhouse.operators.cleaning import (
-    DEFAULT_RULES,
-    CleaningRules,
-    conform,
-    is_complete,
-    type_transactions,
-)
+from tillhouse.operators.cleaning import DEFAULT_RULES, CleaningRules, conform, is_complete
 from tillhouse.operators.star import build_facts
 from tillhouse.operators.triage import accepted, triage
 from tillhouse.plans.dimensions import insert_unknown_ids, insert_unseen_days
@@ -40,8 +34,8 @@ def load_batch(
     spark = warehouse.spark
     inserts = (partial(insert_unknown_ids, change, s, batch.of(s), rules) for s in DIMENSIONS)
     concurrently(spark, *inserts)
-    typed = type_transactions(batch.transactions, rules).drop("raw")
-    triaged = materialize(triage(typed, change.read("dim_articles"), change.read("dim_customers")))
+    dimensions = [change.read(source.table) for source in DIMENSIONS]
+    triaged = materialize(triage(batch.transactions, *dimensions, rules).drop("raw", "unread"))
 
     first_id = change.notes.get("last_sale_id", 0) + 1
     facts = conform(build_facts(accepted(triaged), first_id), FACT_SALES)

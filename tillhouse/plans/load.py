@@ -15,13 +15,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.operators.audit import transaction_counts
-from tillhouse.operators.cleaning import (
-    DEFAULT_RULES,
-    CleaningRules,
-    conform,
-    is_complete,
-    type_transactions,
-)
+from tillhouse.operators.cleaning import DEFAULT_RULES, CleaningRules, conform, is_complete
 from tillhouse.operators.constraints import (
     ConstraintError,
     Violation,
@@ -154,7 +148,11 @@ class FullLoad:
 
         change = self._warehouse.begin()
         change.start_over(self._draft, STAR_TABLES)
-        change.notes.update(loads=[*published, self._load_id], last_sale_id=fact_counts["loaded"])
+        change.notes.update(
+            loads=[*published, self._load_id],
+            last_sale_id=fact_counts["loaded"],
+            channel_names=self._draft.notes["channel_names"],
+        )
         change.commit()
         for table, stages in report.counts.items():
             log.info("%s: %s", table, ", ".join(f"{n} {stage}" for stage, n in stages.items()))
@@ -177,6 +175,7 @@ class FullLoad:
         counts["dim_date"] = {"loaded": loaded["dim_date"]}
         counts["fact_sales"] = {**{s: tally[s] for s in ("read", "cleaned", "valid")}, "loaded": 0}
         self._draft.notes.update(
+            channel_names=[list(entry) for entry in self._options.rules.channel_names.items()],
             counts=counts,
             violations=sorted(list(Violation.of(row)) for row in checks if row.violations),
             slices=_equal_ranges(tally.first_line, tally.last_line, self._options.fact_slices),
@@ -185,14 +184,17 @@ class FullLoad:
 
     def _write_and_measure(self) -> tuple[Row, list[Row], dict[str, int]]:
         """Returns the transactions' tally and checks, and the rows of each dimension."""
-        spark = self._warehouse.spark
+        spark, rules = self._warehouse.spark, self._options.rules
         dimensions = concurrently(spark, *(partial(self._write_dimension, s) for s in DIMENSIONS))
-        triaged = self._draft.replace(_TRIAGED, triage(self._typed_transactions(), *dimensions))
+        raw = self._sources.transactions
+        if self._options.sample:
+            raw = first_rows(raw, self._options.sample_rows)
+        triaged = self._draft.replace(_TRIAGED, triage(raw, *dimensions, rules).drop("raw"))
         days = conform(build_dim_date(triaged.where(is_complete())), DIM_DATE)
         tally, checks, *loaded = concurrently(
             spark,
             lambda: transaction_counts(triaged).drop("days").first(),
-            check_source(triaged.select("unread.*"), TRANSACTIONS, self._options.rules).collect,
+            check_source(triaged.select("unread.*"), TRANSACTIONS, rules).collect,
             *(dimension.count for dimension in dimensions),
             lambda: self._draft.replace("dim_date", days).count(),
         )
@@ -202,16 +204,6 @@ class FullLoad:
         rows = build_dimension(self._sources.of(source), source, self._options.rules)
         return self._draft.replace(source.table, conform(rows, source.schema))
 
-    def _typed_transactions(self) -> DataFrame:
-        """Typed rows that keep the text of unreadable numbers, so the source is parsed once."""
-        raw, rules = self._sources.transactions, self._options.rules
-        if self._options.sample:
-            raw = first_rows(raw, self._options.sample_rows)
-        price = F.expr("IF(price IS NULL, raw.price, NULL)")
-        channel = F.expr("IF(sales_channel IS NULL, raw.sales_channel_rcd, NULL)")
-        unread = F.struct(price.alias("price"), channel.alias(rules.channel_column))
-        return type_transactions(raw, rules).withColumn("unread", unread).drop("raw")
-
 
 def _equal_ranges(first: int | None, last: int | None, count: int) -> list[list[int]]:
     """Up to ``count`` inclusive ranges that cover the lines; one empty range if there are none."""

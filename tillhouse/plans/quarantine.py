@@ -12,6 +12,7 @@ from tillhouse.operators.cleaning import (
     clean_dimension,
 )
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.star import hot_ids
 from tillhouse.operators.triage import orphans, rejected, triage_sources
 from tillhouse.schemas import ARTICLES, CUSTOMERS, SourceRows
 from tillhouse.session import concurrently
@@ -45,13 +46,14 @@ def recover_orphans(
     ``recovered_on`` is the day on which the last of a row's lacking ids was first received.
     """
     held = rows = materialize(orphans(triage_sources(sources, rules)))
+    hot = hot_ids(held)
     for source, new in ((ARTICLES, new_articles), (CUSTOMERS, new_customers)):
         arrivals = (
             clean_dimension(new, source, rules, ARRIVAL_ORDER)
             .groupBy(source.key)
             .agg(F.min("received_at").cast("date").alias(f"{source.key}_arrived"))
         )
-        rows = lookup(rows, arrivals, [source.key], "left", spread_by=["line_no"], key_sample=held)
+        rows = lookup(rows, arrivals, [source.key], "left", spread_by=["line_no"], hot=hot)
     dated = rows.selectExpr(
         *held.columns,
         """CASE

@@ -15,6 +15,7 @@ _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateSto
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.cleaning import ARRIVAL_ORDER, clean_customers
 from tillhouse.operators.keys import first_per_key
-from tillhouse.operators.lookup import lookup, narrowed
+from tillhouse.operators.lookup import HotKeys, lookup, narrowed
 from tillhouse.plans.dimensions import insert_unknown_ids
 from tillhouse.schemas import CUSTOMERS
 from tillhouse.session import concurrently
@@ -94,11 +94,9 @@ def _settle(change: Change, messages: DataFrame, patience: timedelta, is_due: Co
     arrived = first_per_key(arrivals, _CUSTOMER, ARRIVAL_ORDER).selectExpr(
         "customer_id", "age_group AS arrived_group", "received_at AS arrived_at"
     )
-    matched = messages
+    matched, hot = messages, HotKeys(messages, _CUSTOMER)
     for profiles in (narrowed(stored, messages, _CUSTOMER), arrived):
-        matched = lookup(
-            matched, profiles, _CUSTOMER, "left", spread_by=["message_id"], key_sample=messages
-        )
+        matched = lookup(matched, profiles, _CUSTOMER, "left", spread_by=["message_id"], hot=hot)
 
     received_at, arrived_at = F.col("received_at"), F.col("arrived_at")
     is_stored = F.col("stored_group").isNotNull()

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.analytics.reports import LOYAL_ABOVE, REPEAT_ABOVE
 from tillhouse.functions.money import rounded
-from tillhouse.operators.cleaning import clean_transactions, transaction_ids, type_transactions
-from tillhouse.operators.star import Star
+from tillhouse.operators.cleaning import clean_transactions, transaction_ids
+from tillhouse.operators.star import Star, hot_ids
 from tillhouse.operators.triage import accepted, rejected, triage
 from tillhouse.plans.dimensions import insert_unseen_days
 from tillhouse.plans.monthly_report import revise_months
@@ -28,7 +28,7 @@ LOYALTY = "customer_loyalty"
 
 def _star(raw: DataFrame, snapshot: Snapshot, typical_rows: DataFrame) -> Star:
     dimensions = snapshot.read("dim_articles"), snapshot.read("dim_customers")
-    return Star(clean_transactions(raw), *dimensions, key_sample=transaction_ids(typical_rows))
+    return Star(clean_transactions(raw), *dimensions, hot=hot_ids(transaction_ids(typical_rows)))
 
 
 def start_fact_load(warehouse: Warehouse, inbox: str) -> StreamingQuery:
@@ -36,7 +36,7 @@ def start_fact_load(warehouse: Warehouse, inbox: str) -> StreamingQuery:
 
     def load(change: Change, batch: DataFrame) -> None:
         dimensions = change.read("dim_articles"), change.read("dim_customers")
-        triaged = triage(type_transactions(batch), *dimensions)
+        triaged = triage(batch, *dimensions)
         sales, rejects = concurrently(
             warehouse.spark,
             lambda: change.append(STREAMED_SALES, accepted(triaged)),
