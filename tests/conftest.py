@@ -23,6 +23,9 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         "spark.log.level": "ERROR",
     }
+    # The tests are many short jobs, on which the JVM's optimising compiler never pays off.
+    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", quick_start)
     session = build_session("local[*]", settings)
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, against that SQL in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.helpers import assert_same_rows
@@ -11,8 +13,28 @@ STATEMENTS = result_sql()
 ORDERED = {report.name for report in REPORTS}
 
 
-def compare(spark, shop, shop_db, name):
-    actual = QUERIES[name](spark, shop).toArrow()
+@pytest.fixture(scope="module")
+def results(spark, shop, request):
+    """The outcomes of the selected queries. They are short jobs, so several run at once."""
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.originalname == "test_query_matches_its_sql"
+    ]
+
+    def run(name):
+        return QUERIES[name](spark, shop).toArrow()
+
+    outcomes = {}
+    # SQL finds its tables among the session's views, which other queries would replace meanwhile.
+    for is_sql in (False, True):
+        with ThreadPoolExecutor(max_workers=5) as pool:
+            names = [name for name in selected if (name == "sql_over_warehouse") == is_sql]
+            outcomes |= {name: pool.submit(run, name) for name in names}
+    return outcomes
+
+
+def compare(actual, shop_db, name):
     expected = shop_db.sql(STATEMENTS[name]).to_arrow_table()
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
@@ -22,8 +44,8 @@ def compare(spark, shop, shop_db, name):
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, shop, shop_db, name):
-    compare(spark, shop, shop_db, name)
+def test_query_matches_its_sql(results, shop_db, name):
+    compare(results[name].result(), shop_db, name)
 
 
 @pytest.mark.parametrize(
@@ -32,13 +54,13 @@ def test_query_matches_its_sql(spark, shop, shop_db, name):
 def test_result_is_the_same_when_nothing_can_be_broadcast(
     spark, shop, shop_db, no_broadcasts, name
 ):
-    compare(spark, shop, shop_db, name)
+    compare(QUERIES[name](spark, shop).toArrow(), shop_db, name)
 
 
 @pytest.mark.parametrize("name", ["clean_articles", "clean_transactions", "customer_loyalty"])
 def test_result_is_the_same_without_ansi_mode(spark, shop, shop_db, settings, name):
     settings("spark.sql.ansi.enabled", False)
-    compare(spark, shop, shop_db, name)
+    compare(QUERIES[name](spark, shop).toArrow(), shop_db, name)
 
 
 def test_every_query_says_what_it_returns():

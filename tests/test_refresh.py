@@ -115,6 +115,14 @@ def test_a_strict_refresh_replaces_everything_or_nothing(spark, site, warehouse)
     assert exported(site, "obj3_monthly_trend") == report == ["2019,1,January,2,1,0.08,0.04"]
 
 
+def test_a_refused_load_can_run_again_under_its_name_once_the_source_is_mended(spark, warehouse):
+    options = LoadOptions(load_id="tonight", strict=True)
+    faulty, mended = (small_sources(spark, [("2024-01-01", "c", "1", p)]) for p in ("1e6", "1"))
+    with pytest.raises(ConstraintError):
+        FullLoad(warehouse, faulty, options).run()
+    assert FullLoad(warehouse, mended, options).run().counts["fact_sales"]["loaded"] == 1
+
+
 def test_adding_rows_twice_doubles_only_the_transactions(spark, site, warehouse):
     for _ in range(2):
         assert run(site, "add", *new_files(site, "articles", "customers", "transactions")) == 0

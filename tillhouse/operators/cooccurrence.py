@@ -49,14 +49,12 @@ class Groups:
         rows = materialize(rows.select(*key, "item"))
         sizes = rows.groupBy(key).agg(F.count("*").alias("size"))
         oversized = sizes.where(F.col("size") > chunk_items)
-        large = None
-        if not oversized.isEmpty():
-            oversized = materialize(oversized)
-            rows = rows.distinct()
-            large = materialize(lookup(rows, oversized, key, spread_by=["item"]))
-            rows = lookup(rows, oversized, key, "left_anti", spread_by=["item"])
-        small = rows.groupBy(key).agg(F.collect_set("item").alias("members")).select("members")
-        return cls(small, large, key, chunk_items)
+        if oversized.isEmpty():
+            return cls(_as_arrays(rows, key), None, key, chunk_items)
+        sized = lookup(rows.distinct(), materialize(oversized), key, "left", spread_by=["item"])
+        sized = materialize(sized)
+        small = materialize(_as_arrays(sized.where("size IS NULL"), key))
+        return cls(small, sized.where("size IS NOT NULL"), key, chunk_items)
 
     def stored(self) -> Groups:
         """The same groups, worked out once for being read several times."""
@@ -74,7 +72,7 @@ class Groups:
         return items.groupBy("item").agg(F.count("*").alias("support"))
 
     def pairs(self, min_shared: int) -> DataFrame:
-        """Items ``item_a < item_b`` with the groups they have ``shared``, if ``min_shared``."""
+        """Items ``item_a < item_b`` that have ``shared`` at least ``min_shared`` groups."""
         meetings = _pairs_inside(self.small)
         if self.large is None:
             return _count(meetings).where(F.col("shared") >= min_shared)
@@ -141,6 +139,10 @@ def with_both_items(pairs: DataFrame, items: DataFrame) -> DataFrame:
     return pairs
 
 
+def _as_arrays(rows: DataFrame, key: list[str]) -> DataFrame:
+    return rows.groupBy(key).agg(F.collect_set("item").alias("members")).select("members")
+
+
 def _count(meetings: DataFrame) -> DataFrame:
     return meetings.groupBy(
         F.least("item", "other").alias("item_a"), F.greatest("item", "other").alias("item_b")

@@ -110,8 +110,12 @@ class FullLoad:
         return self._draft
 
     def prepare(self) -> None:
-        """Build the dimensions, sort the transactions into sales and others, and check them."""
-        if "slices" not in self._draft.notes:
+        """Build the dimensions, sort the transactions into sales and others, and check them.
+
+        A refused strict load saves nothing, so its next attempt reads the mended sources.
+        """
+        is_saved = self._draft.version > 0
+        if not is_saved:
             self._stage()
         violations = LoadReport.of(self._draft).violations
         for violation in violations:
@@ -119,6 +123,8 @@ class FullLoad:
         blocking = [violation for violation in violations if violation.is_blocking]
         if self._options.strict and blocking:
             raise ConstraintError(blocking)
+        if not is_saved:
+            self._draft.commit()
 
     @property
     def slices_left(self) -> int:
@@ -160,49 +166,52 @@ class FullLoad:
 
     def _stage(self) -> None:
         """Write everything but the facts, and note the counts, violations and slices."""
-
-        def check(source: Source) -> list[Row]:
-            return check_source(self._sources.of(source), source, self._options.rules).collect()
-
-        (tally, checks, loaded), *dimension_checks = concurrently(
-            self._warehouse.spark, self._write_and_measure, *(partial(check, s) for s in DIMENSIONS)
+        spark, options = self._warehouse.spark, self._options
+        dimensions = concurrently(spark, *(partial(self._stage_dimension, s) for s in DIMENSIONS))
+        triaged = self._stage_transactions()
+        days = conform(build_dim_date(triaged.where(is_complete())), DIM_DATE)
+        tally, checks, day_count = concurrently(
+            spark,
+            lambda: transaction_counts(triaged).drop("days").first(),
+            lambda: check_source(triaged.select("unread.*"), TRANSACTIONS, options.rules).collect(),
+            lambda: self._draft.replace("dim_date", days).count(),
         )
+
         counts = {}
-        for source, results in zip(DIMENSIONS, dimension_checks):
-            read = results[0].checked_rows
-            counts[source.table] = {"read": read, "cleaned": read, "loaded": loaded[source.table]}
-            checks += results
-        counts["dim_date"] = {"loaded": loaded["dim_date"]}
-        counts["fact_sales"] = {**{s: tally[s] for s in ("read", "cleaned", "valid")}, "loaded": 0}
+        for source, (source_checks, loaded) in zip(DIMENSIONS, dimensions):
+            read = source_checks[0].checked_rows
+            counts[source.table] = dict(read=read, cleaned=read, loaded=loaded)
+            checks += source_checks
+        counts["dim_date"] = dict(loaded=day_count)
+        counts["fact_sales"] = dict(
+            read=tally.read, cleaned=tally.cleaned, valid=tally.valid, loaded=0
+        )
         self._draft.notes.update(
-            channel_names=[list(entry) for entry in self._options.rules.channel_names.items()],
+            channel_names=list(options.rules.channel_names.items()),
             counts=counts,
-            violations=sorted(list(Violation.of(row)) for row in checks if row.violations),
-            slices=_equal_ranges(tally.first_line, tally.last_line, self._options.fact_slices),
+            violations=sorted(Violation.of(row) for row in checks if row.violations),
+            slices=_equal_ranges(tally.first_line, tally.last_line, options.fact_slices),
         )
-        self._draft.commit()
 
-    def _write_and_measure(self) -> tuple[Row, list[Row], dict[str, int]]:
-        """Returns the transactions' tally and checks, and the rows of each dimension."""
-        spark, rules = self._warehouse.spark, self._options.rules
-        dimensions = concurrently(spark, *(partial(self._write_dimension, s) for s in DIMENSIONS))
+    def _stage_dimension(self, source: Source) -> tuple[list[Row], int]:
+        """Write a dimension; return the checks of its source and the number of rows written."""
+        raw, rules = self._sources.of(source), self._options.rules
+        rows = conform(build_dimension(raw, source, rules), source.schema)
+        checks, loaded = concurrently(
+            self._warehouse.spark,
+            lambda: check_source(raw, source, rules).collect(),
+            lambda: self._draft.replace(source.table, rows).count(),
+        )
+        return checks, loaded
+
+    def _stage_transactions(self) -> DataFrame:
+        """Parse and triage the transactions once, for all later steps to read."""
         raw = self._sources.transactions
         if self._options.sample:
             raw = first_rows(raw, self._options.sample_rows)
-        triaged = self._draft.replace(_TRIAGED, triage(raw, *dimensions, rules).drop("raw"))
-        days = conform(build_dim_date(triaged.where(is_complete())), DIM_DATE)
-        tally, checks, *loaded = concurrently(
-            spark,
-            lambda: transaction_counts(triaged).drop("days").first(),
-            check_source(triaged.select("unread.*"), TRANSACTIONS, rules).collect,
-            *(dimension.count for dimension in dimensions),
-            lambda: self._draft.replace("dim_date", days).count(),
-        )
-        return tally, checks, dict(zip([*(s.table for s in DIMENSIONS), "dim_date"], loaded))
-
-    def _write_dimension(self, source: Source) -> DataFrame:
-        rows = build_dimension(self._sources.of(source), source, self._options.rules)
-        return self._draft.replace(source.table, conform(rows, source.schema))
+        dimensions = [self._draft.read(source.table) for source in DIMENSIONS]
+        triaged = triage(raw, *dimensions, self._options.rules)
+        return self._draft.replace(_TRIAGED, triaged.drop("raw", "has_article", "has_customer"))
 
 
 def _equal_ranges(first: int | None, last: int | None, count: int) -> list[list[int]]:
