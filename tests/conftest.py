@@ -75,7 +75,7 @@ def shop(data_root, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def chain(data_root):
-    """The folder of the medium tables, which hold enough sales to judge estimates and models."""
+    """The folder of the medium tables, which hold enough sales to check estimates and models."""
     return str(data_root / "sf0.01")
 
 

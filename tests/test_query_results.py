@@ -1,7 +1,9 @@
 """Every query whose result SQL can state, against that SQL in DuckDB."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import assert_same_rows
@@ -65,3 +67,22 @@ def test_result_is_the_same_without_ansi_mode(spark, shop, shop_db, settings, na
 
 def test_every_query_says_what_it_returns():
     assert all(query.__doc__ for query in QUERIES.values())
+
+
+@pytest.mark.parametrize(
+    "name, rows",
+    [
+        ("extract_sources", 35),
+        ("check_constraints", 32),
+        ("check_foreign_keys", 6),
+        ("load_audit", 11),
+        ("reconcile_reports", 4),
+        ("stream_feed_daily_revenue", 0),
+    ],
+)
+def test_empty_tables_give_every_line_of_a_check_with_zeros(spark, shop, tmp_path, name, rows):
+    for file in Path(shop).iterdir():
+        pq.write_table(pq.read_schema(file).empty_table(), tmp_path / file.name)
+    found = QUERIES[name](spark, str(tmp_path)).collect()
+    assert len(found) == rows
+    assert all(isinstance(cell, str) or cell is True or cell == 0 for row in found for cell in row)

@@ -30,8 +30,9 @@ HIERARCHY = ("index_group_name", "department_name", "product_type_name")
 def product_hierarchy_rollup(star: Star) -> DataFrame:
     """Units, exact distinct buyers and articles, and revenue at each depth of the range.
 
-    Sales are first reduced to one row per leaf and buyer and one per article. Only those are
-    copied to the four depths, where counting the surviving rows gives the distinct counts.
+    Sales are first reduced to one row per leaf and buyer and one per article. Those are gathered
+    by buyer and only then copied to the four depths, so the copies are never shuffled. Counting
+    the rows that remain at each depth gives the distinct counts.
     """
     members = ["customer_id", "article_id"]
     leaves = (
@@ -46,7 +47,8 @@ def product_hierarchy_rollup(star: Star) -> DataFrame:
     ]
     is_article = F.col("article_id").isNotNull()
     return (
-        leaves.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(len(HIERARCHY)))))
+        leaves.repartition(*members)
+        .withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(len(HIERARCHY)))))
         .groupBy("depth", *levels, *members)
         .agg(*summed_units_and_revenue())
         .groupBy("depth", *HIERARCHY)

@@ -29,7 +29,7 @@ def rounded(amount: Column | str, places: int = REVENUE_PLACES) -> Column:
 
 
 def rounded_mean(total: str, count: str, places: int = PRICE_PLACES) -> Column:
-    """``total / count`` rounded once. Spark's ``avg`` rounds by itself, which would be twice."""
+    """``total / count`` rounded once. The result of Spark's ``avg`` is already rounded."""
     return rounded(F.col(total).cast(TOTAL) / F.col(count).cast("decimal(19,0)"), places)
 
 

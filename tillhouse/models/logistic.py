@@ -9,8 +9,6 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.scratch import cached
-
 
 def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> Column:
     """Learn the chance that the boolean ``label`` holds, as an expression over ``features``.
@@ -18,13 +16,15 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> Co
     Reweighted least squares needs a few passes over the examples where gradient methods need
     dozens. Without both outcomes there is nothing to fit, and the smoothed base rate is returned.
     """
-    numeric = examples.select(*features, F.col(label).cast("double").alias("label"))
-    with cached(numeric):
+    numeric = examples.select(*features, F.col(label).cast("double").alias("label")).persist()
+    try:
         total, positives = numeric.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if positives in (0, total):
             return F.lit((positives + 1) / (total + 2))
         vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(numeric)
         learner = GeneralizedLinearRegression(family="binomial", regParam=1e-3, maxIter=8, tol=0.01)
         model = learner.fit(vectors)
+    finally:
+        numeric.unpersist()
     terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -6,10 +6,13 @@ stored as the iterations go, which keeps plans short and bounds the cost of a lo
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import HotKeys, fits_broadcast, lookup, salted_join
+from tillhouse.session import concurrently
 from tillhouse.sources.scratch import materialize
 
 _ITERATIONS_PER_STORE = 5
@@ -111,22 +114,24 @@ def communities(edges: DataFrame, resolution: float = 1.0, max_iterations: int =
         moves = materialize(_merges(arcs, resolution / total_weight))
         if moves.isEmpty():
             break
-        moved = _with_node(_with_node(arcs, moves, "src", "left"), moves, "dst", "left")
-        arcs = materialize(
-            moved.groupBy(
-                F.coalesce("src_target", "src").alias("src"),
-                F.coalesce("dst_target", "dst").alias("dst"),
-            ).agg(F.sum("weight").alias("weight"))
-        )
-        renamed = moves.withColumnRenamed("node", "community")
-        membership = materialize(
-            lookup(membership, renamed, ["community"], "left", spread_by=["node"]).select(
-                "node", F.coalesce("target", "community").alias("community")
-            )
+        arcs, membership = concurrently(
+            edges.sparkSession, partial(_contract, arcs, moves), partial(_follow, membership, moves)
         )
     return membership
 
 
+def _contract(arcs: DataFrame, moves: DataFrame) -> DataFrame:
+    moved = _with_node(_with_node(arcs, moves, "src", "left"), moves, "dst", "left")
+    ends = [F.coalesce(f"{end}_target", end).alias(end) for end in ("src", "dst")]
+    return materialize(moved.groupBy(ends).agg(F.sum("weight").alias("weight")))
+
+
+def _follow(membership: DataFrame, moves: DataFrame) -> DataFrame:
+    renamed = moves.withColumnRenamed("node", "community")
+    moved = lookup(membership, renamed, ["community"], "left", spread_by=["node"])
+    return materialize(moved.select("node", F.coalesce("target", "community").alias("community")))
+
+
 def _merges(arcs: DataFrame, chance_weight: float) -> DataFrame:
     """The communities that join a neighbour, as ``node`` and ``target``.
 

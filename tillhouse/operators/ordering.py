@@ -45,6 +45,7 @@ def number_rows(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
 def _block_offsets(blocks: DataFrame, bits: int = 64 - _BLOCK_BITS) -> DataFrame:
     """For each ``_block``, a number of ``bits``, the ``_rows`` of earlier ones as ``_offset``."""
     if bits <= _LEVEL_BITS or fits_broadcast(blocks):
+        # Spark warns of this window without partitions, but it sees only these few block sizes.
         return blocks.withColumn("_offset", _sum_before("_rows", Window.orderBy("_block")))
     blocks = blocks.withColumn("_group", F.shiftright("_block", _LEVEL_BITS))
     groups = blocks.groupBy("_group").sum("_rows").toDF("_block", "_rows")

@@ -17,7 +17,7 @@ from tillhouse.functions.money import summed_units_and_revenue
 from tillhouse.operators.lookup import narrowed
 from tillhouse.operators.star import Star
 from tillhouse.session import concurrently
-from tillhouse.sources.scratch import cached
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Change, Warehouse
 
 TOTALS = "monthly_totals"
@@ -28,33 +28,33 @@ _BUYER = ["month_start", "customer_id"]
 
 def revise_months(change: Change, sales: Star, is_addition: bool = True) -> None:
     """Count ``sales`` into the report. Only the months they fall in are read and written."""
-    with cached(sales.customer_totals(by=[month_start()])) as buyers:
-        if TOTALS in change:
-            touched = _in_months_of(buyers)
-            marked = _mark_new(buyers, change.read(BUYERS).where(touched))
-            so_far = [change.read(TOTALS).where(touched)]
-        else:
-            marked, so_far = buyers.withColumn("is_new", F.lit(True)), []
-
-        entries = marked.select(
-            "month_start",
-            "units",
-            "revenue",
-            F.col("is_new").cast("long").alias("buyers"),
-            (F.col("units") if is_addition else F.lit(0)).alias("added"),
-        )
-        totals = (
-            reduce(DataFrame.unionByName, so_far, entries)
-            .groupBy("month_start")
-            .agg(*summed_units_and_revenue(), *(F.sum(n).alias(n) for n in ("buyers", "added")))
-        )
-        # Sorted by month, so that Parquet statistics let later batches skip the other months.
-        new_buyers = marked.where("is_new").select(_BUYER).sortWithinPartitions("month_start")
-        concurrently(
-            change.warehouse.spark,
-            lambda: change.upsert(TOTALS, totals, ["month_start"]),
-            lambda: change.append(BUYERS, new_buyers),
-        )
+    buyers = materialize(sales.customer_totals(by=[month_start()]), change.warehouse.spark)
+    if TOTALS in change:
+        touched = _in_months_of(buyers)
+        marked = _mark_new(buyers, change.read(BUYERS).where(touched))
+        so_far = [change.read(TOTALS).where(touched)]
+    else:
+        marked, so_far = buyers.withColumn("is_new", F.lit(True)), []
+
+    entries = marked.select(
+        "month_start",
+        "units",
+        "revenue",
+        F.col("is_new").cast("long").alias("buyers"),
+        (F.col("units") if is_addition else F.lit(0)).alias("added"),
+    )
+    totals = (
+        reduce(DataFrame.unionByName, so_far, entries)
+        .groupBy("month_start")
+        .agg(*summed_units_and_revenue(), *(F.sum(n).alias(n) for n in ("buyers", "added")))
+    )
+    # Sorted by month, so that Parquet statistics let later batches skip the other months.
+    new_buyers = marked.where("is_new").select(_BUYER).sortWithinPartitions("month_start")
+    concurrently(
+        change.warehouse.spark,
+        lambda: change.upsert(TOTALS, totals, ["month_start"]),
+        lambda: change.append(BUYERS, new_buyers),
+    )
 
 
 def _in_months_of(rows: DataFrame) -> Column:

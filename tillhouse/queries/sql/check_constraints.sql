@@ -9,7 +9,7 @@ WITH cells AS (
     FROM (SELECT * EXCLUDE (origin, received_at) FROM transaction_text WHERE origin = 'raw')
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (line_no))))
 ),
-judged AS (
+assessed AS (
     SELECT *,
            CASE WHEN regexp_full_match(cell, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
                      AND isfinite(TRY_CAST(cell AS DOUBLE)) THEN TRY_CAST(cell AS DOUBLE) END AS number,
@@ -30,12 +30,12 @@ findings AS (
     UNION ALL SELECT 'customers', 'customer_id', 'unique', count(customer_id) - count(DISTINCT customer_id)
     FROM customer_rows WHERE origin = 'raw'
     UNION ALL SELECT source_name, column_name, 'length', count(*) FILTER (length(cell) > longest)
-    FROM judged WHERE longest IS NOT NULL GROUP BY ALL
+    FROM assessed WHERE longest IS NOT NULL GROUP BY ALL
     UNION ALL SELECT source_name, column_name, 'range', count(*) FILTER (CASE column_name
         WHEN 'price' THEN abs(number) >= 999999.99995
         WHEN 'sales_channel_rcd' THEN trunc(number) NOT BETWEEN -2147483648 AND 2147483647
         ELSE round(number) NOT BETWEEN -2147483648 AND 2147483647 END)
-    FROM judged WHERE column_name IN ('price', 'sales_channel_rcd') OR column_name LIKE '%no'
+    FROM assessed WHERE column_name IN ('price', 'sales_channel_rcd') OR column_name LIKE '%no'
     GROUP BY ALL
 )
 FROM findings

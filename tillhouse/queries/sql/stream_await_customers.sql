@@ -3,7 +3,7 @@ WITH profiles AS (
     FROM customer_rows
     QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY received_at NULLS FIRST, line_no) = 1
 ),
-judged AS (
+assessed AS (
     SELECT *, CASE WHEN from_start OR arrived_at <= received_at THEN 'known'
                    WHEN arrived_at <= received_at + INTERVAL 72 HOUR THEN 'waited'
                    ELSE 'unmatched' END AS status
@@ -13,4 +13,4 @@ SELECT message_id, customer_id, status, if(status = 'unmatched', NULL, age_group
        CASE status WHEN 'known' THEN 0
             WHEN 'waited' THEN (epoch_us(arrived_at) - epoch_us(received_at)) // 1000000
        END AS wait_seconds
-FROM judged
+FROM assessed

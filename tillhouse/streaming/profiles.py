@@ -102,8 +102,8 @@ def _settle(change: Change, messages: DataFrame, patience: timedelta, is_due: Co
     is_stored = F.col("stored_group").isNotNull()
     is_known = is_stored | (arrived_at <= received_at)
     has_waited = arrived_at <= received_at + F.lit(patience)
-    judged = matched.withColumn("decided_at", F.least(arrived_at, received_at + F.lit(patience)))
-    judged = judged.select(
+    assessed = matched.withColumn("decided_at", F.least(arrived_at, received_at + F.lit(patience)))
+    assessed = assessed.select(
         *messages.columns,
         F.when(is_known, "known").when(has_waited, "waited").otherwise("unmatched").alias("status"),
         F.coalesce("stored_group", F.when(has_waited, F.col("arrived_group"))).alias("age_group"),
@@ -112,9 +112,9 @@ def _settle(change: Change, messages: DataFrame, patience: timedelta, is_due: Co
         .alias("wait_seconds"),
         F.coalesce(is_stored | is_due, F.lit(False)).alias("is_settled"),
     )
-    outcomes = judged.where("is_settled").drop("received_at", "is_settled")
+    outcomes = assessed.where("is_settled").drop("received_at", "is_settled")
     concurrently(
         change.warehouse.spark,
         lambda: change.append(OUTCOMES, outcomes),
-        lambda: change.replace(WAITING, judged.where("NOT is_settled").select(messages.columns)),
+        lambda: change.replace(WAITING, assessed.where("NOT is_settled").select(messages.columns)),
     )
