@@ -4,7 +4,7 @@ import logging
 
 import pytest
 
-from tests.helpers import small_sources, tuples
+from tests.helpers import plan_of, small_sources, tuples
 from tillhouse.cli import main
 from tillhouse.operators.cleaning import CleaningRules
 from tillhouse.operators.constraints import ConstraintError
@@ -91,6 +91,14 @@ def test_a_retailer_can_name_its_own_channel_column_and_channels(spark, site, wa
     assert run_sql(warehouse, "SELECT max(channel_name) FROM v_sales_enriched").first()[0] == "Web"
 
 
+def test_the_stored_view_spreads_the_hot_ids_that_the_load_found(spark, warehouse, no_broadcasts):
+    rows = [("2024-01-01", f"c{n % 2 * n}", "1", "1") for n in range(1000)]
+    FullLoad(warehouse, small_sources(spark, rows)).run()
+    view = run_sql(warehouse, "SELECT sale_id FROM v_sales_enriched")
+    assert "_salt" in plan_of(view)
+    assert sorted(tuples(view)) == list(zip(range(1, 1001)))
+
+
 def test_without_transactions_facts_days_and_reports_are_empty(spark, site):
     (site / "transactions" / "transactions_train.csv").write_text(TRANSACTION_HEADER)
     totals = tuples(refresh(spark, Locations.under(str(site))).control_totals())

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.models.history import with_days_ago
+from tillhouse.models.linear import linear_score
 from tillhouse.operators.star import Star
 from tillhouse.sources.scratch import materialize
 
@@ -91,4 +92,4 @@ def _fit_correction(cases: DataFrame, min_cases: int = 200, trust: float = 0.7)
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
     learner = LinearRegression(weightCol="weight", fitIntercept=False, regParam=0.01)
     model = learner.fit(vectors)
-    return trust * sum(F.col(name) * float(w) for name, w in zip(FEATURES, model.coefficients))
+    return trust * linear_score(FEATURES, model.coefficients)

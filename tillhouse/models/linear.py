@@ -1,8 +1,8 @@
-"""Logistic regression on a handful of numeric columns."""
+"""Linear models on a handful of numeric columns."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -10,6 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def linear_score(features: Sequence[str], weights: Iterable[float], intercept: float = 0) -> Column:
+    """A fitted linear model as an expression.
+
+    The weights are rounded, since their last digits depend on the order in which tasks finished.
+    """
+    terms = (F.col(name) * round(float(weight), 6) for name, weight in zip(features, weights))
+    return sum(terms, F.lit(round(float(intercept), 6)))
+
+
 def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> Column:
     """Learn the chance that the boolean ``label`` holds, as an expression over ``features``.
 
@@ -26,5 +35,4 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> Co
         model = learner.fit(vectors)
     finally:
         numeric.unpersist()
-    terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    return 1 / (1 + F.exp(-linear_score(features, model.coefficients, model.intercept)))

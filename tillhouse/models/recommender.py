@@ -56,7 +56,7 @@ def recommend_articles(star: Star, count: int = 10, held_out_days: int = 7) -> D
     )
     history = as_of(purchases, held_out_days)
     habits, mixture = concurrently(
-        history.sparkSession, lambda: Habits(history), lambda: fit_mixture(history)
+        history.sparkSession, lambda: Habits(history, history), lambda: fit_mixture(history)
     )
     entry = ["customer_id", "article_id"]
     bought = purchases.where(F.col("days_ago") < held_out_days).select(entry).distinct()
@@ -69,8 +69,10 @@ def recommend_articles(star: Star, count: int = 10, held_out_days: int = 7) -> D
 
 def fit_mixture(history: DataFrame, days: int = 7) -> Mixture:
     """The mixture under which the last ``days`` are likeliest, given the habits before them."""
-    habits = Habits(as_of(history, days))
-    outcomes = habits.chances(history.where(F.col("days_ago") < days))
+    earlier, latest = as_of(history, days), history.where(F.col("days_ago") < days)
+    buyers = latest.select("customer_id").distinct()
+    of_buyers = lookup(earlier, buyers, ["customer_id"], "left_semi", spread_by=["article_id"])
+    outcomes = Habits(earlier, of_buyers).chances(latest)
     likelihoods = outcomes.agg(*(F.sum(F.log(mixture.score())) for mixture in MIXTURES)).first()
     return max(zip(likelihoods, MIXTURES), key=lambda fit: fit[0] or 0.0)[1]
 
@@ -81,14 +83,14 @@ def _fading(half_life: int) -> Column:
 
 
 class Habits:
-    """What a purchase history says about the three habits."""
+    """What sells now according to ``history``, and the habits of the customers in ``own``."""
 
-    def __init__(self, history: DataFrame):
-        self._owned = history.groupBy("customer_id", "article_id", "section_name").agg(
+    def __init__(self, history: DataFrame, own: DataFrame):
+        self._owned = own.groupBy("customer_id", "article_id", "section_name").agg(
             F.sum(_fading(TASTE_HALF_LIFE)).alias("owned")
         )
         self._articles, self._tastes = concurrently(
-            history.sparkSession, lambda: self._trends(history), lambda: self._sections(history)
+            history.sparkSession, lambda: self._trends(history), lambda: self._sections(own)
         )
 
     @staticmethod

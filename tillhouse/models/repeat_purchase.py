@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.models.history import as_of, with_days_ago
-from tillhouse.models.logistic import fit_logistic
+from tillhouse.models.linear import fit_logistic
 from tillhouse.operators.star import Star
 
 FEATURES = ("idle", "log_idle", "tenure", "visits", "recent_visits", "pace", "overdue")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import calendar_columns
 from tillhouse.functions.labels import IN_STORE, ONLINE
-from tillhouse.models.logistic import fit_logistic
+from tillhouse.models.linear import fit_logistic
 from tillhouse.operators.lookup import HotKeys, lookup
 from tillhouse.operators.star import Star
 from tillhouse.sources.scratch import materialize

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 HOT_VALUES = 256
 SAMPLE_FRACTION = 0.01
 
+# Bounds the copies of a hot key's table rows. Adaptive execution can split further from there.
+MAX_SALTS = 1024
+
 
 class HotKeys:
     """The most frequent values of one or more ``keys``, each a list of columns, in ``rows``.
@@ -37,6 +40,13 @@ class HotKeys:
         return [row.value for row in hottest]
 
 
+class RecordedHotKeys(HotKeys):
+    """The ``hashes`` that an earlier job found, so that no rows need to be read for them."""
+
+    def __init__(self, hashes: list[int]):
+        self.hashes = hashes
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -66,7 +76,7 @@ def salted_join(
     spread_by: Sequence[str],
     hot: HotKeys,
 ) -> DataFrame:
-    """A shuffle join in which each hot key's rows are dealt out over all partitions.
+    """A shuffle join in which each hot key's rows are dealt out over many partitions.
 
     Only the hot keys' rows of ``table`` are copied. The salt is a hash of ``spread_by`` rather
     than a random number, so a task that runs again sends every row to the same place.
@@ -74,7 +84,7 @@ def salted_join(
     if not hot.hashes:
         return rows.join(table, list(on), how)
     is_hot = F.expr(f"xxhash64({', '.join(on)}) IN ({', '.join(f'{h}L' for h in hot.hashes)})")
-    ways = F.when(is_hot, shuffle_partitions(rows)).otherwise(1)
+    ways = F.when(is_hot, min(shuffle_partitions(rows), MAX_SALTS)).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), ways))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")

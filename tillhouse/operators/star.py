@@ -95,6 +95,10 @@ class Star:
             channel_names=rules.channel_names,
         )
 
+    def has_large_dimension(self) -> bool:
+        """Whether even the bare ids of a dimension are too many to broadcast."""
+        return not all(fits_broadcast(self._dimension(s).select(s.key)) for s in DIMENSIONS)
+
     def channel_name(self) -> Column:
         return channel_name(names=self.channel_names)
 
@@ -130,8 +134,7 @@ class Star:
         if "sale_id" in self.purchases.columns:
             return self
         # Numbering reads the sales twice. That is cheaper than storing them, unless they shuffle.
-        is_cheap = all(fits_broadcast(self._dimension(s).select(s.key)) for s in DIMENSIONS)
-        sales = (self if is_cheap else self.settled()).sales()
+        sales = (self.settled() if self.has_large_dimension() else self).sales()
         return replace(self, purchases=build_facts(sales), verified=True)
 
     def enriched(self) -> DataFrame:

@@ -23,7 +23,7 @@ from tillhouse.operators.constraints import (
     require_foreign_keys,
 )
 from tillhouse.operators.ordering import first_rows
-from tillhouse.operators.star import Star, build_dim_date, build_dimension, build_facts
+from tillhouse.operators.star import Star, build_dim_date, build_dimension, build_facts, hot_ids
 from tillhouse.operators.triage import accepted, triage
 from tillhouse.schemas import (
     DIM_DATE,
@@ -158,6 +158,7 @@ class FullLoad:
             loads=[*published, self._load_id],
             last_sale_id=fact_counts["loaded"],
             channel_names=self._draft.notes["channel_names"],
+            hot_ids=self._draft.notes["hot_ids"],
         )
         change.commit()
         for table, stages in report.counts.items():
@@ -170,11 +171,12 @@ class FullLoad:
         dimensions = concurrently(spark, *(partial(self._stage_dimension, s) for s in DIMENSIONS))
         triaged = self._stage_transactions()
         days = conform(build_dim_date(triaged.where(is_complete())), DIM_DATE)
-        tally, checks, day_count = concurrently(
+        tally, checks, day_count, hot = concurrently(
             spark,
             lambda: transaction_counts(triaged).drop("days").first(),
             lambda: check_source(triaged.select("unread.*"), TRANSACTIONS, options.rules).collect(),
             lambda: self._draft.replace("dim_date", days).count(),
+            lambda: self._hot_ids(triaged),
         )
 
         counts = {}
@@ -188,6 +190,7 @@ class FullLoad:
         )
         self._draft.notes.update(
             channel_names=list(options.rules.channel_names.items()),
+            hot_ids=hot,
             counts=counts,
             violations=sorted(Violation.of(row) for row in checks if row.violations),
             slices=_equal_ranges(tally.first_line, tally.last_line, options.fact_slices),
@@ -213,6 +216,11 @@ class FullLoad:
         triaged = triage(raw, *dimensions, self._options.rules)
         return self._draft.replace(_TRIAGED, triaged.drop("raw", "has_article", "has_customer"))
 
+    def _hot_ids(self, triaged: DataFrame) -> list[int]:
+        """What readers of the facts must spread when they join; nothing if they can broadcast."""
+        star = Star(triaged, *(self._draft.read(source.table) for source in DIMENSIONS))
+        return hot_ids(triaged).hashes if star.has_large_dimension() else []
+
 
 def _equal_ranges(first: int | None, last: int | None, count: int) -> list[list[int]]:
     """Up to ``count`` inclusive ranges that cover the lines; one empty range if there are none."""
