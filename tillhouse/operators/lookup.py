@@ -20,6 +20,10 @@ SAMPLE_FRACTION = 0.01
 # Bounds the copies of a hot key's table rows. Adaptive execution can split further from there.
 MAX_SALTS = 1024
 
+# The optimizer estimates a table by its compressed files. In memory, ids and labels have been
+# measured at up to seven times that size.
+EXPANSION = 8
+
 
 class HotKeys:
     """The most frequent values of one or more ``keys``, each a list of columns, in ``rows``.
@@ -52,9 +56,10 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether ``table``, once unpacked, is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    estimate = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimate * EXPANSION <= limit
 
 
 def narrowed(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:

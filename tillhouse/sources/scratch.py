@@ -41,3 +41,16 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     folder = scratch_folder(spark, "step")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like ``materialize``, but laid out so that a join on ``key`` leaves these rows in place."""
+    spark = rows.sparkSession
+    name = unique_name("step").replace("-", "_")
+    rows.write.bucketBy(buckets, key).saveAsTable(
+        name, format="parquet", path=scratch_folder(spark, "step"), compression="zstd"
+    )
+    stored = spark.table(name)
+    # Only the catalog can describe buckets. The table is external, so its files outlast the name.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
