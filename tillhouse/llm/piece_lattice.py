@@ -148,7 +148,7 @@ class _Splitter:
         return pc.replace_substring(texts, SPACE_MARK, " ")
 
     def __call__(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
-        """The words of all texts, and how many each has; null for a null text."""
+        """The words of all texts as a dictionary array, and how many each has; null for null."""
         data, bounds = joined_bytes(self._normalised(texts), after="")
         is_cut = np.append(True, self._separable[at_each_byte(data, np.uint16)])
         is_cut[bounds] = True
@@ -161,7 +161,8 @@ class _Splitter:
         buffers = pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)
         counts = np.diff(np.searchsorted(cuts, bounds))
         is_null = texts.is_null().to_numpy(zero_copy_only=False)
-        return pa.StringArray.from_buffers(len(cuts) - 1, *buffers), pa.array(counts, mask=is_null)
+        words = pa.StringArray.from_buffers(len(cuts) - 1, *buffers)
+        return words.dictionary_encode(), pa.array(counts, mask=is_null)
 
 
 def _packed(numbers: np.ndarray) -> bytes:
@@ -174,13 +175,22 @@ def _unpacked(packed: bytes, count: int) -> np.ndarray:
     return planes.reshape(4, -1).T.ravel().view(np.int32)
 
 
+def _release_memory() -> None:
+    """Workers are reused, and Arrow would keep each one at the size of its largest block."""
+    pa.default_memory_pool().release_unused()
+
+
 def _block_rows(chunks: Sequence[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.RecordBatch]:
     """A block's chunks of documents, and its words by falling frequency, as rows of one table."""
+    _release_memory()
     kept, words, counts = zip(*chunks)
-    coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
-    vocabulary, numbers = coded.dictionary, coded.indices.to_numpy()
+    merged = pa.chunked_array([some.dictionary for some in words]).dictionary_encode().chunks
+    vocabulary = merged[-1].dictionary if merged else words[0].dictionary
+    in_block = pa.chunked_array([some.indices for some in merged], pa.int32()).to_numpy()
+    numbering = np.split(in_block, np.cumsum([len(some.dictionary) for some in words]))
     frequencies = np.zeros(len(vocabulary), np.int64)
-    np.add.at(frequencies, numbers, 1)
+    for some, numbers in zip(words, numbering):
+        frequencies[numbers] += np.bincount(some.indices.to_numpy())
     order = np.argsort(-frequencies, kind="stable")
     ranks = np.argsort(order).astype(np.int32)
     blank = {
@@ -191,9 +201,10 @@ def _block_rows(chunks: Sequence[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterat
         "first": pa.nulls(1, pa.int64()),
         "words": pa.nulls(1, pa.list_(pa.string())),
     }
-    for rows, sizes, own in zip(kept, counts, np.split(numbers, np.cumsum(list(map(len, words))))):
+    for rows, sizes, some, numbers in zip(kept, counts, words, numbering):
         chunk = {"kept": lists(rows, [len(rows)]), "counts": lists(sizes, [len(sizes)])}
-        yield pa.record_batch(blank | chunk | {"numbers": [_packed(ranks[own])]})
+        packed = _packed(ranks[numbers][some.indices.to_numpy()])
+        yield pa.record_batch(blank | chunk | {"numbers": [packed]})
     for first in range(0, len(order), _WORDS_PER_ROW):
         some = vocabulary.take(order[first : first + _WORDS_PER_ROW])
         yield pa.record_batch(blank | {"first": [first], "words": lists(some, [len(some)])})
@@ -213,13 +224,16 @@ def _blocks(split: _Splitter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
                 chunks, size = [], 0
     if chunks:
         yield from _block_rows(chunks)
+        chunks.clear()
+    _release_memory()
 
 
 def _assembler(merged_id: int | None) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Puts the ids of a block's words into its documents; a run of ``merged_id`` becomes one."""
 
     def assemble(chunks: pa.Table, encoded: pa.Table) -> pa.Table:
-        by_number = encoded.sort_by("number")["ids"].combine_chunks()
+        by_number = encoded["ids"].combine_chunks().take(np.argsort(encoded["number"].to_numpy()))
+        _release_memory()
         batches = []
         for kept, counts, packed in zip(chunks["kept"], chunks["counts"], chunks["numbers"]):
             word_bounds = bounds_of(counts.values.fill_null(0).to_numpy())
@@ -293,6 +307,7 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
 
     @F.arrow_udf("binary")
     def spelled(rows: pa.Array) -> pa.Array:
+        _release_memory()
         flat = rows.flatten().fill_null(unknown).to_numpy()
         flat = np.where((flat >= 0) & (flat < size), flat, unknown)
         bounds = bounds_of(rows.value_lengths().fill_null(0).to_numpy())
