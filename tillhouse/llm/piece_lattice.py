@@ -9,6 +9,7 @@ higher-order ``aggregate`` folds Viterbi over it. The words' ids then travel bac
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
@@ -228,8 +229,33 @@ def _blocks(split: _Splitter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     _release_memory()
 
 
-def _assembler(merged_id: int | None) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """Puts the ids of a block's words into its documents; a run of ``merged_id`` becomes one."""
+class _Decoder:
+    """Turns lists of ids into the bytes of their texts."""
+
+    def __init__(self, model: PieceModel):
+        self._unknown, self._size = model.unknown_id, len(model.surfaces)
+        # A second copy of the pieces lacks the space that encoding put before the text.
+        spaced = set(model.ids.values()) if model.adds_space else set()
+        opening = [s.removeprefix(b" ") if n in spaced else s for n, s in enumerate(model.surfaces)]
+        self._surfaces = pa.array(model.surfaces + opening, pa.binary())
+        self._is_visible = np.array([len(surface) > 0 for surface in model.surfaces])
+
+    def __call__(self, rows: pa.Array) -> pa.Array:
+        flat = rows.flatten().fill_null(self._unknown).to_numpy()
+        flat = np.where((flat >= 0) & (flat < self._size), flat, self._unknown)
+        bounds = bounds_of(rows.value_lengths().fill_null(0).to_numpy())
+        hidden = np.flatnonzero(~self._is_visible[flat])
+        flat, bounds = np.delete(flat, hidden), bounds - np.searchsorted(hidden, bounds)
+        flat[bounds[:-1][np.diff(bounds) > 0]] += self._size
+        pieces = self._surfaces.take(flat)
+        listed = pa.ListArray.from_arrays(bounds.astype(np.int32), pieces, mask=rows.is_null())
+        return pc.binary_join(listed, b"")
+
+
+def _assembler(model: PieceModel, checksum: bool) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Puts the ids of a block's words into its documents; a run of unknown pieces becomes one."""
+    merged_id = model.unknown_id if model.first_byte_id is None else None
+    decoder = _Decoder(model) if checksum else None
 
     def assemble(chunks: pa.Table, encoded: pa.Table) -> pa.Table:
         by_number = encoded["ids"].combine_chunks().take(np.argsort(encoded["number"].to_numpy()))
@@ -245,18 +271,26 @@ def _assembler(merged_id: int | None) -> Callable[[pa.Table, pa.Table], pa.Table
                 ids, bounds = np.delete(ids, again), bounds - np.searchsorted(again, bounds)
             mask = counts.values.is_null()
             ids = pa.ListArray.from_arrays(bounds.astype(np.int32), ids, mask=mask)
-            batches.append(pa.record_batch({"kept": kept.values, "ids": ids}))
+            columns = {"kept": kept.values, "ids": ids}
+            if decoder:
+                sums = [zlib.crc32(text or b"") for text in decoder(ids).to_pylist()]
+                columns["decoded_crc"] = pa.array(sums, pa.int64())
+            batches.append(pa.record_batch(columns))
+            _release_memory()
         return pa.Table.from_batches(batches)
 
     return assemble
 
 
-def encode(docs: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def encode(
+    docs: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",), checksum: bool = False
+) -> DataFrame:
     """The columns ``keep`` of each row, and the piece ``ids`` of its whole ``text``.
 
     The ids are those that SentencePiece gives. The exception is a run of over ``MAX_WORD_BYTES``
     in which a piece could span every cut: it is encoded in parts, which decode to the same text.
-    Of unigram paths with equal scores, that with the longer last piece wins.
+    Of unigram paths with equal scores, that with the longer last piece wins. ``checksum`` adds
+    ``decoded_crc``, the CRC-32 of what the ids decode to, without a second Python worker.
 
     A null text has null ids and an empty one has none. Every row gets its own result, whether its
     id is null or repeated. Other columns are ignored, and no rows give no rows.
@@ -285,10 +319,12 @@ def encode(docs: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",)
         encoded = materialize(_encode_words(words, model)).select(F.inline("places"), "ids")
 
     chunks = blocks.where("numbers IS NOT NULL").select("block", "kept", "counts", "numbers")
-    assemble = _assembler(model.unknown_id if model.first_byte_id is None else None)
     result = T.StructType().add("kept", kept).add("ids", T.ArrayType(T.IntegerType()))
+    if checksum:
+        result.add("decoded_crc", T.LongType())
     together = chunks.groupBy("block").cogroup(encoded.groupBy("block"))
-    return together.applyInArrow(assemble, result).select("kept.*", "ids")
+    assembled = together.applyInArrow(_assembler(model, checksum), result)
+    return assembled.select("kept.*", *result.names[1:])
 
 
 def decode(ids: Column | str, model: PieceModel) -> Column:
@@ -298,35 +334,21 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
     and bytes that are not UTF-8 as replacement characters. As in SentencePiece, a space mark in
     the original text comes back as a space.
     """
-    unknown, size = model.unknown_id, len(model.surfaces)
-    # A second copy of the pieces lacks the space that encoding put before the text.
-    spaced = set(model.ids.values()) if model.adds_space else set()
-    opening = [s.removeprefix(b" ") if at in spaced else s for at, s in enumerate(model.surfaces)]
-    surfaces = pa.array(model.surfaces + opening, pa.binary())
-    is_visible = np.array([len(surface) > 0 for surface in model.surfaces])
+    decoder = _Decoder(model)
 
     @F.arrow_udf("binary")
     def spelled(rows: pa.Array) -> pa.Array:
-        _release_memory()
-        flat = rows.flatten().fill_null(unknown).to_numpy()
-        flat = np.where((flat >= 0) & (flat < size), flat, unknown)
-        bounds = bounds_of(rows.value_lengths().fill_null(0).to_numpy())
-        hidden = np.flatnonzero(~is_visible[flat])
-        flat, bounds = np.delete(flat, hidden), bounds - np.searchsorted(hidden, bounds)
-        flat[bounds[:-1][np.diff(bounds) > 0]] += size
-        pieces = surfaces.take(flat)
-        listed = pa.ListArray.from_arrays(bounds.astype(np.int32), pieces, mask=rows.is_null())
-        return pc.binary_join(listed, b"")
+        return decoder(rows)
 
     return F.make_valid_utf8(spelled(ids).cast("string"))
 
 
 def encode_and_check(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """Each row's ``doc_id``, ``ids`` and ``n_pieces``, and as ``round_trip`` if they decode to it."""
-    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    return encode(docs, model, keep=["doc_id", "text_hash"]).select(
+    """Each row's ``doc_id``, ``ids`` and ``n_pieces``; ``round_trip`` if they decode to its text."""
+    crc = F.coalesce(F.crc32("text"), F.lit(0)).alias("crc")
+    return encode(docs.select("doc_id", "text", crc), model, ["doc_id", "crc"], checksum=True).select(
         "doc_id",
         "ids",
         F.array_size("ids").alias("n_pieces"),
-        (F.xxhash64(decode("ids", model)) == F.col("text_hash")).alias("round_trip"),
+        (F.col("decoded_crc") == F.col("crc")).alias("round_trip"),
     )
