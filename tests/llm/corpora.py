@@ -25,11 +25,15 @@ ODD_ROWS = [
 
 def prose(seed, length, syllables=("ba", "de", "ki", "lo", "mu", "na", "ri", "so", "tu")):
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(length))
+    return " ".join(
+        "".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(length)
+    )
 
 
 def words_of(text):
-    return [w.encode().lower().decode() for w in re.findall(r"[0-9A-Za-z\x80-\U0010ffff]+", text or "")]
+    return [
+        w.encode().lower().decode() for w in re.findall(r"[0-9A-Za-z\x80-\U0010ffff]+", text or "")
+    ]
 
 
 def table(spark, schema, rows, extra=CLASHING):

@@ -33,7 +33,9 @@ def test_escaping_is_reversible_and_leaves_no_control_string(text):
     assert chat.unescape(chat.escape(text)) == text
 
 
-def test_shared_turns_occur_once_and_each_leaf_sees_just_its_conversation(spark, template, settings):
+def test_shared_turns_occur_once_and_each_leaf_sees_just_its_conversation(
+    spark, template, settings
+):
     settings("spark.sql.shuffle.partitions", 1)
     rules, hello = ("system", "Be brief."), ("user", "Hello")
     conversations = [

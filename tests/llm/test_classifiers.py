@@ -44,7 +44,9 @@ def test_without_confirmed_examples_every_text_scores_the_prior(spark, rows):
 
 def junk(seed):
     words = prose(seed, 30 + seed % 90).split()
-    return ["!! ".join(words).upper(), " ".join(words[:1] * len(words)), " ### ".join(words)][seed % 3]
+    return [
+        "!! ".join(words).upper(), " ".join(words[:1] * len(words)), " ### ".join(words)
+    ][seed % 3]
 
 
 def graded(seeds):
@@ -53,13 +55,17 @@ def graded(seeds):
 
 def test_quality_is_learned_and_equals_ridge_regression_on_all_rows(spark):
     grades = [(n, int(n % 4 > 0)) for n in range(240)]
-    labels = table(spark, "doc_id bigint, quality int", [*grades, grades[1], (None, 1), (9005, None)])
+    labels = table(
+        spark, "doc_id bigint, quality int", [*grades, grades[1], (None, 1), (9005, None)]
+    )
     described = describe(documents(spark, graded(range(240)) + ODD_ROWS))
     model = fit_quality(described, labels)
 
     statistics = [row[1] for row in sorted(tuples(described.where("doc_id < 240")))]
     mapped, good = model.features(np.array(statistics)), np.array(grades)[:, 1]
-    assert mapped.T @ (good - mapped @ model.weights) == pytest.approx(0.1 * model.weights, abs=1e-7)
+    assert mapped.T @ (
+        good - mapped @ model.weights
+    ) == pytest.approx(0.1 * model.weights, abs=1e-7)
 
     unseen = documents(spark, graded(range(300, 400)) + ODD_ROWS)
     scores = tuples(unseen.select("doc_id", model.score(text_statistics("text"))))
@@ -69,7 +75,9 @@ def test_quality_is_learned_and_equals_ridge_regression_on_all_rows(spark):
 
 
 def test_without_rows_or_labels_quality_is_undecided(spark):
-    model = fit_quality(describe(documents(spark, [])), table(spark, "doc_id bigint, quality int", []))
+    model = fit_quality(
+        describe(documents(spark, [])), table(spark, "doc_id bigint, quality int", [])
+    )
     scored = documents(spark, [(1, "some words")]).select(model.score(text_statistics("text")))
     assert tuples(scored) == [(0.5,)]
 
@@ -84,10 +92,16 @@ def spoken(spark, rows):
 
 def test_languages_are_chosen_with_their_proportions(spark):
     lessons = [(lang, prose(n, 80, sounds)) for lang, sounds in TONGUES.items() for n in range(20)]
-    model = fit_languages(spoken(spark, [*lessons, lessons[0], (None, "xq"), ("dd", None), ("ee", "")]))
+    model = fit_languages(
+        spoken(spark, [*lessons, lessons[0], (None, "xq"), ("dd", None), ("ee", "")])
+    )
     aa, bb, cc = (prose(99, 600, sounds) for sounds in TONGUES.values())
-    texts = [aa, cc.upper(), bb[:12], f"{aa[:2100]} {bb[:800]}", f"{aa} ein", f"{aa} {bb} {cc}", "12 + 3"]
-    rows = tuples(documents(spark, [*enumerate(texts), *ODD_ROWS]).select("doc_id", model.identify("text")))
+    texts = [
+        aa, cc.upper(), bb[:12], f"{aa[:2100]} {bb[:800]}", f"{aa} ein", f"{aa} {bb} {cc}", "12 + 3"
+    ]
+    rows = tuples(
+        documents(spark, [*enumerate(texts), *ODD_ROWS]).select("doc_id", model.identify("text"))
+    )
     found = dict(rows)
 
     sets = [[part.lang for part in found[n].mixture] for n in range(6)]
@@ -101,7 +115,9 @@ def test_languages_are_chosen_with_their_proportions(spark):
 def test_a_tie_goes_to_the_first_language_and_no_lessons_to_none(spark):
     text = documents(spark, [(1, "bade kilo")])
     twins = fit_languages(spoken(spark, [("y", "bade"), ("x", "bade")]))
-    verdicts = (model.identify("text")["lang"] for model in (twins, fit_languages(spoken(spark, []))))
+    verdicts = (
+        model.identify("text")["lang"] for model in (twins, fit_languages(spoken(spark, [])))
+    )
     assert tuples(text.select(*verdicts)) == [("x", "und")]
 
 

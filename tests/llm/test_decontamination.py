@@ -39,7 +39,9 @@ def test_every_shared_window_is_found_and_nothing_else(spark, no_broadcasts, gra
         return "".join(chance.choice(["a ", "A, ", "a\n", "é ", "é-"]) for _ in range(length))
 
     items = [(n, babble(length)) for n, length in enumerate((7, 8, 9, 10, 11, 25, 40))]
-    items += [items[4], (None, "Another text"), (20, None), (21, "..."), (22, "w976 w0"), (23, "a " * 30)]
+    items += [
+        items[4], (None, "Another text"), (20, None), (21, "..."), (22, "w976 w0"), (23, "a " * 30)
+    ]
     rows = [(n, babble(n)) for n in range(120)] + ODD_ROWS
     found = find_contamination(documents(spark, rows), benchmark(spark, items), gram=gram)
     assert_same_rows(
@@ -72,4 +74,6 @@ def test_either_table_may_be_empty(spark):
 
 
 def test_the_ready_made_job_matches_its_sql(spark, chain, chain_db):
-    assert_matches_sql(queries.benchmark_overlap(spark, chain), chain_db, result_sql.BENCHMARK_OVERLAP)
+    assert_matches_sql(
+        queries.benchmark_overlap(spark, chain), chain_db, result_sql.BENCHMARK_OVERLAP
+    )

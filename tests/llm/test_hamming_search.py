@@ -15,7 +15,9 @@ def coded(spark, rows, bits):
 
 
 @pytest.mark.parametrize("bits, broadcast_bytes", [(12, 1 << 20), (70, 0)])
-def test_neighbours_equal_brute_force_with_ties_and_a_hot_code(spark, monkeypatch, bits, broadcast_bytes):
+def test_neighbours_equal_brute_force_with_ties_and_a_hot_code(
+    spark, monkeypatch, bits, broadcast_bytes
+):
     monkeypatch.setattr(hamming_search, "MAX_BROADCAST_BYTES", broadcast_bytes)
     vectors = np.random.default_rng(bits).normal(size=(600, bits))
     vectors[::3] = vectors[0]

@@ -51,7 +51,9 @@ def test_classes_and_links_equal_brute_force_across_splits_tiles_and_cores(spark
 
 def test_one_row_of_each_class_stays_and_a_close_group_is_not_compared_in_pairs(spark, monkeypatch):
     tiles, make_tiles = [], joining._tiles
-    monkeypatch.setattr(joining, "_tiles", lambda *args: tiles.append(make_tiles(*args)) or tiles[0])
+    monkeypatch.setattr(
+        joining, "_tiles", lambda *args: tiles.append(make_tiles(*args)) or tiles[0]
+    )
     base = prose(0, 200)
     rows = [(n, edited(base, n, n % 2)) for n in range(3000)] + ODD_ROWS[:-1]
     docs = documents(spark, rows)

@@ -9,8 +9,12 @@ from tillhouse.llm.licenses import bands_needed, scan_licenses
 
 
 def test_every_wording_is_found_at_every_offset_and_as_no_other_license(spark):
-    planted = [(name, text, offset) for name, text in STANDARD_TEMPLATES for offset in range(0, 140, 7)]
-    texts = [f"{prose(at, at)}\n{text.upper()}\n{prose(at, at % 3 * 40)}" for _, text, at in planted]
+    planted = [
+        (name, text, offset) for name, text in STANDARD_TEMPLATES for offset in range(0, 140, 7)
+    ]
+    texts = [
+        f"{prose(at, at)}\n{text.upper()}\n{prose(at, at % 3 * 40)}" for _, text, at in planted
+    ]
     found = sorted(tuples(scan_licenses(documents(spark, enumerate(texts))), "doc_id", "licenses"))
     assert [names for _, names in found] == [[name] for name, _, _ in planted]
 
@@ -19,7 +23,9 @@ def test_containment_is_exact_and_decides_at_the_threshold(spark):
     terms = [f"term{n}" for n in range(104)]
     rows = [(kept * 1000 + at, f"{prose(at, at)} {' '.join(terms[:kept])} {prose(1, 300)}")
             for kept in (83, 84, 104) for at in range(0, 260, 3)]
-    for doc_id, _, matches in tuples(scan_licenses(documents(spark, rows), [("Own", " ".join(terms))])):
+    for doc_id, _, matches in tuples(
+        scan_licenses(documents(spark, rows), [("Own", " ".join(terms))])
+    ):
         kept, at = divmod(doc_id, 1000)
         assert matches == ([("Own", (kept - 4) / 100, at, at + kept)] if kept > 83 else [])
 

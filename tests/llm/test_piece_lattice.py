@@ -31,7 +31,9 @@ def test_viterbi_under_merge_constraints_gives_the_ids_of_bpe(spark, bpe, monkey
     chance, pieces = random.Random(0), list(PieceModel(bpe).ids)
     awkward = [" ", "\n", "\r\n", "\t", "\0", "▁", "🦄", "é", "é", "<s>", "<0x41>", "=", "a"]
     texts = ["".join(chance.choices(pieces[: 200 + 100 * n], k=12)) for n in range(300)]
-    texts += ["".join(c * chance.randint(1, 20) for c in chance.sample(awkward, 4)) for _ in range(99)]
+    texts += [
+        "".join(c * chance.randint(1, 20) for c in chance.sample(awkward, 4)) for _ in range(99)
+    ]
     texts += [" " * length for length in range(1, 50)]
     assert_encodes_like_the_library(spark, bpe, [*enumerate(texts), *ODD_ROWS[:-1]])
 

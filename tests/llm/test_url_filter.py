@@ -38,7 +38,9 @@ def test_the_longest_fitting_rule_decides(spark):
         *((url, "", "", None, "allow") for url in (None, "", "bad.test/", "bad.test/")),
     ]
     judged = judge(spark, [(None, url) for url, *_ in cases])
-    assert_same_rows(tuples(judged, "host", "path", "rule", "verdict"), [case[1:] for case in cases])
+    assert_same_rows(
+        tuples(judged, "host", "path", "rule", "verdict"), [case[1:] for case in cases]
+    )
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan_of(judged))
 
 

@@ -236,7 +236,7 @@ def read_back(packs: DataFrame, template: ChatTemplate) -> DataFrame:
 
 
 def conversation_digests(parts: DataFrame) -> DataFrame:
-    """Checksums of what ``read_back`` returned, one row per ``conv_id``, to hold against the source.
+    """Checksums of what ``read_back`` returned, per ``conv_id``, to hold against the source.
 
     ``turns_sha256`` covers each turn's role and text, each followed by a line break, and
     ``loss_sha256`` the text under the loss mask. The parts are streamed through the hashes in

@@ -145,7 +145,7 @@ def _walk(sets: DataFrame, runs: range, path: ChosenPath) -> list[DataFrame]:
 
 
 def _cells(placed: DataFrame, sets: DataFrame) -> DataFrame:
-    """Each set's ``cell``, the lowest leader close to it, with the leader's sketch as ``centre``."""
+    """Each set's ``cell``, the lowest leader close to it, with its sketch as ``centre``."""
     cells = placed.groupBy("id").agg(F.coalesce(F.min("leader"), F.col("id")).alias("cell"))
     centres = sets.selectExpr("id AS cell", "sketch AS centre")
     joined = cells.join(sets, "id").join(centres, "cell")
@@ -172,7 +172,7 @@ def _brute_force(placed: DataFrame, cells: DataFrame, path: ChosenPath) -> DataF
 
 
 def candidate_cells(sets: DataFrame, path: ChosenPath) -> tuple[DataFrame, DataFrame]:
-    """For stored ``sets`` (``id``, ``sketch``): each ``id``'s ``cell``, and ``cell``, ``other`` pairs.
+    """Each ``id``'s ``cell``, and pairs of ``cell`` and ``other``, for stored sketched ``sets``.
 
     Similar sets are in the same cell or in a listed pair of cells. Sets that never shared a bucket
     are left out. Runs are repeated until the target recall holds at the depth that was needed.

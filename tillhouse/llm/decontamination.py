@@ -58,7 +58,7 @@ def winnow(words: Words, window: int, gram: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _fingerprints(windows: Sequence[int], gram: int, sieve: _Sieve, texts: pa.Array) -> pa.Array:
-    """Per text, its words' count and its sieved fingerprints, with as many words as a window adds."""
+    """Per text, its number of words and its sieved fingerprints, with the words around them."""
     words = Words(texts)
     marks, bounds = [[] for _ in range(len(texts))], words.bounds.tolist()
     for window in windows:
@@ -145,7 +145,7 @@ def find_contamination(
 
     Null and empty texts have no words on either side, and long ones are read whole. Every row gets
     its own result, whether its id is null or repeated. Repeated items count once; one without an
-    id marks words but is not listed. Other columns are ignored, and an empty benchmark hits nothing.
+    id marks words but is not listed. Other columns are ignored; an empty benchmark hits nothing.
     """
     if min(window, gram) < 1:
         raise ValueError("window and gram must be at least one word")
@@ -175,6 +175,6 @@ def find_contamination(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The rows of ``docs``, with all their columns, in which ``find_contamination`` finds nothing."""
+    """The rows of ``docs``, with all columns, in which ``find_contamination`` finds nothing."""
     hit = find_contamination(docs, benchmark, window).where("n_hit > 0")
     return join_decisions(docs, materialize(hit.select("doc_id", "text_hash").distinct()), "anti")

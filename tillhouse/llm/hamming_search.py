@@ -45,7 +45,9 @@ def sign_code(vector: Column | str, bits: int) -> Column:
 
     parts = (F.slice(vector, low + 1, min(64, bits - low)) for low in range(0, bits, 64))
     zero = F.lit(0).cast("bigint")
-    words = (F.aggregate(F.transform(part, bit), zero, lambda a, b: a.bitwiseOR(b)) for part in parts)
+    words = (
+        F.aggregate(F.transform(part, bit), zero, lambda a, b: a.bitwiseOR(b)) for part in parts
+    )
     return F.when(F.size(vector) > 0, F.array(*words))
 
 
@@ -95,7 +97,7 @@ def _verified(
 
 
 def _lowest(rows: DataFrame, key: str, value: Column, k: int) -> DataFrame:
-    """Each ``key`` with its ``k`` lowest distinct values as ``lowest``, pruned before the shuffle."""
+    """Each ``key`` with its ``k`` ``lowest`` distinct values, pruned before the shuffle."""
     place = F.dense_rank().over(Window.partitionBy(key).orderBy(F.asc_nulls_last("value")))
     ranked = rows.select(key, value.alias("value")).withColumn("place", place)
     kept = ranked.where(F.col("place") <= k).groupBy(key)

@@ -111,7 +111,7 @@ def _first_connected(linked: np.ndarray) -> np.ndarray:
 def _compare_tiles(
     width: int, threshold: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Per tile and linked set: the documents it is linked to, and the lowest connected ``anchor``."""
+    """Per tile and linked set: its linked documents, and the lowest connected ``anchor``."""
     for batch in batches:
         *numbers, texts = batch["members"].flatten().flatten()
         ids, copies, blocks = (column.to_numpy() for column in numbers)
@@ -210,7 +210,9 @@ def _verified_links(docs: DataFrame, sets: DataFrame, width: int, path: ChosenPa
     visits = materialize(_visits(members, pairs))
     wanted = materialize(members.join(visits, "cell", "left_semi"))
     found = join_decisions(docs.select("doc_id", "text"), wanted, "inner")
-    texts = materialize(found.select("id", "cell", "copies", "weight", "text").dropDuplicates(["id"]))
+    texts = materialize(
+        found.select("id", "cell", "copies", "weight", "text").dropDuplicates(["id"])
+    )
 
     cores = materialize(_cores(texts, width, path.threshold))
     cliques = cores.groupBy("cell").agg(F.sum("copies").alias("total"), F.min("id").alias("anchor"))
@@ -250,7 +252,9 @@ def _classes(docs: DataFrame, width: int, path: ChosenPath) -> DataFrame:
             )
         )
         firsts = linked.groupBy("component").agg(F.min("first").alias("first"))
-        linked = materialize(lookup(linked.drop("first"), firsts, ["component"], spread_by=["digest"]))
+        linked = materialize(
+            lookup(linked.drop("first"), firsts, ["component"], spread_by=["digest"])
+        )
     # A null text gets a digest of its own that matches nothing, or they would all meet in one task.
     rows = rows.withColumn("digest", F.coalesce("digest", F.unhex(F.hex("row"))))
     return rows.join(linked, "digest", "left").select(

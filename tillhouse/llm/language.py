@@ -48,9 +48,13 @@ _BACKGROUND = 0.02
 
 _LETTER_BYTES = bytes(b if b > 127 or chr(b).isalpha() else BLANK for b in range(256))
 
-_VERDICT = "struct<lang: string, score: double, mixture: array<struct<lang: string, share: double>>>"
+_VERDICT = (
+    "struct<lang: string, score: double, mixture: array<struct<lang: string, share: double>>>"
+)
 _SHARE = pa.struct({"lang": pa.string(), "share": pa.float64()})
-_ARROW_VERDICT = pa.struct({"lang": pa.string(), "score": pa.float64(), "mixture": pa.list_(_SHARE)})
+_ARROW_VERDICT = pa.struct(
+    {"lang": pa.string(), "score": pa.float64(), "mixture": pa.list_(_SHARE)}
+)
 
 
 def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -172,7 +176,9 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     partial_counts = known.select("lang", F.make_valid_utf8("text").alias("text")).mapInArrow(
         _count_ngrams, "lang string, bucket bigint, times bigint"
     )
-    counts = materialize(partial_counts.groupBy("lang", "bucket").agg(F.sum("times").alias("times")))
+    counts = materialize(
+        partial_counts.groupBy("lang", "bucket").agg(F.sum("times").alias("times"))
+    )
     languages = sorted(row.lang for row in counts.select("lang").distinct().take(MAX_LANGUAGES + 1))
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"a model holds at most {MAX_LANGUAGES} languages")

@@ -114,7 +114,7 @@ def _lattices(words: DataFrame, pieces: DataFrame, model: PieceModel) -> DataFra
 
 
 def _encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """The ``ids`` of each ``word``, beside its ``places``. Rows are unique by word and ``shard``."""
+    """The ``ids`` of each ``word``, beside its ``places``. A word occurs once per ``shard``."""
     if len(model.ids) > MAX_PIECES:
         raise ValueError(f"a model may have at most {MAX_PIECES} pieces")
     pieces = words.sparkSession.createDataFrame(model.piece_table())
@@ -344,9 +344,11 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
 
 
 def encode_and_check(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """Each row's ``doc_id``, ``ids`` and ``n_pieces``; ``round_trip`` if they decode to its text."""
+    """Each row's ``doc_id``, ``ids`` and ``n_pieces``; ``round_trip`` if they decode again."""
     crc = F.coalesce(F.crc32("text"), F.lit(0)).alias("crc")
-    return encode(docs.select("doc_id", "text", crc), model, ["doc_id", "crc"], checksum=True).select(
+    return encode(
+        docs.select("doc_id", "text", crc), model, ["doc_id", "crc"], checksum=True
+    ).select(
         "doc_id",
         "ids",
         F.array_size("ids").alias("n_pieces"),

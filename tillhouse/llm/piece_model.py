@@ -76,7 +76,9 @@ class PieceModel:
         if trainer.model_type not in (trainer.UNIGRAM, trainer.BPE):
             raise ValueError("only unigram and BPE models can be encoded with a lattice")
         if {_KIND.USER_DEFINED, _KIND.UNUSED} & set(kinds) or trainer.treat_whitespace_as_suffix:
-            raise ValueError("user-defined pieces, unused ones and trailing marks are not supported")
+            raise ValueError(
+                "user-defined pieces, unused ones and trailing marks are not supported"
+            )
         self.is_bpe = trainer.model_type == trainer.BPE
         self.adds_space = normalizer.add_dummy_prefix
         self.unknown_id = kinds.index(_KIND.UNKNOWN)

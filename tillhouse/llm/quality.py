@@ -115,7 +115,9 @@ class FourierFeatures:
         return 2 * self.frequencies.shape[1] + 1
 
     def __call__(self, statistics: np.ndarray) -> np.ndarray:
-        standard = np.clip((statistics - self.centre) / self.scale, -_MAX_DEVIATIONS, _MAX_DEVIATIONS)
+        standard = np.clip(
+            (statistics - self.centre) / self.scale, -_MAX_DEVIATIONS, _MAX_DEVIATIONS
+        )
         angles = standard @ self.frequencies
         waves = np.hstack([np.cos(angles), np.sin(angles)]) / math.sqrt(angles.shape[1])
         return np.column_stack([waves, np.ones(len(waves))])
@@ -151,7 +153,7 @@ def _draw_features(described: DataFrame, count: int, bandwidth: float) -> Fourie
 
 
 def _normal_equations(labelled: DataFrame, features: FourierFeatures) -> np.ndarray:
-    """``Z'Z`` with ``Z'y`` as a last column, for the features ``Z`` and labels ``y`` of all rows."""
+    """``Z'Z`` with ``Z'y`` as a last column, for the features ``Z`` and labels ``y``."""
     shape = (features.size, features.size + 1)
     pieces = math.ceil(math.prod(shape) / _PIECE)
 

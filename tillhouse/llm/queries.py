@@ -1,7 +1,9 @@
 """The corpus operators as ready-made jobs over a folder of Parquet tables.
 
 The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic),
-``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html).
+``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url,
+html).
+
 The classifiers leave a fixed share of the documents out of training and mark them ``held_out``.
 """
 

@@ -146,7 +146,9 @@ class Words:
 
     def spelled(self, first: int, count: int) -> list[str]:
         """``count`` words, one at least, from word ``first`` on."""
-        return [w.decode() for w in self.data[self.starts[first] : self.ends[first + count - 1]].split()]
+        return [
+            w.decode() for w in self.data[self.starts[first] : self.ends[first + count - 1]].split()
+        ]
 
 
 class KeySet:

@@ -67,7 +67,9 @@ def _stems(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def _distinct_stems(texts: pa.Array) -> pa.Array:
     words = Words(pc.utf8_lower(texts))
-    by_length = [np.split(keys, np.searchsorted(at, words.bounds[1:-1])) for at, keys in _stems(words)]
+    by_length = [
+        np.split(keys, np.searchsorted(at, words.bounds[1:-1])) for at, keys in _stems(words)
+    ]
     sets = [sorted_set(np.concatenate(parts)) for parts in zip(*by_length)]
     return lists(np.concatenate(sets).view(np.int64), [len(stems) for stems in sets])
 
@@ -215,4 +217,6 @@ def fit_toxicity(
     columns = (pc.list_parent_indices(entries), *entries.flatten().flatten())
     features = _Features(len(table), *(column.to_numpy() for column in columns))
     labels = (table[name].to_numpy() for name in ("positive", "unlabelled"))
-    return ToxicityModel(vocabulary, *_minimise_risk(features, *labels, len(vocabulary.keys), prior))
+    return ToxicityModel(
+        vocabulary, *_minimise_risk(features, *labels, len(vocabulary.keys), prior)
+    )

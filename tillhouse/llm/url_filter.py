@@ -26,7 +26,7 @@ _REFRESH_URL = r"""(?i)\scontent\s*=\s*["']?[\s\d.]*[;,]\s*(?:url\s*=\s*)?["']?(
 
 
 def url_host(url: Column) -> Column:
-    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased; or empty."""
+    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, A-Z lower-cased; or empty."""
     host = F.regexp_extract(F.coalesce(url, F.lit("")), r"://([^/?#]*)", 1)
     return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -154,7 +154,9 @@ def filter_urls(pages: DataFrame, rules: DataFrame, aliases: DataFrame) -> DataF
         urls = pages.drop("page_id").unionByName(ends.drop("url"))
         ruled = materialize(_deciding_rules(urls, rules))
 
-        addresses = (_address(end, url_host(end), url_path(end)) for end in map(F.col, aliases.columns))
+        addresses = (
+            _address(end, url_host(end), url_path(end)) for end in map(F.col, aliases.columns)
+        )
         components = connected_components(aliases.select(*addresses).toDF("src", "dst").distinct())
 
         def in_classes(rows: DataFrame) -> DataFrame:
