@@ -59,25 +59,68 @@ def test_order_holds_across_files_of_any_size_and_name(spark, tmp_path):
 def test_a_large_file_is_shared_among_tasks_and_keeps_its_order(spark, tmp_path, settings):
     settings("spark.sql.files.maxPartitionBytes", 1000)
     expected = numbered_files(tmp_path, {"big.csv": 3000})
-    rows = read_csv(spark, str(tmp_path), split_above=0)
+    rows = read_csv(spark, str(tmp_path))
     assert rows.select(F.spark_partition_id()).distinct().count() > 10
     assert in_file_order(rows) == expected
-    assert in_file_order(read_csv(spark, str(tmp_path), limit=700, split_above=0)) == expected[:700]
+    assert in_file_order(read_csv(spark, str(tmp_path), limit=700)) == expected[:700]
+
+
+@pytest.mark.parametrize("split_bytes", [16, 1 << 20])
+@pytest.mark.parametrize("note", ["plain", 'x,""\r\n\n  \ny\r"",z'])
+def test_rows_depend_neither_on_line_ends_nor_on_splits(
+    spark, tmp_path, settings, split_bytes, note
+):
+    settings("spark.sql.files.maxPartitionBytes", split_bytes)
+    (tmp_path / "1.csv").write_bytes(f'a,b\r\n1,"{note}"\n   \n2,12" tote\r\n3,5"x7"\n'.encode())
+    (tmp_path / "2.csv").write_bytes(f'\na,b\n4,9"\r\n\r\n"{note}","{note}"\r\n5,end'.encode())
+    note = note.replace('""', '"')
+    assert in_file_order(read_csv(spark, str(tmp_path))) == [
+        ("1", note),
+        ("2", '12" tote'),
+        ("3", '5"x7"'),
+        ("4", '9"'),
+        (note, note),
+        ("5", "end"),
+    ]
+
+
+@pytest.mark.parametrize("rest", ["2,b\n3,c\n", '2,b\n3,"c"\n'])
+def test_a_quote_that_would_swallow_records_is_refused(spark, tmp_path, rest):
+    # Deliberately broken for the test.
+    (tmp_path / "f.csv").write_text(f'n,name\n1,"a\n{rest}')
+    with pytest.raises(SourceError, match="f.csv has a quote that is not closed"):
+        read_csv(spark, str(tmp_path))
+
+
+def test_a_lone_quote_does_not_keep_a_file_in_one_task(spark, tmp_path, settings):
+    settings("spark.sql.files.maxPartitionBytes", 200)
+    (tmp_path / "f.csv").write_text("name\n" + '12" tote\n' * 300)
+    assert read_csv(spark, str(tmp_path)).select(F.spark_partition_id()).distinct().count() > 10
+
+
+@pytest.mark.parametrize("value", ["short", "two\nlines" * 40])
+def test_a_limit_reads_only_the_start_of_one_large_file(spark, tmp_path, value):
+    # The quote that is left open on purpose would fail any read that reached it.
+    records = "".join(f'{n},"{value}"\n' for n in range(5000))
+    (tmp_path / "f.csv").write_text(f'n,value\n{records}"')
+    expected = [(str(n), value) for n in range(50)]
+    assert in_file_order(read_csv(spark, str(tmp_path), limit=50)) == expected
 
 
 def test_a_file_with_quoted_line_breaks_is_not_cut(spark, tmp_path, settings):
     settings("spark.sql.files.maxPartitionBytes", 100)
     (tmp_path / "f.csv").write_text("n\n" + "".join(f'"{n}\n{n}"\n' for n in range(200)))
-    rows = read_csv(spark, str(tmp_path), split_above=0)
+    rows = read_csv(spark, str(tmp_path))
     assert in_file_order(rows) == [(f"{n}\n{n}",) for n in range(200)]
 
 
 @pytest.mark.parametrize("limit, files_read", [(3, 1), (7, 8), (99, 10)])
 def test_a_limit_leaves_later_files_unread(spark, tmp_path, limit, files_read):
     expected = numbered_files(tmp_path, {f"{n}.csv": 5 for n in range(10)})
-    rows = read_csv(spark, str(tmp_path), limit=limit)
-    assert in_file_order(rows) == expected[:limit]
-    assert len(rows.inputFiles()) == files_read
+    for later in range(files_read, 10):
+        # Deliberately broken, so that reading it would fail.
+        (tmp_path / f"{later}.csv").write_text('n\n"open\n')
+    assert in_file_order(read_csv(spark, str(tmp_path), limit=limit)) == expected[:limit]
 
 
 def test_a_folder_with_differing_headers_fails_instead_of_mixing_columns(spark, tmp_path):

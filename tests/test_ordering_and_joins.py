@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import frame, plan_of, tuples
-from tillhouse.operators.lookup import lookup, narrowed
+from tillhouse.operators.lookup import fits_broadcast, lookup, narrowed
 from tillhouse.operators.ordering import first_rows, number_rows, running_totals
 
 LINES = sorted({-(2**63), 2**63 - 1, *range(65_530, 65_540), *(n**9 for n in range(-120, 120))})
@@ -76,3 +76,10 @@ def test_a_small_batch_narrows_a_large_table_without_shuffling_it(spark):
     found = narrowed(table, batch, ["id"])
     assert "BroadcastHashJoin" in plan_of(found)
     assert tuples(found) == [(7,)]
+
+
+def test_a_table_is_not_broadcast_for_its_compressed_size(spark, tmp_path, settings):
+    ids = spark.range(20_000, numPartitions=1).selectExpr("lpad(string(id), 48, 'c') AS id")
+    ids.write.parquet(str(tmp_path / "ids"))
+    settings("spark.sql.autoBroadcastJoinThreshold", 20_000 * 48 // 2)
+    assert not fits_broadcast(spark.read.parquet(str(tmp_path / "ids")))

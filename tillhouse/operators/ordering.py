@@ -56,18 +56,19 @@ def _block_offsets(blocks: DataFrame, bits: int = 64 - _BLOCK_BITS) -> DataFrame
     return placed.withColumn("_offset", F.col("_offset") + in_group)
 
 
-def first_rows(rows: DataFrame, count: int, block_bits: int = _BLOCK_BITS) -> DataFrame:
-    """The ``count`` rows with the lowest ``line_no``.
+def first_rows(rows: DataFrame, count: int) -> DataFrame:
+    """The ``count`` rows with the lowest ``line_no``, left in the tasks that read them.
 
-    A plain ordered limit sends ``count`` rows from every task to a single one. Here a scan of the
-    line numbers first finds the block in which the cut falls, and later blocks are left out.
+    A plain ordered limit sends ``count`` rows from every task to a single one. Here the line
+    numbers alone show the block in which the cut falls, and then the last line to keep.
     """
-    sizes = rows.groupBy(F.shiftright("line_no", block_bits).alias("block")).count()
-    leading = sizes.orderBy("block").take(count)
-    for (block, _), rows_so_far in zip(leading, accumulate(size for _, size in leading)):
+    block_of_row = F.shiftright("line_no", _BLOCK_BITS)
+    leading = rows.groupBy(block_of_row.alias("block")).count().orderBy("block").take(count)
+    for (block, size), rows_so_far in zip(leading, accumulate(size for _, size in leading)):
         if rows_so_far >= count:
-            rows = rows.where(F.col("line_no") <= ((block + 1) << block_bits) - 1)
-            return rows.orderBy("line_no").limit(count)
+            lines = F.col("line_no").between(block << _BLOCK_BITS, (block + 1 << _BLOCK_BITS) - 1)
+            in_block = sorted(line for (line,) in rows.where(lines).select("line_no").collect())
+            return rows.where(F.col("line_no") <= in_block[count - rows_so_far + size - 1])
     return rows if count else rows.limit(0)
 
 

@@ -8,6 +8,7 @@ edition beside it (``articles.csv.v1``, ``.v2``, ...) and readers take the lates
 from __future__ import annotations
 
 import csv
+import hashlib
 import logging
 import re
 from collections.abc import Sequence
@@ -16,6 +17,7 @@ from functools import partial
 from itertools import accumulate
 
 import pyarrow as pa
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +26,9 @@ from tillhouse.functions.parsing import MISSING_TOKENS, present, quoted
 from tillhouse.operators.ordering import first_rows
 from tillhouse.schemas import SOURCES, TEXT, TRANSACTIONS, Source, SourceRows
 from tillhouse.session import concurrently
+from tillhouse.sources.csv_records import has_inner_line_breaks, join_lines
 from tillhouse.sources.files import Entry, Files, join, unique_name
+from tillhouse.sources.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +47,12 @@ HEADER_SPELLINGS = {"fn": "FN", "active": "Active"}
 _ROW_BITS = 33
 _SPLIT_PLACES = 1 << 29
 
+# A sample first reads this many bytes for each of its rows, and more if that is too little.
+_SAMPLE_BYTES_PER_ROW = 128
+
+# A hidden file in an edition that says which job wrote it.
+_TAG_FILE = "_written_by"
+
 
 class SourceError(ValueError):
     """A source is absent or cannot be read by its header."""
@@ -69,13 +79,15 @@ def read_csv(
     location: str,
     tokens: Sequence[str] = MISSING_TOKENS,
     limit: int | None = None,
-    split_above: int = 32 << 20,
 ) -> DataFrame:
     """Read a CSV file or folder as text, under lower-cased and trimmed header names.
 
-    Empty fields and ``tokens`` become null. Of two equal names the first counts. With
-    ``limit``, only that many leading rows are returned, and later files may stay unread.
-    A file of more than ``split_above`` bytes is shared among tasks where that is safe.
+    Empty fields and ``tokens`` become null. Of two equal names the first counts. Each record may
+    end in LF or CRLF, and blank lines are skipped. With ``limit``, only that many leading rows are
+    returned, and little more is read.
+
+    Files are shared among tasks unless a quoted field holds a line break; neither their size nor
+    the cluster's changes a row. A quote that would swallow later records raises ``SourceError``.
 
     The added ``line_no`` rises in file order, with gaps. The gaps depend on how Spark packs the
     files into tasks, so store the rows before comparing line numbers between two actions.
@@ -83,31 +95,72 @@ def read_csv(
     files = sorted((f for f in Files(spark).entries(location) if f.size), key=_natural_order)
     if not files:
         raise SourceError(f"no CSV data at {location}")
-    header, line_end = _header(spark, files[0].path)
+    header = _header(spark, files[0].path)
+    if limit is None:
+        return _scan(spark, files, [location], header, tokens)
+
+    count, budget = 1, _SAMPLE_BYTES_PER_ROW * (limit + 2)
+    while True:
+        leading = _leading_part(spark, files[:count], budget)
+        is_cut = leading[-1] not in files
+        rows = materialize(_scan(spark, leading, [f.path for f in leading], header, tokens, is_cut))
+        if leading == files or rows.count() >= limit + is_cut:
+            return first_rows(rows, limit)
+        count, budget = 8 * count, 8 * budget
+
+
+def _leading_part(spark: SparkSession, files: Sequence[Entry], budget: int) -> list[Entry]:
+    """The files that hold the first ``budget`` bytes; of the last, a copy of just its start."""
+    storage = Files(spark)
+    for place, (file, end) in enumerate(zip(files, accumulate(file.size for file in files))):
+        if end >= budget:
+            if end > budget and not storage.is_compressed(file.path):
+                start = join(scratch_folder(spark, "sample"), file.name)
+                storage.copy_start(file.path, start, file.size - end + budget)
+                (file,) = storage.entries(start)
+            return [*files[:place], file]
+    return list(files)
+
+
+def _scan(
+    spark: SparkSession,
+    files: Sequence[Entry],
+    paths: list[str],
+    header: Sequence[str],
+    tokens: Sequence[str],
+    is_cut: bool = False,
+) -> DataFrame:
+    """All rows of ``files``. If the last file ``is_cut`` short, the last row may be incomplete."""
     names = [name.strip().lower() for name in header]
     kept = [bool(name) and names.index(name) == place for place, name in enumerate(names)]
     stored = [name if kept[place] else f"_ignored_{place}" for place, name in enumerate(header)]
-
-    def scan(paths: list[str], whole_files: bool) -> DataFrame:
+    schema = T.StructType([T.StructField(name, TEXT) for name in stored])
+    lines = spark.read.text(paths, lineSep="\n")
+    if has_inner_line_breaks(lines):
+        records = join_lines(_with_line_numbers(lines, files), files[-1].uri_name if is_cut else "")
+        rows = _parsed(records, schema, names)
+    else:
         # Without enforceSchema, Spark compares every file's header with the first one's.
-        return (
-            spark.read.schema(T.StructType([T.StructField(name, TEXT) for name in stored]))
-            .options(**DIALECT, lineSep=line_end, multiLine=whole_files)
-            .csv(paths, enforceSchema=not all(kept))
-        )
-
-    paths = [location]
-    leading = 1
-    while limit is not None and leading < len(files):
-        first_paths = [file.path for file in files[:leading]]
-        if scan(first_paths, True).limit(limit).count() == limit:
-            files, paths = files[:leading], first_paths
-        leading *= 8
-
-    split = _should_split(spark, files, paths, split_above)
+        rows = spark.read.schema(schema).options(**DIALECT).csv(paths, enforceSchema=not all(kept))
+        rows = _with_line_numbers(rows, files)
     fields = [present(stored[i], tokens).alias(name) for i, name in enumerate(names) if kept[i]]
-    rows = _with_line_numbers(scan(paths, not split), files).select("line_no", *fields)
-    return rows if limit is None else first_rows(rows, limit, block_bits=_ROW_BITS)
+    return rows.select("line_no", *fields)
+
+
+def _parsed(records: DataFrame, schema: T.StructType, names: list[str]) -> DataFrame:
+    """The fields of all records but the headers, stored, so that a broken file is refused now."""
+    cells = F.from_csv("record", schema.toDDL(), DIALECT)
+    tidied = (F.lower(F.trim(F.coalesce(cells[name], F.lit("")))) for name in schema.names)
+    differs = F.col("is_header") & (F.array(*tidied) != F.lit(names))
+    complaint = F.concat(F.lit("CSV header does not conform to the first file's: "), "_file")
+    is_data = F.when(differs, F.raise_error(complaint)).otherwise(~F.col("is_header"))
+    try:
+        rows = materialize(records.where(is_data).select("line_no", cells.alias("cells")))
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise SourceError(error.getMessageParameters()["errorMessage"]) from None
+    return rows.select("line_no", "cells.*")
 
 
 def _natural_order(file: Entry) -> list[int | str]:
@@ -116,31 +169,14 @@ def _natural_order(file: Entry) -> list[int | str]:
     return [int(piece) if place % 2 else piece for place, piece in enumerate(pieces)]
 
 
-def _header(spark: SparkSession, path: str) -> tuple[list[str], str]:
-    """The names on a file's first non-empty line, and the way that line ends."""
+def _header(spark: SparkSession, path: str) -> list[str]:
+    """The names on a file's first line that is not blank."""
     first = spark.read.text(path, lineSep="\n").where(F.col("value").rlike(r"\S")).first()
     if first is None:
         raise SourceError(f"{path} has no header")
-    line_end = "\r\n" if first.value.endswith("\r") else "\n"
-    return next(csv.reader([first.value.removeprefix("\N{BYTE ORDER MARK}")])), line_end
-
-
-def _should_split(
-    spark: SparkSession, files: Sequence[Entry], paths: list[str], split_above: int
-) -> bool:
-    """Whether to cut files at line ends instead of giving each to one task.
-
-    Cutting is only right if no quoted field holds a line break. Finding that out costs a scan,
-    which pays only when one file would otherwise outlast the rest of the stage.
-    """
-    sizes = [file.size for file in files]
-    if max(sizes) <= max(split_above, 2 * sum(sizes) / spark.sparkContext.defaultParallelism):
-        return False
-    open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
-    if spark.read.text(paths).where(F.col("value").contains('"') & open_quote).isEmpty():
-        return True
-    log.warning("%s has quoted line breaks, so each file is read by one task", paths[0])
-    return False
+    if "\r" in first.value[:-1]:
+        raise SourceError(f"the lines of {path} must end in LF or CRLF")
+    return next(csv.reader([first.value.removeprefix("\N{BYTE ORDER MARK}")]))
 
 
 def _with_line_numbers(rows: DataFrame, files: Sequence[Entry]) -> DataFrame:
@@ -181,6 +217,26 @@ def _editions(files: Files, root: str, source: Source) -> dict[int, str]:
     return {int(match[1] or 0): path for match, path in matches if match}
 
 
+def latest_edition(files: Files, root: str, source: Source) -> str:
+    """Where a source's current rows lie; raises ``SourceError`` if it is absent."""
+    editions = _editions(files, root, source)
+    if not editions:
+        raise SourceError(f"the {source.name} source is absent: {join(root, source.file_name)}")
+    return editions[max(editions)]
+
+
+def edition_tags(files: Files, root: str, source: Source) -> list[str]:
+    """The tags under which ``write_sources`` has written editions of a source."""
+    tag_files = (join(path, _TAG_FILE) for path in _editions(files, root, source).values())
+    return [files.read_text(path) for path in tag_files if files.exists(path)]
+
+
+def fingerprint(files: Files, locations: Sequence[str]) -> str:
+    """A digest that changes with the name, size or modification time of any file there."""
+    listing = sorted(entry for location in locations for entry in files.entries(location))
+    return hashlib.sha256(repr(listing).encode()).hexdigest()
+
+
 def read_source(
     spark: SparkSession,
     root: str,
@@ -189,10 +245,7 @@ def read_source(
     limit: int | None = None,
 ) -> DataFrame:
     """Read the latest edition of one source; raise ``SourceError`` if it is absent or unusable."""
-    editions = _editions(Files(spark), root, source)
-    if not editions:
-        raise SourceError(f"the {source.name} source is absent: {join(root, source.file_name)}")
-    location = editions[max(editions)]
+    location = latest_edition(Files(spark), root, source)
     log.info("reading %s from %s", source.name, location)
     rows = read_csv(spark, location, tokens, limit)
     absent = [name for name in source.required if name not in rows.columns]
@@ -220,21 +273,24 @@ def write_sources(
     roots: SourceRoots,
     contents: Sequence[tuple[Source, DataFrame]],
     order: Sequence[str] = ("line_no",),
+    tag: str | None = None,
 ) -> None:
-    """Write a new edition of each given source.
+    """Write a new edition of each given source, marked with ``tag`` if there is one.
 
     All are written to hidden folders first and only then renamed, in the order given, so a
     failed write leaves every source as it was.
     """
     spark = contents[0][1].sparkSession
+    files = Files(spark)
 
     def write(source: Source, rows: DataFrame) -> str:
         pending = join(roots.of(source), unique_name("_pending"))
         write_csv(rows, pending, order)
+        if tag:
+            files.write_text(join(pending, _TAG_FILE), tag)
         return pending
 
     written = concurrently(spark, *(partial(write, *content) for content in contents))
-    files = Files(spark)
     for (source, _), pending in zip(contents, written):
         editions = _editions(files, roots.of(source), source)
         suffix = f".v{max(editions) + 1}" if editions else ""

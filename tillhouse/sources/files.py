@@ -15,6 +15,7 @@ class Entry(NamedTuple):
     name: str
     uri_name: str
     size: int
+    modified: int
 
 
 def join(folder: str, *names: str) -> str:
@@ -59,9 +60,33 @@ class Files:
             name = child.getName()
             if not name.startswith(("_", ".")):
                 uri_name = child.toUri().getRawPath().rpartition("/")[2]
-                found.append(Entry(child.toString(), name, uri_name, status.getLen()))
+                size, modified = status.getLen(), status.getModificationTime()
+                found.append(Entry(child.toString(), name, uri_name, size, modified))
         return found
 
+    def total_size(self, location: str) -> int:
+        system, path = self._resolve(location)
+        return system.getContentSummary(path).getLength()
+
+    def is_compressed(self, location: str) -> bool:
+        codecs = self._class("org.apache.hadoop.io.compress.CompressionCodecFactory")
+        return codecs(self._configuration).getCodec(self._path(location)) is not None
+
+    def copy_start(self, source: str, target: str, size: int) -> None:
+        """Stream the first ``size`` bytes of a file into a new one."""
+        (reader, origin), (writer, copy) = self._resolve(source), self._resolve(target)
+        bounded = self._class("org.apache.commons.io.input.BoundedInputStream")
+        streams = bounded(reader.open(origin), size), writer.create(copy, False)
+        self._class("org.apache.hadoop.io.IOUtils").copyBytes(*streams, self._configuration, True)
+
+    def write_text(self, location: str, text: str) -> None:
+        system, path = self._resolve(location)
+        stream = system.create(path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
     def read_text(self, location: str) -> str:
         system, path = self._resolve(location)
         stream = system.open(path)
@@ -78,13 +103,9 @@ class Files:
         """
         parent, folder, name = location.rsplit("/", 2)
         pending = join(parent, unique_name("_pending"))
-        system, path = self._resolve(join(pending, name))
-        stream = system.create(path, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        system.rename(self._path(pending), self._path(join(parent, folder)))
+        self.write_text(join(pending, name), text)
+        system, path = self._resolve(pending)
+        system.rename(path, self._path(join(parent, folder)))
         return self.read_text(location) == text
 
     def move(self, source: str, target: str) -> None:
