@@ -73,3 +73,10 @@ def test_article_communities_are_tight_and_cut_across_departments(spark, chain,
         departments = len({row.department_name for row in own})
         assert name == min(row.article_id for row in own)
         assert {row[3:] for row in own} == {(len(own), departments)}
+
+
+def test_communities_merge_until_no_gain_is_left(spark):
+    # Along a path of rising weights, only the heaviest end can merge in each of the eight rounds.
+    edges = frame(spark, "src dst weight", [(n, n + 1, 2**n) for n in range(9)])
+    found = tuples(graph.communities(edges, resolution=0), "community")
+    assert len(found) == 10 and len(set(found)) == 1

@@ -2,7 +2,7 @@
 
 from collections import Counter, defaultdict
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 from itertools import product
 
 import numpy as np
@@ -196,3 +196,26 @@ def test_product_groups_with_one_group_or_none_to_learn(spark, group, guess):
 )
 def test_no_sales_give_no_rows(spark, model):
     assert model(small_star(spark, [])).collect() == []
+
+
+def test_a_rare_word_counts_beside_any_number_of_more_frequent_ones(spark):
+    common = " ".join(f"w{n}" for n in range(66_000))
+    rows = [("1", "11", "Hats", f"{common} brim"), ("2", "12", "Shoes", f"{common} heel")]
+    rows += [("3", "13", None, "brim"), ("4", "14", None, "heel")]
+    raw = text_rows(spark, ["article_id", "product_code", "product_group_name", "prod_name"], rows)
+    found = sorted(tuples(classify_product_group(build_dimension(raw, ARTICLES))))
+    assert [row[2] for row in found] == ["Hats", "Shoes"]
+
+
+def test_demand_is_learned_from_a_single_department_and_its_oldest_weeks(spark):
+    def forecast(first_units):
+        units = [*first_units, *(2 + week // 6 for week in range(40))]
+        days = (
+            date(2024, 1, 1) + timedelta(weeks=week)
+            for week, n in enumerate(units)
+            for _ in range(n)
+        )
+        star = small_star(spark, [(str(day), "c", "1", "1") for day in days])
+        return sorted(tuples(forecast_department_demand(star), "forecast_units"))
+
+    assert forecast([1, 1, 1, 1, 1, 1]) != forecast([1, 9, 9, 1, 1, 9])

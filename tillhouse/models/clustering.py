@@ -14,6 +14,9 @@ from tillhouse.sources.scratch import materialize
 
 _MAX_STARTS = 10
 
+# Bounds the dense vectors, which have one number for each category.
+MAX_CATEGORIES = 1024
+
 
 def cluster_customers(star: Star, clusters: int = 6, seed: int = 0) -> DataFrame:
     """Split buyers by k-means on their profile: the share of their sales in each category.
@@ -31,7 +34,9 @@ def cluster_customers(star: Star, clusters: int = 6, seed: int = 0) -> DataFrame
         )
     )
     # The categories are the dimensions of the model, and as such known to every task.
-    named = counts.select(F.explode(F.map_keys("bought"))).distinct().collect()
+    named = counts.select(F.explode(F.map_keys("bought"))).distinct().take(MAX_CATEGORIES + 1)
+    if len(named) > MAX_CATEGORIES:
+        raise ValueError(f"customers can be clustered over at most {MAX_CATEGORIES} categories")
     categories = F.lit(sorted(name for (name,) in named)).cast("array<string>")
     buyers = counts.withColumn("categories", categories).selectExpr(
         "customer_id",

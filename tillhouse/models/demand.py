@@ -13,9 +13,14 @@ from tillhouse.operators.star import Star
 from tillhouse.sources.scratch import materialize
 
 YEAR_WEEKS = 52
-TRAINING_ORIGINS = 26
 FEATURES = ("momentum", "reversion", "season")
 
+# Every earlier week is learned from, but counts half as much as the one this many weeks later.
+HALF_LIFE_WEEKS = 13
+
+# A correction learned from this many cases is trusted half as much as one from very many.
+SHRINKAGE_CASES = 200
+
 
 def forecast_department_demand(star: Star, horizon_weeks: int = 4) -> DataFrame:
     """Forecast the last ``horizon_weeks`` from the sales before them, beside the actual units.
@@ -37,9 +42,9 @@ def forecast_department_demand(star: Star, horizon_weeks: int = 4) -> DataFrame:
             F.max("weeks_ago").alias("first_week"),
         )
     )
-    earlier = range(2 * horizon_weeks, 2 * horizon_weeks + TRAINING_ORIGINS)
-    correction = _fit_correction(_cases(series, list(earlier), horizon_weeks))
-    return _cases(series, [horizon_weeks], horizon_weeks).select(
+    earlier = F.expr(f"sequence({2 * horizon_weeks}, greatest(first_week, {2 * horizon_weeks}))")
+    correction = _fit_correction(_cases(series, earlier, horizon_weeks))
+    return _cases(series, F.lit([horizon_weeks]), horizon_weeks).select(
         "department_name",
         "horizon",
         F.date_sub(last_day, F.expr("(origin - horizon) * 7 + 6")).alias("week_start"),
@@ -54,14 +59,14 @@ def _mean(latest_week: str, weeks: int) -> str:
     return f"(aggregate({span}, 0L, (sum, week) -> sum + coalesce(weekly[week], 0)) / {weeks})"
 
 
-def _cases(series: DataFrame, origins: list[int], horizon_weeks: int) -> DataFrame:
+def _cases(series: DataFrame, origins: Column, horizon_weeks: int) -> DataFrame:
     """One row per department, horizon and ``origin``: the latest week that a forecast may use."""
     level = _mean("origin", 4)
     target_last_year = _mean(f"greatest(origin, origin - horizon + {YEAR_WEEKS - 2})", 5)
     level_last_year = _mean(f"origin + {YEAR_WEEKS}", 4)
     has_last_year = f"first_week >= origin + {YEAR_WEEKS + 4}"
     return (
-        series.withColumn("origin", F.explode(F.lit(origins)))
+        series.withColumn("origin", F.explode(origins))
         .where("first_week >= origin")
         .withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon_weeks))))
         .selectExpr(
@@ -78,18 +83,20 @@ def _cases(series: DataFrame, origins: list[int], horizon_weeks: int) -> DataFra
     )
 
 
-def _fit_correction(cases: DataFrame, min_cases: int = 200, trust: float = 0.7) -> Column:
-    """The learned correction, shrunk by ``trust`` because seasons differ; none from few cases.
+def _fit_correction(cases: DataFrame, trust: float = 0.7) -> Column:
+    """The learned correction, shrunk by ``trust`` as seasons differ, and more if cases are few.
 
-    Cases are weighted by the inverse of their level, as the variance of a count grows with it.
+    Cases are weighted by age and by the inverse of their level, with which a count's
+    variance grows.
     """
-    examples = cases.where("is_established").selectExpr(
-        *FEATURES, "actual_units - level AS label", "1 / (level + 1) AS weight"
+    weight = f"pow(0.5, origin / {HALF_LIFE_WEEKS}) / (level + 1) AS weight"
+    examples = materialize(
+        cases.where("is_established").selectExpr(*FEATURES, "actual_units - level AS label", weight)
     )
     count, spread = examples.agg(F.count("*"), F.var_pop("label")).first()
-    if count < min_cases or not spread:
+    if not spread:
         return F.lit(0.0)
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
     learner = LinearRegression(weightCol="weight", fitIntercept=False, regParam=0.01)
     model = learner.fit(vectors)
-    return trust * linear_score(FEATURES, model.coefficients)
+    return trust * count / (count + SHRINKAGE_CASES) * linear_score(FEATURES, model.coefficients)

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import UNKNOWN
+from tillhouse.operators.lookup import lookup
 from tillhouse.sources.scratch import materialize
 
-VOCABULARY_SIZE = 1 << 16
+# How often every word is taken to have occurred in every group before any is counted.
+SMOOTHING = 0.3
 
 
 def _words(column: str) -> Column:
@@ -28,7 +27,7 @@ def classify_product_group(articles: DataFrame) -> DataFrame:
     """Predict the group of unlabelled articles, and of held-out ones to show the accuracy.
 
     Products whose code ends in 0 or 5 are held out, with all their colours. The model is naive
-    Bayes, which learns in one pass; its vocabulary is bounded, so it does not grow with the data.
+    Bayes, kept as a table of counts by word and group, so that every word counts however rare.
     """
     is_labelled = F.coalesce("product_group_name", F.lit(UNKNOWN)) != UNKNOWN
     is_held_out = F.coalesce(F.col("product_code").rlike(r"[05]\z"), F.lit(False))
@@ -43,12 +42,42 @@ def classify_product_group(articles: DataFrame) -> DataFrame:
     # A product's colours share their texts, and would otherwise count several times.
     examples = texts.where("is_example").select("product_group_name", "words").distinct()
     questions = texts.where("NOT is_example")
-    result = ["article_id", "product_group_name", "predicted_group"]
-    if texts.where("is_example").isEmpty():
-        return questions.withColumn("predicted_group", F.lit(None).cast("string")).select(result)
-
-    groups = StringIndexer(inputCol="product_group_name", outputCol="label").fit(examples)
-    counting = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE)
-    model = Pipeline(stages=[counting, NaiveBayes(smoothing=0.3)]).fit(groups.transform(examples))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_group", labels=groups.labels)
-    return naming.transform(model.transform(questions)).select(result)
+    asked = questions.select("article_id", F.explode("words").alias("word"))
+    evidence = lookup(asked, _evidence(examples), ["word"], spread_by=["article_id"])
+    # Each known word is counted once, under one of the groups in which it was seen.
+    scores = evidence.groupBy("article_id", "group").agg(
+        F.sum("support").alias("support"),
+        F.count_if("stands_for_word").alias("known_words"),
+        F.first("unseen_cost").alias("unseen_cost"),
+    )
+    known_words = F.sum("known_words").over(Window.partitionBy("article_id"))
+    best = (
+        scores.withColumn("cost", known_words * F.col("unseen_cost") - F.col("support"))
+        .groupBy("article_id")
+        .agg(F.min(F.struct("cost", "group"))["group"].alias("predicted_group"))
+    )
+    return questions.select("article_id", "product_group_name").join(best, "article_id", "left")
+
+
+def _evidence(examples: DataFrame) -> DataFrame:
+    """Per ``word`` and ``group``, how much likelier it is there than a word that the group lacks.
+
+    That is its ``support``; ``unseen_cost`` is minus the log-chance of such a lacking word. The
+    end of a name occurs in every text, so its row also carries the group's prior.
+    """
+    counts = materialize(
+        examples.select(
+            F.col("product_group_name").alias("group"), F.explode("words").alias("word")
+        )
+        .groupBy("word", "group")
+        .count()
+    )
+    vocabulary = counts.select("word").distinct().count()
+    unseen_cost = F.log(F.sum("count") / SMOOTHING + vocabulary).alias("unseen_cost")
+    groups = counts.groupBy("group").agg(unseen_cost)
+    prior = F.when(F.col("word") == "prod_name:", F.log("count")).otherwise(0)
+    # Decimals add up the same in any order, so equal texts get equal predictions.
+    support = (F.log1p(F.col("count") / SMOOTHING) + prior).cast("decimal(18,9)")
+    is_first = F.col("group") == F.min("group").over(Window.partitionBy("word"))
+    weighed = lookup(counts, groups, ["group"], spread_by=["word"])
+    return materialize(weighed.withColumns({"support": support, "stands_for_word": is_first}))

@@ -120,7 +120,8 @@ class Habits:
 
     def chances(self, purchases: DataFrame) -> DataFrame:
         """The chance under each habit of those purchases whose customer and article are known."""
-        known = purchases.join(self._tastes, "customer_id", "left_semi")
+        buyers = self._tastes.select("customer_id")
+        known = lookup(purchases, buyers, ["customer_id"], "left_semi", spread_by=["article_id"])
         owned = known.join(self._owned, ["customer_id", "article_id", "section_name"], "left")
         return self._with_chances(owned)
 

@@ -100,20 +100,17 @@ def _are_stars(edges: DataFrame) -> bool:
     return nodes.agg(unsettled).where("unsettled").isEmpty()
 
 
-def communities(edges: DataFrame, resolution: float = 1.0, max_iterations: int = 6) -> DataFrame:
+def communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
     """Each linked ``node`` with a ``community`` label, found by greedy modularity optimisation.
 
     All nodes start alone. In each iteration communities merge where that raises the modularity
-    (Newman, 2004), and the graph shrinks to one node per community. A higher ``resolution`` gives
-    smaller communities.
+    (Newman, 2004), and the graph shrinks to one node per community, until no merge is left. A
+    higher ``resolution`` gives smaller communities.
     """
     arcs = materialize(_both_ways(edges))
     total_weight = arcs.agg(F.sum("weight")).first()[0] or 1
     membership = arcs.selectExpr("src AS node", "src AS community").distinct()
-    for _ in range(max_iterations):
-        moves = materialize(_merges(arcs, resolution / total_weight))
-        if moves.isEmpty():
-            break
+    while not (moves := materialize(_merges(arcs, resolution / total_weight))).isEmpty():
         arcs, membership = concurrently(
             edges.sparkSession, partial(_contract, arcs, moves), partial(_follow, membership, moves)
         )
@@ -139,10 +136,10 @@ def _merges(arcs: DataFrame, chance_weight: float) -> DataFrame:
     stay put as anchors, and the others join their pick if that is an anchor. No target moves at
     the same time, so communities stay connected.
     """
-    nodes = _strengths(arcs).drop("links")
+    nodes = materialize(_strengths(arcs).drop("links"))
     between = _with_node(_with_node(arcs.where("src <> dst"), nodes, "src"), nodes, "dst")
     expected = F.col("src_strength").cast("double") * F.col("dst_strength") * chance_weight
-    picks = (
+    picks = materialize(
         between.withColumn("gain", F.col("weight") - expected)
         .where("gain > 0")
         .withColumn("is_anchor", F.expr("(src_strength, src) > (dst_strength, dst)"))
@@ -152,4 +149,4 @@ def _merges(arcs: DataFrame, chance_weight: float) -> DataFrame:
     )
     anchors = picks.where("is_anchor").selectExpr("node AS target")
     followers = picks.where("NOT is_anchor").select("node", "target")
-    return followers.join(anchors, "target", "left_semi")
+    return lookup(followers, anchors, ["target"], "left_semi", spread_by=["node"])
