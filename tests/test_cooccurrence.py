@@ -10,7 +10,7 @@ import pytest
 from tests.helpers import ask, frame, tuples
 from tillhouse.operators.cooccurrence import Groups, with_both_items
 from tillhouse.operators.itemsets import frequent_sets
-from tillhouse.operators.minhash import similar_pairs
+from tillhouse.operators.set_similarity import candidate_pairs, similar_pairs
 from tillhouse.queries import analyses
 
 
@@ -73,7 +73,7 @@ def assert_finds_the_similar_pairs(found, memberships):
         if 5 * shared >= either:
             similar.add((a, b, shared, shared / either))
     assert len(found) == len(set(found)) and set(found) <= similar
-    assert len(found) >= 0.97 * len(similar) > 0
+    assert len(found) == len(similar) > 0
 
 
 def test_pairs_right_at_the_threshold_are_found(spark):
@@ -97,3 +97,9 @@ def test_similar_articles(spark, chain, chain_db):
 def test_settings_under_which_one_member_makes_a_match_are_refused(spark):
     with pytest.raises(ValueError, match="share two members"):
         similar_pairs(frame(spark, "item member", [(1, 1)]), Fraction(1, 5), 3)
+
+
+def test_two_resellers_who_buy_everything_make_no_candidates(spark):
+    rows = [(item, f"{item}-{n}") for item in range(1000) for n in range(10)]
+    rows += [(item, reseller) for item in range(1000) for reseller in ("one", "other")]
+    assert candidate_pairs(frame(spark, "item member", rows), Fraction(1, 5), 5).count() == 0

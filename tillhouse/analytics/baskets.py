@@ -14,7 +14,7 @@ from tillhouse.operators import graph
 from tillhouse.operators.cooccurrence import Groups, with_both_items
 from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.minhash import similar_pairs
+from tillhouse.operators.set_similarity import similar_pairs
 from tillhouse.operators.star import Star
 from tillhouse.sources.scratch import materialize
 
