@@ -4,10 +4,10 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.helpers import small_sources, small_star, text_rows, tuples
-from tillhouse.plans import monthly_report
+from tests.helpers import frame, small_sources, small_star, text_rows, tuples
+from tillhouse.plans import delivered_files, monthly_report
 from tillhouse.plans.customer_history import record_profiles, start_history
-from tillhouse.plans.dimensions import apply_corrections, load_dimension
+from tillhouse.plans.dimensions import apply_corrections, load_dimension, merge_dimension_rows
 from tillhouse.plans.incremental import load_batch
 from tillhouse.schemas import ARTICLES, CUSTOMERS
 
@@ -90,3 +90,49 @@ def test_history_is_the_same_whether_profiles_come_in_batches_or_twice(spark, wa
         (2, "55+", date(2025, 1, 2), date(2025, 1, 5)),
         (3, "Unknown", date(2025, 1, 5), None),
     ]
+
+
+def test_keys_stay_unique_when_a_merge_is_repeated(spark, warehouse):
+    load_dimension(warehouse, ARTICLES, text_rows(spark, ["article_id"], [("1",)]))
+    new = text_rows(spark, ["article_id"], [("01",), ("2",), ("02",)])
+    for expected in (["existing", "inserted", "repeated"], ["existing"] * 3):
+        change = warehouse.begin()
+        outcomes = sorted(tuples(merge_dimension_rows(change, ARTICLES, new), "line_no", "outcome"))
+        change.commit()
+        assert [outcome for _, outcome in outcomes] == expected
+        assert warehouse.read("dim_articles").count() == 2
+
+
+def test_delivered_files_load_once_and_in_order_with_a_ledger(spark, warehouse):
+    load_batch(warehouse, "start", small_sources(spark, [("2024-01-01", "ann", "1", "1")]))
+    # Made up for the test.
+    header = "price,t_dat,article_id,customer_id\n"
+    sales = header + "2,2024-02-01,2,bo\n2,2024-02-01,2,bo\n9,2024-02-02,1,nobody\nfree,,1,ann\n"
+    texts = [
+        ("transactions", sales),
+        ("articles", "article_id\n01\n2\n02\n"),
+        ("customers", "customer_id\nbo\n"),
+        ("transactions", sales),
+        ("transactions", header + "0.5,2024-01-01,1,ann\n"),
+        ("articles", None),
+        ("returns", "article_id\n3\n"),
+        ("customers", "name\ncy\n"),
+    ]
+    rows = [(n, source, f"{n}.csv", text) for n, (source, text) in enumerate(texts)]
+    files = frame(spark, "file_id source_name file_name csv_text", rows)
+    for _ in range(2):
+        ledger = delivered_files.load_deliveries(warehouse, files)
+        assert [row[2:] for row in sorted(tuples(ledger))] == [
+            ("loaded", 2, 2, 4.0),
+            ("loaded", 1, None, None),
+            ("loaded", 1, None, None),
+            ("duplicate", 0, None, None),
+            ("loaded", 1, 4, 0.5),
+            ("empty", 0, None, None),
+            ("rejected", 0, None, None),
+            ("rejected", 0, None, None),
+        ]
+    facts = sorted(tuples(warehouse.read("fact_sales"), "sale_id", "source_file"))
+    assert facts[1:] == [(2, "0.csv"), (3, "0.csv"), (4, "4.csv")]
+    rejects = tuples(warehouse.read(delivered_files.QUARANTINE), "file_id", "record_no", "reason")
+    assert sorted(rejects) == [(0, 3, "unknown_customer"), (0, 4, "bad_date")]

@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, tuples
 from tillhouse.analytics.reports import REPORTS
 from tillhouse.queries.directory import named_queries, result_sql
 
@@ -65,6 +65,22 @@ def test_result_is_the_same_without_ansi_mode(spark, shop, shop_db, settings, na
     compare(QUERIES[name](spark, shop).toArrow(), shop_db, name)
 
 
+def test_another_session_finds_the_full_load_under_the_registered_names(spark, shop, shop_db):
+    relations = {
+        "dim_articles": "load_dim_articles",
+        "dim_customers": "load_dim_customers",
+        "dim_date": "build_dim_date",
+        "fact_sales": "load_fact_sales",
+        "v_sales_enriched": "sales_enriched",
+    }
+    expected = []
+    for relation, name in relations.items():
+        rows = shop_db.sql(STATEMENTS[name]).to_arrow_table()
+        for place, (column, kind) in enumerate(spark.createDataFrame(rows[:1]).dtypes, 1):
+            expected.append((relation, column, place, kind, len(rows), rows[column].null_count))
+    assert_same_rows(tuples(QUERIES["register_warehouse"](spark, shop)), expected)
+
+
 def test_every_query_says_what_it_returns():
     assert all(query.__doc__ for query in QUERIES.values())
 

@@ -1,16 +1,20 @@
 """The end-to-end jobs and the command line, from CSV files to CSV reports."""
 
 import logging
+import re
+import shutil
 
 import pytest
 
 from tests.helpers import plan_of, small_sources, tuples
 from tillhouse.cli import main
+from tillhouse.operators import audit
 from tillhouse.operators.cleaning import CleaningRules
 from tillhouse.operators.constraints import ConstraintError
 from tillhouse.plans.catalog import reset_warehouse, run_sql
 from tillhouse.plans.load import FullLoad, LoadOptions
 from tillhouse.plans.refresh import Locations, refresh
+from tillhouse.plans.report_changes import compare_exports
 from tillhouse.schemas import STAR_TABLES
 from tillhouse.sources.warehouse import Change
 
@@ -202,3 +206,89 @@ def test_a_load_that_dies_between_write_and_commit_resumes_exactly(spark, wareho
     assert sorted(tuples(facts, "sale_id", "price")) == [(n + 1, n // 2) for n in range(9)]
     assert finished_files < set(facts.inputFiles())
     assert warehouse.snapshot().version == 1
+
+
+def test_a_load_id_cannot_be_used_with_other_options_or_sources(site, warehouse, caplog):
+    sample = ["--sample", "--sample-rows=1", "--load-id=x"]
+    assert run(site, "refresh", *sample) == 0
+    assert run(site, "refresh", "--load-id=x") == 1
+    assert run(site, "refresh", *sample, "--channel-column=via") == 1
+    assert run(site, "add", *sample, *new_files(site, "transactions")) == 1
+    (site / "dimensions" / "customers.csv").write_text("customer_id\nbo\n")
+    assert run(site, "refresh", *sample) == 1
+    assert caplog.text.count("load x was begun with other") == 4
+    assert warehouse.snapshot().version == 1
+    assert not list(site.glob("*/*.v1"))
+
+
+def test_an_add_that_is_run_again_extends_the_sources_once(site, warehouse, monkeypatch):
+    def lose_power(load):
+        raise OSError("power cut")
+
+    command = ["add", "--load-id=y", *new_files(site, "articles", "customers", "transactions")]
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(FullLoad, "prepare", lose_power)
+        run(site, *command)
+    assert run(site, *command) == 0
+    assert [path.suffix for path in site.glob("transactions/*.v*")] == [".v1"]
+    assert warehouse.read("fact_sales").count() == 5
+    assert sorted(path.name for path in site.glob("warehouse/tables/*")) == sorted(STAR_TABLES)
+
+
+def test_a_refused_strict_add_extends_no_source(site, warehouse):
+    (site / "new" / "transactions.csv").write_text(TRANSACTION_HEADER + "2021-05-03,ann,1,1e6,1\n")
+    assert run(site, "add", "--strict", *new_files(site, "transactions")) == 1
+    assert not list(site.glob("*/*.v1"))
+
+
+def test_a_question_about_one_month_reads_only_that_month(spark, site, warehouse):
+    assert run(site, "refresh", "--database=shop") == 0
+    spark.sql("CREATE OR REPLACE VIEW shop.own AS SELECT 1")
+    assert run(
+        site, "load-batch", "b", *new_files(site, "articles", "customers", "transactions")
+    ) == 0
+    assert run(site, "register", "shop") == 0
+    analyst = spark.newSession()
+    lasting = analyst.table("shop.v_sales_enriched")
+    own = run_sql(warehouse, "TABLE v_sales_enriched")
+    assert lasting.dtypes == own.dtypes and sorted(tuples(lasting)) == sorted(tuples(own))
+    assert tuples(analyst.table("shop.own")) == [(1,)]
+
+    # With the other month's files deliberately spoilt, only a pruned scan can answer.
+    for file in site.glob("warehouse/tables/fact_sales/*/year=2019/month=1/*.parquet"):
+        file.write_bytes(b"spoilt")
+    for view in (lasting, own):
+        may = view.where("year = 2021 AND month = 5").select("sale_id")
+        assert len(re.findall(r"PartitionFilters: \[[^\]]*= 2021", plan_of(may))) == 2
+        assert sorted(tuples(may)) == [(3,), (4,)]
+
+
+def test_the_audits_notice_a_damaged_warehouse(spark, warehouse):
+    sources = small_sources(spark, [(f"2024-01-0{n}", f"c{n}", "1", str(n)) for n in (1, 2, 3)])
+    FullLoad(warehouse, sources).run()
+    stored = {table: warehouse.read(table) for table in STAR_TABLES}
+    stored["fact_sales"] = stored["fact_sales"].where("sale_id > 1")
+    stored["dim_date"] = stored["dim_date"].where("day(date_id) <> 3")
+
+    counts = {row[:2]: row[2] for row in tuples(audit.stage_counts(sources, stored))}
+    assert (counts["fact_sales", "valid"], counts["fact_sales", "loaded"]) == (3, 2)
+    report = audit.foreign_key_report(sources.transactions, stored)
+    broken = tuples(report.where("stage = 'fact' AND orphan_rows > 0"))
+    assert broken == [("fact", "transaction_date", 2, 1, 1, 3.0)]
+
+
+def test_two_sets_of_exports_are_compared_row_by_row(spark, site):
+    assert run(site, "refresh") == 0
+    shutil.copytree(site / "exports", site / "before")
+    assert run(site, "add", *new_files(site, "articles", "customers", "transactions")) == 0
+    folders = [str(site / "before"), str(site / "exports")]
+    months = "report = 'obj3_monthly_trend'"
+    figures = "num_transactions,unique_customers,total_revenue,avg_price"
+    changes = compare_exports(spark, *folders)
+    assert sorted(tuples(changes.where(months).drop("report"))) == [
+        ("2019|1", "changed", figures, 0.08, 1.08),
+        ("2021|5", "added", "", None, 0.12),
+    ]
+    backwards = tuples(compare_exports(spark, *reversed(folders)))
+    assert ("obj6_loyalty", "25-34|ENROLLED", "unchanged", "", 0.08, 0.08) in backwards
+    assert ("obj2_top20_articles", "0000000099", "removed", "", 0.12, None) in backwards

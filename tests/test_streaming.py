@@ -7,12 +7,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import frame, text_rows, text_table, tuples
+from tests.helpers import frame, small_sources, text_rows, text_table, tuples
 from tillhouse.cli import main
-from tillhouse.plans.catalog import reset_warehouse
+from tillhouse.operators.cleaning import CleaningRules
+from tillhouse.plans.catalog import reset_warehouse, run_sql
 from tillhouse.plans.dimensions import load_dimension
+from tillhouse.plans.load import FullLoad
 from tillhouse.plans.quarantine import QUARANTINE
 from tillhouse.schemas import ARTICLES, CUSTOMERS, TRANSACTIONS
+from tillhouse.sources import scratch
+from tillhouse.sources import warehouse as storage
 from tillhouse.sources.warehouse import Change
 from tillhouse.streaming import feed, profiles, sales
 from tillhouse.streaming.replay import Replay
@@ -29,7 +33,9 @@ class Inbox:
 
     def receive(self, *rows):
         name = f"{len(list(self.folder.iterdir()))}.parquet"
-        pq.write_table(text_table(self.columns, rows), self.folder / name)
+        # A running stream must never see half a file.
+        pq.write_table(text_table(self.columns, rows), self.folder / f"_{name}")
+        (self.folder / f"_{name}").rename(self.folder / name)
 
 
 def work_off(start, warehouse, *inboxes, **options):
@@ -92,6 +98,32 @@ def test_the_fact_stream_accounts_for_every_row(stocked, tmp_path):
     assert days == [(date(2025, 3, 1),), (date(2025, 3, 2),)]
 
 
+def test_streams_share_a_warehouse_feed_the_view_and_leave_little_behind(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    FullLoad(warehouse, small_sources(spark, [("2025-01-01", "ann", "1", "1", "1")])).run()
+    monkeypatch.setattr(storage, "MAX_FOLDERS", 3)
+    monkeypatch.setattr(scratch, "scratch_folder", lambda *_: pytest.fail("a batch was copied"))
+    inbox = Inbox(tmp_path / "in", [*TRANSACTIONS.required, "via"])
+    rules = CleaningRules(channel_column="via")
+    jobs = (sales.start_fact_load, sales.start_monthly_trend)
+    running = [start(warehouse, str(inbox.folder), rules) for start in jobs]
+    try:
+        for month in (2, 3, 4):
+            inbox.receive((f"2025-0{month}-01", "ann", "1", "1", "2"))
+            for query in running:
+                query.processAllAvailable()
+    finally:
+        for query in running:
+            query.stop()
+
+    view = run_sql(warehouse, "SELECT sale_id, month, channel_name FROM v_sales_enriched")
+    assert sorted(tuples(view)) == [(1, 1, "Online"), *((n, n, "In-Store") for n in (2, 3, 4))]
+    stored = warehouse.snapshot()
+    assert tuples(stored.read("monthly_totals"), "units") == [(1,)] * 3
+    assert max(len(stored.folders(table)) for table in stored.tables) == 3
+
+
 def test_copies_count_once_across_restarts_and_late_messages_stay_apart(warehouse, tmp_path):
     inbox = Inbox(tmp_path / "in", MESSAGE)
     last_in_time, first_late = message(2, hours=7 * 24 + 11), message(3, hours=7 * 24 + 12)

@@ -1,6 +1,8 @@
 """Atomic changes to stored tables, and intermediate results in shared storage."""
 
+from contextlib import suppress
 from decimal import Decimal
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -30,36 +32,41 @@ def test_writes_are_invisible_until_committed_and_snapshots_stay_readable(spark,
     assert tuples(before.read("t")) == [(1,)]
 
 
-def test_jobs_can_commit_to_different_tables_but_not_to_the_same(spark, warehouse):
-    rival, neighbour = warehouse.begin(), warehouse.begin()
-    rival.replace("t", frame(spark, "n", [(1,)]))
-    neighbour.replace("other", frame(spark, "n", [(3,)]))
-    store(warehouse, "replace", frame(spark, "n", [(2,)]))
-    neighbour.commit()
-    with pytest.raises(storage.ConflictError, match="has changed t"):
-        rival.commit()
-    assert tuples(warehouse.read("t").union(warehouse.read("other"))) == [(2,), (3,)]
+def test_of_simultaneous_commits_one_wins_and_the_others_are_refused(spark, warehouse):
+    changes, winners = [warehouse.begin() for _ in range(8)], []
 
+    def attempt(number):
+        changes[number].notes["job"] = number
+        with suppress(storage.ConflictError):
+            changes[number].commit()
+            winners.append(number)
 
-def test_no_simultaneous_commit_is_lost(spark, warehouse):
-    changes = [warehouse.begin() for _ in range(8)]
-    for number, change in enumerate(changes):
-        change.notes[f"job {number}"] = number
-    concurrently(spark, *(change.commit for change in changes))
-    assert sorted(warehouse.snapshot().notes.values()) == list(range(8))
+    concurrently(spark, *(partial(attempt, number) for number in range(8)))
+    assert winners == [warehouse.snapshot().notes["job"]]
+
+
+def test_many_appends_leave_few_folders_and_spare_the_largest(spark, warehouse):
+    store(warehouse, "replace", spark.range(40, 5000, numPartitions=1))
+    (largest,) = warehouse.snapshot().folders("t")
+    for step in range(40):
+        store(warehouse, "append", spark.range(step, step + 1, numPartitions=1))
+    folders = warehouse.snapshot().folders("t")
+    assert largest in folders and len(folders) <= storage.MAX_FOLDERS
+    assert sorted(tuples(warehouse.read("t"))) == list(zip(range(5000)))
 
 
 def test_work_on_a_warehouse_that_was_replaced_meanwhile_is_refused(spark, warehouse):
     slow = warehouse.begin()
     slow.replace("t", frame(spark, "n", [(1,)]))
     reset_warehouse(warehouse)
-    with pytest.raises(storage.ConflictError, match="was replaced"):
+    with pytest.raises(storage.ConflictError, match="another job changed"):
         slow.commit()
 
 
 def test_sql_casts_to_a_bare_numeric_keep_their_decimals(spark, warehouse):
     store(warehouse, "replace", frame(spark, "n", [(0.125,)]))
-    text = """SELECT round(n::NUMERIC, 2), cast(n as numeric), -- it's not the cast below
+    text = """SELECT /* a /* nested */
+              comment's end */ round(n::NUMERIC, 2), cast(n as numeric), -- it's not the cast below
               n::NUMERIC(5,1), 'a::numeric' AS numeric FROM t;"""
     expected = (Decimal("0.13"), Decimal("0.125"), Decimal("0.1"), "a::numeric")
     assert tuples(run_sql(warehouse, text)) == [expected]
@@ -77,13 +84,13 @@ def test_an_unknown_table_is_named(warehouse):
 
 
 def test_upserts_keep_the_latest_row_also_across_compactions(spark, warehouse):
-    steps = storage.MAX_UPSERT_FOLDERS + 3
+    steps = storage.MAX_FOLDERS + 3
     store(warehouse, "upsert", frame(spark, "k n", [(-1, -1)]), ["k"])
     for step in range(steps):
         store(warehouse, "upsert", frame(spark, "k n", [(step % 2, step)]), ["k"])
     expected = {step % 2: step for step in range(steps)} | {-1: -1}
     assert dict(tuples(warehouse.read("t"))) == expected
-    assert len(warehouse.unused_folders()) == storage.MAX_UPSERT_FOLDERS
+    assert len(warehouse.unused_folders()) == storage.MAX_FOLDERS
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):

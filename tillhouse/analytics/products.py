@@ -215,3 +215,28 @@ def price_elasticity(star: Star, min_variance: float = 1e-9) -> DataFrame:
         F.when(prices_moved, F.regr_slope("y", "x")).alias("elasticity"),
         F.when(prices_moved, F.regr_intercept("y", "x")).alias("drift"),
     )
+
+
+def price_outliers(star: Star, factor: int = 10, min_sales: int = 5) -> DataFrame:
+    """Sales whose price is over ``factor`` times too ``high`` or too ``low`` for their article.
+
+    Such a price breaks no constraint, yet distorts every mean. Prices count without their sign and
+    zeros not at all; the measure is the exact lower median of an article with ``min_sales`` sales.
+    """
+    sales = materialize(star.with_sale_ids().sales().where("price <> 0"))
+    size = F.abs("price")
+    levels = sales.groupBy("article_id", size.alias("size")).count()
+    medians = materialize(
+        running_totals(levels, ["size"], {"sales": F.col("count")}, within=["article_id"])
+        .where(f"sales_total >= {min_sales} AND 2 * sales >= sales_total")
+        .groupBy("article_id")
+        .agg(F.min("size").alias("median_price"))
+    )
+    median = F.col("median_price")
+    direction = F.when(size > median * factor, "high").when(size * factor < median, "low")
+    return (
+        lookup(sales, medians, ["article_id"], spread_by=["sale_id"])
+        .withColumn("direction", direction)
+        .dropna(subset="direction")
+        .select("sale_id", "article_id", "transaction_date", "price", "median_price", "direction")
+    )

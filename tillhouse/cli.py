@@ -21,14 +21,17 @@ from tillhouse.operators.cleaning import DEFAULT_RULES, CleaningRules, with_fiel
 from tillhouse.operators.constraints import ConstraintError
 from tillhouse.plans import refresh
 from tillhouse.plans.catalog import run_sql, stored_star
+from tillhouse.plans.database import register_database
+from tillhouse.plans.delivered_files import load_deliveries
 from tillhouse.plans.incremental import load_batch
-from tillhouse.plans.load import SAMPLE_ROWS, LoadOptions
+from tillhouse.plans.load import SAMPLE_ROWS, LoadIdError, LoadOptions
+from tillhouse.plans.report_changes import compare_exports
 from tillhouse.queries.directory import named_queries
 from tillhouse.schemas import SOURCES, Source, SourceRows
 from tillhouse.session import build_session
 from tillhouse.sources import deliveries
 from tillhouse.sources.csv_source import SourceError, SourceRoots, read_csv
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import ConflictError, Warehouse
 from tillhouse.streaming import feed, profiles, sales
 
 log = logging.getLogger(__name__)
@@ -46,6 +49,7 @@ ANALYSES = {
         products.article_lifecycle,
         products.markdown_sales,
         products.price_elasticity,
+        products.price_outliers,
         trends.category_growth,
         trends.daily_trend,
         customers.segment_product_affinity,
@@ -103,6 +107,7 @@ def _job(args: argparse.Namespace) -> tuple[refresh.Locations, LoadOptions]:
         load_id=args.load_id,
         fact_slices=args.fact_slices,
         rules=_rules(args),
+        database=args.database,
     )
     return refresh.Locations(roots, args.warehouse, args.exports), options
 
@@ -161,12 +166,31 @@ def _analyze(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(ANALYSES[args.name](stored_star(Warehouse(spark, args.warehouse).snapshot())), args)
 
 
+def _delivered(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    source = next(source for source in SOURCES if source.name == args.source)
+    return deliveries.read_deliveries(spark, args.folder, source)
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Read a folder of small CSV files whose columns vary into one clean table."""
-    source = next(source for source in SOURCES if source.name == args.source)
-    delivered = deliveries.read_deliveries(spark, args.folder, source)
-    job = deliveries.check_headers if args.check else INGESTS[source.name]
-    _deliver(job(delivered), args)
+    job = deliveries.check_headers if args.check else INGESTS[args.source]
+    _deliver(job(_delivered(spark, args), _rules(args)), args)
+
+
+def _load_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the new files of such a folder into the warehouse, and show the ledger."""
+    warehouse = Warehouse(spark, args.warehouse)
+    _deliver(load_deliveries(warehouse, _delivered(spark, args), _rules(args)), args)
+
+
+def _register(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the warehouse as it stands under lasting names in a catalog database."""
+    register_database(Warehouse(spark, args.warehouse).snapshot(), args.database)
+
+
+def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show how the rows of two folders of exported reports differ."""
+    _deliver(compare_exports(spark, *args.folders), args)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -176,7 +200,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on the files that arrive in an inbox."""
-    query = STREAMS[args.job](Warehouse(spark, args.warehouse), *args.inbox)
+    query = STREAMS[args.job](Warehouse(spark, args.warehouse), *args.inbox, rules=_rules(args))
     try:
         if args.once:
             query.processAllAvailable()
@@ -212,6 +236,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--strict", action="store_true", help="stop if a constraint is broken")
     job.add_argument("--load-id", help="a name under which a stopped load can be resumed")
     job.add_argument("--fact-slices", type=int, default=1, help="steps in which facts are saved")
+    job.add_argument("--database", help="catalog database in which to publish tables and view")
     for source in SOURCES:
         new_rows.add_argument(f"--{source.name}", help=f"CSV file or folder of new {source.name}")
     shown.add_argument("--rows", type=int, default=250, help="rows to print of each result")
@@ -233,14 +258,18 @@ def _parser() -> argparse.ArgumentParser:
     command("sql", _sql, warehouse, shown, saved).add_argument("text")
     analyze = command("analyze", _analyze, warehouse, shown, saved)
     analyze.add_argument("name", choices=ANALYSES, metavar="name", help="one of %(choices)s")
-    ingest = command("ingest", _ingest, shown, saved)
-    ingest.add_argument("source", choices=INGESTS)
-    ingest.add_argument("folder")
+    command("register", _register, warehouse).add_argument("database")
+    command("compare", _compare, shown, saved).add_argument("folders", nargs=2, help="old, new")
+    delivered = options()
+    delivered.add_argument("source", choices=INGESTS)
+    delivered.add_argument("folder")
+    command("load-files", _load_files, delivered, warehouse, rules, shown, saved)
+    ingest = command("ingest", _ingest, delivered, rules, shown, saved)
     ingest.add_argument("--check", action="store_true", help="only report on the headers")
     query = command("query", _query, shown, saved)
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of %(choices)s")
     query.add_argument("--data", required=True, help="folder of landed tables")
-    stream = command("stream", _stream, warehouse)
+    stream = command("stream", _stream, warehouse, rules)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("inbox", nargs="+", help="for profile-matching: the feed's, the profiles'")
     stream.add_argument("--once", action="store_true", help="stop when the inbox is worked off")
@@ -249,13 +278,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. Returns 1 if a source is unusable or a strict load is refused."""
+    """Run one command. Returns 1 if a source is unusable or a load is refused."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or build_session(args.master), args)
-    except (SourceError, ConstraintError) as error:
+    except (SourceError, ConstraintError, LoadIdError, ConflictError) as error:
         log.error("%s", error)
         return 1
     return 0

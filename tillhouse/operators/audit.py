@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,13 +14,12 @@ from tillhouse.operators.cleaning import (
     DEFAULT_RULES,
     CleaningRules,
     clean_dimension,
+    clean_transactions,
     is_complete,
 )
 from tillhouse.operators.constraints import FOREIGN_KEYS, key_usage, mark_orphans
-from tillhouse.operators.star import build_dimension, distinct_days
-from tillhouse.operators.triage import triage, triage_sources
-from tillhouse.schemas import DIMENSIONS, Source, SourceRows
-from tillhouse.sources.scratch import materialize
+from tillhouse.operators.triage import triage_sources
+from tillhouse.schemas import DIMENSIONS, STAR_TABLES, Source, SourceRows
 
 
 def value_counts(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -72,72 +71,63 @@ def key_conflicts(
     )
 
 
-def transaction_counts(triaged: DataFrame) -> DataFrame:
-    """One row: transactions by stage, the clean ones' days, and the lines that the sales span."""
+def transaction_counts() -> list[Column]:
+    """Aggregates over triaged rows: transactions by stage, and the lines that the sales span."""
     sale_line = F.when(F.col("reason").isNull(), F.col("line_no"))
-    return triaged.agg(
+    return [
         F.count("*").alias("read"),
         F.count_if(is_complete()).alias("cleaned"),
         F.count(sale_line).alias("valid"),
-        F.count_distinct(F.when(is_complete(), F.col("transaction_date"))).alias("days"),
         F.min(sale_line).alias("first_line"),
         F.max(sale_line).alias("last_line"),
-    )
+    ]
+
 
+def stage_counts(
+    sources: SourceRows, stored: Mapping[str, DataFrame], rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """The rows that reach each stage of a full load, beside those ``loaded`` into the tables.
 
-def stage_counts(sources: SourceRows, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """The rows that reach each stage of a full load, worked out without writing anything."""
+    Earlier stages are worked out from the sources alone, so a load that lost rows shows as a gap.
+    """
     stages = [
         sources.of(source)
-        .agg(F.count("*").alias("read"), F.count_distinct(rules.key(source.key)).alias("ids"))
-        .selectExpr(f"'{source.table}'", "stack(3, 'read', read, 'cleaned', read, 'loaded', ids)")
+        .agg(F.count("*").alias("read"))
+        .selectExpr(f"'{source.table}'", "stack(2, 'read', read, 'cleaned', read)")
         for source in DIMENSIONS
     ]
     stages.append(
-        transaction_counts(triage_sources(sources, rules)).selectExpr("""stack(5,
-            'dim_date', 'loaded', days,
-            'fact_sales', 'read', read,
-            'fact_sales', 'cleaned', cleaned,
-            'fact_sales', 'valid', valid,
-            'fact_sales', 'loaded', valid)""")
+        triage_sources(sources, rules)
+        .agg(*transaction_counts())
+        .selectExpr("'fact_sales'", "stack(3, 'read', read, 'cleaned', cleaned, 'valid', valid)")
     )
+    stages += [stored[name].agg(F.lit(name), F.lit("loaded"), F.count("*")) for name in STAR_TABLES]
     return reduce(DataFrame.union, stages).toDF("table_name", "stage", "row_count")
 
 
-def foreign_key_report(sources: SourceRows, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """For each foreign key, the rows, distinct values and revenue that its dimension lacks.
+def foreign_key_report(
+    transactions: DataFrame, stored: Mapping[str, DataFrame], rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """For each foreign key, the rows, distinct values and revenue that its stored dimension lacks.
 
-    Stage ``clean`` checks all clean transactions, and stage ``fact`` those that a load accepts.
+    Stage ``clean`` checks all clean ``transactions``, and stage ``fact`` the stored facts.
     """
-    articles, customers = (build_dimension(sources.of(s), s, rules) for s in DIMENSIONS)
-    triaged = triage(sources.transactions, articles, customers, rules)
-    fact_price = F.when(F.col("reason").isNull(), F.col("price"))
-    usage = materialize(
-        key_usage(
-            triaged.where(is_complete()),
-            *units_and_revenue(),
-            F.count(fact_price).alias("fact_units"),
-            F.sum(fact_price).alias("fact_revenue"),
-        )
-    )
-    dimensions = {
-        "dim_articles": articles,
-        "dim_customers": customers,
-        "dim_date": distinct_days(usage.dropna(subset="transaction_date")),
-    }
 
     def of_orphans(amount: str) -> Column:
         return or_zero(F.sum(F.when(F.col("is_orphan"), F.col(amount))))
 
-    stages = "stack(2, 'clean', units, revenue, 'fact', fact_units, fact_revenue)"
-    return (
-        _with_every_column(mark_orphans(usage, dimensions), FOREIGN_KEYS)
-        .selectExpr(f"{stages} AS (stage, units, revenue)", "column_name", "is_orphan")
-        .groupBy("stage", "column_name")
-        .agg(
-            or_zero(F.sum("units")).alias("checked_rows"),
-            of_orphans("units").alias("orphan_rows"),
-            F.count_if(F.expr("is_orphan AND units > 0")).alias("orphan_keys"),
-            of_orphans("revenue").cast("double").alias("orphan_revenue"),
+    def check(stage: str, purchases: DataFrame) -> DataFrame:
+        marked = mark_orphans(key_usage(purchases, *units_and_revenue()), stored)
+        return (
+            _with_every_column(marked, FOREIGN_KEYS)
+            .groupBy(F.lit(stage).alias("stage"), "column_name")
+            .agg(
+                or_zero(F.sum("units")).alias("checked_rows"),
+                of_orphans("units").alias("orphan_rows"),
+                F.count_if("is_orphan").alias("orphan_keys"),
+                of_orphans("revenue").cast("double").alias("orphan_revenue"),
+            )
         )
-    )
+
+    before = check("clean", clean_transactions(transactions, rules))
+    return before.union(check("fact", stored["fact_sales"]))

@@ -45,6 +45,10 @@ class CleaningRules:
     channel_names: Mapping[int, str] = field(default_factory=lambda: CHANNEL_NAMES)
     day_pattern: str | None = None
 
+    def fields(self, source: Source) -> tuple[str, ...]:
+        """A source's fields as this retailer names them."""
+        return (*source.required, self.channel_column) if source is TRANSACTIONS else source.fields
+
     def text(self, name: str) -> Column:
         return parsing.present(name, self.missing_tokens)
 

@@ -96,8 +96,8 @@ class Star:
         )
 
     def has_large_dimension(self) -> bool:
-        """Whether even the bare ids of a dimension are too many to broadcast."""
-        return not all(fits_broadcast(self._dimension(s).select(s.key)) for s in DIMENSIONS)
+        """Whether a dimension is too large to broadcast with all its attributes."""
+        return not all(fits_broadcast(self._dimension(source)) for source in DIMENSIONS)
 
     def channel_name(self) -> Column:
         return channel_name(names=self.channel_names)
@@ -140,9 +140,11 @@ class Star:
     def enriched(self) -> DataFrame:
         """Every sale with its calendar, article and customer attributes.
 
-        The calendar attributes follow from the day, so they are computed instead of joined.
+        The calendar attributes follow from the day, so they are computed instead of joined. Those
+        that the purchases are partitioned by are taken from there, so that filters on them prune.
         """
         calendar = calendar_columns("transaction_date")
+        calendar |= {name: F.col(name) for name in calendar if name in self.purchases.columns}
         sales = self.with_sale_ids().sales(*VIEW_ARTICLE_COLUMNS, *VIEW_CUSTOMER_COLUMNS)
         return sales.select(
             "sale_id",

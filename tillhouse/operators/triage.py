@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.cleaning import (
     DEFAULT_RULES,
+    FILE_ORDER,
     CleaningRules,
     is_complete,
     transaction_ids,
@@ -18,7 +21,11 @@ from tillhouse.schemas import DIMENSIONS, PURCHASE_COLUMNS, SourceRows
 
 
 def triage(
-    raw: DataFrame, articles: DataFrame, customers: DataFrame, rules: CleaningRules = DEFAULT_RULES
+    raw: DataFrame,
+    articles: DataFrame,
+    customers: DataFrame,
+    rules: CleaningRules = DEFAULT_RULES,
+    keep: Sequence[str] = FILE_ORDER,
 ) -> DataFrame:
     """Type raw transactions and add ``has_article``, ``has_customer`` and ``reason``.
 
@@ -29,7 +36,7 @@ def triage(
     price = F.expr("IF(price IS NULL, raw.price, NULL)")
     channel = F.expr("IF(sales_channel IS NULL, raw.sales_channel_rcd, NULL)")
     unread = F.struct(price.alias("price"), channel.alias(rules.channel_column))
-    rows = type_transactions(raw, rules).withColumn("unread", unread)
+    rows = type_transactions(raw, rules, keep).withColumn("unread", unread)
 
     ids = transaction_ids(raw, rules)
     hot = hot_ids(ids)

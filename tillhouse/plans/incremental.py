@@ -5,24 +5,44 @@ from __future__ import annotations
 import logging
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from tillhouse.operators.cleaning import DEFAULT_RULES, CleaningRules, conform, is_complete
-from tillhouse.operators.star import build_facts
+from tillhouse.operators.ordering import number_rows
+from tillhouse.operators.star import Star, hot_ids
 from tillhouse.operators.triage import accepted, triage
 from tillhouse.plans.dimensions import insert_unknown_ids, insert_unseen_days
 from tillhouse.schemas import DIMENSIONS, FACT_SALES, SourceRows
 from tillhouse.session import concurrently
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Change, Warehouse
 
 log = logging.getLogger(__name__)
 
 
+def with_next_sale_ids(change: Change, sales: DataFrame) -> DataFrame:
+    """Number sales in line order, going on from the highest ``sale_id`` in the warehouse."""
+    return number_rows(sales, "sale_id", change.notes.get("last_sale_id", 0) + 1)
+
+
+def append_facts(change: Change, numbered: DataFrame) -> range:
+    """Append what ``with_next_sale_ids`` returned to the facts; return the ids that were stored."""
+    first_id = change.notes.get("last_sale_id", 0) + 1
+    stored = change.append("fact_sales", conform(numbered, FACT_SALES))
+    ids = range(first_id, first_id + stored.count())
+    change.notes["last_sale_id"] = ids.stop - 1
+    star = Star(stored, *(change.read(source.table) for source in DIMENSIONS))
+    if not change.notes.get("hot_ids") and star.has_large_dimension():
+        change.notes["hot_ids"] = hot_ids(stored).hashes
+    return ids
+
+
 def load_batch(
     warehouse: Warehouse, batch_id: str, batch: SourceRows, rules: CleaningRules = DEFAULT_RULES
 ) -> range:
     """Add a batch's new articles, customers, days and sales; return the sale ids it was given.
 
-    Old facts are neither read nor rewritten. The batch is recorded in the same commit as its
+    Old facts keep their values and ids. The batch is recorded in the same commit as its
     rows, so handing it in again, or restarting after a failure, loads nothing twice.
     """
     change = warehouse.begin()
@@ -37,15 +57,12 @@ def load_batch(
     dimensions = [change.read(source.table) for source in DIMENSIONS]
     triaged = materialize(triage(batch.transactions, *dimensions, rules).drop("raw", "unread"))
 
-    first_id = change.notes.get("last_sale_id", 0) + 1
-    facts = conform(build_facts(accepted(triaged), first_id), FACT_SALES)
-    appended, _ = concurrently(
+    ids, _ = concurrently(
         spark,
-        lambda: change.append("fact_sales", facts).count(),
+        lambda: append_facts(change, with_next_sale_ids(change, accepted(triaged))),
         lambda: insert_unseen_days(change, triaged.where(is_complete())),
     )
-    change.notes["last_sale_id"] = first_id + appended - 1
-    loaded[batch_id] = [first_id, first_id + appended]
+    loaded[batch_id] = [ids.start, ids.stop]
     change.commit()
-    log.info("batch %s added %d sales", batch_id, appended)
-    return range(*loaded[batch_id])
+    log.info("batch %s added %d sales", batch_id, len(ids))
+    return ids

@@ -2,18 +2,20 @@
 
 The tables are built in a draft and published by one commit, after all checks. Every step is
 saved in the draft as it ends, so a load that is started again under the same ``load_id``
-carries on where it stopped.
+carries on where it stopped, provided that its sources and options are still the same.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
+from tillhouse.functions.parsing import number
 from tillhouse.operators.audit import transaction_counts
 from tillhouse.operators.cleaning import DEFAULT_RULES, CleaningRules, conform, is_complete
 from tillhouse.operators.constraints import (
@@ -29,13 +31,15 @@ from tillhouse.schemas import (
     DIM_DATE,
     DIMENSIONS,
     FACT_SALES,
+    PURCHASE_COLUMNS,
     STAR_TABLES,
     TRANSACTIONS,
     Source,
     SourceRows,
 )
 from tillhouse.session import concurrently
-from tillhouse.sources.files import unique_name
+from tillhouse.sources.files import Files, unique_name
+from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.warehouse import Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
@@ -43,7 +47,9 @@ log = logging.getLogger(__name__)
 # The number of leading transactions in a sample run.
 SAMPLE_ROWS = 50_000
 
-_TRIAGED = "triaged_transactions"
+
+class LoadIdError(ValueError):
+    """A load id was used before with other sources or options. Nothing was changed."""
 
 
 @dataclass(frozen=True)
@@ -54,6 +60,7 @@ class LoadOptions:
     ``strict`` stops the load if a source value breaks a constraint; otherwise it is logged.
     ``load_id`` names the load so that it can be resumed; use a new one when the sources change.
     ``fact_slices`` is the number of steps in which the facts are written and saved.
+    ``database`` makes a refresh publish the tables and the view in that database of the catalog.
     """
 
     sample: bool = False
@@ -62,6 +69,7 @@ class LoadOptions:
     load_id: str | None = None
     fact_slices: int = 1
     rules: CleaningRules = DEFAULT_RULES
+    database: str | None = None
 
     def __post_init__(self) -> None:
         if self.sample_rows < 1 or self.fact_slices < 1:
@@ -84,16 +92,33 @@ class LoadReport:
 
 
 class FullLoad:
-    """One full load. ``run`` does whatever is left of it; the steps can also be taken singly."""
+    """One full load. ``run`` does whatever is left of it; the steps can also be taken singly.
+
+    ``origin`` identifies the state of the sources; by default, the names of their files do.
+    Raises ``LoadIdError`` if the load id belongs to a load with another origin, sample or rules.
+    """
 
     def __init__(
-        self, warehouse: Warehouse, sources: SourceRows, options: LoadOptions = DEFAULT_OPTIONS
+        self,
+        warehouse: Warehouse,
+        sources: SourceRows,
+        options: LoadOptions = DEFAULT_OPTIONS,
+        origin: str | None = None,
     ):
         self._warehouse = warehouse
         self._sources = sources
         self._options = options
         self._load_id = options.load_id or unique_name("load")
         self._draft = warehouse.draft(self._load_id).begin()
+        if options.load_id:
+            self._claim_load_id(origin or [sorted(rows.inputFiles()) for rows in sources])
+
+    def _claim_load_id(self, origin: object) -> None:
+        options = self._options
+        job = repr((origin, options.sample and options.sample_rows, options.rules))
+        digest = hashlib.sha256(job.encode()).hexdigest()
+        if self._draft.notes.setdefault("job", digest) != digest:
+            raise LoadIdError(f"load {self._load_id} was begun with other sources or options")
 
     def run(self) -> LoadReport:
         self.build()
@@ -112,9 +137,11 @@ class FullLoad:
     def prepare(self) -> None:
         """Build the dimensions, sort the transactions into sales and others, and check them.
 
-        A refused strict load saves nothing, so its next attempt reads the mended sources.
+        A refused strict load saves nothing, so its next attempt reads the mended sources. The
+        sorted transactions lie in the scratch folder; if they have expired, the load starts anew.
         """
-        is_saved = self._draft.version > 0
+        staged = self._draft.notes.get("staged")
+        is_saved = staged and Files(self._warehouse.spark).exists(staged)
         if not is_saved:
             self._stage()
         violations = LoadReport.of(self._draft).violations
@@ -133,9 +160,9 @@ class FullLoad:
     def write_fact_slice(self) -> None:
         """Number and write the next range of lines, and save that it is done."""
         slices, counts = self._draft.notes["slices"], self._draft.notes["counts"]["fact_sales"]
-        sales = accepted(self._draft.read(_TRIAGED)).where(F.col("line_no").between(*slices[0]))
+        sales = accepted(self._staged()).where(F.col("line_no").between(*slices[0]))
         facts = conform(build_facts(sales, first_id=counts["loaded"] + 1), FACT_SALES)
-        counts["loaded"] += self._draft.append("fact_sales", facts).count()
+        counts["loaded"] += self._draft.append("fact_sales", facts, tidy=False).count()
         slices.pop(0)
         self._draft.commit()
 
@@ -169,21 +196,27 @@ class FullLoad:
         """Write everything but the facts, and note the counts, violations and slices."""
         spark, options = self._warehouse.spark, self._options
         dimensions = concurrently(spark, *(partial(self._stage_dimension, s) for s in DIMENSIONS))
-        triaged = self._stage_transactions()
-        days = conform(build_dim_date(triaged.where(is_complete())), DIM_DATE)
-        tally, checks, day_count, hot = concurrently(
+        self._draft.tables.pop("fact_sales", None)
+        tally = self._stage_transactions()
+        triaged = self._staged()
+        days = conform(build_dim_date(triaged), DIM_DATE)
+        day_count, hot = concurrently(
             spark,
-            lambda: transaction_counts(triaged).drop("days").first(),
-            lambda: check_source(triaged.select("unread.*"), TRANSACTIONS, options.rules).collect(),
             lambda: self._draft.replace("dim_date", days).count(),
             lambda: self._hot_ids(triaged),
         )
 
+        found = [
+            Violation(TRANSACTIONS.name, "price", "range", tally.unread_price),
+            Violation(
+                TRANSACTIONS.name, options.rules.channel_column, "range", tally.unread_channel
+            ),
+        ]
         counts = {}
         for source, (source_checks, loaded) in zip(DIMENSIONS, dimensions):
             read = source_checks[0].checked_rows
             counts[source.table] = dict(read=read, cleaned=read, loaded=loaded)
-            checks += source_checks
+            found += map(Violation.of, source_checks)
         counts["dim_date"] = dict(loaded=day_count)
         counts["fact_sales"] = dict(
             read=tally.read, cleaned=tally.cleaned, valid=tally.valid, loaded=0
@@ -192,7 +225,7 @@ class FullLoad:
             channel_names=list(options.rules.channel_names.items()),
             hot_ids=hot,
             counts=counts,
-            violations=sorted(Violation.of(row) for row in checks if row.violations),
+            violations=sorted(violation for violation in found if violation.rows),
             slices=_equal_ranges(tally.first_line, tally.last_line, options.fact_slices),
         )
 
@@ -207,14 +240,28 @@ class FullLoad:
         )
         return checks, loaded
 
-    def _stage_transactions(self) -> DataFrame:
-        """Parse and triage the transactions once, for all later steps to read."""
+    def _stage_transactions(self) -> Row:
+        """Store the clean transactions for all later steps, and count all of them on the way."""
         raw = self._sources.transactions
         if self._options.sample:
             raw = first_rows(raw, self._options.sample_rows)
         dimensions = [self._draft.read(source.table) for source in DIMENSIONS]
         triaged = triage(raw, *dimensions, self._options.rules)
-        return self._draft.replace(_TRIAGED, triaged.drop("raw", "has_article", "has_customer"))
+        unread = {
+            "unread_price": F.col("unread")["price"],
+            "unread_channel": F.col("unread")[self._options.rules.channel_column],
+        }
+        out_of_range = (F.count(number(name)).alias(name) for name in unread)
+        tally, folder = Observation(), scratch_folder(self._warehouse.spark, "staged")
+        observed = triaged.withColumns(unread).observe(tally, *transaction_counts(), *out_of_range)
+        clean = observed.where(is_complete()).select("line_no", *PURCHASE_COLUMNS, "reason")
+        clean.write.parquet(folder)
+        self._draft.notes.update(staged=folder, staged_schema=clean.schema.toNullable().toDDL())
+        return Row(**tally.get)
+
+    def _staged(self) -> DataFrame:
+        notes = self._draft.notes
+        return self._warehouse.spark.read.schema(notes["staged_schema"]).parquet(notes["staged"])
 
     def _hot_ids(self, triaged: DataFrame) -> list[int]:
         """What readers of the facts must spread when they join; nothing if they can broadcast."""

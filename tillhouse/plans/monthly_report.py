@@ -17,7 +17,7 @@ from tillhouse.functions.money import summed_units_and_revenue
 from tillhouse.operators.lookup import narrowed
 from tillhouse.operators.star import Star
 from tillhouse.session import concurrently
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import cached
 from tillhouse.sources.warehouse import Change, Warehouse
 
 TOTALS = "monthly_totals"
@@ -28,7 +28,11 @@ _BUYER = ["month_start", "customer_id"]
 
 def revise_months(change: Change, sales: Star, is_addition: bool = True) -> None:
     """Count ``sales`` into the report. Only the months they fall in are read and written."""
-    buyers = materialize(sales.customer_totals(by=[month_start()]), change.warehouse.spark)
+    with cached(sales.customer_totals(by=[month_start()])) as buyers:
+        _count_in(change, buyers, is_addition)
+
+
+def _count_in(change: Change, buyers: DataFrame, is_addition: bool) -> None:
     if TOTALS in change:
         touched = _in_months_of(buyers)
         marked = _mark_new(buyers, change.read(BUYERS).where(touched))

@@ -10,15 +10,24 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.reports import REPORTS, Report
 from tillhouse.functions.money import TOTAL
+from tillhouse.operators.constraints import ConstraintError, Violation, check_sources
 from tillhouse.operators.extension import EXTENDED_ORDER, extend_source
 from tillhouse.operators.star import Star
 from tillhouse.plans.catalog import register_views, stored_star
-from tillhouse.plans.load import DEFAULT_OPTIONS, FullLoad, LoadOptions, LoadReport
-from tillhouse.schemas import SOURCES, SourceRows
+from tillhouse.plans.database import register_database
+from tillhouse.plans.load import DEFAULT_OPTIONS, FullLoad, LoadIdError, LoadOptions, LoadReport
+from tillhouse.schemas import SOURCES, Source, SourceRows
 from tillhouse.session import concurrently
-from tillhouse.sources.csv_source import SourceRoots, read_sources, write_sources
+from tillhouse.sources.csv_source import (
+    SourceRoots,
+    edition_tags,
+    fingerprint,
+    latest_edition,
+    read_sources,
+    write_sources,
+)
 from tillhouse.sources.exports import PendingExport, write_export
-from tillhouse.sources.files import join
+from tillhouse.sources.files import Files, join
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -85,12 +94,15 @@ def export_reports(star: Star, folder: str) -> dict[str, DataFrame]:
 
 
 def rebuild(
-    sources: SourceRows, locations: Locations, options: LoadOptions = DEFAULT_OPTIONS
+    sources: SourceRows,
+    locations: Locations,
+    options: LoadOptions = DEFAULT_OPTIONS,
+    origin: str | None = None,
 ) -> Refreshed:
     """Replace the warehouse with one built from ``sources``, offer it to SQL and export it."""
     spark = sources.transactions.sparkSession
     warehouse = Warehouse(spark, locations.warehouse)
-    load = FullLoad(warehouse, sources, options)
+    load = FullLoad(warehouse, sources, options, origin)
     star = stored_star(load.build())
     # Reports are written while the tables are checked, but only published if the tables were.
     (report, relations), written = concurrently(
@@ -98,6 +110,8 @@ def rebuild(
         lambda: (load.publish(), register_views(warehouse.snapshot())),
         lambda: _write_reports(star, locations.exports),
     )
+    if options.database:
+        register_database(warehouse.snapshot(), options.database)
     return Refreshed(report, relations, _publish_reports(written))
 
 
@@ -106,13 +120,35 @@ def refresh(
 ) -> Refreshed:
     """Rebuild the warehouse and the reports from the three CSV sources.
 
-    Raises ``SourceError`` for an absent or unusable source and, in strict mode,
-    ``ConstraintError`` for values that break a constraint. Neither changes any table or export.
+    Raises ``SourceError`` for an absent or unusable source, ``LoadIdError`` for a load id that
+    was used with other sources or options and, in strict mode, ``ConstraintError`` for values that
+    break a constraint. None of them changes any table or export.
     """
-    # The reader takes the sample, because it can leave whole files unread.
+    # The reader takes the sample, because it can leave most of the source unread.
     limit = options.sample_rows if options.sample else None
+    origin = None
+    if options.load_id:
+        files = Files(spark)
+        editions = [latest_edition(files, locations.sources.of(s), s) for s in SOURCES]
+        origin = f"{limit} rows of {fingerprint(files, editions)}"
     sources = read_sources(spark, locations.sources, options.rules.missing_tokens, limit)
-    return rebuild(sources, locations, replace(options, sample=False))
+    return rebuild(sources, locations, replace(options, sample=False), origin)
+
+
+def _still_to_extend(
+    additions: SourceRows, locations: Locations, load_id: str
+) -> tuple[list[Source], str]:
+    """The sources that this load has not extended yet, and the tag that marks its editions."""
+    spark = additions.transactions.sparkSession
+    files = Files(spark)
+    tag = f"{load_id}\n{fingerprint(files, [f for rows in additions for f in rows.inputFiles()])}"
+    tags = [edition_tags(files, locations.sources.of(source), source) for source in SOURCES]
+    left = [source for source, written in zip(SOURCES, tags) if tag not in written]
+    added_others = any(t != tag and t.startswith(f"{load_id}\n") for some in tags for t in some)
+    has_loaded = Warehouse(spark, locations.warehouse).draft(load_id).snapshot().version > 0
+    if added_others or (left and has_loaded):
+        raise LoadIdError(f"load {load_id} was begun with other new rows")
+    return left, tag
 
 
 def add_and_refresh(
@@ -123,14 +159,25 @@ def add_and_refresh(
 ) -> Refreshed:
     """Write new editions of the CSV sources with ``additions`` in them, then refresh from those.
 
-    The rows to extend are those of the CSV sources, unless ``current`` supplies them.
+    The rows to extend are those of the CSV sources, unless ``current`` supplies them. A run that
+    is started again under its load id extends no source twice, and a strict run that is refused
+    extends none.
     """
-    spark = additions.transactions.sparkSession
-    current = current or read_sources(spark, locations.sources, options.rules.missing_tokens)
-    extended = [
-        (source, extend_source(current.of(source), additions.of(source), source, options.rules))
-        for source in SOURCES
-    ]
-    # Transactions are put in place last: adding them is the only step that is unsafe to repeat.
-    write_sources(locations.sources, extended, EXTENDED_ORDER)
+    spark, rules = additions.transactions.sparkSession, options.rules
+    left, tag = SOURCES, None
+    if options.load_id:
+        left, tag = _still_to_extend(additions, locations, options.load_id)
+    if left:
+        current = current or read_sources(spark, locations.sources, rules.missing_tokens)
+        extended = SourceRows(
+            *map(partial(extend_source, rules=rules), current, additions, SOURCES)
+        )
+        if options.strict:
+            found = map(
+                Violation.of, check_sources(extended, rules).where("violations > 0").collect()
+            )
+            if blocking := sorted(violation for violation in found if violation.is_blocking):
+                raise ConstraintError(blocking)
+        # Transactions are put in place last: adding them is the only step that is unsafe to repeat.
+        write_sources(locations.sources, [(s, extended.of(s)) for s in left], EXTENDED_ORDER, tag)
     return refresh(spark, locations, options)

@@ -44,6 +44,11 @@ def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.price_elasticity(landed_star(spark, data_dir))
 
 
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales priced at over ten times, or under a tenth of, their article's median."""
+    return products.price_outliers(landed_star(spark, data_dir))
+
+
 def category_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's monthly revenue against the month and the year before."""
     return trends.category_growth(landed_star(spark, data_dir))

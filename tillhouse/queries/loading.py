@@ -91,13 +91,13 @@ def resume_stopped_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strict_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try a strict refresh over a sample warehouse; what stood against it and what is stored."""
-    locations, sources = fresh_locations(spark), raw_sources(spark, data_dir)
-    refresh.rebuild(sources, locations, SAMPLE)
+    locations = locations_with_csv_sources(spark, data_dir)
+    refresh.refresh(spark, locations, SAMPLE)
     warehouse = Warehouse(spark, locations.warehouse)
     version_before = warehouse.snapshot().version
     violations = []
     try:
-        refresh.rebuild(sources, locations, LoadOptions(strict=True))
+        refresh.refresh(spark, locations, LoadOptions(strict=True))
     except ConstraintError as error:
         log.error("the strict refresh was refused: %s", error)
         violations = error.violations

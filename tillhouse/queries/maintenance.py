@@ -13,9 +13,12 @@ from tillhouse.operators.star import Star
 from tillhouse.plans import monthly_report, quarantine
 from tillhouse.plans.catalog import stored_star
 from tillhouse.plans.customer_history import record_profiles, start_history
+from tillhouse.plans.delivered_files import load_deliveries
 from tillhouse.plans.dimensions import apply_corrections, merge_dimension_rows
 from tillhouse.plans.incremental import load_batch
+from tillhouse.plans.refresh import export_reports
 from tillhouse.queries.workspace import (
+    fresh_locations,
     fresh_warehouse,
     landed_dimension,
     landed_star,
@@ -24,7 +27,7 @@ from tillhouse.queries.workspace import (
 )
 from tillhouse.schemas import ARTICLES, CUSTOMERS, DIMENSIONS, TRANSACTIONS, Source
 from tillhouse.session import concurrently
-from tillhouse.sources.landing import new_sources, raw_sources, read_new, read_raw
+from tillhouse.sources.landing import new_sources, raw_sources, read_new, read_raw, read_table
 
 
 def merge_new_dimension_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +58,14 @@ def incremental_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("fact_sales").where(F.col("sale_id") >= sale_ids.start)
 
 
+def load_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the branches' files into the warehouse and export it anew; what each file added."""
+    warehouse = loaded_warehouse(spark, data_dir)
+    ledger = load_deliveries(warehouse, read_table(spark, data_dir, "source_files"))
+    export_reports(stored_star(warehouse.snapshot()), fresh_locations(spark).exports)
+    return ledger
+
+
 def incremental_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored monthly report after the new sales came in two batches, one of them twice."""
     mart = fresh_warehouse(spark)

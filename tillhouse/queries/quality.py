@@ -8,12 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import audit, constraints
 from tillhouse.plans.quarantine import quarantine_rejects
-from tillhouse.queries.workspace import fresh_warehouse
-from tillhouse.schemas import DIMENSIONS
+from tillhouse.queries.workspace import fresh_warehouse, loaded_warehouse
+from tillhouse.schemas import DIMENSIONS, STAR_TABLES, TRANSACTIONS
 from tillhouse.sources import deliveries
 from tillhouse.sources.landing import raw_sources, read_raw, read_table
 
 
+def _loaded_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    stored = loaded_warehouse(spark, data_dir).snapshot()
+    return {table: stored.read(table) for table in STAR_TABLES}
+
+
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many source values break each key, length and range rule of the warehouse."""
     return constraints.check_sources(raw_sources(spark, data_dir)).drop("checked_rows")
@@ -21,12 +26,13 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unknown articles, customers and days among the clean transactions, and among the facts."""
-    return audit.foreign_key_report(raw_sources(spark, data_dir))
+    transactions = read_raw(spark, data_dir, TRANSACTIONS)
+    return audit.foreign_key_report(transactions, _loaded_tables(spark, data_dir))
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows at each stage of a full load."""
-    return audit.stage_counts(raw_sources(spark, data_dir))
+    return audit.stage_counts(raw_sources(spark, data_dir), _loaded_tables(spark, data_dir))
 
 
 def rejected_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

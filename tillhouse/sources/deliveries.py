@@ -12,7 +12,14 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.cleaning import clean_articles, clean_customers, clean_transactions
+from tillhouse.functions.parsing import quoted
+from tillhouse.operators.cleaning import (
+    DEFAULT_RULES,
+    CleaningRules,
+    clean_articles,
+    clean_customers,
+    clean_transactions,
+)
 from tillhouse.schemas import ARTICLES, CUSTOMERS, SOURCES, TRANSACTIONS, Source
 
 log = logging.getLogger(__name__)
@@ -66,14 +73,15 @@ def with_header(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def check_headers(deliveries: DataFrame) -> DataFrame:
+def check_headers(deliveries: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Compare each delivery's header with the fields of its source.
 
     ``status`` is ``empty`` without a header, ``rejected`` if a required field is absent,
     ``drifted`` if any other field is absent or unknown, and else ``ok``.
     """
     kind = F.col("source_name")
-    expected = F.coalesce(*(F.when(kind == s.name, F.lit([*s.fields])) for s in SOURCES), F.array())
+    fields = (F.when(kind == s.name, F.lit([*rules.fields(s)])) for s in SOURCES)
+    expected = F.coalesce(*fields, F.array())
     required = F.coalesce(*(F.when(kind == s.name, F.lit([*s.required])) for s in SOURCES))
     compared = with_header(deliveries).withColumns(
         {
@@ -97,11 +105,11 @@ def check_headers(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def report_absent_columns(deliveries: DataFrame, source: Source) -> None:
+def report_absent_columns(deliveries: DataFrame, source: Source, rules: CleaningRules) -> None:
     """Log how many files lack each field: an error if it is required, else a warning."""
     absent = (
         with_header(deliveries.where(F.col("source_name") == source.name))
-        .select(F.explode(F.array_except(F.lit([*source.fields]), "header")), "file_name")
+        .select(F.explode(F.array_except(F.lit([*rules.fields(source)]), "header")), "file_name")
         .groupBy("col")
         .agg(F.count("*"), F.min("file_name"))
     )
@@ -113,15 +121,18 @@ def report_absent_columns(deliveries: DataFrame, source: Source) -> None:
             log.warning("%s", finding)
 
 
-def read_records(deliveries: DataFrame, source: Source) -> DataFrame:
+def read_records(
+    deliveries: DataFrame, source: Source, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
     """The data records of a source's usable deliveries, as text under the source's field names.
 
     ``record_no`` counts from 1 in each file. ``places`` holds each field's position in the file's
     header, and null for a field that the file lacks.
     """
+    fields = rules.fields(source)
     own = with_header(deliveries.where(F.col("source_name") == source.name))
     places = F.transform(
-        F.lit([*source.fields]), lambda name: F.nullifzero(F.array_position("header", name))
+        F.lit([*fields]), lambda name: F.nullifzero(F.array_position("header", name))
     )
     usable = F.size(F.array_except(F.lit([*source.required]), "header")) == 0
     records = (
@@ -140,28 +151,29 @@ def read_records(deliveries: DataFrame, source: Source) -> DataFrame:
         "CAST(record_no AS BIGINT) AS record_no",
         "file_name",
         "places",
-        *(f"try_element_at(cells, places[{i}]) AS {name}" for i, name in enumerate(source.fields)),
+        *(f"try_element_at(cells, places[{i}]) AS {quoted(name)}" for i, name in enumerate(fields)),
     )
 
 
-def ingest_articles(deliveries: DataFrame) -> DataFrame:
+def ingest_articles(deliveries: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The cleaned records of article files. A column that a file lacks is null, not Unknown."""
-    report_absent_columns(deliveries, ARTICLES)
-    cleaned = clean_articles(read_records(deliveries, ARTICLES), keep=[*RECORD_KEY, "places"])
+    report_absent_columns(deliveries, ARTICLES, rules)
+    records = read_records(deliveries, ARTICLES, rules)
+    cleaned = clean_articles(records, rules, keep=[*RECORD_KEY, "places"])
     return cleaned.selectExpr(
         *RECORD_KEY,
         *(f"IF(places[{i}] IS NULL, NULL, {c}) AS {c}" for i, c in enumerate(ARTICLES.fields)),
     )
 
 
-def ingest_customers(deliveries: DataFrame) -> DataFrame:
+def ingest_customers(deliveries: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The cleaned records of customer files. A column that a file lacks counts as missing."""
-    report_absent_columns(deliveries, CUSTOMERS)
-    return clean_customers(read_records(deliveries, CUSTOMERS), keep=RECORD_KEY)
+    report_absent_columns(deliveries, CUSTOMERS, rules)
+    return clean_customers(read_records(deliveries, CUSTOMERS, rules), rules, keep=RECORD_KEY)
 
 
-def ingest_transactions(deliveries: DataFrame) -> DataFrame:
+def ingest_transactions(deliveries: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The clean transactions of transaction files, each tagged with the name of its file."""
-    report_absent_columns(deliveries, TRANSACTIONS)
-    records = read_records(deliveries, TRANSACTIONS)
-    return clean_transactions(records, keep=RECORD_KEY, source_file=F.col("file_name"))
+    report_absent_columns(deliveries, TRANSACTIONS, rules)
+    records = read_records(deliveries, TRANSACTIONS, rules)
+    return clean_transactions(records, rules, keep=RECORD_KEY, source_file=F.col("file_name"))

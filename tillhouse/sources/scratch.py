@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,13 +33,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return join(scratch_root(spark), application, unique_name(purpose))
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table and return it, opened in ``spark`` if given.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table and return it.
 
     This cuts the lineage as a checkpoint does. In addition, later steps read only the columns
     they need, and the optimizer learns the real size when it picks a join.
     """
-    spark = spark or rows.sparkSession
+    spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
@@ -54,3 +56,14 @@ def materialize_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
     # Only the catalog can describe buckets. The table is external, so its files outlast the name.
     spark.sql(f"DROP TABLE {name}")
     return stored
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for a while. Their lineage stays, and no file is left."""
+    rows.persist()
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()

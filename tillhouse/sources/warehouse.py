@@ -3,6 +3,7 @@
 Spark writes all data, always to a new folder ``<root>/tables/<table>/<unique name>``. A small
 numbered JSON file under ``<root>/commits`` then says which folders make up each table. Readers
 follow the latest one, so they never see the work of a job that failed or is still running.
+The facts are partitioned by year and month inside each folder.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import copy
 import json
 from collections.abc import Iterable, Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,14 +21,18 @@ from pyspark.sql import types as T
 from tillhouse.operators.keys import last_per_key
 from tillhouse.sources.files import Files, join, unique_name
 
-# An upserted table is rewritten as one folder once it has this many.
-MAX_UPSERT_FOLDERS = 16
+# A table that grows in steps is compacted once it has this many folders.
+MAX_FOLDERS = 16
+
+# The tables that are partitioned, each with the day whose year and month decide.
+PARTITIONED_BY = {"fact_sales": "transaction_date"}
+MONTH_COLUMNS = ("year", "month")
 
 _STATE_FILE = "state.json"
 
 
 class ConflictError(RuntimeError):
-    """Another job changed the same table first. Nothing was published; the job can run again."""
+    """Another job committed first. Nothing was published; the job can run again."""
 
 
 class Snapshot:
@@ -41,11 +47,12 @@ class Snapshot:
     def __contains__(self, table: str) -> bool:
         return table in self.tables
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, with_months: bool = False) -> DataFrame:
+        """A table. ``with_months`` adds a partitioned one's ``year`` and ``month``, which prune."""
         if table not in self.tables:
             raise KeyError(f"the warehouse at {self.warehouse.root} has no table {table}")
         entry = self.tables[table]
-        rows = self._scan(table, entry["folders"], T.StructType.fromJson(entry["schema"]))
+        rows = self._scan(table, entry["folders"], with_months)
         if "key" in entry and len(entry["folders"]) > 1:
             rows = last_per_key(rows, entry["key"], ["_version"])
         return rows.drop("_version")
@@ -53,9 +60,22 @@ class Snapshot:
     def folders(self, table: str) -> list[str]:
         return self.tables[table]["folders"] if table in self.tables else []
 
-    def _scan(self, table: str, folders: Iterable[str], schema: T.StructType) -> DataFrame:
+    def schema(self, table: str) -> T.StructType:
+        return T.StructType.fromJson(self.tables[table]["schema"])
+
+    def is_partitioned(self, table: str) -> bool:
+        return self.tables[table].get("partitioned", False)
+
+    def _scan(self, table: str, folders: Iterable[str], with_months: bool = False) -> DataFrame:
         paths = [self.warehouse.table_folder(table, folder) for folder in folders]
-        return self.warehouse.spark.read.schema(schema).parquet(*paths)
+        schema = self.schema(table)
+        if not self.is_partitioned(table):
+            return self.warehouse.spark.read.schema(schema).parquet(*paths)
+        for name in MONTH_COLUMNS:
+            schema.add(name, T.IntegerType())
+        # Spark discovers partitions under one root at a time.
+        rows = reduce(DataFrame.union, map(self.warehouse.spark.read.schema(schema).parquet, paths))
+        return rows if with_months else rows.drop(*MONTH_COLUMNS)
 
 
 class Change(Snapshot):
@@ -66,40 +86,48 @@ class Change(Snapshot):
 
     def __init__(self, base: Snapshot):
         super().__init__(base.warehouse, base.version, *copy.deepcopy((base.tables, base.notes)))
-        self._base = base
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        folder = self._write(table, rows)
-        self.tables[table] = {"schema": rows.schema.jsonValue(), "folders": [folder]}
-        return self._scan(table, [folder], rows.schema)
+        layout = {"schema": rows.schema.jsonValue(), "partitioned": table in PARTITIONED_BY}
+        self.tables[table] = layout | {"folders": []}
+        return self._write(table, rows)
+
+    def append(self, table: str, rows: DataFrame, tidy: bool = True) -> DataFrame:
+        """Add rows, which must fit the table's layout.
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add rows without touching stored ones. They must fit the table's layout."""
+        With ``tidy``, a table of too many folders first has the smaller half of them compacted.
+        """
         if table not in self.tables:
             return self.replace(table, rows)
-        schema = T.StructType.fromJson(self.tables[table]["schema"])
+        schema = self.schema(table)
         if dict(rows.dtypes) != {column.name: column.dataType.simpleString() for column in schema}:
             raise TypeError(f"{table} is {schema.simpleString()}, not {rows.schema.simpleString()}")
-        folder = self._write(table, rows)
-        self.folders(table).append(folder)
-        return self._scan(table, [folder], schema)
+        if tidy and len(self.folders(table)) >= MAX_FOLDERS:
+            self.compact(table, spare=MAX_FOLDERS // 2)
+        return self._write(table, rows)
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Store one new state per ``key``. Only these rows are written; reads take the latest."""
-        if len(self.folders(table)) >= MAX_UPSERT_FOLDERS:
+        if len(self.folders(table)) >= MAX_FOLDERS:
             self.compact(table)
         stored = self.append(table, rows.withColumn("_version", F.lit(len(self.folders(table)))))
         self.tables[table]["key"] = list(key)
         return stored.drop("_version")
 
-    def compact(self, table: str) -> None:
-        """Rewrite a table that has grown in many small steps as one folder of even files."""
-        rows = self.read(table).hint("rebalance")
-        key = self.tables.pop(table).get("key")
-        if key:
+    def compact(self, table: str, spare: int = 0) -> None:
+        """Rewrite a table that has grown in many small steps as one folder of even files.
+
+        The ``spare`` largest folders stay as they are, unless the table is upserted.
+        """
+        if key := self.tables[table].get("key"):
+            rows = self.read(table).hint("rebalance")
+            del self.tables[table]
             self.upsert(table, rows, key)
-        else:
-            self.replace(table, rows)
+            return
+        by_size = sorted(self.folders(table), key=lambda name: -self.warehouse.size(table, name))
+        rows = self._scan(table, by_size[spare:])
+        self.tables[table]["folders"] = by_size[:spare]
+        self._write(table, rows if self.is_partitioned(table) else rows.hint("rebalance"))
 
     def start_over(self, source: Snapshot | None = None, tables: Iterable[str] = ()) -> None:
         """Forget every table and note, and take ``tables`` over from ``source`` without copying."""
@@ -107,31 +135,20 @@ class Change(Snapshot):
         self.notes = {"generation": unique_name("generation")}
 
     def commit(self) -> None:
-        """Publish the writes, beside what other jobs have committed to other tables meanwhile."""
-        while not self.warehouse.save(self.version + 1, self.tables, self.notes):
-            latest = self.warehouse.snapshot()
-            if latest.notes.get("generation") != self._base.notes.get("generation"):
-                raise ConflictError("the warehouse was replaced while this job ran")
-            self.tables = _merged(self._base.tables, self.tables, latest.tables)
-            self.notes = _merged(self._base.notes, self.notes, latest.notes)
-            self._base, self.version = latest, latest.version
+        """Publish the writes, or raise ``ConflictError`` if another job has committed meanwhile."""
+        if not self.warehouse.save(self.version + 1, self.tables, self.notes):
+            raise ConflictError("another job changed the warehouse while this one ran")
         self.version += 1
-        saved = copy.deepcopy((self.tables, self.notes))
-        self._base = Snapshot(self.warehouse, self.version, *saved)
-
-    def _write(self, table: str, rows: DataFrame) -> str:
-        folder = unique_name("rows")
-        rows.write.parquet(self.warehouse.table_folder(table, folder))
-        return folder
-
 
-def _merged(base: dict, ours: dict, theirs: dict) -> dict:
-    """Both jobs' changes to ``base``, which must concern different names."""
-    changed = {name for name in base | ours if base.get(name) != ours.get(name)}
-    if contested := sorted(name for name in changed if base.get(name) != theirs.get(name)):
-        raise ConflictError(f"another job has changed {', '.join(contested)}")
-    kept = {name: value for name, value in theirs.items() if name not in changed}
-    return copy.deepcopy(kept) | {name: value for name, value in ours.items() if name in changed}
+    def _write(self, table: str, rows: DataFrame) -> DataFrame:
+        folder, writer = unique_name("rows"), rows.write
+        if self.is_partitioned(table):
+            day = PARTITIONED_BY[table]
+            dated = rows.withColumns({"year": F.year(day), "month": F.month(day)})
+            writer = dated.hint("rebalance", *MONTH_COLUMNS).write.partitionBy(*MONTH_COLUMNS)
+        writer.parquet(self.warehouse.table_folder(table, folder))
+        self.folders(table).append(folder)
+        return self._scan(table, [folder])
 
 
 class Warehouse:
@@ -179,6 +196,9 @@ class Warehouse:
     def table_folder(self, table: str, folder: str) -> str:
         return join(self.root, "tables", table, folder)
 
+    def size(self, table: str, folder: str) -> int:
+        return self._files.total_size(self.table_folder(table, folder))
+
     def save(self, version: int, tables: dict, notes: dict[str, Any]) -> bool:
         """Store a commit under its number. Returns false if another job has taken the number."""
         state = json.dumps({"id": unique_name("commit"), "tables": tables, "notes": notes})

@@ -8,7 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.cleaning import ARRIVAL_ORDER, clean_customers
+from tillhouse.operators.cleaning import (
+    ARRIVAL_ORDER,
+    DEFAULT_RULES,
+    CleaningRules,
+    clean_customers,
+)
 from tillhouse.operators.keys import first_per_key
 from tillhouse.operators.lookup import HotKeys, lookup, narrowed
 from tillhouse.plans.dimensions import insert_unknown_ids
@@ -28,18 +33,24 @@ PATIENCE = timedelta(hours=72)
 _CUSTOMER = ["customer_id"]
 
 
-def start_customer_inserts(warehouse: Warehouse, inbox: str) -> StreamingQuery:
+def start_customer_inserts(
+    warehouse: Warehouse, inbox: str, rules: CleaningRules = DEFAULT_RULES
+) -> StreamingQuery:
     """Insert each unknown customer from their first profile. Stored ones are never updated."""
 
     def insert(change: Change, batch: DataFrame) -> None:
-        insert_unknown_ids(change, CUSTOMERS, batch)
+        insert_unknown_ids(change, CUSTOMERS, batch, rules)
 
     rows = profile_stream(warehouse.spark, inbox)
     return start_stream(rows, warehouse, "customer_inserts", insert)
 
 
 def start_profile_matching(
-    warehouse: Warehouse, feed_inbox: str, profile_inbox: str, patience: timedelta = PATIENCE
+    warehouse: Warehouse,
+    feed_inbox: str,
+    profile_inbox: str,
+    patience: timedelta = PATIENCE,
+    rules: CleaningRules = DEFAULT_RULES,
 ) -> StreamingQuery:
     """Match live purchases with their customer's first profile, waiting for it if need be.
 
@@ -52,8 +63,10 @@ def start_profile_matching(
     reseller's would pile up in a single group.
     """
     spark = warehouse.spark
-    messages = clean_messages(spark, feed_inbox).select("message_id", "customer_id", "received_at")
-    profiles = clean_customers(profile_stream(spark, profile_inbox), keep=ARRIVAL_ORDER).select(
+    messages = clean_messages(spark, feed_inbox, rules).select(
+        "message_id", "customer_id", "received_at"
+    )
+    profiles = clean_customers(profile_stream(spark, profile_inbox), rules, ARRIVAL_ORDER).select(
         "customer_id", "age_group", *ARRIVAL_ORDER
     )
 
@@ -73,7 +86,7 @@ def start_profile_matching(
         _settle(change, undecided, patience, is_due=F.col("decided_at") < clock)
 
     events = messages.unionByName(profiles, allowMissingColumns=True)
-    return start_stream(events, warehouse, "profile_matching", match, store_batch=True)
+    return start_stream(events, warehouse, "profile_matching", match, cache_batch=True)
 
 
 def close_profile_matching(warehouse: Warehouse, patience: timedelta = PATIENCE) -> None:

@@ -11,59 +11,81 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.analytics.reports import LOYAL_ABOVE, REPEAT_ABOVE
 from tillhouse.functions.money import rounded
-from tillhouse.operators.cleaning import clean_transactions, transaction_ids
+from tillhouse.operators.cleaning import (
+    DEFAULT_RULES,
+    CleaningRules,
+    clean_transactions,
+    is_complete,
+    transaction_ids,
+)
 from tillhouse.operators.star import Star, hot_ids
 from tillhouse.operators.triage import accepted, rejected, triage
 from tillhouse.plans.dimensions import insert_unseen_days
+from tillhouse.plans.incremental import append_facts, with_next_sale_ids
 from tillhouse.plans.monthly_report import revise_months
 from tillhouse.plans.quarantine import QUARANTINE
 from tillhouse.session import concurrently
+from tillhouse.sources.scratch import cached
 from tillhouse.sources.warehouse import Change, Snapshot, Warehouse
 from tillhouse.streaming.inputs import transaction_stream
 from tillhouse.streaming.sink import start_stream
 
+# The source line behind each sale id that a stream has handed out.
 STREAMED_SALES = "streamed_sales"
 LOYALTY = "customer_loyalty"
 
 
-def _star(raw: DataFrame, snapshot: Snapshot, typical_rows: DataFrame) -> Star:
+def _star(raw: DataFrame, snapshot: Snapshot, typical: DataFrame, rules: CleaningRules) -> Star:
     dimensions = snapshot.read("dim_articles"), snapshot.read("dim_customers")
-    return Star(clean_transactions(raw), *dimensions, hot=hot_ids(transaction_ids(typical_rows)))
+    hot = hot_ids(transaction_ids(typical, rules))
+    return Star(clean_transactions(raw, rules), *dimensions, hot=hot)
 
 
-def start_fact_load(warehouse: Warehouse, inbox: str) -> StreamingQuery:
-    """Append sales under their line numbers, add unseen days, and quarantine all other rows."""
+def start_fact_load(
+    warehouse: Warehouse, inbox: str, rules: CleaningRules = DEFAULT_RULES
+) -> StreamingQuery:
+    """Append sales to the facts, add unseen days, and quarantine all other rows."""
+
+    def load_sales(change: Change, triaged: DataFrame) -> None:
+        with cached(with_next_sale_ids(change, accepted(triaged))) as sales:
+            append_facts(change, sales)
+            change.append(STREAMED_SALES, sales.select("sale_id", "line_no"))
 
     def load(change: Change, batch: DataFrame) -> None:
         dimensions = change.read("dim_articles"), change.read("dim_customers")
-        triaged = triage(batch, *dimensions)
-        sales, rejects = concurrently(
-            warehouse.spark,
-            lambda: change.append(STREAMED_SALES, accepted(triaged)),
-            lambda: change.append(QUARANTINE, rejected(triaged)),
-        )
-        # The calendar also holds the days on which there were only orphans.
-        insert_unseen_days(change, sales.unionByName(clean_transactions(rejects)))
-
-    return start_stream(transaction_stream(warehouse.spark, inbox), warehouse, "fact_load", load)
-
-
-def start_monthly_trend(warehouse: Warehouse, inbox: str) -> StreamingQuery:
+        with cached(triage(batch, *dimensions, rules)) as triaged:
+            concurrently(
+                warehouse.spark,
+                lambda: load_sales(change, triaged),
+                lambda: change.append(QUARANTINE, rejected(triaged)),
+                # The calendar also holds the days on which there were only orphans.
+                lambda: insert_unseen_days(change, triaged.where(is_complete())),
+            )
+
+    rows = transaction_stream(warehouse.spark, inbox, rules)
+    return start_stream(rows, warehouse, "fact_load", load)
+
+
+def start_monthly_trend(
+    warehouse: Warehouse, inbox: str, rules: CleaningRules = DEFAULT_RULES
+) -> StreamingQuery:
     """Revise the stored monthly report with every batch, as the batch job does."""
 
     def revise(change: Change, batch: DataFrame) -> None:
-        revise_months(change, _star(batch, change, batch))
+        revise_months(change, _star(batch, change, batch, rules))
 
-    rows = transaction_stream(warehouse.spark, inbox)
+    rows = transaction_stream(warehouse.spark, inbox, rules)
     return start_stream(rows, warehouse, "monthly_trend", revise)
 
 
-def start_customer_loyalty(warehouse: Warehouse, inbox: str) -> StreamingQuery:
+def start_customer_loyalty(
+    warehouse: Warehouse, inbox: str, rules: CleaningRules = DEFAULT_RULES
+) -> StreamingQuery:
     """Keep exact totals per buyer in Spark's state, and store the buyers that a batch changes.
 
     The dimensions, and the ids that have very many rows, are taken as they are at the start.
     """
-    rows = transaction_stream(warehouse.spark, inbox)
+    rows = transaction_stream(warehouse.spark, inbox, rules)
     arrived = warehouse.spark.read.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
     purchases = F.count("*")
     tier = (
@@ -72,7 +94,7 @@ def start_customer_loyalty(warehouse: Warehouse, inbox: str) -> StreamingQuery:
         .otherwise("single")
     )
     buyers = (
-        _star(rows, warehouse.snapshot(), arrived)
+        _star(rows, warehouse.snapshot(), arrived, rules)
         .sales()
         .groupBy("customer_id")
         .agg(
