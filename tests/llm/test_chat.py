@@ -52,7 +52,7 @@ def test_shared_turns_occur_once_and_each_leaf_sees_just_its_conversation(
     open_path = []
     for number, node in enumerate(pack.nodes):
         open_path[0 if node.parent is None else open_path.index(node.parent) + 1 :] = [number]
-    for conv_id, _, leaf in pack.conversations:
+    for conv_id, *_, leaf in pack.conversations:
         node = pack.nodes[leaf]
         seen = [at for span in [*node.ancestors, node] for at in range(span.start, span.end)]
         alone = [token for turn in conversations[conv_id] for token in template.encode(*turn).ids]
@@ -87,6 +87,13 @@ def test_odd_and_very_long_conversations_are_read_back_exactly(spark, template):
         assert found[:5] == (conv_id, len(own), hashes[0], len(learned), hashes[1])
 
 
+def test_each_part_knows_how_many_its_conversation_has(spark, template):
+    rows = [(1, turn, "user", "a") for turn in (0, 1, 2, 9)] + [(2, 7, "user", "b")]
+    packs = chat.pack_conversations(turns(spark, rows), template, max_turns=2)
+    found = tuples(chat.read_back(packs, template), "conv_id", "part", "n_parts")
+    assert sorted(found) == [(1, 0, 3), (1, 1, 3), (1, 4, 3), (2, 3, 1)]
+
+
 def test_no_turns_give_no_packs(spark, template):
     packs = chat.pack_conversations(turns(spark, []), template)
     assert chat.conversation_digests(chat.read_back(packs, template)).collect() == []

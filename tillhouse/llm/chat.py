@@ -12,7 +12,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched, groupby, takewhile
+from itertools import batched, chain, groupby, takewhile
 from pathlib import Path
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -20,7 +20,7 @@ from urllib.parse import quote, unquote
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -43,10 +43,10 @@ _PACKS = """
     nodes array<struct<
         start: int, end: int, parent: int, weight: int,
         ancestors: array<struct<start: int, end: int>>>>,
-    conversations array<struct<conv_id: {id}, part: bigint, node: int>>
+    conversations array<struct<conv_id: {id}, part: bigint, n_parts: bigint, node: int>>
 """
 _READ_BACK = """
-    conv_id {id}, part bigint, turns array<struct<role: string, text: string>>,
+    conv_id {id}, part bigint, n_parts bigint, turns array<struct<role: string, text: string>>,
     loss_text string, formatted_chars bigint
 """
 _DIGESTS = """
@@ -177,6 +177,29 @@ def _swept(rows: DataFrame, sweep, layout: str) -> DataFrame:
     return rows.mapInArrow(run, schema)
 
 
+def _conversation_parts(turns: DataFrame, max_turns: int) -> DataFrame:
+    """The ordered ``turns`` of each ``conv_id`` and ``part``, and the conversation's ``n_parts``."""
+    said = [F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")]
+    part = F.coalesce(F.expr(f"turn div {max_turns}"), F.lit(0)).alias("part")
+    row = F.struct(F.isnull("turn").alias("unnumbered"), "turn", F.struct(*said).alias("said"))
+    rows = turns.select("conv_id", part, row.alias("row")).dropna(subset="conv_id")
+    # The counts join the turns as further rows of their groups, which spares the texts a shuffle.
+    counts = (
+        rows.select("conv_id", "part")
+        .distinct()
+        .withColumn("n_parts", F.count("*").over(Window.partitionBy("conv_id")))
+        .where("n_parts > 1")
+    )
+    return (
+        rows.unionByName(counts, allowMissingColumns=True)
+        .groupBy("conv_id", "part")
+        .agg(
+            F.coalesce(F.max("n_parts"), F.lit(1)).alias("n_parts"),
+            F.sort_array(F.collect_list("row"))["said"].alias("turns"),
+        )
+    )
+
+
 def pack_conversations(
     turns: DataFrame, template: ChatTemplate, max_tokens: int = 8192, max_turns: int = 1024
 ) -> DataFrame:
@@ -189,20 +212,13 @@ def pack_conversations(
     and to the earlier tokens of its node. ``conversations`` names the last ``node`` of each.
 
     Nothing is truncated: a conversation of over ``max_tokens`` gets a longer pack. Each range of
-    ``max_turns`` turn numbers is a ``part`` with a context of its own, which bounds what one task
-    gathers. Null roles and texts are empty. Turns without a number come last, ties go by role and
-    text, and a repeated row is a further turn. Rows without ``conv_id`` and other columns are
-    ignored, and no rows give no packs.
+    ``max_turns`` turn numbers is a ``part``, one of ``n_parts``, with a context of its own, which
+    bounds what one task gathers. Null roles and texts are empty. Turns without a number come last
+    in part 0, ties go by role and text, and a repeated row is a further turn. Rows without
+    ``conv_id`` and other columns are ignored, and no rows give no packs.
     """
-    said = [F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")]
-    numbered = F.struct("turn", F.struct(*said).alias("said"))
-    part = F.coalesce(F.expr(f"turn div {max_turns}"), F.lit(0)).alias("part")
-    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), numbered.alias("row"))))
     conversations = (
-        turns.select("conv_id", "turn", "role", "text")
-        .dropna(subset="conv_id")
-        .groupBy("conv_id", part)
-        .agg(ordered["row"]["said"].alias("turns"))
+        _conversation_parts(turns, max_turns)
         .withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
         .repartitionByRange(F.slice("path", 1, 16), "conv_id", "part")
         .sortWithinPartitions("path", "conv_id", "part")
@@ -218,8 +234,8 @@ def pack_conversations(
 def read_back(packs: DataFrame, template: ChatTemplate) -> DataFrame:
     """Each conversation's ``part`` as a model sees it, from the tokens that its end attends to.
 
-    Returns ``conv_id``, ``part``, the unescaped ``turns``, the ``loss_text`` under the mask and
-    the number of ``formatted_chars``.
+    Returns ``conv_id``, ``part``, ``n_parts``, the unescaped ``turns``, the ``loss_text`` under
+    the mask and the number of ``formatted_chars``.
     """
 
     def sweep(rows: Iterator[pa.StructScalar]) -> Iterator[dict]:
@@ -239,22 +255,36 @@ def conversation_digests(parts: DataFrame) -> DataFrame:
     """Checksums of what ``read_back`` returned, per ``conv_id``, to hold against the source.
 
     ``turns_sha256`` covers each turn's role and text, each followed by a line break, and
-    ``loss_sha256`` the text under the loss mask. The parts are streamed through the hashes in
-    order, so a conversation of any length fits.
+    ``loss_sha256`` the text under the loss mask. A conversation of one part is hashed where it
+    lies. Only the texts of longer ones are shuffled, and streamed through the hashes in order.
     """
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    texts = {"turns": F.array_join(lines, ""), "loss": F.col("loss_text")}
+    is_whole = F.col("n_parts") == 1
+    measured = parts.select(
+        "conv_id",
+        "part",
+        "formatted_chars",
+        F.size("turns").alias("n_turns"),
+        F.char_length("loss_text").alias("loss_chars"),
+        *(F.when(is_whole, F.sha2(texts[name], 256)).alias(f"{name}_sha256") for name in texts),
+        *(F.when(~is_whole, texts[name]).alias(f"{name}_text") for name in texts),
+    )
 
     def sweep(rows: Iterator[pa.StructScalar]) -> Iterator[dict]:
         for conv_id, own in groupby((row.as_py() for row in rows), lambda row: row["conv_id"]):
+            first = next(own)
+            if first["turns_sha256"]:
+                yield first
+                continue
             said, learned = hashlib.sha256(), hashlib.sha256()
             totals = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars"), 0)
-            for part in own:
-                said.update("".join("{role}\n{text}\n".format(**t) for t in part["turns"]).encode())
+            for part in chain([first], own):
+                said.update(part["turns_text"].encode())
                 learned.update(part["loss_text"].encode())
-                totals["n_turns"] += len(part["turns"])
-                totals["loss_chars"] += len(part["loss_text"])
-                totals["formatted_chars"] += part["formatted_chars"]
+                totals = {name: total + part[name] for name, total in totals.items()}
             hashes = {"turns_sha256": said.hexdigest(), "loss_sha256": learned.hexdigest()}
             yield {"conv_id": conv_id} | totals | hashes
 
-    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    ordered = measured.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return _swept(ordered, sweep, _DIGESTS.format(id=dict(parts.dtypes)["conv_id"]))
