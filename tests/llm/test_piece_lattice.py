@@ -38,7 +38,18 @@ def test_viterbi_under_merge_constraints_gives_the_ids_of_bpe(spark, bpe, monkey
     assert_encodes_like_the_library(spark, bpe, [*enumerate(texts), *ODD_ROWS[:-1]])
 
 
-def test_viterbi_gives_the_ids_of_a_unigram_model(spark):
+@pytest.mark.parametrize("lattice_bytes", [3, piece_lattice.MAX_LATTICE_BYTES])
+def test_words_of_any_length_get_the_ids_of_bpe(spark, bpe, monkeypatch, lattice_bytes):
+    monkeypatch.setattr(piece_lattice, "MAX_LATTICE_BYTES", lattice_bytes)
+    chance = random.Random(2)
+    texts = [unit * length for unit in ("=", " ", "я", "the") for length in (511, 513, 3001)]
+    texts += ["".join(chance.choices("aeinst", k=2000)), "ab" * 30_000, "a 🦄 in plain prose"]
+    assert_encodes_like_the_library(spark, bpe, list(enumerate(texts * 2)))
+
+
+@pytest.mark.parametrize("lattice_bytes", [0, piece_lattice.MAX_LATTICE_BYTES])
+def test_viterbi_gives_the_ids_of_a_unigram_model(spark, monkeypatch, lattice_bytes):
+    monkeypatch.setattr(piece_lattice, "MAX_LATTICE_BYTES", lattice_bytes)
     # A vocabulary made up for the test. Whole scores make ties common; "z" has no piece.
     chance, model = random.Random(1), schema.ModelProto()
     model.pieces.add(piece="<unk>", type=schema.ModelProto.SentencePiece.UNKNOWN)

@@ -4,6 +4,9 @@ Texts are cut into *words* wherever no piece can span the cut, and are stored in
 into each block's own list of words. Only those lists are shuffled. Each distinct word is exploded
 into substrings, which are joined to the piece table and grouped into the word's lattice, and a
 higher-order ``aggregate`` folds Viterbi over it. The words' ids then travel back to the blocks.
+
+That fold copies its state at each step, so the rare word of over ``MAX_LATTICE_BYTES`` takes the
+same steps over the same piece table in Python instead. Both give the same ids.
 """
 
 from __future__ import annotations
@@ -22,15 +25,9 @@ from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
 from tillhouse.llm.corpus import releasing_shuffles
+from tillhouse.llm.long_words import long_word_ids
 from tillhouse.llm.piece_model import SPACE_MARK, PieceModel
-from tillhouse.llm.text import (
-    at_each_byte,
-    bounds_of,
-    chunk_ranges,
-    joined_bytes,
-    lists,
-    places_in_runs,
-)
+from tillhouse.llm.text import at_each_byte, bounds_of, chunk_ranges, joined_bytes, lists
 from tillhouse.operators.lookup import shuffle_partitions
 from tillhouse.sources.scratch import materialize, materialize_bucketed
 
@@ -40,8 +37,8 @@ MAX_PIECES = 1_000_000
 # The text that one task holds at a time.
 BLOCK_BYTES = 32 << 20
 
-# A lattice costs the square of its word's length, so longer words are cut at this length.
-MAX_WORD_BYTES = 512
+# A lattice costs the square of its word's length. Longer words are encoded in linear time.
+MAX_LATTICE_BYTES = 512
 
 # A word is encoded once for the blocks of this many input partitions. That bounds the list of
 # places that even the most common word has to be sent back to.
@@ -113,11 +110,8 @@ def _lattices(words: DataFrame, pieces: DataFrame, model: PieceModel) -> DataFra
     )
 
 
-def _encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
+def _fold_lattices(words: DataFrame, pieces: DataFrame, model: PieceModel) -> DataFrame:
     """The ``ids`` of each ``word``, beside its ``places``. A word occurs once per ``shard``."""
-    if len(model.ids) > MAX_PIECES:
-        raise ValueError(f"a model may have at most {MAX_PIECES} pieces")
-    pieces = words.sparkSession.createDataFrame(model.piece_table())
     fields = ["end", "start", *pieces.columns[1:]]
     blanks = ", ".join(f"'{name}', {'0F' if name == 'score' else 'int(NULL)'}" for name in fields)
     if model.first_byte_id is None:
@@ -129,6 +123,21 @@ def _encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     return _lattices(words, pieces, model).select("places", ids.alias("ids"))
 
 
+def _encode_words(listed: DataFrame, model: PieceModel, tasks: int) -> DataFrame:
+    """The ``ids`` and the ``places`` of each ``word`` that the blocks of a ``shard`` list."""
+    if len(model.ids) > MAX_PIECES:
+        raise ValueError(f"a model may have at most {MAX_PIECES} pieces")
+
+    def distinct(words: DataFrame) -> DataFrame:
+        places = F.collect_list(F.struct("block", "number")).alias("places")
+        return words.groupBy("word", "shard").agg(places)
+
+    pieces, fits = model.piece_table(), F.octet_length("word") <= MAX_LATTICE_BYTES
+    usual = distinct(listed.where(fits).repartition(tasks, "word", "shard"))
+    long = distinct(listed.where(~fits)).select("places", long_word_ids("word", pieces, model))
+    return _fold_lattices(usual, listed.sparkSession.createDataFrame(pieces), model).union(long)
+
+
 class _Splitter:
     """Normalises texts and cuts them between every two bytes that no piece holds side by side."""
 
@@ -154,11 +163,6 @@ class _Splitter:
         is_cut = np.append(True, self._separable[at_each_byte(data, np.uint16)])
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        if (further := (np.diff(cuts) - 1) // MAX_WORD_BYTES).any():
-            forced = np.repeat(cuts[:-1], further) + MAX_WORD_BYTES * (places_in_runs(further) + 1)
-            while (inside := np.frombuffer(data, np.uint8)[forced] >> 6 == 0b10).any():
-                forced -= inside
-            cuts = np.sort(np.append(cuts, forced))
         buffers = pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)
         counts = np.diff(np.searchsorted(cuts, bounds))
         is_null = texts.is_null().to_numpy(zero_copy_only=False)
@@ -287,10 +291,9 @@ def encode(
 ) -> DataFrame:
     """The columns ``keep`` of each row, and the piece ``ids`` of its whole ``text``.
 
-    The ids are those that SentencePiece gives. The exception is a run of over ``MAX_WORD_BYTES``
-    in which a piece could span every cut: it is encoded in parts, which decode to the same text.
-    Of unigram paths with equal scores, that with the longer last piece wins. ``checksum`` adds
-    ``decoded_crc``, the CRC-32 of what the ids decode to, without a second Python worker.
+    The ids are those that SentencePiece gives, for words of any length. Of unigram paths with
+    equal scores, that with the longer last piece wins. ``checksum`` adds ``decoded_crc``, the
+    CRC-32 of what the ids decode to, without a second Python worker.
 
     A null text has null ids and an empty one has none. Every row gets its own result, whether its
     id is null or repeated. Other columns are ignored, and no rows give no rows.
@@ -308,15 +311,11 @@ def encode(
 
     # A word swells to dozens of edges, so these partitions are sized by words and not by bytes.
     tasks = blocks.dropna(subset="first").count() * _WORDS_PER_ROW // _WORDS_PER_TASK
-    words = (
-        blocks.selectExpr("block", "shard", "first", "posexplode(words) AS (at, word)")
-        .selectExpr("word", "shard", "block", "int(first + at) AS number")
-        .repartition(max(tasks, partitions), "word", "shard")
-        .groupBy("word", "shard")
-        .agg(F.collect_list(F.struct("block", "number")).alias("places"))
-    )
+    exploded = blocks.selectExpr("block", "shard", "first", "posexplode(words) AS (at, word)")
+    listed = exploded.selectExpr("word", "shard", "block", "int(first + at) AS number")
     with releasing_shuffles(docs.sparkSession):
-        encoded = materialize(_encode_words(words, model)).select(F.inline("places"), "ids")
+        words = materialize(_encode_words(listed, model, max(tasks, partitions)))
+    encoded = words.select(F.inline("places"), "ids")
 
     chunks = blocks.where("numbers IS NOT NULL").select("block", "kept", "counts", "numbers")
     result = T.StructType().add("kept", kept).add("ids", T.ArrayType(T.IntegerType()))
