@@ -2,6 +2,8 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from tests.helpers import assert_same_rows, plan_of, tuples
 from tests.llm.corpora import assert_matches_sql, table
 from tillhouse.llm import queries, result_sql
@@ -55,6 +57,19 @@ def test_a_block_reaches_all_aliases_but_those_explicitly_allowed(spark, no_broa
     assert [row[4:] for row in found] == [("block", "bad.test/")] * 2 + [("allow", None)] * 5
 
 
+def test_the_pages_of_one_url_and_of_one_class_are_shared_among_tasks(
+    spark, no_broadcasts, settings
+):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    parked = [f"http://parked{n}.test/" for n in range(2000)]
+    pages = [(None, url) for url in [*parked, *parked[:1] * 2000, *[None] * 2000]]
+    judged = judge(spark, pages, aliases=[(url, "http://bad.test/") for url in parked])
+    tasks = judged.groupBy(F.spark_partition_id(), "verdict").count().collect()
+    assert sum(task["count"] for task in tasks if task.verdict == "block") == 4000
+    assert sum(task["count"] for task in tasks) == 6000
+    assert max(task["count"] for task in tasks) < 1500
+
+
 def test_canonical_links_and_refreshes_are_read_and_resolved(spark):
     heads = {
         '<link rel="canonical" href="http://o.test/?a=1&amp;b=2">': "http://o.test/?a=1&b=2",

@@ -2,7 +2,8 @@
 
 Redirects and canonical links join URLs into classes of aliases, by connected components. A block
 on any URL of a class holds for all of it, except for the URLs that a rule explicitly allows.
-Everything is done with Spark's own functions.
+Everything is done with Spark's own functions. One domain, URL or class may hold most of the pages,
+so every join either broadcasts a table of checked size or salts its most frequent keys.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import releasing_shuffles
 from tillhouse.operators.graph import connected_components
+from tillhouse.operators.lookup import HotKeys, lookup
 from tillhouse.sources.scratch import materialize
 
 # Query parameters that only record where a visitor came from.
@@ -93,6 +95,17 @@ def declared_aliases(pages: DataFrame) -> DataFrame:
     )
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """``rows``, stored with a ``row`` number that tells even equal ones apart."""
+    return materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+
+
+def _look_up(
+    rows: DataFrame, table: DataFrame, *on: str, how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
+    return lookup(rows, table, on, how, spread_by=["row"], hot=hot)
+
+
 def _deciding_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """The ``rule`` and whether it ``allows``, for each ``host`` and ``path`` that some rule fits.
 
@@ -121,18 +134,28 @@ def _deciding_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     rule = F.concat("domain", "prefix")
     merit = F.struct(F.length(rule), "allows", F.length("domain"), rule.alias("rule"))
     return (
-        urls.select("host", "path", F.explode(F.array_distinct(F.expr(parents))).alias("domain"))
-        .join(lengths, "domain")
+        urls.withColumn("domain", F.explode(F.array_distinct(F.expr(parents))))
+        .transform(_look_up, lengths, "domain")
         .withColumn("length", F.explode("lengths"))
         .where("length <= char_length(path)")
         .withColumn("prefix", F.expr("left(path, length)"))
-        .join(rules, ["domain", "prefix"])
+        .transform(_look_up, rules, "domain", "prefix")
         .groupBy("host", "path")
         .agg(F.max(merit).alias("best"))
         .select("host", "path", "best.rule", "best.allows")
     )
 
 
+def _spread_blocks(blocked: DataFrame, components: DataFrame) -> DataFrame:
+    """Each ``address`` that is blocked or has a blocked alias, with the first ``alias_rule``."""
+    own = blocked.dropna(subset="address").groupBy("address")
+    own = materialize(own.agg(F.min("rule").alias("alias_rule")))
+    first = F.min("alias_rule").alias("alias_rule")
+    classes = materialize(own.join(components, "address").groupBy("component").agg(first))
+    inherited = lookup(components, classes, ["component"], spread_by=["address"])
+    return own.unionByName(inherited.drop("component")).groupBy("address").agg(first)
+
+
 def filter_urls(pages: DataFrame, rules: DataFrame, aliases: DataFrame) -> DataFrame:
     """Judge each row of ``pages`` (``page_id``, ``url``).
 
@@ -148,26 +171,21 @@ def filter_urls(pages: DataFrame, rules: DataFrame, aliases: DataFrame) -> DataF
     aliases with a null end are passed over, as are other columns. Any table may be empty.
     """
     with releasing_shuffles(pages.sparkSession):
-        pages = materialize(_described(pages.select("page_id", "url")).drop("url"))
-        aliases = materialize(aliases.select("source", "target").dropna())
-        ends = _described(aliases.select(F.explode(F.array("source", "target")).alias("url")))
-        urls = pages.drop("page_id").unionByName(ends.drop("url"))
+        pages = _numbered(_described(pages.select("page_id", "url")).drop("url"))
+        ends = F.col("source"), F.col("target")
+        aliases = _numbered(aliases.select(*ends).dropna())
+        linked = _described(aliases.select("row", F.explode(F.array(*ends)).alias("url")))
+        urls = pages.drop("page_id").unionByName(linked.drop("url"))
         ruled = materialize(_deciding_rules(urls, rules))
 
-        addresses = (
-            _address(end, url_host(end), url_path(end)) for end in map(F.col, aliases.columns)
-        )
+        addresses = (_address(end, url_host(end), url_path(end)) for end in ends)
         components = connected_components(aliases.select(*addresses).toDF("src", "dst").distinct())
+        hot = HotKeys(urls, ["host", "path"], ["address"])
+        blocked = _look_up(urls, ruled.where("NOT allows"), "host", "path", hot=hot)
+        tainted = materialize(_spread_blocks(blocked, components.toDF("address", "component")))
 
-        def in_classes(rows: DataFrame) -> DataFrame:
-            joined = rows.join(components.toDF("address", "component"), "address", "left")
-            return joined.withColumn("class", F.coalesce("component", "address"))
-
-        blocked = in_classes(urls.join(ruled.where("NOT allows"), ["host", "path"]))
-        tainted = materialize(blocked.groupBy("class").agg(F.min("rule").alias("alias_rule")))
-
-    judged = in_classes(pages.join(ruled, ["host", "path"], "left")).join(tainted, "class", "left")
-    return judged.selectExpr(
+    judged = _look_up(pages, ruled, "host", "path", how="left", hot=hot)
+    return _look_up(judged, tainted, "address", how="left", hot=hot).selectExpr(
         "page_id",
         "host",
         "path",
