@@ -1,13 +1,16 @@
 """Reading and writing CSV sources without losing text or order."""
 
+import csv
 import gzip
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_rows import TEXTS
-from tests.helpers import text_rows, tuples
+from tests.helpers import frame, text_rows, tuples
 from tillhouse.schemas import ARTICLES, CUSTOMERS
+from tillhouse.sources.csv_records import cut_into_sections
 from tillhouse.sources.csv_source import (
     SourceError,
     SourceRoots,
@@ -84,8 +87,12 @@ def test_rows_depend_neither_on_line_ends_nor_on_splits(
     ]
 
 
+@pytest.mark.parametrize("split_bytes", [4, 1 << 20])
 @pytest.mark.parametrize("rest", ["2,b\n3,c\n", '2,b\n3,"c"\n'])
-def test_a_quote_that_would_swallow_records_is_refused(spark, tmp_path, rest):
+def test_a_quote_that_would_swallow_records_is_refused(
+    spark, tmp_path, settings, rest, split_bytes
+):
+    settings("spark.sql.files.maxPartitionBytes", split_bytes)
     # Deliberately broken for the test.
     (tmp_path / "f.csv").write_text(f'n,name\n1,"a\n{rest}')
     with pytest.raises(SourceError, match="f.csv has a quote that is not closed"):
@@ -114,6 +121,31 @@ def test_a_file_with_quoted_line_breaks_is_not_cut(spark, tmp_path, settings):
     assert in_file_order(rows) == [(f"{n}\n{n}",) for n in range(200)]
 
 
+def test_sections_end_at_the_first_end_of_a_record_in_each_block(spark):
+    blocks = [[""], ["n", '"a'], ["b"], ['c"', '"d"'], ["e", '"f'], ['","g', '"', "h"]]
+    rows = [
+        ("f.csv", (block << 33) + at, line)
+        for block, lines in enumerate(blocks)
+        for at, line in enumerate(lines)
+    ]
+    cut = cut_into_sections(frame(spark, "_file line_no value", rows))
+    sections = {}
+    for _, section, line in sorted(tuples(cut, "line_no", "_section", "value")):
+        sections.setdefault(section, []).append(line)
+    assert sections.pop(0) == ["", "n", '"a', "b", 'c"']
+    assert list(sections.values()) == [['"d"'], ["e", '"f', '","g', '"'], ["h"]]
+
+
+def test_random_quoting_survives_many_cuts(spark, tmp_path, settings):
+    settings("spark.sql.files.maxPartitionBytes", 600)
+    chance = random.Random(0)
+    fields = ["".join(chance.choices('a",\n\n', k=chance.choice([1, 5, 200]))) for _ in range(300)]
+    records = list(zip(fields[::2], fields[1::2]))
+    with open(tmp_path / "f.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("a", "b"), *records])
+    assert in_file_order(read_csv(spark, str(tmp_path))) == records
+
+
 @pytest.mark.parametrize("limit, files_read", [(3, 1), (7, 8), (99, 10)])
 def test_a_limit_leaves_later_files_unread(spark, tmp_path, limit, files_read):
     expected = numbered_files(tmp_path, {f"{n}.csv": 5 for n in range(10)})

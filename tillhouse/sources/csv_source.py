@@ -26,7 +26,7 @@ from tillhouse.functions.parsing import MISSING_TOKENS, present, quoted
 from tillhouse.operators.ordering import first_rows
 from tillhouse.schemas import SOURCES, TEXT, TRANSACTIONS, Source, SourceRows
 from tillhouse.session import concurrently
-from tillhouse.sources.csv_records import has_inner_line_breaks, join_lines
+from tillhouse.sources.csv_records import cut_into_sections, has_inner_line_breaks, join_lines
 from tillhouse.sources.files import Entry, Files, join, unique_name
 from tillhouse.sources.scratch import materialize, scratch_folder
 
@@ -86,8 +86,8 @@ def read_csv(
     end in LF or CRLF, and blank lines are skipped. With ``limit``, only that many leading rows are
     returned, and little more is read.
 
-    Files are shared among tasks unless a quoted field holds a line break; neither their size nor
-    the cluster's changes a row. A quote that would swallow later records raises ``SourceError``.
+    Large files are shared among tasks, even if quoted fields hold line breaks; neither their size
+    nor the cluster's changes a row. A quote that would swallow records raises ``SourceError``.
 
     The added ``line_no`` rises in file order, with gaps. The gaps depend on how Spark packs the
     files into tasks, so store the rows before comparing line numbers between two actions.
@@ -137,7 +137,7 @@ def _scan(
     schema = T.StructType([T.StructField(name, TEXT) for name in stored])
     lines = spark.read.text(paths, lineSep="\n")
     if has_inner_line_breaks(lines):
-        records = join_lines(_with_line_numbers(lines, files), files[-1].uri_name if is_cut else "")
+        records = join_lines(_in_sections(lines, files), files[-1].uri_name if is_cut else "")
         rows = _parsed(records, schema, names)
     else:
         # Without enforceSchema, Spark compares every file's header with the first one's.
@@ -147,6 +147,15 @@ def _scan(
     return rows.select("line_no", *fields)
 
 
+def _in_sections(lines: DataFrame, files: Sequence[Entry]) -> DataFrame:
+    """The numbered lines in sections that fit a task. Files that already do need no cutting."""
+    numbered = _with_line_numbers(lines, files)
+    task_bytes = lines.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if all(file.size <= task_bytes for file in files):
+        return numbered.withColumn("_section", F.lit(0))
+    return cut_into_sections(numbered)
+
+
 def _parsed(records: DataFrame, schema: T.StructType, names: list[str]) -> DataFrame:
     """The fields of all records but the headers, stored, so that a broken file is refused now."""
     cells = F.from_csv("record", schema.toDDL(), DIALECT)
