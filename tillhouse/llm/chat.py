@@ -178,7 +178,7 @@ def _swept(rows: DataFrame, sweep, layout: str) -> DataFrame:
 
 
 def _conversation_parts(turns: DataFrame, max_turns: int) -> DataFrame:
-    """The ordered ``turns`` of each ``conv_id`` and ``part``, and the conversation's ``n_parts``."""
+    """The ordered ``turns`` of each ``conv_id`` and ``part``, which is one of ``n_parts``."""
     said = [F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")]
     part = F.coalesce(F.expr(f"turn div {max_turns}"), F.lit(0)).alias("part")
     row = F.struct(F.isnull("turn").alias("unnumbered"), "turn", F.struct(*said).alias("said"))
