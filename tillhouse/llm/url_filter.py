@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import releasing_shuffles
 from tillhouse.operators.graph import connected_components
-from tillhouse.operators.lookup import HotKeys, lookup
+from tillhouse.operators.lookup import HotKeys, fits_broadcast, lookup
 from tillhouse.sources.scratch import materialize
 
 # Query parameters that only record where a visitor came from.
@@ -103,6 +103,8 @@ def _numbered(rows: DataFrame) -> DataFrame:
 def _look_up(
     rows: DataFrame, table: DataFrame, *on: str, how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
+    # URLs compress so well that Spark, going by file sizes, would broadcast far larger tables.
+    table = table if fits_broadcast(table) else table.hint("merge")
     return lookup(rows, table, on, how, spread_by=["row"], hot=hot)
 
 
