@@ -2,8 +2,10 @@
 
 import random
 import re
+from collections import Counter
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, tuples
 
@@ -50,6 +52,12 @@ def documents(spark, rows):
     return table(spark, "doc_id bigint, text string", list(rows))
 
 
+def rows_and_largest_task(result):
+    """The rows of a result, and the most of them that one task produced."""
+    rows = tuples(result.select("*", F.spark_partition_id().alias("task")))
+    return [row[:-1] for row in rows], max(Counter(row[-1] for row in rows).values())
+
+
 def assert_matches_sql(result, database, statement):
     expected = database.sql(statement).to_arrow_table()
     assert result.limit(0).toArrow().schema.types == expected.schema.types

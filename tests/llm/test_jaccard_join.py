@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from tests.helpers import assert_same_rows, tuples
-from tests.llm.corpora import ODD_ROWS, documents, prose, words_of
+from tests.llm.corpora import ODD_ROWS, documents, prose, rows_and_largest_task, words_of
 from tillhouse.llm import jaccard_join as joining
 from tillhouse.llm.chosen_path import ChosenPath
 
@@ -63,6 +63,19 @@ def test_one_row_of_each_class_stays_and_a_close_group_is_not_compared_in_pairs(
     assert tiles[0].count() == 0
 
 
+def test_large_groups_of_copies_and_null_texts_are_shared_among_tasks(
+    spark, monkeypatch, settings, no_broadcasts
+):
+    settings("spark.sql.adaptive.enabled", False)
+    monkeypatch.setattr(joining, "BLOCK_WEIGHT", 100_000)
+    base, copied = prose(0, 200), prose(1, 20)
+    texts = [copied] * 1000 + [None] * 1000 + [edited(base, n, 1) for n in range(600)]
+    found, most = rows_and_largest_task(joining.jaccard_join(documents(spark, enumerate(texts))))
+    expected = [(0, 999)] * 1000 + [(n, 0) for n in range(1000, 2000)] + [(2000, 599)] * 600
+    assert sorted(found) == [(n, *own) for n, own in enumerate(expected)]
+    assert most < 1000
+
+
 def test_no_rows_give_no_rows(spark):
     assert joining.jaccard_join(documents(spark, [])).collect() == []
 

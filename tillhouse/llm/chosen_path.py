@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.text import bounds_of, lists, mix
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import HotKeys, lookup
 from tillhouse.sources.scratch import materialize
 
 # A sketch has 128 tokens of one byte, packed eight to a long.
@@ -146,9 +146,11 @@ def _walk(sets: DataFrame, runs: range, path: ChosenPath) -> list[DataFrame]:
 
 def _cells(placed: DataFrame, sets: DataFrame) -> DataFrame:
     """Each set's ``cell``, the lowest leader close to it, with its sketch as ``centre``."""
-    cells = placed.groupBy("id").agg(F.coalesce(F.min("leader"), F.col("id")).alias("cell"))
+    lowest = F.coalesce(F.min("leader"), F.col("id")).alias("cell")
+    cells = materialize(placed.groupBy("id").agg(lowest))
     centres = sets.selectExpr("id AS cell", "sketch AS centre")
-    joined = cells.join(sets, "id").join(centres, "cell")
+    hot = HotKeys(cells, ["cell"])
+    joined = lookup(cells.join(sets, "id"), centres, ["cell"], spread_by=["id"], hot=hot)
     return joined.select("id", "cell", "centre", _distance("sketch", "centre").alias("radius"))
 
 

@@ -23,7 +23,7 @@ from tillhouse.llm.chosen_path import ChosenPath, candidate_cells, sketches
 from tillhouse.llm.corpus import join_decisions, releasing_shuffles, row_identity
 from tillhouse.llm.text import Words, bounds_of, chunk_ranges, lists, per_text, sorted_set
 from tillhouse.operators.graph import connected_components
-from tillhouse.operators.lookup import lookup, shuffle_partitions
+from tillhouse.operators.lookup import HotKeys, lookup, shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
 # A tile compares two blocks of about this many shingles. A set weighs 256 more than it has
@@ -139,7 +139,12 @@ def _visits(members: DataFrame, pairs: DataFrame) -> DataFrame:
     return paired.union(totals.where("sets > 1").select("cell", "cell")).distinct()
 
 
-def _cores(texts: DataFrame, width: int, threshold: float) -> DataFrame:
+def _by_cell(sets: DataFrame, table: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
+    """Join sets to a ``table`` of cells, sharing the ``hot`` cells among tasks."""
+    return lookup(sets, table, ["cell"], how, spread_by=["id"], hot=hot)
+
+
+def _cores(texts: DataFrame, hot: HotKeys, width: int, threshold: float) -> DataFrame:
     """The sets of large cells that lie within half the allowed distance of their cell's centre.
 
     By the triangle inequality they are all linked to each other, so a close group of any size
@@ -147,19 +152,19 @@ def _cores(texts: DataFrame, width: int, threshold: float) -> DataFrame:
     """
     large = texts.groupBy("cell").agg(F.sum("weight").alias("total"))
     large = large.where(F.col("total") > BLOCK_WEIGHT).select("cell")
-    members = lookup(texts, large, ["cell"], "left_semi", spread_by=["id"])
+    members = _by_cell(texts, large, hot, "left_semi")
     turn = F.row_number().over(Window.partitionBy("cell").orderBy(F.xxhash64("id")))
     voters = members.withColumn("turn", turn).where(F.col("turn") <= _CENTRE_VOTERS)
     votes = voters.select("cell", F.explode(_shingles(width)).alias("shingle"))
     elected = votes.groupBy("cell", "shingle").count().where(2 * F.col("count") > _CENTRE_VOTERS)
     centres = materialize(elected.groupBy("cell").agg(F.collect_list("shingle").alias("centre")))
-    compared = texts.join(centres, "cell").withColumn("shingles", _shingles(width))
+    compared = _by_cell(texts, centres, hot).withColumn("shingles", _shingles(width))
     shared = F.size(F.array_intersect("shingles", "centre"))
     either = F.size("shingles") + F.size("centre") - shared
     return compared.where(shared / either > (1 + threshold) / 2).select("id", "cell", "copies")
 
 
-def _tiles(texts: DataFrame, visits: DataFrame, cores: DataFrame) -> DataFrame:
+def _tiles(texts: DataFrame, visits: DataFrame, cores: DataFrame, hot: HotKeys) -> DataFrame:
     """The ``members`` of each two blocks to compare; ``across`` says that the blocks differ.
 
     A host numbers its blocks through its core, its fringe and its guests. Two sets meet in one
@@ -167,9 +172,8 @@ def _tiles(texts: DataFrame, visits: DataFrame, cores: DataFrame) -> DataFrame:
     """
     kind = F.when(F.col("cell") != F.col("host"), _GUEST).otherwise(F.nvl("kind", F.lit(_FRINGE)))
     seats = materialize(
-        texts.select("id", "cell", "weight")
+        _by_cell(texts.select("id", "cell", "weight"), visits, hot)
         .join(cores.select("id", F.lit(_CORE).alias("kind")), "id", "left")
-        .join(visits, "cell")
         .select("id", "host", "weight", kind.alias("kind"))
     )
     weights = [F.sum(F.expr(f"IF(kind = {kind}, weight, 0)")) for kind in (_CORE, _FRINGE, _GUEST)]
@@ -207,17 +211,17 @@ def _verified_links(docs: DataFrame, sets: DataFrame, width: int, path: ChosenPa
     """Rows of a set's ``id``, some of its ``links`` to documents and a connected ``anchor``."""
     cells, pairs = candidate_cells(sets, path)
     members = materialize(cells.join(sets.drop("sketch", "digest"), "id"))
-    visits = materialize(_visits(members, pairs))
-    wanted = materialize(members.join(visits, "cell", "left_semi"))
+    visits, hot = materialize(_visits(members, pairs)), HotKeys(members, ["cell"])
+    wanted = materialize(_by_cell(members, visits, hot, "left_semi"))
     found = join_decisions(docs.select("doc_id", "text"), wanted, "inner")
     texts = materialize(
         found.select("id", "cell", "copies", "weight", "text").dropDuplicates(["id"])
     )
 
-    cores = materialize(_cores(texts, width, path.threshold))
+    cores = materialize(_cores(texts, hot, width, path.threshold))
     cliques = cores.groupBy("cell").agg(F.sum("copies").alias("total"), F.min("id").alias("anchor"))
-    implied = lookup(cores, cliques, ["cell"], spread_by=["id"])
-    compared = _tiles(texts, visits, cores).mapInArrow(
+    implied = _by_cell(cores, cliques, hot)
+    compared = _tiles(texts, visits, cores, hot).mapInArrow(
         partial(_compare_tiles, width, path.threshold), "id bigint, links bigint, anchor bigint"
     )
     return materialize(compared.union(implied.selectExpr("id", "total - copies", "anchor")))
@@ -255,9 +259,7 @@ def _classes(docs: DataFrame, width: int, path: ChosenPath) -> DataFrame:
         linked = materialize(
             lookup(linked.drop("first"), firsts, ["component"], spread_by=["digest"])
         )
-    # A null text gets a digest of its own that matches nothing, or they would all meet in one task.
-    rows = rows.withColumn("digest", F.coalesce("digest", F.unhex(F.hex("row"))))
-    return rows.join(linked, "digest", "left").select(
+    return lookup(rows, linked, ["digest"], "left", spread_by=["row"]).select(
         "row",
         "doc_id",
         "text_hash",
