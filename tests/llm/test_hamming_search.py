@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.helpers import tuples
-from tests.llm.corpora import assert_matches_sql, table
+from tests.llm.corpora import assert_matches_sql, rows_and_largest_task, table
 from tillhouse.llm import hamming_search, queries, result_sql
 from tillhouse.llm.hamming_search import nearest_codes, sign_code
 
@@ -37,6 +37,14 @@ def test_fewer_items_than_k_are_all_returned_and_odd_elements_are_zero_bits(spar
     assert sorted(tuples(found)) == [(1, 1, 1, 0), (1, 2, 2, 3)]
 
 
+def test_queries_with_one_code_are_shared_among_tasks(spark, settings, no_broadcasts):
+    settings("spark.sql.adaptive.enabled", False)
+    items = coded(spark, [(n, [1.0, -1.0]) for n in range(2000)], 2)
+    found, most = rows_and_largest_task(nearest_codes(items, items, 2, k=1))
+    assert sorted(found) == [(n, 1, 0 if n else 1, 0) for n in range(2000)]
+    assert most < 1000
+
+
 def test_either_table_may_be_empty(spark):
     some, none = coded(spark, [(1, [1.0])], 1), coded(spark, [], 1)
     assert nearest_codes(some, none, 1).collect() == nearest_codes(none, some, 1).collect() == []

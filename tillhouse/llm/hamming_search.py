@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.lookup import lookup
 from tillhouse.sources.scratch import materialize
 
 # Up to this many bytes of probes are broadcast to the index. More are joined to it by a shuffle.
@@ -148,14 +149,13 @@ def nearest_codes(
     items, queries = (
         rows.select(F.col("id").cast("bigint"), "code").dropna() for rows in (items, queries)
     )
+    queries = materialize(queries.distinct())
     answers = _search(items, queries, bits, k + skip_own_id)
     nearest = F.col("nearest")
     if skip_own_id:
         nearest = F.filter(nearest, lambda hit: hit["id"] != F.col("query_id"))
     return (
-        queries.distinct()
-        .toDF("query_id", "query")
-        .join(answers, "query")
+        lookup(queries.toDF("query_id", "query"), answers, ["query"], spread_by=["query_id"])
         .select("query_id", F.posexplode(F.slice(nearest, 1, k)).alias("place", "hit"))
         .selectExpr("query_id", "place + 1 AS rank", "hit.id", "hit.distance")
     )
