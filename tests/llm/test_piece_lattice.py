@@ -75,3 +75,16 @@ def test_decoding_agrees_with_the_library_on_special_ids(spark, bpe):
     rows = table(spark, "ids array<int>", [(ids,) for ids in [*lists, None, [-1, None, 10**6]]], ())
     expected = [*map(library.decode, lists), None, library.decode([0, 0, 0])]
     assert [text for (text,) in tuples(rows.select(decode("ids", PieceModel(bpe))))] == expected
+
+
+@pytest.mark.parametrize(
+    "word, fewest, most",
+    [("'same'", 10, 10), ("lpad(id, 5, 'x')", 40, 60), ("lpad(id, 50, 'x')", 400, 600)],
+)
+def test_lattice_tasks_follow_the_characters_of_distinct_words(
+    spark, monkeypatch, word, fewest, most
+):
+    monkeypatch.setattr(piece_lattice, "PLACES_PER_TASK", 1000)
+    monkeypatch.setattr(piece_lattice, "CHARACTERS_PER_TASK", 1000)
+    listed = spark.range(10_000).selectExpr(f"{word} AS word", "0 AS shard")
+    assert fewest <= piece_lattice._lattice_tasks(listed) <= most

@@ -44,9 +44,12 @@ MAX_LATTICE_BYTES = 512
 # places that even the most common word has to be sent back to.
 _PARTITIONS_PER_SHARD = 4096
 
+# What one task sorts: the places of its words, and a few edges per character of each distinct one.
+PLACES_PER_TASK = 1 << 19
+CHARACTERS_PER_TASK = 1 << 18
+
 _MAX_BUCKETS = 100_000
 _WORDS_PER_ROW = 1 << 14
-_WORDS_PER_TASK = 1 << 17
 
 # ``best[n]`` is the last edge of the best path over the first n characters. The edges come by end,
 # the longest first, and the path is then read backwards from the end of the word.
@@ -123,7 +126,15 @@ def _fold_lattices(words: DataFrame, pieces: DataFrame, model: PieceModel) -> Da
     return _lattices(words, pieces, model).select("places", ids.alias("ids"))
 
 
-def _encode_words(listed: DataFrame, model: PieceModel, tasks: int) -> DataFrame:
+def _lattice_tasks(listed: DataFrame) -> int:
+    """How many tasks share the words. Their bytes would mislead, as only distinct ones swell."""
+    distinct = F.approx_count_distinct(F.xxhash64("word", "shard"))
+    places, characters = listed.agg(F.count("*"), distinct * F.avg(F.char_length("word"))).first()
+    needed = max(places // PLACES_PER_TASK, int(characters or 0) // CHARACTERS_PER_TASK)
+    return max(needed, shuffle_partitions(listed))
+
+
+def _encode_words(listed: DataFrame, model: PieceModel) -> DataFrame:
     """The ``ids`` and the ``places`` of each ``word`` that the blocks of a ``shard`` list."""
     if len(model.ids) > MAX_PIECES:
         raise ValueError(f"a model may have at most {MAX_PIECES} pieces")
@@ -133,7 +144,8 @@ def _encode_words(listed: DataFrame, model: PieceModel, tasks: int) -> DataFrame
         return words.groupBy("word", "shard").agg(places)
 
     pieces, fits = model.piece_table(), F.octet_length("word") <= MAX_LATTICE_BYTES
-    usual = distinct(listed.where(fits).repartition(tasks, "word", "shard"))
+    usual = listed.where(fits)
+    usual = distinct(usual.repartition(_lattice_tasks(usual), "word", "shard"))
     long = distinct(listed.where(~fits)).select("places", long_word_ids("word", pieces, model))
     return _fold_lattices(usual, listed.sparkSession.createDataFrame(pieces), model).union(long)
 
@@ -304,17 +316,14 @@ def encode(
         f"block bigint, kept array<struct<{kept.toDDL()}>>, counts array<bigint>, numbers binary, "
         "first bigint, words array<string>"
     )
-    partitions = shuffle_partitions(docs)
     blocks = texts.mapInArrow(partial(_blocks, _Splitter(model)), layout)
     blocks = blocks.withColumn("shard", F.expr(f"spark_partition_id() div {_PARTITIONS_PER_SHARD}"))
-    blocks = materialize_bucketed(blocks, "block", min(partitions, _MAX_BUCKETS))
+    blocks = materialize_bucketed(blocks, "block", min(shuffle_partitions(docs), _MAX_BUCKETS))
 
-    # A word swells to dozens of edges, so these partitions are sized by words and not by bytes.
-    tasks = blocks.dropna(subset="first").count() * _WORDS_PER_ROW // _WORDS_PER_TASK
     exploded = blocks.selectExpr("block", "shard", "first", "posexplode(words) AS (at, word)")
     listed = exploded.selectExpr("word", "shard", "block", "int(first + at) AS number")
     with releasing_shuffles(docs.sparkSession):
-        words = materialize(_encode_words(listed, model, max(tasks, partitions)))
+        words = materialize(_encode_words(listed, model))
     encoded = words.select(F.inline("places"), "ids")
 
     chunks = blocks.where("numbers IS NOT NULL").select("block", "kept", "counts", "numbers")
