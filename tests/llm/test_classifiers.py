@@ -1,5 +1,9 @@
 """Toxicity, quality and language models on held-out texts. The insults are made up."""
 
+import random
+from itertools import batched
+from string import ascii_lowercase
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +39,47 @@ def test_toxicity_is_learned_although_most_toxic_texts_are_unlabelled(spark, mos
     assert all(0 <= score <= 1 and (score >= 0.5) == (kind == 1) for kind, score in scores)
 
 
+def rare_words(seed, count):
+    chance = random.Random(seed)
+    return ["".join(chance.choices(ascii_lowercase, k=9)) for _ in range(count)]
+
+
+def fitted(spark, toxic, clean, **bounds):
+    confirmed = table(spark, "doc_id bigint", list(zip(range(len(toxic)))))
+    prior = len(toxic) / (len(toxic) + len(clean))
+    return fit_toxicity(documents(spark, enumerate(toxic + clean)), confirmed, prior, **bounds)
+
+
+def scores_of(spark, model, texts):
+    return np.ravel(tuples(documents(spark, enumerate(texts)).select(model.score("text"))))
+
+
+def test_each_of_thousands_of_toxic_words_is_learned(spark):
+    insults = rare_words(0, 3000)
+
+    def rants(seed):
+        shuffled = random.Random(seed).sample(insults, len(insults))
+        return [f"{prose(some[0], 20)} {' '.join(some)}" for some in batched(shuffled, 10)]
+
+    toxic = [text for seed in range(6) for text in rants(seed)]
+    model = fitted(spark, toxic, [prose(n, 30) for n in range(12_000)])
+    lowest, *alone = scores_of(spark, model, ["", *insults])
+    assert sum(score > lowest for score in alone) == 3000
+    assert sum(scores_of(spark, model, rants(6)) >= 0.5) == 300
+    assert max(scores_of(spark, model, [prose(n, 30) for n in range(20_000, 20_300)])) < 0.5
+
+
+def test_near_copies_of_one_toxic_text_do_not_crowd_out_other_insults(spark):
+    insults, ordinary = rare_words(1, 20), rare_words(2, 400)
+    toxic = [f"{' '.join(ordinary)} zorgle {n}" for n in range(300)]
+    toxic += [f"{prose(n, 30)} {insults[n % 20]}" for n in range(200)]
+    clean = [f"{prose(n, 30)} {ordinary[n % 400]}" for n in range(1000, 4400)]
+    model = fitted(spark, toxic, clean[:3000])
+    unseen = [f"{prose(word, 30)} {word}" for word in insults]
+    assert sum(scores_of(spark, model, unseen) >= 0.5) == 20
+    assert max(scores_of(spark, model, clean[3000:])) < 0.5
+
+
 @pytest.mark.parametrize("rows", [[], ODD_ROWS[:4]])
 def test_without_confirmed_examples_every_text_scores_the_prior(spark, rows):
     model = fit_toxicity(documents(spark, rows), table(spark, "doc_id bigint", []), 0.1)

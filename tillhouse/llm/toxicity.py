@@ -126,8 +126,8 @@ def _sample(rows: DataFrame, most: int) -> DataFrame:
     return rows.where(ticket <= F.lit(last))
 
 
-def _telling_stems(examples: DataFrame, prior: float, most: int) -> KeySet:
-    """The stems that toxic examples hold most significantly more often than the corpus does."""
+def _telling_stems(examples: DataFrame, prior: float) -> KeySet:
+    """Every stem that toxic examples hold significantly more often than the corpus does."""
     counts = [F.count_if(name).alias(name) for name in ("positive", "unlabelled")]
     positives, unlabelled = examples.agg(*counts).first()
     stems = F.explode(per_text(_distinct_stems, "text", "array<bigint>")).alias("stem")
@@ -138,8 +138,8 @@ def _telling_stems(examples: DataFrame, prior: float, most: int) -> KeySet:
     )
     surplus = F.col("positive") - by_chance
     evidence = F.when(surplus > 0, F.col("positive") * F.log1p(surplus / by_chance) - surplus)
-    best = seen.where(evidence >= _MIN_EVIDENCE).orderBy(evidence.desc(), "stem").take(most)
-    return KeySet(np.array([row.stem for row in best], np.int64).view(np.uint64))
+    telling = seen.where(evidence >= _MIN_EVIDENCE).select("stem").toArrow()
+    return KeySet(telling["stem"].to_numpy().view(np.uint64))
 
 
 def _minimise_risk(
@@ -182,13 +182,12 @@ def fit_toxicity(
     prior: float,
     max_positives: int = 5_000,
     max_unlabelled: int = 20_000,
-    max_stems: int = 1_024,
 ) -> ToxicityModel:
     """Learn from ``docs`` and the ``doc_id`` of those among them that are ``confirmed`` as toxic.
 
     ``prior`` is the share of toxic documents in the corpus. The model is fitted on at most
     ``max_positives`` confirmed and ``max_unlabelled`` arbitrary documents, each read whole and
-    reduced to at most ``max_stems`` numbers before it is collected.
+    reduced to its telling stems before it is collected. All such stems are kept, however many.
 
     Equal texts count once, rows without an id are not learned from, and other columns are ignored.
     Without any confirmed document, or any stem that marks them, every text scores the prior.
@@ -206,7 +205,7 @@ def fit_toxicity(
             F.bool_or(~F.col("confirmed")).alias("unlabelled"),
         )
     )
-    vocabulary = _telling_stems(examples, prior, max_stems)
+    vocabulary = _telling_stems(examples, prior)
     if not len(vocabulary.keys):
         return ToxicityModel(vocabulary, np.zeros(0), math.log(prior / (1 - prior)))
 
