@@ -94,6 +94,38 @@ def test_each_part_knows_how_many_its_conversation_has(spark, template):
     assert sorted(found) == [(1, 0, 3), (1, 1, 3), (1, 4, 3), (2, 3, 1)]
 
 
+def attended(packs):
+    """By conversation, the id, position and loss flag of each token that its end attends to."""
+    ends = {
+        (name.conv_id, name.part): (pack, pack.nodes[name.node])
+        for pack in packs
+        for name in pack.conversations
+    }
+
+    def seen(pack, node):
+        tokens = list(zip(pack.input_ids, pack.position_ids, pack.loss_mask))
+        own = [token for span in [*node.ancestors, node] for token in tokens[span.start : span.end]]
+        before = node.asDict().get("continues")
+        return seen(*ends[tuple(before)]) + own if before else own
+
+    return {conv_id: seen(*ends[conv_id, part]) for conv_id, part in sorted(ends)}
+
+
+def test_parts_change_neither_positions_nor_attended_tokens(spark, template, settings):
+    settings("spark.sql.shuffle.partitions", 1)
+    rest = [("user", "Hello"), ("assistant", "Hi"), ("user", "Why?"), ("assistant", "Because")]
+    said = [[("system", rules), *rest] for rules in ("Be brief.", "Be kind.", "Be brief.")]
+    rows = numbered(said) + [(3, at, *turn) for at, turn in zip((0, 1023, 1024, None), rest)]
+    expected = {}
+    for conv_id, own in enumerate([*said, rest]):
+        tokens = [token for turn in own for token in zip(*template.encode(*turn))]
+        expected[conv_id] = [(token, at, learned) for at, (token, learned) in enumerate(tokens)]
+    for max_turns in (1 << 20, 1024, 2):
+        packs = chat.pack_conversations(turns(spark, rows), template, max_turns=max_turns).collect()
+        assert attended(packs) == expected
+        assert sorted(node.weight for pack in packs for node in pack.nodes) == [1] * 9 + [2] * 5
+
+
 def test_no_turns_give_no_packs(spark, template):
     packs = chat.pack_conversations(turns(spark, []), template)
     assert chat.conversation_digests(chat.read_back(packs, template)).collect() == []

@@ -2,7 +2,10 @@
 
 Sorting conversations by their turns puts them in the depth-first order of their prefix tree. A
 task can then build the tree in one sweep, and a range partitioning spreads even one very common
-first turn over the cluster. The tree is cut into *packs*, each a self-contained training sequence.
+first turn over the cluster. The tree is cut into *packs*, the training sequences.
+
+A conversation of very many turns is worked on in *parts*. A later part carries on the positions of
+the part before it and refers to it as context; everything else is self-contained in its pack.
 """
 
 from __future__ import annotations
@@ -38,13 +41,18 @@ _SLICES = re.compile(r".{1,8192}(?= \S|\Z)|.{1,8192}", re.DOTALL)
 
 _ROWS_PER_BATCH = 64
 
+# The part for turns without a number, which come after all others.
+_LAST_PART = (1 << 63) - 1
+
 _PACKS = """
     input_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
     nodes array<struct<
         start: int, end: int, parent: int, weight: int,
-        ancestors: array<struct<start: int, end: int>>>>,
+        ancestors: array<struct<start: int, end: int>>,
+        continues: struct<conv_id: {id}, part: bigint>>>,
     conversations array<struct<conv_id: {id}, part: bigint, n_parts: bigint, node: int>>
 """
+_PART_SIZES = "conv_id {id}, part bigint, digest bigint, tokens bigint"
 _READ_BACK = """
     conv_id {id}, part bigint, n_parts bigint, turns array<struct<role: string, text: string>>,
     loss_text string, formatted_chars bigint
@@ -124,17 +132,24 @@ class _Pack:
         self.nodes, self.conversations = [], []
         self._path: list[int] = []
 
-    def add(self, name: dict, turns: Sequence[_Turn], shared: int) -> None:
-        """Add a conversation whose first ``shared`` turns are those of the one before it."""
+    def add(self, name: dict, turns: Sequence[_Turn], shared: int, history: dict | None) -> None:
+        """Add a conversation whose first ``shared`` turns are those of the one before it.
+
+        If these turns are a later part of it, ``history`` describes the earlier ones.
+        """
+        offset, continues = 0, None
+        if history:
+            offset = history["tokens"]
+            continues = {"conv_id": name["conv_id"], "part": history["part"]}
         del self._path[shared:]
         for turn in turns[len(self._path) :]:
-            self._add_node(turn)
+            self._add_node(turn, offset, continues)
         for node in self._path:
             self.nodes[node]["weight"] += 1
         self.conversations.append(name | {"node": self._path[-1]})
 
-    def _add_node(self, turn: _Turn) -> None:
-        start, position, parent, ancestors = len(self.input_ids), 0, None, []
+    def _add_node(self, turn: _Turn, offset: int, continues: dict | None) -> None:
+        start, position, parent, ancestors = len(self.input_ids), offset, None, []
         if self._path:
             parent = self._path[-1]
             ancestors = _context(self.nodes[parent])
@@ -144,13 +159,16 @@ class _Pack:
         self.position_ids += range(position, position + len(turn.ids))
         self._path.append(len(self.nodes))
         span = {"start": start, "end": len(self.input_ids)}
-        self.nodes.append(span | {"parent": parent, "weight": 0, "ancestors": ancestors})
+        links = {"parent": parent, "ancestors": ancestors, "continues": continues}
+        self.nodes.append(span | links | {"weight": 0})
 
 
 def _packs(rows: Iterable[dict], template: ChatTemplate, max_tokens: int) -> Iterator[dict]:
-    pack, previous, encoded = _Pack(), [], []
+    pack, previous, previous_history, encoded = _Pack(), [], None, []
     for row in rows:
-        turns = row.pop("turns")
+        turns, history = row.pop("turns"), row.pop("history")
+        if history != previous_history:
+            previous = []
         shared = len(list(takewhile(lambda pair: pair[0] == pair[1], zip(previous, turns))))
         encoded[shared:] = [template.encode(**turn) for turn in turns[shared:]]
         added = sum(len(turn.ids) for turn in encoded[shared:])
@@ -158,8 +176,8 @@ def _packs(rows: Iterable[dict], template: ChatTemplate, max_tokens: int) -> Ite
         if overflows or len(pack.conversations) == MAX_PACK_CONVERSATIONS:
             yield vars(pack)
             pack = _Pack()
-        pack.add(row, encoded, shared)
-        previous = turns
+        pack.add(row, encoded, shared, history)
+        previous, previous_history = turns, history
     if pack.nodes:
         yield vars(pack)
 
@@ -180,9 +198,9 @@ def _swept(rows: DataFrame, sweep, layout: str) -> DataFrame:
 def _conversation_parts(turns: DataFrame, max_turns: int) -> DataFrame:
     """The ordered ``turns`` of each ``conv_id`` and ``part``, which is one of ``n_parts``."""
     said = [F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")]
-    part = F.coalesce(F.expr(f"turn div {max_turns}"), F.lit(0)).alias("part")
+    part = F.coalesce(F.expr(f"turn div {max_turns}"), F.lit(_LAST_PART)).alias("part")
     row = F.struct(F.isnull("turn").alias("unnumbered"), "turn", F.struct(*said).alias("said"))
-    rows = turns.select("conv_id", part, row.alias("row")).dropna(subset="conv_id")
+    rows = turns.select("conv_id", part, row.alias("row")).where("conv_id IS NOT NULL")
     # The counts join the turns as further rows of their groups, which spares the texts a shuffle.
     counts = (
         rows.select("conv_id", "part")
@@ -200,6 +218,31 @@ def _conversation_parts(turns: DataFrame, max_turns: int) -> DataFrame:
     )
 
 
+def _histories(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    """The ``history`` of each ``conv_id`` and ``part`` that is not its conversation's first.
+
+    It holds a ``digest`` of all earlier parts, their number of ``tokens``, and the last ``part``.
+    """
+
+    def sweep(rows: Iterator[pa.StructScalar]) -> Iterator[dict]:
+        for row in (row.as_py() for row in rows):
+            tokens = sum(len(template.encode(**turn).ids) for turn in row.pop("turns"))
+            yield row | {"tokens": tokens}
+
+    split = parts.where("n_parts > 1").select(
+        "conv_id", "part", F.xxhash64("part", F.to_json("turns")).alias("digest"), "turns"
+    )
+    sizes = _swept(split, sweep, _PART_SIZES.format(id=dict(parts.dtypes)["conv_id"]))
+    in_order = Window.partitionBy("conv_id").orderBy("part")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    history = F.struct(
+        F.bit_xor("digest").over(earlier).alias("digest"),
+        F.sum("tokens").over(earlier).alias("tokens"),
+        F.max("part").over(earlier).alias("part"),
+    )
+    return sizes.select("conv_id", "part", history.alias("history")).where("history.tokens > 0")
+
+
 def pack_conversations(
     turns: DataFrame, template: ChatTemplate, max_tokens: int = 8192, max_turns: int = 1024
 ) -> DataFrame:
@@ -212,16 +255,21 @@ def pack_conversations(
     and to the earlier tokens of its node. ``conversations`` names the last ``node`` of each.
 
     Nothing is truncated: a conversation of over ``max_tokens`` gets a longer pack. Each range of
-    ``max_turns`` turn numbers is a ``part``, one of ``n_parts``, with a context of its own, which
-    bounds what one task gathers. Null roles and texts are empty. Turns without a number come last
-    in part 0, ties go by role and text, and a repeated row is a further turn. Rows without
-    ``conv_id`` and other columns are ignored, and no rows give no packs.
+    ``max_turns`` turn numbers is a ``part``, one of ``n_parts``, which bounds what one task gathers
+    but changes neither positions nor what is attended to. The nodes of a later part name, in
+    ``continues``, the entry of ``conversations`` for the part before, which may be in another pack.
+    They also attend to that entry's ``node`` and to all that it attends to.
+
+    Null roles and texts are empty. Turns without a number come last, ties go by role and text, and
+    a repeated row is a further turn. Rows without ``conv_id`` and other columns are ignored, and no
+    rows give no packs.
     """
+    parts = _conversation_parts(turns, max_turns)
     conversations = (
-        _conversation_parts(turns, max_turns)
+        parts.join(_histories(parts, template), ["conv_id", "part"], "left")
         .withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
-        .repartitionByRange(F.slice("path", 1, 16), "conv_id", "part")
-        .sortWithinPartitions("path", "conv_id", "part")
+        .repartitionByRange("history", F.slice("path", 1, 16), "conv_id", "part")
+        .sortWithinPartitions("history", "path", "conv_id", "part")
         .drop("path")
     )
 
@@ -232,7 +280,7 @@ def pack_conversations(
 
 
 def read_back(packs: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Each conversation's ``part`` as a model sees it, from the tokens that its end attends to.
+    """Each conversation's ``part``, from those of its own tokens that its end attends to.
 
     Returns ``conv_id``, ``part``, ``n_parts``, the unescaped ``turns``, the ``loss_text`` under
     the mask and the number of ``formatted_chars``.
