@@ -80,6 +80,16 @@ def test_near_copies_of_one_toxic_text_do_not_crowd_out_other_insults(spark):
     assert max(scores_of(spark, model, clean[3000:])) < 0.5
 
 
+def test_stems_are_counted_over_all_distinct_texts_whatever_the_sample(spark):
+    insults = rare_words(3, 30)
+    toxic = [f"{prose(n, 30)} {insults[n % 30]}" for n in range(180)]
+    clean = [prose(n, 30) for n in range(1000, 2600)]
+    whole = fitted(spark, toxic, clean)
+    sampled = fitted(spark, toxic + ["xyzzy"] * 9, clean, max_positives=30, max_unlabelled=200)
+    assert len(sampled.vocabulary.keys) == len(whole.vocabulary.keys) >= 30 * 7
+    assert sampled.vocabulary.keys.tolist() == whole.vocabulary.keys.tolist()
+
+
 @pytest.mark.parametrize("rows", [[], ODD_ROWS[:4]])
 def test_without_confirmed_examples_every_text_scores_the_prior(spark, rows):
     model = fit_toxicity(documents(spark, rows), table(spark, "doc_id bigint", []), 0.1)

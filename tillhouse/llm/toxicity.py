@@ -14,6 +14,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -22,16 +23,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.corpus import MAX_BROADCAST_DECISIONS
 from tillhouse.llm.text import (
     LOW_BYTES,
     KeySet,
     Words,
     at_each_byte,
+    chunk_ranges,
     lists,
     per_text,
     sorted_set,
     tally,
 )
+from tillhouse.operators.lookup import lookup
 from tillhouse.sources.scratch import materialize
 
 PASSAGE_WORDS = 256
@@ -39,6 +43,9 @@ PASSAGE_WORDS = 256
 # The log-likelihood ratio that a stem needs in favour of being more common in toxic text.
 _MIN_EVIDENCE = 4.0
 
+# A task adds up the stem counts of this many chunks of text before it hands them to Spark.
+_CHUNKS_PER_TOTAL = 8
+
 _ADAM_DECAYS = (0.9, 0.999)
 
 
@@ -126,12 +133,56 @@ def _sample(rows: DataFrame, most: int) -> DataFrame:
     return rows.where(ticket <= F.lit(last))
 
 
-def _telling_stems(examples: DataFrame, prior: float) -> KeySet:
-    """Every stem that toxic examples hold significantly more often than the corpus does."""
-    counts = [F.count_if(name).alias(name) for name in ("positive", "unlabelled")]
-    positives, unlabelled = examples.agg(*counts).first()
-    stems = F.explode(per_text(_distinct_stems, "text", "array<bigint>")).alias("stem")
-    seen = examples.select(stems, "positive", "unlabelled").groupBy("stem").agg(*counts)
+def _stem_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial sums of ``positive`` and ``unlabelled`` over the texts that hold each ``stem``."""
+    names = ["positive", "unlabelled"]
+
+    def summed(table: pa.Table) -> pa.Table:
+        sums = table.group_by("stem", use_threads=False).aggregate([(n, "sum") for n in names])
+        return pa.table({"stem": sums["stem"]} | {name: sums[f"{name}_sum"] for name in names})
+
+    def counted(chunk: pa.RecordBatch) -> pa.Table:
+        stems = _distinct_stems(chunk["text"])
+        shares = pa.table(chunk.select(names)).take(pc.list_parent_indices(stems))
+        return summed(shares.append_column("stem", stems.flatten()))
+
+    chunks = (batch[chunk] for batch in batches for chunk in chunk_ranges(batch["text"]))
+    for some in batched(map(counted, chunks), _CHUNKS_PER_TOTAL):
+        yield from summed(pa.concat_tables(some)).to_batches()
+
+
+def _count_stems(docs: DataFrame, toxic_ids: DataFrame) -> tuple[DataFrame, int, int]:
+    """By ``stem``, how many distinct confirmed texts and distinct texts of any kind hold it.
+
+    Also returns how many there are of both. Copies are found by digest and share one count.
+    """
+    docs = docs.withColumn("digest", F.unhex(F.md5(F.coalesce("text", F.lit("")))))
+    texts = materialize(
+        docs.select("doc_id", "digest")
+        .join(toxic_ids.distinct().withColumn("confirmed", F.lit(True)), "doc_id", "left")
+        .groupBy("digest")
+        .agg(F.count("*").alias("copies"), (F.count("confirmed") > 0).alias("confirmed"))
+    )
+    positives, unlabelled = texts.agg(F.count_if("confirmed"), F.count("*")).first()
+    marked = materialize(texts.where("confirmed OR copies > 1"))
+    if marked.count() <= MAX_BROADCAST_DECISIONS:
+        docs = docs.join(F.broadcast(marked), "digest", "left")
+    else:
+        docs = lookup(docs, marked, ["digest"], "left", spread_by=["doc_id"])
+    share = 1 / F.coalesce("copies", F.lit(1))
+    shares = docs.select(
+        F.make_valid_utf8("text").alias("text"),
+        F.when(F.col("confirmed"), share).otherwise(0.0).alias("positive"),
+        share.alias("unlabelled"),
+    )
+    totals = shares.mapInArrow(_stem_totals, "stem bigint, positive double, unlabelled double")
+    counts = (F.rint(F.sum(name)).alias(name) for name in ("positive", "unlabelled"))
+    return totals.groupBy("stem").agg(*counts), positives, unlabelled
+
+
+def _telling_stems(docs: DataFrame, toxic_ids: DataFrame, prior: float) -> KeySet:
+    """Every stem that confirmed texts hold significantly more often than the corpus does."""
+    seen, positives, unlabelled = _count_stems(docs, toxic_ids)
     # The corpus holds toxic text too, so no stem can really be over 1 / prior times as common.
     by_chance = F.greatest(
         F.col("unlabelled") * (positives / max(unlabelled, 1)), F.col("positive") * prior
@@ -185,16 +236,22 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from ``docs`` and the ``doc_id`` of those among them that are ``confirmed`` as toxic.
 
-    ``prior`` is the share of toxic documents in the corpus. The model is fitted on at most
-    ``max_positives`` confirmed and ``max_unlabelled`` arbitrary documents, each read whole and
-    reduced to its telling stems before it is collected. All such stems are kept, however many.
+    ``prior`` is the share of toxic documents in the corpus. Stems are counted over all documents,
+    and every one that marks the confirmed ones is kept. Only the weights are fitted on a sample, of
+    at most ``max_positives`` confirmed and ``max_unlabelled`` arbitrary documents, each read whole
+    and reduced to those stems before it is collected. A stem that it lacks has the weight zero.
 
     Equal texts count once, rows without an id are not learned from, and other columns are ignored.
     Without any confirmed document, or any stem that marks them, every text scores the prior.
     """
     prior = min(max(prior, 1e-6), 1 - 1e-6)
     docs = docs.select("doc_id", "text").dropna(subset="doc_id")
-    toxic_ids = _sample(confirmed.select("doc_id").dropna(), max_positives).distinct()
+    confirmed = confirmed.select("doc_id").dropna()
+    vocabulary = _telling_stems(docs, confirmed, prior)
+    if not len(vocabulary.keys):
+        return ToxicityModel(vocabulary, np.zeros(0), math.log(prior / (1 - prior)))
+
+    toxic_ids = _sample(confirmed, max_positives).distinct()
     toxic = docs.join(F.broadcast(toxic_ids), "doc_id", "left_semi")
     drawn = toxic.withColumn("confirmed", F.lit(True)).unionByName(
         _sample(docs, max_unlabelled).withColumn("confirmed", F.lit(False))
@@ -205,10 +262,6 @@ def fit_toxicity(
             F.bool_or(~F.col("confirmed")).alias("unlabelled"),
         )
     )
-    vocabulary = _telling_stems(examples, prior)
-    if not len(vocabulary.keys):
-        return ToxicityModel(vocabulary, np.zeros(0), math.log(prior / (1 - prior)))
-
     kind = "array<struct<stem: int, value: float>>"
     listed = per_text(partial(_feature_lists, vocabulary), "text", kind).alias("entries")
     table = examples.select("positive", "unlabelled", listed).toArrow()
