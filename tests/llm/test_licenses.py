@@ -19,6 +19,22 @@ def test_every_wording_is_found_at_every_offset_and_as_no_other_license(spark):
     assert [names for _, names in found] == [[name] for name, _, _ in planted]
 
 
+def test_terms_are_found_without_the_name_or_opening_of_their_license(spark):
+    trademarks = """6. Trademarks. This License does not grant permission to use the trade names,
+        trademarks, service marks, or product names of the Licensor, except as required for
+        reasonable and customary use in describing the origin of the Work and reproducing the
+        content of the NOTICE file."""
+    patents = """Each contributor grants you a non-exclusive, worldwide, royalty-free patent license
+        under the contributor's essential patent claims, to make, use, sell, offer for sale, import
+        and otherwise run, modify and propagate the contents of its contributor version."""
+    of_several = """This program is distributed in the hope that it will be useful, but WITHOUT ANY
+        WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR
+        PURPOSE. See the GNU General Public License for more details."""
+    texts = [f"{prose(1, 50)} {text} {prose(2, 50)}" for text in (trademarks, patents, of_several)]
+    found = sorted(tuples(scan_licenses(documents(spark, enumerate(texts))), "doc_id", "licenses"))
+    assert found == [(0, ["Apache-2.0"]), (1, ["GPL-3.0"]), (2, [])]
+
+
 def test_containment_is_exact_and_decides_at_the_threshold(spark):
     terms = [f"term{n}" for n in range(104)]
     rows = [(kept * 1000 + at, f"{prose(at, at)} {' '.join(terms[:kept])} {prose(1, 300)}")

@@ -2,6 +2,13 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from importlib.resources import files
+
+# Headings and shorter clauses could stand in any text, so they are joined to what follows.
+_MIN_PARAGRAPH_WORDS = 20
+
 # How a license is named in a one-line notice.
 _NAMES = {
     "AGPL-3.0": ["GNU Affero General Public License, version 3"],
@@ -76,8 +83,79 @@ _PASSAGES = {
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
+_BSD_DISCLAIMER = (
+    'This software is provided by the copyright holders and contributors "as is" and any express '
+    "or implied warranties, including, but not limited to, the implied warranties of "
+    "merchantability and fitness for a particular purpose are disclaimed. In no event shall the "
+    "copyright holder or contributors be liable for any direct, indirect, incidental, special, "
+    "exemplary, or consequential damages (including, but not limited to, procurement of "
+    "substitute goods or services; loss of use, data, or profits; or business interruption) "
+    "however caused and on any theory of liability, whether in contract, strict liability, or "
+    "tort (including negligence or otherwise) arising in any way out of the use of this "
+    "software, even if advised of the possibility of such damage."
+)
+
+_AS_IS = (
+    'The software is provided "as is", without warranty of any kind, express or implied, '
+    "including but not limited to the warranties of merchantability, fitness for a particular "
+    "purpose and noninfringement. In no event shall the {who} be liable for any claim, damages or "
+    "other liability, whether in an action of contract, tort or otherwise, arising from, out of "
+    "or in connection with the software or the use or other dealings in the software."
+)
+
+# How the short licenses end. The BSD ones end alike, so only the third clause tells them apart.
+_DISCLAIMERS = {
+    "BSD-2-Clause": _BSD_DISCLAIMER,
+    "BSD-3-Clause": f"{_PASSAGES['BSD-3-Clause']} {_BSD_DISCLAIMER}",
+    "ISC": (
+        'The software is provided "as is" and the author disclaims all warranties with regard to '
+        "this software including all implied warranties of merchantability and fitness. In no "
+        "event shall the author be liable for any special, direct, indirect, or consequential "
+        "damages or any damages whatsoever resulting from loss of use, data or profits, whether "
+        "in an action of contract, negligence or other tortious action, arising out of or in "
+        "connection with the use or performance of this software."
+    ),
+    "MIT": _AS_IS.format(who="authors or copyright holders"),
+    "Unlicense": _AS_IS.format(who="authors"),
+}
+
+
+def _paragraphs(text: str) -> list[str]:
+    paragraphs, pending = [], ""
+    for paragraph in re.split(r"\n[\s*]*\n", text):
+        pending += f"{paragraph}\n"
+        if len(re.findall(r"\w+", pending)) >= _MIN_PARAGRAPH_WORDS:
+            paragraphs.append(pending)
+            pending = ""
+    paragraphs[-1] += pending
+    return paragraphs
+
+
+def _terms() -> Iterator[tuple[str, str]]:
+    """Each paragraph of the full texts in ``license_terms``, which are named by identifier."""
+    for file in sorted((files(__package__) / "license_terms").iterdir(), key=str):
+        for paragraph in _paragraphs(file.read_text(encoding="utf-8")):
+            yield file.name.removesuffix(".txt"), paragraph
+
+
+def _own_terms() -> Iterator[tuple[str, str]]:
+    """The paragraphs that tell a license apart: no other one holds half of their wording."""
+    terms, wording = [], {}
+    for license_id, paragraph in _terms():
+        words = re.findall(r"\w+", paragraph.lower())
+        runs = set(zip(*(words[step:] for step in range(5))))
+        wording.setdefault(license_id, set()).update(runs)
+        terms.append((license_id, paragraph, runs))
+    for license_id, paragraph, runs in terms:
+        others = (wording[other] for other in wording if other != license_id)
+        if all(2 * len(runs & other) < len(runs) for other in others):
+            yield license_id, paragraph
+
+
 STANDARD_TEMPLATES = (
     *((license_id, name) for license_id, names in _NAMES.items() for name in names),
     *((license_id, f"SPDX-License-Identifier: {license_id}") for license_id in _NAMES),
     *_PASSAGES.items(),
+    *_DISCLAIMERS.items(),
+    *_own_terms(),
 )
