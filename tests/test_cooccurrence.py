@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 
 from tests.helpers import ask, frame, tuples
+from tillhouse.operators import set_similarity
 from tillhouse.operators.cooccurrence import Groups, with_both_items
 from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.operators.set_similarity import candidate_pairs, similar_pairs
@@ -103,3 +104,18 @@ def test_two_resellers_who_buy_everything_make_no_candidates(spark):
     rows = [(item, f"{item}-{n}") for item in range(1000) for n in range(10)]
     rows += [(item, reseller) for item in range(1000) for reseller in ("one", "other")]
     assert candidate_pairs(frame(spark, "item member", rows), Fraction(1, 5), 5).count() == 0
+
+
+def test_items_that_meet_once_by_chance_are_no_candidates(spark):
+    rows = [(item, f"{a}-{b}") for a, b in combinations(range(31), 2) for item in (a, b)]
+    assert candidate_pairs(frame(spark, "item member", rows), Fraction(1, 5), 5).count() == 0
+
+
+def test_similar_pairs_are_exact_across_lists_and_batches(
+    spark, no_broadcasts, settings, monkeypatch
+):
+    monkeypatch.setattr(set_similarity, "LIST_ITEMS", 4)
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    rows = [(item, number) for number, group in enumerate(random_groups()) for item in group]
+    found = similar_pairs(frame(spark, "item member", rows), Fraction(1, 5), 5)
+    assert_finds_the_similar_pairs(tuples(found), rows)

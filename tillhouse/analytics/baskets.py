@@ -103,7 +103,7 @@ def frequent_article_sets(star: Star, min_baskets: int = 10, max_size: int = 4)
 def similar_articles(
     star: Star, threshold: Fraction = Fraction(1, 5), min_buyers: int = 5
 ) -> DataFrame:
-    """Pairs of articles bought by largely the same customers. A few pairs may be missed."""
+    """Pairs of articles bought by largely the same customers."""
     audiences = star.sales().selectExpr("article_id AS item", "customer_id AS member")
     pairs = similar_pairs(audiences, threshold, min_buyers)
     return pairs.withColumnsRenamed({**_ARTICLE_PAIR, "shared": "shared_buyers"})

@@ -19,7 +19,7 @@ from tillhouse.operators.cleaning import (
     transaction_ids,
 )
 from tillhouse.operators.keys import first_per_key
-from tillhouse.operators.lookup import HotKeys, fits_broadcast, lookup
+from tillhouse.operators.lookup import HotKeys, UnknownKeys, fits_broadcast, lookup
 from tillhouse.operators.ordering import number_rows
 from tillhouse.schemas import ARTICLES, CUSTOMERS, DIMENSIONS, FACT_SALES, Source, SourceRows
 from tillhouse.sources.scratch import materialize
@@ -74,7 +74,8 @@ class Star:
     A sale is a purchase whose article and customer are both known. If ``verified`` is set, as for
     stored facts, that holds for every purchase and a dimension is joined only for its attributes.
     Joins spread the ``hot`` ids over many tasks. Without them that is left to adaptive execution,
-    which is enough if the dimensions are stored tables.
+    which is enough if the dimensions are stored tables. With the ``unknown`` ids of the purchases,
+    sales are told from orphans without a shuffle, even if the dimensions are large.
     """
 
     purchases: DataFrame
@@ -83,16 +84,20 @@ class Star:
     verified: bool = False
     hot: HotKeys | None = None
     channel_names: Mapping[int, str] = field(default_factory=lambda: CHANNEL_NAMES)
+    unknown: UnknownKeys | None = None
 
     @classmethod
     def from_sources(cls, sources: SourceRows, rules: CleaningRules = DEFAULT_RULES) -> Star:
         """A star that cleans the sources as it is read, for questions that need no stored table."""
+        ids = transaction_ids(sources.transactions, rules)
+        dimensions = {s.key: build_dimension(sources.of(s), s, rules) for s in DIMENSIONS}
         return cls(
             purchases=clean_transactions(sources.transactions, rules),
-            articles=build_dimension(sources.articles, ARTICLES, rules),
-            customers=build_dimension(sources.customers, CUSTOMERS, rules),
-            hot=hot_ids(transaction_ids(sources.transactions, rules)),
+            articles=dimensions[ARTICLES.key],
+            customers=dimensions[CUSTOMERS.key],
+            hot=hot_ids(ids),
             channel_names=rules.channel_names,
+            unknown=UnknownKeys(ids, dimensions),
         )
 
     def has_large_dimension(self) -> bool:
@@ -166,12 +171,19 @@ class Star:
         wanted = [name for name in attributes if name in source.schema.names]
         if self.verified and not wanted:
             return rows
-        table = self._dimension(source).select(source.key, *wanted)
-        how = "inner" if wanted else "left_semi"
+        dimension = self._dimension(source)
+        table = dimension.select(source.key, *wanted)
+        if wanted:
+            return self._look_up(rows, table, source.key, "inner")
+        if self.unknown and (unknown := self.unknown.of(source.key, dimension)) is not None:
+            return rows.where(F.col(source.key).isNotNull()).join(unknown, source.key, "left_anti")
+        return self._look_up(rows, table, source.key, "left_semi")
+
+    def _look_up(self, rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
         if self.hot is None:
-            return rows.join(table, source.key, how)
+            return rows.join(table, key, how)
         row_id = "sale_id" if "sale_id" in rows.columns else "line_no"
-        return lookup(rows, table, [source.key], how, spread_by=[row_id], hot=self.hot)
+        return lookup(rows, table, [key], how, spread_by=[row_id], hot=self.hot)
 
     def _totals(
         self, source: Source, other: Source, attributes: Sequence[str], by: Sequence[Column | str]

@@ -120,7 +120,7 @@ def article_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of articles that share at least a fifth of their buyers, found by MinHash."""
+    """Pairs of articles that share at least a fifth of their buyers."""
     return baskets.similar_articles(landed_star(spark, data_dir))
 
 
