@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import ask, small_star, text_rows, tuples
+from tests.helpers import ask, plan_of, small_star, text_rows, tuples
 from tillhouse.models.clustering import cluster_customers
 from tillhouse.models.demand import forecast_department_demand
 from tillhouse.models.embeddings import article_embeddings
@@ -66,6 +66,11 @@ def test_recommendations_beat_the_best_sellers(spark, chain, chain_db):
     assert sorted(row[:3] for row in tuples(blind)) == sorted(row[:3] for row in rows)
 
 
+def test_offers_are_ranked_without_being_shuffled(spark):
+    plan = plan_of(recommend_articles(small_star(spark, FEW_SALES)))
+    assert "hashpartitioning(customer_id" not in plan and "Union" not in plan
+
+
 def test_repeat_purchases_are_ranked_and_calibrated(spark, chain, chain_db):
     rows = sorted(tuples(predictions.predict_repeat_purchase(spark, chain)))
     buyers = ask(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import UNKNOWN
 from tillhouse.models.history import as_of, with_days_ago
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import HotKeys, lookup, shuffle_partitions
 from tillhouse.operators.star import Star
 from tillhouse.session import concurrently
 from tillhouse.sources.scratch import materialize
@@ -33,8 +33,8 @@ class Mixture(NamedTuple):
     taste: float
     trend: float
 
-    def score(self) -> Column:
-        return F.expr(f"{self.rebuy}D * rebuy + {self.taste}D * taste + {self.trend}D * trend")
+    def score(self, rebuy: Column | float, taste: Column | float, trend: Column) -> Column:
+        return self.rebuy * rebuy + self.taste * taste + self.trend * trend
 
 
 # Every split into tenths that leaves no habit out. The first is used without training purchases.
@@ -50,30 +50,42 @@ def recommend_articles(star: Star, count: int = 10, held_out_days: int = 7) -> D
 
     ``hit`` says whether the customer went on to buy the article in those days.
     """
-    sales = star.sales("section_name").fillna(UNKNOWN, "section_name")
+    sales, customers = star.numbered_buyers()
+    sections = star.articles.select("article_id", "section_name").fillna(UNKNOWN, "section_name")
+    sections = materialize(sections)
     purchases, _ = with_days_ago(
-        sales.select("customer_id", "article_id", "section_name", "transaction_date").distinct()
+        sales.select("customer_no", "article_id", "transaction_date").distinct()
     )
     history = as_of(purchases, held_out_days)
     habits, mixture = concurrently(
-        history.sparkSession, lambda: Habits(history, history), lambda: fit_mixture(history)
+        history.sparkSession,
+        lambda: Habits(history, history, sections),
+        lambda: fit_mixture(history, sections),
     )
-    entry = ["customer_id", "article_id"]
-    bought = purchases.where(F.col("days_ago") < held_out_days).select(entry).distinct()
+    held_out = purchases.where(F.col("days_ago") < held_out_days)
+    bought = held_out.groupBy("customer_no").agg(F.collect_set("article_id").alias("bought"))
     return (
         habits.best(mixture, count)
-        .join(bought.withColumn("hit", F.lit(True)), entry, "left")
-        .select("customer_id", "rank_no", "article_id", F.col("hit").isNotNull().alias("hit"))
+        .join(bought, "customer_no", "left")
+        .join(customers, "customer_no")
+        .select("customer_id", "bought", F.posexplode("best").alias("place", "article_id"))
+        .selectExpr(
+            "customer_id",
+            "place + 1 AS rank_no",
+            "article_id",
+            "coalesce(array_contains(bought, article_id), false) AS hit",
+        )
     )
 
 
-def fit_mixture(history: DataFrame, days: int = 7) -> Mixture:
+def fit_mixture(history: DataFrame, sections: DataFrame, days: int = 7) -> Mixture:
     """The mixture under which the last ``days`` are likeliest, given the habits before them."""
     earlier, latest = as_of(history, days), history.where(F.col("days_ago") < days)
-    buyers = latest.select("customer_id").distinct()
-    of_buyers = lookup(earlier, buyers, ["customer_id"], "left_semi", spread_by=["article_id"])
-    outcomes = Habits(earlier, of_buyers).chances(latest)
-    likelihoods = outcomes.agg(*(F.sum(F.log(mixture.score())) for mixture in MIXTURES)).first()
+    buyers = latest.select("customer_no").distinct()
+    of_buyers = lookup(earlier, buyers, ["customer_no"], "left_semi", spread_by=["article_id"])
+    outcomes = Habits(earlier, of_buyers, sections).chances(latest)
+    chances = [F.col(habit) for habit in Mixture._fields]
+    likelihoods = outcomes.agg(*(F.sum(F.log(m.score(*chances))) for m in MIXTURES)).first()
     return max(zip(likelihoods, MIXTURES), key=lambda fit: fit[0] or 0.0)[1]
 
 
@@ -85,19 +97,18 @@ def _fading(half_life: int) -> Column:
 class Habits:
     """What sells now according to ``history``, and the habits of the customers in ``own``."""
 
-    def __init__(self, history: DataFrame, own: DataFrame):
-        self._owned = own.groupBy("customer_id", "article_id", "section_name").agg(
-            F.sum(_fading(TASTE_HALF_LIFE)).alias("owned")
-        )
-        self._articles, self._tastes = concurrently(
-            history.sparkSession, lambda: self._trends(history), lambda: self._sections(own)
-        )
+    def __init__(self, history: DataFrame, own: DataFrame, sections: DataFrame):
+        self._articles = self._trends(history, sections)
+        self._best_sellers = HotKeys(history, ["article_id"])
+        weight = F.sum(_fading(TASTE_HALF_LIFE)).alias("owned")
+        self._owned = self._with_trends(own.groupBy("customer_no", "article_id").agg(weight))
 
     @staticmethod
-    def _trends(history: DataFrame) -> DataFrame:
+    def _trends(history: DataFrame, catalogue: DataFrame) -> DataFrame:
         """Each article's share of recent sales, overall (``trend``) and ``in_section``."""
         heat = F.sum(_fading(TREND_HALF_LIFE)).alias("heat")
-        articles = materialize(history.groupBy("article_id", "section_name").agg(heat))
+        sold = history.groupBy("article_id").agg(heat)
+        articles = materialize(sold.join(catalogue, "article_id"))
         sections = articles.groupBy("section_name").agg(F.sum("heat").alias("section_heat"))
         return materialize(
             lookup(articles, sections, ["section_name"], spread_by=["article_id"]).select(
@@ -108,65 +119,72 @@ class Habits:
             )
         )
 
+    def _with_trends(self, rows: DataFrame) -> DataFrame:
+        hot = self._best_sellers
+        return lookup(rows, self._articles, ["article_id"], spread_by=["customer_no"], hot=hot)
+
     @staticmethod
-    def _sections(history: DataFrame) -> DataFrame:
+    def _tastes(owned: DataFrame, *aggregates: Column) -> DataFrame:
         """Each section's share of a customer's purchases (``liking``), and their ``total``."""
-        return materialize(
-            history.groupBy("customer_id", "section_name")
-            .agg(F.sum(_fading(TASTE_HALF_LIFE)).alias("weight"))
-            .withColumn("total", F.sum("weight").over(Window.partitionBy("customer_id")))
-            .selectExpr("customer_id", "section_name", "total", "weight / total AS liking")
+        return (
+            owned.groupBy("customer_no", "section_name")
+            .agg(F.sum("owned").alias("weight"), *aggregates)
+            .withColumn("total", F.sum("weight").over(Window.partitionBy("customer_no")))
+            .withColumn("liking", F.col("weight") / F.col("total"))
         )
 
     def chances(self, purchases: DataFrame) -> DataFrame:
         """The chance under each habit of those purchases whose customer and article are known."""
-        buyers = self._tastes.select("customer_id")
-        known = lookup(purchases, buyers, ["customer_id"], "left_semi", spread_by=["article_id"])
-        owned = known.join(self._owned, ["customer_id", "article_id", "section_name"], "left")
-        return self._with_chances(owned)
-
-    def _with_chances(self, owned: DataFrame) -> DataFrame:
-        trends = self._articles.drop("section_name")
-        rows = lookup(owned, trends, ["article_id"], spread_by=["customer_id"])
-        rows = lookup(
-            rows, self._tastes, ["customer_id", "section_name"], "left", spread_by=["article_id"]
-        )
-        return rows.selectExpr(
-            "customer_id",
-            "article_id",
+        owned = materialize(self._owned.drop("trend", "in_section"))
+        tastes = materialize(self._tastes(owned))
+        buyers = tastes.select("customer_no")
+        known = lookup(purchases, buyers, ["customer_no"], "left_semi", spread_by=["article_id"])
+        rows = materialize(self._with_trends(known))
+        section = ["customer_no", "section_name"]
+        rows = lookup(rows, tastes, section, "left", spread_by=["article_id"])
+        return rows.join(owned, [*section, "article_id"], "left").selectExpr(
             "coalesce(owned / total, 0) AS rebuy",
             "coalesce(liking * in_section, 0) AS taste",
             "trend",
         )
 
     def best(self, mixture: Mixture, count: int) -> DataFrame:
-        """Each customer's ``count`` likeliest articles of the whole catalogue, by ``rank_no``.
+        """Each customer's ``count`` likeliest articles of the whole catalogue, as a list ``best``.
 
         Articles new to a customer rank by their recent sales within any one section. So only the
         leaders of the customer's sections and of the whole shop can make the list, and scoring
-        just those and the customer's own articles gives the exact result.
+        just those and the customer's own articles gives the exact result. They are scored in the
+        task that holds the customer's own articles, so the offers need no shuffle.
         """
+
+        def offer(article: Column, rebuy: Column | float, taste: Column | float) -> Column:
+            score = mixture.score(rebuy, taste, article["trend"])
+            return F.struct((-score).alias("order"), article["article_id"].alias("article_id"))
+
+        def personal(article: Column) -> Column:
+            rebuy = article["owned"] / F.col("total")
+            return offer(article, rebuy, F.col("liking") * article["in_section"])
+
+        listed = F.collect_list(F.struct("article_id", "owned", "in_section", "trend"))
+        unowned = self._articles.withColumn("owned", F.lit(0).cast("long"))
         hottest = [F.desc("trend"), F.asc("article_id")]
         place = F.row_number().over(Window.partitionBy("section_name").orderBy(hottest))
-        section_leaders = self._articles.withColumn("place", place).where(F.col("place") <= count)
-        by_taste = lookup(
-            self._tastes, section_leaders, ["section_name"], spread_by=["customer_id"]
-        ).selectExpr("customer_id", "article_id", "liking * in_section AS taste", "trend")
-
-        shop_leaders = self._articles.orderBy(hottest).limit(count)
-        listed = shop_leaders.agg(F.collect_list(F.struct("article_id", "trend"))).scalar()
-        customers = self._tastes.select("customer_id").distinct()
-        by_trend = customers.withColumn("listed", listed).select("customer_id", F.inline("listed"))
-
-        # An article may be offered several ways. The offer that knows most scores highest.
-        best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "article_id")
+        leading = unowned.withColumn("place", place).where(F.col("place") <= count)
+        section_leaders = materialize(leading.groupBy("section_name").agg(listed.alias("leaders")))
+        shop_leaders = unowned.orderBy(hottest).limit(count).agg(listed).scalar()
+
+        # Offers far outnumber these rows, so their partitions are not left to be coalesced.
+        owned = self._owned.repartition(shuffle_partitions(self._owned), "customer_no")
+        tastes = self._tastes(owned, listed.alias("own"))
+        sections = lookup(tastes, section_leaders, ["section_name"], spread_by=["customer_no"])
+        by_trend = F.transform("shop_leaders", lambda article: offer(article, 0.0, 0.0))
+        # An article may be offered several ways. The offer that knows most comes first.
+        ranked = F.array_distinct(F.sort_array(F.concat("offers", by_trend))["article_id"])
         return (
-            self._with_chances(self._owned)
-            .unionByName(by_taste, allowMissingColumns=True)
-            .unionByName(by_trend, allowMissingColumns=True)
-            .fillna(0.0)
-            .groupBy("customer_id", "article_id")
-            .agg(F.max(mixture.score()).alias("score"))
-            .withColumn("rank_no", F.row_number().over(best_first))
-            .where(F.col("rank_no") <= count)
+            sections.withColumn("offers", F.transform(F.concat("own", "leaders"), personal))
+            .groupBy("customer_no")
+            .agg(F.flatten(F.collect_list("offers")).alias("offers"))
+            .withColumn("shop_leaders", shop_leaders)
+            # A one-row generator, or Spark would rank the offers again for each later filter.
+            .select("customer_no", F.stack(F.lit(1), F.slice(ranked, 1, count)).alias("best"))
         )

@@ -119,6 +119,17 @@ class Star:
         with_articles = self._join(self.purchases, ARTICLES, attributes)
         return self._join(with_articles, CUSTOMERS, attributes)
 
+    def numbered_buyers(self) -> tuple[DataFrame, DataFrame]:
+        """The sales with a ``customer_no``, and the ``customer_id`` behind each such number.
+
+        Jobs that shuffle the sales several times carry the number in place of the long id. The
+        numbers are arbitrary, and differ from call to call.
+        """
+        number = F.monotonically_increasing_id().alias("customer_no")
+        numbers = materialize(self.customers.select(CUSTOMERS.key, number))
+        of_known_articles = self._join(self.purchases, ARTICLES, ())
+        return self._look_up(of_known_articles, numbers, CUSTOMERS.key, "inner"), numbers
+
     def article_totals(self, *attributes: str, by: Sequence[Column | str] = ()) -> DataFrame:
         """``units`` and exact ``revenue`` per article and ``by``, with article ``attributes``."""
         return self._totals(ARTICLES, CUSTOMERS, attributes, by)
