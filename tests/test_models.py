@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import ask, plan_of, small_star, text_rows, tuples
+from tillhouse.models import embeddings
 from tillhouse.models.clustering import cluster_customers
 from tillhouse.models.demand import forecast_department_demand
 from tillhouse.models.embeddings import article_embeddings
@@ -224,3 +225,16 @@ def test_demand_is_learned_from_a_single_department_and_its_oldest_weeks(spark):
         return sorted(tuples(forecast_department_demand(star), "forecast_units"))
 
     assert forecast([1, 1, 1, 1, 1, 1]) != forecast([1, 9, 9, 1, 1, 9])
+
+
+@pytest.mark.parametrize("block_steps", [2, 4096])
+def test_neighbours_are_counted_across_blocks_without_a_self_join(spark, monkeypatch, block_steps):
+    monkeypatch.setattr(embeddings, "BLOCK_STEPS", block_steps)
+    days = range(1, 8)
+    sales = [(f"2024-01-0{day}", buyer, str(day), "1") for buyer in "ab" for day in days]
+    counts = embeddings.neighbour_counts(small_star(spark, sales), 3)
+    assert "SortMergeJoin [step" not in plan_of(counts)
+    closeness = {0: 1, 1: 3, 2: 2, 3: 1}
+    assert sorted((int(a), int(b), together) for a, b, together in tuples(counts)) == [
+        (a, b, 2 * closeness[abs(a - b)] / 3) for a, b in product(days, days) if abs(a - b) <= 3
+    ]
