@@ -1,9 +1,13 @@
 """With dimensions too large to broadcast, the purchases are shuffled as seldom as possible."""
 
+import re
+
 import pytest
 
 from tests.helpers import plan_of, text_rows, tuples
 from tillhouse.operators.triage import triage_sources
+from tillhouse.plans.database import register_database
+from tillhouse.plans.load import FullLoad
 from tillhouse.schemas import TRANSACTIONS, SourceRows
 
 BOUGHT = [("a", "1"), ("a", "9"), ("z", "1"), (None, "1"), ("a", None), ("b", "2"), ("b", "2")]
@@ -37,3 +41,16 @@ def test_transactions_are_triaged_where_they_lie(sources):
         (6, True, True, None),
         (7, True, True, None),
     ]
+
+
+def last_join_key(rows):
+    return re.search(r"Join \[(\w+)", plan_of(rows))[1]
+
+
+def test_the_registered_view_joins_the_article_labels_last(spark, sources, warehouse, tmp_path):
+    FullLoad(warehouse, sources).run()
+    spark.sql(f"CREATE DATABASE large_shop LOCATION '{tmp_path / 'catalog'}'")
+    register_database(warehouse.snapshot(), "large_shop")
+    view = spark.table("large_shop.v_sales_enriched")
+    assert last_join_key(view) == "article_id"
+    assert sorted(tuples(view, "sale_id", "customer_id")) == SALES
