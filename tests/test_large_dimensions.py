@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.helpers import plan_of, text_rows, tuples
+from tillhouse.operators.star import Star
 from tillhouse.operators.triage import triage_sources
 from tillhouse.plans.database import register_database
 from tillhouse.plans.load import FullLoad
@@ -54,3 +55,9 @@ def test_the_registered_view_joins_the_article_labels_last(spark, sources, wareh
     view = spark.table("large_shop.v_sales_enriched")
     assert last_join_key(view) == "article_id"
     assert sorted(tuples(view, "sale_id", "customer_id")) == SALES
+
+
+def test_enriched_sales_are_shuffled_only_for_their_attributes(sources):
+    view = Star.from_sources(sources).enriched()
+    assert last_join_key(view) == "article_id" and "row_number" not in plan_of(view)
+    assert sorted(tuples(view, "sale_id", "customer_id")) == SALES

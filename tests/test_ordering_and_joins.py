@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import frame, plan_of, tuples
 from tillhouse.operators.lookup import fits_broadcast, lookup, narrowed
-from tillhouse.operators.ordering import first_rows, number_rows, running_totals
+from tillhouse.operators.ordering import first_rows, number_rows, number_stored_rows, running_totals
 
 LINES = sorted({-(2**63), 2**63 - 1, *range(65_530, 65_540), *(n**9 for n in range(-120, 120))})
 
@@ -83,3 +83,18 @@ def test_a_table_is_not_broadcast_for_its_compressed_size(spark, tmp_path, setti
     ids.write.parquet(str(tmp_path / "ids"))
     settings("spark.sql.autoBroadcastJoinThreshold", 20_000 * 48 // 2)
     assert not fits_broadcast(spark.read.parquet(str(tmp_path / "ids")))
+
+
+def test_stored_rows_are_numbered_where_they_lie(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", 1)
+    rows = shuffled_lines(spark).withColumn("task", F.spark_partition_id())
+    numbered = number_stored_rows(rows, "n", start=2**40)
+    found = tuples(numbered.selectExpr("n", "line_no", "task = spark_partition_id()"))
+    assert sorted(found) == [(n, line, True) for n, line in enumerate(LINES, start=2**40)]
+
+
+@pytest.mark.parametrize("lines", [[3, 3, 70], [None, 3, 70]])
+def test_stored_rows_with_repeated_or_missing_lines_are_numbered_as_others(spark, settings, lines):
+    settings("spark.sql.autoBroadcastJoinThreshold", 1)
+    rows = frame(spark, "line_no", zip(lines))
+    assert set(tuples(number_stored_rows(rows, "n"))) == set(tuples(number_rows(rows, "n")))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import quoted
-from tillhouse.operators.lookup import fits_broadcast
+from tillhouse.operators.lookup import MAX_COUNTED_BYTES, broadcast_limit, fits_broadcast
 from tillhouse.sources.scratch import materialize
 
 # Line numbers are unique, so a block of 2^13 of them holds at most that many rows. Blocks are
@@ -21,6 +21,10 @@ from tillhouse.sources.scratch import materialize
 _BLOCK_BITS = 13
 _LEVEL_BITS = 17
 
+# A block's bitmap has a word for every 64 lines, and beside it the number of rows before that word.
+_BLOCK_WORDS = 1 << _BLOCK_BITS - 6
+_BITMAP_BYTES = 13 * _BLOCK_WORDS
+
 
 def _sum_before(amount: str, window: WindowSpec) -> Column:
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
@@ -42,6 +46,49 @@ def number_rows(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
     )
 
 
+def number_stored_rows(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """``number_rows`` for rows whose line numbers are the same in every action.
+
+    A broadcast bitmap of the lines in use tells each row its number, so the rows are not shuffled.
+    They still are if they are few, if lines repeat, or if the bitmap would be too large.
+    """
+    if fits_broadcast(rows) or broadcast_limit(rows) < 0:
+        return number_rows(rows, name, start)
+    bitmaps = materialize(_line_bitmaps(rows))
+    blocks, are_unique = bitmaps.agg(F.count("*"), F.expr("bool_and(_rows <=> _lines)")).first()
+    if not are_unique or blocks * _BITMAP_BYTES > MAX_COUNTED_BYTES:
+        return number_rows(rows, name, start)
+    placed = bitmaps.join(_block_offsets(bitmaps.select("_block", "_rows")).drop("_rows"), "_block")
+    word = f"int(shiftright(line_no, 6) & {_BLOCK_WORDS - 1})"
+    in_word = f"bit_count(_bits[{word}] & ~shiftleft(-1L, int(line_no & 63)))"
+    number = f"_offset + _before[{word}] + {in_word} + {start} AS {name}"
+    return (
+        rows.withColumn("_block", F.shiftright("line_no", _BLOCK_BITS))
+        .join(F.broadcast(placed), "_block", "left")
+        .selectExpr(number, *map(quoted, rows.columns))
+    )
+
+
+def _line_bitmaps(rows: DataFrame) -> DataFrame:
+    """Each ``_block`` with its ``_rows`` and ``_lines``, and per word ``_bits`` and ``_before``."""
+    words = rows.groupBy(
+        F.shiftright("line_no", _BLOCK_BITS).alias("_block"),
+        F.expr(f"nvl(shiftright(line_no, 6) & {_BLOCK_WORDS - 1}, 0)").alias("word"),
+    ).agg(F.expr("bit_or(shiftleft(1L, int(line_no & 63))) AS bits"), F.count("*").alias("size"))
+    before = _sum_before("size", Window.partitionBy("_block").orderBy("word")).cast("int")
+    blocks = words.withColumn("before", before).groupBy("_block")
+    listed = blocks.agg(
+        F.sum("size").alias("_rows"),
+        F.sum(F.bit_count("bits")).alias("_lines"),
+        F.expr("map_from_entries(collect_list(struct(word, struct(bits, before)))) AS words"),
+    )
+    arrays = (
+        f"transform(sequence(0L, {_BLOCK_WORDS - 1}L), n -> nvl(words[n].{field}, 0)) AS _{field}"
+        for field in ("bits", "before")
+    )
+    return listed.selectExpr("_block", "_rows", "_lines", *arrays)
+
+
 def _block_offsets(blocks: DataFrame, bits: int = 64 - _BLOCK_BITS) -> DataFrame:
     """For each ``_block``, a number of ``bits``, the ``_rows`` of earlier ones as ``_offset``."""
     if bits <= _LEVEL_BITS or fits_broadcast(blocks):

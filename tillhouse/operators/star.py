@@ -20,7 +20,7 @@ from tillhouse.operators.cleaning import (
 )
 from tillhouse.operators.keys import first_per_key
 from tillhouse.operators.lookup import HotKeys, UnknownKeys, fits_broadcast, lookup
-from tillhouse.operators.ordering import number_rows
+from tillhouse.operators.ordering import number_rows, number_stored_rows
 from tillhouse.schemas import ARTICLES, CUSTOMERS, DIMENSIONS, FACT_SALES, Source, SourceRows
 from tillhouse.sources.scratch import materialize
 
@@ -57,9 +57,10 @@ def build_dim_date(purchases: DataFrame) -> DataFrame:
     return distinct_days(purchases).withColumns(calendar_columns("date_id"))
 
 
-def build_facts(sales: DataFrame, first_id: int = 1) -> DataFrame:
+def build_facts(sales: DataFrame, first_id: int = 1, are_stored: bool = False) -> DataFrame:
     """Give sales consecutive ids in file order, in the layout of the fact table."""
-    return number_rows(sales, "sale_id", first_id).select(FACT_SALES.names)
+    number = number_stored_rows if are_stored else number_rows
+    return number(sales, "sale_id", first_id).select(FACT_SALES.names)
 
 
 def hot_ids(rows: DataFrame) -> HotKeys:
@@ -150,8 +151,9 @@ class Star:
         if "sale_id" in self.purchases.columns:
             return self
         # Numbering reads the sales twice. That is cheaper than storing them, unless they shuffle.
-        sales = (self.settled() if self.has_large_dimension() else self).sales()
-        return replace(self, purchases=build_facts(sales), verified=True)
+        is_large = self.has_large_dimension()
+        sales = (self.settled() if is_large else self).sales()
+        return replace(self, purchases=build_facts(sales, are_stored=is_large), verified=True)
 
     def enriched(self) -> DataFrame:
         """Every sale with its calendar, article and customer attributes.
@@ -161,8 +163,10 @@ class Star:
         """
         calendar = calendar_columns("transaction_date")
         calendar |= {name: F.col(name) for name in calendar if name in self.purchases.columns}
-        sales = self.with_sale_ids().sales(*VIEW_ARTICLE_COLUMNS, *VIEW_CUSTOMER_COLUMNS)
-        return sales.select(
+        star = self.with_sale_ids()
+        # The articles' many labels are joined last, so that no shuffle of the sales carries them.
+        with_customers = star._join(star.purchases, CUSTOMERS, VIEW_CUSTOMER_COLUMNS)
+        return star._join(with_customers, ARTICLES, VIEW_ARTICLE_COLUMNS).select(
             "sale_id",
             "transaction_date",
             *(calendar[name].alias(name) for name in VIEW_CALENDAR_COLUMNS),
