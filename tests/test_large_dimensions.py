@@ -1,10 +1,12 @@
 """With dimensions too large to broadcast, the purchases are shuffled as seldom as possible."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
 from tests.helpers import plan_of, text_rows, tuples
+from tillhouse.operators import lookup
 from tillhouse.operators.star import Star
 from tillhouse.operators.triage import triage_sources
 from tillhouse.plans.database import register_database
@@ -61,3 +63,18 @@ def test_enriched_sales_are_shuffled_only_for_their_attributes(sources):
     view = Star.from_sources(sources).enriched()
     assert last_join_key(view) == "article_id" and "row_number" not in plan_of(view)
     assert sorted(tuples(view, "sale_id", "customer_id")) == SALES
+
+
+def test_sales_are_told_from_orphans_where_they_lie(sources):
+    star = Star.from_sources(sources)
+    assert not is_shuffled(star.sales())
+    assert sorted(tuples(star.sales(), "line_no")) == [(1,), (6,), (7,)]
+    fewer = replace(star, customers=star.customers.where("customer_id = 'a'"))
+    assert tuples(fewer.sales(), "line_no") == [(1,)]
+
+
+def test_very_many_unknown_ids_are_not_broadcast(sources, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_COUNTED_BYTES", 10)
+    sales = Star.from_sources(sources).sales()
+    assert "Broadcast" not in plan_of(sales)
+    assert sorted(tuples(sales, "line_no")) == [(1,), (6,), (7,)]
