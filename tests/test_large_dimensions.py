@@ -12,6 +12,7 @@ from tillhouse.operators.triage import triage_sources
 from tillhouse.plans.database import register_database
 from tillhouse.plans.load import FullLoad
 from tillhouse.schemas import TRANSACTIONS, SourceRows
+from tillhouse.sources.warehouse import Change
 
 BOUGHT = [("a", "1"), ("a", "9"), ("z", "1"), (None, "1"), ("a", None), ("b", "2"), ("b", "2")]
 SALES = [(1, "a"), (2, "b"), (3, "b")]
@@ -78,3 +79,16 @@ def test_very_many_unknown_ids_are_not_broadcast(sources, monkeypatch):
     sales = Star.from_sources(sources).sales()
     assert "Broadcast" not in plan_of(sales)
     assert sorted(tuples(sales, "line_no")) == [(1,), (6,), (7,)]
+
+
+def test_a_load_numbers_its_facts_where_they_lie(sources, warehouse, monkeypatch):
+    plans, append = [], Change.append
+
+    def recording(change, table, rows, **options):
+        plans.append(plan_of(rows))
+        return append(change, table, rows, **options)
+
+    monkeypatch.setattr(Change, "append", recording)
+    FullLoad(warehouse, sources).run()
+    assert len(plans) == 1 and "row_number" not in plans[0]
+    assert sorted(tuples(warehouse.read("fact_sales"), "sale_id", "customer_id")) == SALES

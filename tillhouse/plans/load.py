@@ -161,7 +161,7 @@ class FullLoad:
         """Number and write the next range of lines, and save that it is done."""
         slices, counts = self._draft.notes["slices"], self._draft.notes["counts"]["fact_sales"]
         sales = accepted(self._staged()).where(F.col("line_no").between(*slices[0]))
-        facts = conform(build_facts(sales, first_id=counts["loaded"] + 1), FACT_SALES)
+        facts = conform(build_facts(sales, counts["loaded"] + 1, are_stored=True), FACT_SALES)
         counts["loaded"] += self._draft.append("fact_sales", facts, tidy=False).count()
         slices.pop(0)
         self._draft.commit()
@@ -255,7 +255,7 @@ class FullLoad:
         tally, folder = Observation(), scratch_folder(self._warehouse.spark, "staged")
         observed = triaged.withColumns(unread).observe(tally, *transaction_counts(), *out_of_range)
         clean = observed.where(is_complete()).select("line_no", *PURCHASE_COLUMNS, "reason")
-        clean.write.parquet(folder)
+        clean.write.parquet(folder, compression="zstd")
         self._draft.notes.update(staged=folder, staged_schema=clean.schema.toNullable().toDDL())
         return Row(**tally.get)
 
