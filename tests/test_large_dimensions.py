@@ -12,6 +12,7 @@ from tillhouse.operators.triage import triage_sources
 from tillhouse.plans.database import register_database
 from tillhouse.plans.load import FullLoad
 from tillhouse.schemas import TRANSACTIONS, SourceRows
+from tillhouse.sources.csv_source import SourceRoots, read_source, write_sources
 from tillhouse.sources.warehouse import Change
 
 BOUGHT = [("a", "1"), ("a", "9"), ("z", "1"), (None, "1"), ("a", None), ("b", "2"), ("b", "2")]
@@ -92,3 +93,12 @@ def test_a_load_numbers_its_facts_where_they_lie(sources, warehouse, monkeypatch
     FullLoad(warehouse, sources).run()
     assert len(plans) == 1 and "row_number" not in plans[0]
     assert sorted(tuples(warehouse.read("fact_sales"), "sale_id", "customer_id")) == SALES
+
+
+@pytest.mark.parametrize("limit", [None, 3])
+def test_a_compressed_source_reads_back_in_order(spark, sources, tmp_path, limit):
+    roots = SourceRoots(str(tmp_path), str(tmp_path))
+    write_sources(roots, [(TRANSACTIONS, sources.transactions)], compression="gzip")
+    assert list(tmp_path.glob("*/*.csv.gz"))
+    rows = read_source(spark, str(tmp_path), TRANSACTIONS, limit=limit)
+    assert tuples(rows.orderBy("line_no"), "customer_id", "article_id") == BOUGHT[:limit]

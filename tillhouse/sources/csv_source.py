@@ -210,14 +210,20 @@ def _with_line_numbers(rows: DataFrame, files: Sequence[Entry]) -> DataFrame:
     )
 
 
-def write_csv(rows: DataFrame, folder: str, order: Sequence[str] = ("line_no",)) -> None:
+def write_csv(
+    rows: DataFrame,
+    folder: str,
+    order: Sequence[str] = ("line_no",),
+    compression: str | None = None,
+) -> None:
     """Write ``rows`` to a new folder of CSV files sorted by ``order``, without those columns."""
     fields = [
         F.col(quoted(name)).alias(HEADER_SPELLINGS.get(name, name))
         for name in rows.columns
         if name not in order
     ]
-    rows.orderBy(*order).select(fields).write.options(**DIALECT).csv(folder, lineSep="\n")
+    writer = rows.orderBy(*order).select(fields).write.options(**DIALECT)
+    writer.csv(folder, lineSep="\n", compression=compression)
 
 
 def _editions(files: Files, root: str, source: Source) -> dict[int, str]:
@@ -283,18 +289,19 @@ def write_sources(
     contents: Sequence[tuple[Source, DataFrame]],
     order: Sequence[str] = ("line_no",),
     tag: str | None = None,
+    compression: str | None = None,
 ) -> None:
     """Write a new edition of each given source, marked with ``tag`` if there is one.
 
     All are written to hidden folders first and only then renamed, in the order given, so a
-    failed write leaves every source as it was.
+    failed write leaves every source as it was. ``compression`` names a codec, such as gzip.
     """
     spark = contents[0][1].sparkSession
     files = Files(spark)
 
     def write(source: Source, rows: DataFrame) -> str:
         pending = join(roots.of(source), unique_name("_pending"))
-        write_csv(rows, pending, order)
+        write_csv(rows, pending, order, compression)
         if tag:
             files.write_text(join(pending, _TAG_FILE), tag)
         return pending
