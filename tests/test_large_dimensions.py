@@ -5,7 +5,7 @@ from dataclasses import replace
 
 import pytest
 
-from tests.helpers import plan_of, text_rows, tuples
+from tests.helpers import frame, plan_of, text_rows, tuples
 from tillhouse.operators import lookup
 from tillhouse.operators.star import Star
 from tillhouse.operators.triage import triage_sources
@@ -14,6 +14,7 @@ from tillhouse.plans.load import FullLoad
 from tillhouse.schemas import TRANSACTIONS, SourceRows
 from tillhouse.sources.csv_source import SourceRoots, read_source, write_sources
 from tillhouse.sources.warehouse import Change
+from tillhouse.streaming.sales import STREAMED_SALES, streamed_facts
 
 BOUGHT = [("a", "1"), ("a", "9"), ("z", "1"), (None, "1"), ("a", None), ("b", "2"), ("b", "2")]
 SALES = [(1, "a"), (2, "b"), (3, "b")]
@@ -102,3 +103,12 @@ def test_a_compressed_source_reads_back_in_order(spark, sources, tmp_path, limit
     assert list(tmp_path.glob("*/*.csv.gz"))
     rows = read_source(spark, str(tmp_path), TRANSACTIONS, limit=limit)
     assert tuples(rows.orderBy("line_no"), "customer_id", "article_id") == BOUGHT[:limit]
+
+
+def test_streamed_facts_are_joined_in_runs_and_leave_out_other_loads(spark, sources, warehouse):
+    FullLoad(warehouse, sources).run()
+    change = warehouse.begin()
+    change.append(STREAMED_SALES, frame(spark, "sale_id line_no", [(1, 10), (3, 30)]))
+    facts = streamed_facts(change)
+    assert "hashpartitioning(sale_id" not in plan_of(facts)
+    assert sorted(tuples(facts, "line_no", "customer_id")) == [(10, "a"), (30, "b")]

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.cleaning import DEFAULT_RULES, CleaningRules, conform, is_complete
-from tillhouse.operators.ordering import number_rows
+from tillhouse.operators.ordering import number_stored_rows
 from tillhouse.operators.star import Star, hot_ids
 from tillhouse.operators.triage import accepted, triage
 from tillhouse.plans.dimensions import insert_unknown_ids, insert_unseen_days
@@ -21,8 +21,8 @@ log = logging.getLogger(__name__)
 
 
 def with_next_sale_ids(change: Change, sales: DataFrame) -> DataFrame:
-    """Number sales in line order, going on from the highest ``sale_id`` in the warehouse."""
-    return number_rows(sales, "sale_id", change.notes.get("last_sale_id", 0) + 1)
+    """Number stored sales in line order, going on from the warehouse's highest ``sale_id``."""
+    return number_stored_rows(sales, "sale_id", change.notes.get("last_sale_id", 0) + 1)
 
 
 def append_facts(change: Change, numbered: DataFrame) -> range:

@@ -24,6 +24,7 @@ from tillhouse.plans.dimensions import insert_unseen_days
 from tillhouse.plans.incremental import append_facts, with_next_sale_ids
 from tillhouse.plans.monthly_report import revise_months
 from tillhouse.plans.quarantine import QUARANTINE
+from tillhouse.schemas import PURCHASE_COLUMNS
 from tillhouse.session import concurrently
 from tillhouse.sources.scratch import cached
 from tillhouse.sources.warehouse import Change, Snapshot, Warehouse
@@ -66,6 +67,22 @@ def start_fact_load(
     return start_stream(rows, warehouse, "fact_load", load)
 
 
+def streamed_facts(snapshot: Snapshot) -> DataFrame:
+    """The facts that a stream has loaded, each under its source ``line_no``.
+
+    Runs of 64 sale ids are joined as one. That keeps a basket's rows together, where they compress.
+    """
+    run = F.shiftright("sale_id", 6).alias("run")
+    listed = F.map_from_entries(F.collect_list(F.struct("sale_id", "line_no"))).alias("lines")
+    return (
+        snapshot.read("fact_sales")
+        .select("*", run)
+        .join(snapshot.read(STREAMED_SALES).groupBy(run).agg(listed), "run")
+        .where("map_contains_key(lines, sale_id)")
+        .selectExpr("lines[sale_id] AS line_no", *PURCHASE_COLUMNS)
+    )
+
+
 def start_monthly_trend(
     warehouse: Warehouse, inbox: str, rules: CleaningRules = DEFAULT_RULES
 ) -> StreamingQuery:
