@@ -11,6 +11,7 @@ from tillhouse.operators.star import Star
 from tillhouse.operators.triage import triage_sources
 from tillhouse.plans.database import register_database
 from tillhouse.plans.load import FullLoad
+from tillhouse.queries.workspace import through_csv
 from tillhouse.schemas import TRANSACTIONS, SourceRows
 from tillhouse.sources.csv_source import SourceRoots, read_source, write_sources
 from tillhouse.sources.warehouse import Change
@@ -112,3 +113,10 @@ def test_streamed_facts_are_joined_in_runs_and_leave_out_other_loads(spark, sour
     facts = streamed_facts(change)
     assert "hashpartitioning(sale_id" not in plan_of(facts)
     assert sorted(tuples(facts, "line_no", "customer_id")) == [(10, "a"), (30, "b")]
+
+
+def test_a_written_source_is_numbered_where_it_lies(sources):
+    rows = through_csv(sources.transactions, TRANSACTIONS)
+    assert "row_number" not in plan_of(rows)
+    expected = [(place, *ids) for place, ids in enumerate(BOUGHT, 1)]
+    assert sorted(tuples(rows, "row_no", "customer_id", "article_id")) == expected
