@@ -19,13 +19,16 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import HotKeys, lookup, shuffle_partitions
+from tillhouse.operators.lookup import HotKeys, are_few, lookup, shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
 # The length up to which a group is one array, and the number of chunks above which it is huge.
 CHUNK_ITEMS = 128
 HUGE_CHUNKS = 8
 
+# A task counts about this many meetings of two items, so that its counts stay in memory.
+MEETINGS_PER_TASK = 500_000
+
 PAIR = ["item_a", "item_b"]
 
 
@@ -33,32 +36,33 @@ PAIR = ["item_a", "item_b"]
 class Groups:
     """Groups of distinct items.
 
-    ``small`` has one array of ``members`` per group of up to ``chunk_items`` rows. ``large`` has
-    the other groups, if there are any, as one row per ``key`` and ``item`` with the group's size.
+    ``small`` has one sorted array of ``members`` per group of up to ``chunk_items`` rows. ``large``
+    has the other groups, if there are any, as one row per ``key`` and ``item`` with their ``size``.
     """
 
     small: DataFrame
     large: DataFrame | None
     key: list[str]
     chunk_items: int
+    is_stored: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], chunk_items: int = CHUNK_ITEMS) -> Groups:
         """Group the ``item`` of each row by ``key``. Rows may repeat."""
         key = list(key)
         rows = materialize(rows.select(*key, "item"))
-        sizes = rows.groupBy(key).agg(F.count("*").alias("size"))
-        oversized = sizes.where(F.col("size") > chunk_items)
-        if oversized.isEmpty():
+        oversized = _oversized(rows, key, chunk_items)
+        if oversized is None:
             return cls(_as_arrays(rows, key), None, key, chunk_items)
-        sized = lookup(rows.distinct(), materialize(oversized), key, "left", spread_by=["item"])
-        sized = materialize(sized)
-        small = materialize(_as_arrays(sized.where("size IS NULL"), key))
-        return cls(small, sized.where("size IS NOT NULL"), key, chunk_items)
+        small = _as_arrays(_join_listed(rows, oversized, key, "left_anti"), key)
+        large = materialize(_join_listed(rows, oversized, key, "inner").distinct())
+        return cls(small, large, key, chunk_items)
 
     def stored(self) -> Groups:
         """The same groups, worked out once for being read several times."""
-        return replace(self, small=materialize(self.small))
+        if self.is_stored:
+            return self
+        return replace(self, small=materialize(self.small), is_stored=True)
 
     def count(self) -> int:
         large = self.large.select(self.key).distinct().count() if self.large is not None else 0
@@ -73,9 +77,10 @@ class Groups:
 
     def pairs(self, min_shared: int) -> DataFrame:
         """Items ``item_a < item_b`` that have ``shared`` at least ``min_shared`` groups."""
-        meetings = _pairs_inside(self.small)
+        if not self.is_stored:
+            return self.stored().pairs(min_shared)
         if self.large is None:
-            return _count(meetings).where(F.col("shared") >= min_shared)
+            return _count_by_item(self.small).where(F.col("shared") >= min_shared)
 
         frequent = self.support().where(F.col("support") >= min_shared)
         rows = materialize(lookup(self.large, frequent, ["item"], "left_semi", spread_by=self.key))
@@ -89,7 +94,7 @@ class Groups:
         most_probed = min(set_aside.select(self.key).distinct().count(), min_shared - 1)
         if most_probed:
             rows = materialize(rows.join(set_aside, ["item", *self.key], "left_anti"))
-        found = _count(meetings.unionByName(self._pairs_by_chunks(rows)))
+        found = _count_by_item(self.small, _count(self._pairs_by_chunks(rows)))
         if most_probed:
             within_reach = materialize(found.where(F.col("shared") + most_probed >= min_shared))
             found = within_reach.unionByName(_count(self._probe(within_reach, set_aside)))
@@ -139,8 +144,60 @@ def with_both_items(pairs: DataFrame, items: DataFrame) -> DataFrame:
     return pairs
 
 
+def _oversized(rows: DataFrame, key: list[str], most: int) -> DataFrame | None:
+    """The ``key`` and ``size`` of the groups of more than ``most`` rows, if there are any.
+
+    Rows are first counted by a hash, which is much shorter than the key. A collision only adds a
+    suspect, and the suspects are then counted by their keys.
+    """
+
+    def beyond(counted: DataFrame, by: list[str]) -> DataFrame:
+        sizes = counted.groupBy(by).agg(F.count("*").alias("size"))
+        return materialize(sizes.where(F.col("size") > most))
+
+    hashed = rows.withColumn("_hash", F.hash(*key))
+    suspects = beyond(hashed, ["_hash"])
+    if suspects.isEmpty():
+        return None
+    oversized = beyond(_join_listed(hashed, suspects, ["_hash"], "left_semi"), key)
+    return None if oversized.isEmpty() else oversized
+
+
+def _join_listed(rows: DataFrame, listed: DataFrame, key: list[str], how: str) -> DataFrame:
+    """Join rows to a stored list of groups; where they lie, unless the list is very long."""
+    if are_few(listed.select(F.struct(*listed.columns))):
+        return rows.join(F.broadcast(listed), key, how)
+    return lookup(rows, listed, key, how, spread_by=["item"])
+
+
 def _as_arrays(rows: DataFrame, key: list[str]) -> DataFrame:
-    return rows.groupBy(key).agg(F.collect_set("item").alias("members")).select("members")
+    members = F.sort_array(F.collect_set("item")).alias("members")
+    return rows.groupBy(key).agg(members).select("members")
+
+
+def _count_by_item(arrays: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    """How many sorted ``arrays`` each pair has ``shared``, added to what is already ``counted``.
+
+    Most pairs meet only once, so counting them before a shuffle fills memory and saves little. Each
+    item is sent its lists of later members instead, and is paired up where they arrive. Only the
+    most frequent items, whose lists would crowd one task, are counted before the shuffle.
+    """
+
+    def totals(some: DataFrame) -> DataFrame:
+        met = some.selectExpr("item AS item_a", "explode(others) AS item_b", "shared")
+        return met.groupBy(PAIR).agg(F.sum("shared").alias("shared"))
+
+    lists = _later_members(arrays).withColumn("shared", F.lit(1).cast("long"))
+    is_hot = HotKeys(lists, ["item"]).holds(["item"])
+    size = F.size("members").cast("long")
+    meetings = (arrays.agg(F.sum(size * (size - 1))).first()[0] or 0) // 2
+    if counted is not None:
+        counted = materialize(counted)
+        meetings += counted.count()
+        lists = lists.union(counted.selectExpr("item_a", "array(item_b)", "shared"))
+    cores = arrays.sparkSession.sparkContext.defaultParallelism
+    by_item = lists.where(~is_hot).repartition(max(cores, meetings // MEETINGS_PER_TASK), "item")
+    return totals(by_item).union(totals(lists.where(is_hot)))
 
 
 def _count(meetings: DataFrame) -> DataFrame:
@@ -149,10 +206,14 @@ def _count(meetings: DataFrame) -> DataFrame:
     ).agg(F.count("*").alias("shared"))
 
 
-def _pairs_inside(chunks: DataFrame) -> DataFrame:
+def _later_members(chunks: DataFrame) -> DataFrame:
     later = F.slice("members", F.col("place") + 2, F.size("members"))
     return (
-        chunks.where(F.size("members") > 1)
-        .select("members", F.posexplode("members").alias("place", "item"))
-        .select("item", F.explode(later).alias("other"))
+        chunks.select("members", F.posexplode("members").alias("place", "item"))
+        .where(F.col("place") + 1 < F.size("members"))
+        .select("item", later.alias("others"))
     )
+
+
+def _pairs_inside(chunks: DataFrame) -> DataFrame:
+    return _later_members(chunks).select("item", F.explode("others").alias("other"))
