@@ -68,6 +68,7 @@ def test_pairs_are_counted_where_their_first_item_is_unless_it_is_hot(rows, monk
     [
         (baskets.article_centrality, 2),
         (baskets.article_families, 130),
+        (baskets.article_communities, 2),
     ],
 )
 def test_a_bulk_order_does_not_have_all_sales_stored_again(spark, stored, analysis, found):
