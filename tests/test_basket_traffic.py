@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.helpers import frame, plan_of, small_star, tuples
 from tillhouse.analytics import baskets
-from tillhouse.operators import cooccurrence, lookup
-from tillhouse.operators.cooccurrence import Groups
+from tillhouse.operators import cooccurrence, itemsets, lookup
+from tillhouse.operators.cooccurrence import Groups, with_both_items
 
 BASKETS = ["abc", "abc", "ab", "bc", "cd", "d", "abcdefg"]
 
@@ -69,6 +69,7 @@ def test_pairs_are_counted_where_their_first_item_is_unless_it_is_hot(rows, monk
         (baskets.article_centrality, 2),
         (baskets.article_families, 130),
         (baskets.article_communities, 2),
+        (baskets.frequent_article_sets, 1),
     ],
 )
 def test_a_bulk_order_does_not_have_all_sales_stored_again(spark, stored, analysis, found):
@@ -78,3 +79,20 @@ def test_a_bulk_order_does_not_have_all_sales_stored_again(spark, stored, analys
     assert analysis(small_star(spark, bought)).count() == found
     sizes = [table.count() for table in stored if "customer_id" in table.columns]
     assert sizes[0] == 170 and max(sizes[1:]) == 130
+
+
+@pytest.mark.parametrize("counted_bytes, most_sent", [(lookup.MAX_COUNTED_BYTES, 3), (0, 13)])
+def test_only_baskets_that_could_hold_a_set_travel(rows, monkeypatch, counted_bytes, most_sent):
+    sent = []
+
+    def counting(some, *others, **options):
+        if "members" in some.columns:
+            sent.append(some.count())
+        return lookup.lookup(some, *others, **options)
+
+    monkeypatch.setattr(itemsets, "lookup", counting)
+    monkeypatch.setattr(lookup, "MAX_COUNTED_BYTES", counted_bytes)
+    groups = Groups.of(rows, ["number"]).stored()
+    found = itemsets.frequent_sets(groups, with_both_items(groups.pairs(3), groups.support()), 3, 3)
+    assert tuples(found.where("size(items) = 3")) == [(["a", "b", "c"], 3)]
+    assert max(sent) == most_sent

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.cooccurrence import Groups
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import are_few, lookup
 from tillhouse.sources.scratch import materialize
 
 
@@ -57,9 +57,16 @@ def _occurrences(groups: Groups, candidates: DataFrame, size: int) -> DataFrame:
     def grow(held: DataFrame) -> DataFrame:
         return held.withColumn("items", F.array_append("items", F.col("item"))).drop("item")
 
-    small = groups.small.withColumn("item", F.explode("members"))
-    small = small.select("members", F.array("item").alias("items"))
-    for step in steps:
+    small = groups.small.where(F.size("members") >= size).withColumn("item", F.explode("members"))
+    small, left = small.select("members", F.array("item").alias("items")), steps
+    # Few groups hold a candidate's first two items, and only those need to travel. Pairs that get
+    # through by a collision of hashes are dropped by the next step.
+    openings = materialize(candidates.selectExpr("hash(slice(items, 1, 2)) AS opening").distinct())
+    if are_few(openings):
+        pairs = grow(small.withColumn("item", F.explode("members")))
+        small = pairs.join(F.broadcast(openings), F.hash("items") == F.col("opening"), "left_semi")
+        small, left = materialize(small), steps[1:]
+    for step in left:
         offered = lookup(small, step, ["items"], spread_by=["members"])
         small = grow(offered.where(F.array_contains("members", F.col("item"))))
     if groups.large is None:
