@@ -5,10 +5,11 @@ from dataclasses import replace
 
 import pytest
 
-from tests.helpers import frame, plan_of, text_rows, tuples
+from tests.helpers import frame, plan_of, small_sources, text_rows, tuples
 from tillhouse.operators import lookup
 from tillhouse.operators.star import Star
 from tillhouse.operators.triage import triage_sources
+from tillhouse.plans.catalog import run_sql
 from tillhouse.plans.database import register_database
 from tillhouse.plans.load import FullLoad
 from tillhouse.queries.workspace import through_csv
@@ -120,3 +121,15 @@ def test_a_written_source_is_numbered_where_it_lies(sources):
     assert "row_number" not in plan_of(rows)
     expected = [(place, *ids) for place, ids in enumerate(BOUGHT, 1)]
     assert sorted(tuples(rows, "row_no", "customer_id", "article_id")) == expected
+
+
+def test_the_view_joins_the_articles_only_for_sql_that_reads_them(spark, warehouse, no_broadcasts):
+    bought = [("2024-01-01", f"c{n % 7}", f"{n % 3}", "1") for n in range(900)]
+    articles = text_rows(spark, ["article_id", "prod_name"], [("0", "Cap"), ("1", "Hat")])
+    FullLoad(warehouse, small_sources(spark, bought)._replace(articles=articles)).run()
+    weeks = run_sql(warehouse, "SELECT week, count(*) FROM v_sales_enriched GROUP BY week")
+    assert "article_id" not in plan_of(weeks)
+    assert tuples(weeks) == [(1, 600)]
+    names = run_sql(warehouse, "SELECT prod_name, count(*) FROM v_sales_enriched GROUP BY 1")
+    assert re.search(r"Join \[article_id#\d+, _salt", plan_of(names))
+    assert sorted(tuples(names)) == [("Cap", 300), ("Hat", 300)]

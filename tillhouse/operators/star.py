@@ -19,7 +19,7 @@ from tillhouse.operators.cleaning import (
     transaction_ids,
 )
 from tillhouse.operators.keys import first_per_key
-from tillhouse.operators.lookup import HotKeys, UnknownKeys, fits_broadcast, lookup
+from tillhouse.operators.lookup import HotKeys, UnknownKeys, fits_broadcast, lookup, salted_join
 from tillhouse.operators.ordering import number_rows, number_stored_rows
 from tillhouse.schemas import ARTICLES, CUSTOMERS, DIMENSIONS, FACT_SALES, Source, SourceRows
 from tillhouse.sources.scratch import materialize
@@ -166,7 +166,7 @@ class Star:
         star = self.with_sale_ids()
         # The articles' many labels are joined last, so that no shuffle of the sales carries them.
         with_customers = star._join(star.purchases, CUSTOMERS, VIEW_CUSTOMER_COLUMNS)
-        return star._join(with_customers, ARTICLES, VIEW_ARTICLE_COLUMNS).select(
+        return star._with_article_labels(with_customers).select(
             "sale_id",
             "transaction_date",
             *(calendar[name].alias(name) for name in VIEW_CALENDAR_COLUMNS),
@@ -179,6 +179,17 @@ class Star:
             self.channel_name(),
         )
 
+    def _with_article_labels(self, sales: DataFrame) -> DataFrame:
+        """Add the view's labels so that only a query that reads them shuffles the sales for them.
+
+        Every sale has its article, so a left join gives the same rows as an inner one.
+        """
+        labels = self.articles.select(ARTICLES.key, *VIEW_ARTICLE_COLUMNS)
+        if self.hot is None or fits_broadcast(labels):
+            return self._look_up(sales, labels, ARTICLES.key, "inner")
+        key = [ARTICLES.key]
+        return salted_join(sales, labels, key, "left", ["sale_id"], self.hot, is_unique=True)
+
     def _dimension(self, source: Source) -> DataFrame:
         return self.articles if source is ARTICLES else self.customers
 
