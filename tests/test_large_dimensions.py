@@ -7,11 +7,12 @@ import pytest
 
 from tests.helpers import frame, plan_of, small_sources, text_rows, tuples
 from tillhouse.operators import lookup
+from tillhouse.operators.constraints import ConstraintError
 from tillhouse.operators.star import Star
 from tillhouse.operators.triage import triage_sources
 from tillhouse.plans.catalog import run_sql
 from tillhouse.plans.database import register_database
-from tillhouse.plans.load import FullLoad
+from tillhouse.plans.load import FullLoad, LoadOptions
 from tillhouse.queries.workspace import through_csv
 from tillhouse.schemas import TRANSACTIONS, SourceRows
 from tillhouse.sources.csv_source import SourceRoots, read_source, write_sources
@@ -133,3 +134,16 @@ def test_the_view_joins_the_articles_only_for_sql_that_reads_them(spark, warehou
     names = run_sql(warehouse, "SELECT prod_name, count(*) FROM v_sales_enriched GROUP BY 1")
     assert re.search(r"Join \[article_id#\d+, _salt", plan_of(names))
     assert sorted(tuples(names)) == [("Cap", 300), ("Hat", 300)]
+
+
+def test_a_strict_load_builds_nothing_on_broken_dimensions(spark, sources, warehouse):
+    too_dear = text_rows(spark, TRANSACTIONS.fields, [("2024-01-01", "a", "1", "1e9", "1")])
+    load = FullLoad(warehouse, sources._replace(transactions=too_dear), LoadOptions(strict=True))
+    with pytest.raises(ConstraintError) as refusal:
+        load.run()
+    assert refusal.value.violations == [
+        ("articles", "article_id", "not_null", 1),
+        ("customers", "customer_id", "not_null", 1),
+        ("transactions", "price", "range", 1),
+    ]
+    assert warehouse.unused_folders() == []

@@ -11,6 +11,7 @@ import hashlib
 import logging
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
@@ -110,6 +111,7 @@ class FullLoad:
         self._options = options
         self._load_id = options.load_id or unique_name("load")
         self._draft = warehouse.draft(self._load_id).begin()
+        self._checks: dict[str, list[Row]] = {}
         if options.load_id:
             self._claim_load_id(origin or [sorted(rows.inputFiles()) for rows in sources])
 
@@ -144,12 +146,7 @@ class FullLoad:
         is_saved = staged and Files(self._warehouse.spark).exists(staged)
         if not is_saved:
             self._stage()
-        violations = LoadReport.of(self._draft).violations
-        for violation in violations:
-            log.warning("%s", violation)
-        blocking = [violation for violation in violations if violation.is_blocking]
-        if self._options.strict and blocking:
-            raise ConstraintError(blocking)
+        self._report(LoadReport.of(self._draft).violations)
         if not is_saved:
             self._draft.commit()
 
@@ -192,9 +189,43 @@ class FullLoad:
             log.info("%s: %s", table, ", ".join(f"{n} {stage}" for stage, n in stages.items()))
         return report
 
+    def _report(self, violations: list[Violation]) -> None:
+        """Log the broken rules, and stop a strict load at those that block it."""
+        for violation in violations:
+            log.warning("%s", violation)
+        blocking = [violation for violation in violations if violation.is_blocking]
+        if self._options.strict and blocking:
+            raise ConstraintError(blocking)
+
+    def _raw(self, source: Source) -> DataFrame:
+        raw = self._sources.of(source)
+        if source is TRANSACTIONS and self._options.sample:
+            return first_rows(raw, self._options.sample_rows)
+        return raw
+
+    def _check(self, source: Source) -> list[Row]:
+        if source.name not in self._checks:
+            checked = check_source(self._raw(source), source, self._options.rules)
+            self._checks[source.name] = checked.collect()
+        return self._checks[source.name]
+
+    def _refuse_broken_dimensions(self) -> None:
+        """Stop before anything is built for a load that cannot pass, naming every broken rule."""
+
+        def broken(source: Source) -> list[Violation]:
+            return [Violation.of(check) for check in self._check(source) if check.violations]
+
+        checks = (partial(broken, source) for source in DIMENSIONS)
+        found = list(chain(*concurrently(self._warehouse.spark, *checks)))
+        if any(violation.is_blocking for violation in found):
+            self._report(sorted(found + broken(TRANSACTIONS)))
+
     def _stage(self) -> None:
         """Write everything but the facts, and note the counts, violations and slices."""
         spark, options = self._warehouse.spark, self._options
+        self._checks.clear()
+        if options.strict:
+            self._refuse_broken_dimensions()
         dimensions = concurrently(spark, *(partial(self._stage_dimension, s) for s in DIMENSIONS))
         self._draft.tables.pop("fact_sales", None)
         tally = self._stage_transactions()
@@ -235,18 +266,15 @@ class FullLoad:
         rows = conform(build_dimension(raw, source, rules), source.schema)
         checks, loaded = concurrently(
             self._warehouse.spark,
-            lambda: check_source(raw, source, rules).collect(),
+            lambda: self._check(source),
             lambda: self._draft.replace(source.table, rows).count(),
         )
         return checks, loaded
 
     def _stage_transactions(self) -> Row:
         """Store the clean transactions for all later steps, and count all of them on the way."""
-        raw = self._sources.transactions
-        if self._options.sample:
-            raw = first_rows(raw, self._options.sample_rows)
         dimensions = [self._draft.read(source.table) for source in DIMENSIONS]
-        triaged = triage(raw, *dimensions, self._options.rules)
+        triaged = triage(self._raw(TRANSACTIONS), *dimensions, self._options.rules)
         unread = {
             "unread_price": F.col("unread")["price"],
             "unread_channel": F.col("unread")[self._options.rules.channel_column],
