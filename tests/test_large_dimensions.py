@@ -4,8 +4,10 @@ import re
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import frame, plan_of, small_sources, text_rows, tuples
+from tests.helpers import frame, plan_of, small_sources, small_star, text_rows, tuples
+from tillhouse.models import sales_channel
 from tillhouse.operators import lookup
 from tillhouse.operators.constraints import ConstraintError
 from tillhouse.operators.star import Star
@@ -147,3 +149,30 @@ def test_a_strict_load_builds_nothing_on_broken_dimensions(spark, sources, wareh
         ("transactions", "price", "range", 1),
     ]
     assert warehouse.unused_folders() == []
+
+
+def test_only_the_busiest_buyers_sales_are_joined_to_their_baskets(spark, monkeypatch):
+    bought = [
+        (f"2024-01-0{1 + n % 7}", "aaabc"[n % 5], f"{n % 2}", "1", ("1", "2", None)[n % 3])
+        for n in range(100)
+    ]
+    star, joined = small_star(spark, bought), []
+
+    def counting(rows, table, on, **options):
+        if "customer_id" in on:
+            joined.append(rows.count())
+        return lookup.lookup(rows, table, on, **options)
+
+    def all_features(examples, features, label):
+        return F.array(*features)
+
+    def evidence(busy):
+        hashes = frame(spark, "id", list(busy)).select(F.xxhash64("id"))
+        hot = lookup.RecordedHotKeys([value for (value,) in tuples(hashes)])
+        monkeypatch.setattr(sales_channel, "HotKeys", lambda *_: hot)
+        return sorted(tuples(sales_channel.infer_sales_channel(star)))
+
+    monkeypatch.setattr(sales_channel, "lookup", counting)
+    monkeypatch.setattr(sales_channel, "fit_logistic", all_features)
+    assert evidence("b") == evidence("abc")
+    assert joined == [20, 100]

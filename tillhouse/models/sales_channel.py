@@ -14,12 +14,51 @@ from tillhouse.sources.scratch import materialize
 
 FEATURES = ("basket_lean", "customer_lean", "article_lean", "is_weekend")
 
+_BASKET = ["customer_id", "transaction_date"]
+_SIDES = ("online", "store")
+
 
 def _lean(online: Column, store: Column) -> Column:
     """Smoothed log odds of online against in store; 0 without evidence."""
     return F.log((online + 1) / (store + 1))
 
 
+def _votes(name: str) -> list[Column]:
+    return [F.sum(side).alias(f"{name}_{side}") for side in _SIDES]
+
+
+def _customer_lean(stands_for_basket: Column) -> Column:
+    """The lean of the customer's other baskets, given one row that stands for each basket."""
+
+    def other_baskets(side: str) -> Column:
+        vote = F.signum(f"basket_{side}")
+        return F.sum(F.when(stands_for_basket, vote)).over(Window.partitionBy("customer_id")) - vote
+
+    return _lean(*map(other_baskets, _SIDES))
+
+
+def _with_buyer_evidence(sales: DataFrame, hot: HotKeys) -> DataFrame:
+    """Add the votes of each sale's basket, and the ``customer_lean``.
+
+    An ordinary customer's sales are brought together once and counted there. Those of the busiest
+    customers would crowd one task, so their baskets are summed apart and joined back.
+    """
+    is_busy = hot.holds(["customer_id"])
+    history = Window.partitionBy("customer_id").orderBy("transaction_date")
+    same_day = history.rangeBetween(Window.currentRow, Window.currentRow)
+    ordinary = (
+        sales.where(~is_busy)
+        .withColumns({f"basket_{side}": F.sum(side).over(same_day) for side in _SIDES})
+        .withColumn("is_first", F.row_number().over(history) == F.rank().over(history))
+        .withColumn("customer_lean", _customer_lean(F.col("is_first")))
+        .drop("is_first")
+    )
+    busy = sales.where(is_busy)
+    baskets = busy.groupBy(_BASKET).agg(*_votes("basket"))
+    baskets = baskets.withColumn("customer_lean", _customer_lean(F.lit(True)))
+    return ordinary.unionByName(lookup(busy, baskets, _BASKET, spread_by=["sale_id"], hot=hot))
+
+
 def infer_sales_channel(star: Star, held_out_every: int = 5) -> DataFrame:
     """The chance of being online, for sales without a channel and for held-out ones.
 
@@ -29,35 +68,25 @@ def infer_sales_channel(star: Star, held_out_every: int = 5) -> DataFrame:
     """
     may_be_seen = F.dayofmonth("transaction_date") % held_out_every != 0
     channel = star.channel_name()
-    basket = ["customer_id", "transaction_date"]
     sales = materialize(
         star.with_sale_ids()
         .sales()
         .select(
             "sale_id",
             "article_id",
-            *basket,
+            *_BASKET,
             channel,
             (may_be_seen & (channel == ONLINE)).cast("int").alias("online"),
             (may_be_seen & (channel == IN_STORE)).cast("int").alias("store"),
         )
     )
 
-    def votes(name: str) -> list[Column]:
-        return [F.sum(side).alias(f"{name}_{side}") for side in ("online", "store")]
-
-    def other_baskets(side: str) -> Column:
-        vote = F.signum(f"basket_{side}")
-        return F.sum(vote).over(Window.partitionBy("customer_id")) - vote
-
     def others(name: str) -> list[Column]:
-        return [F.col(f"{name}_{side}") - F.col(side) for side in ("online", "store")]
+        return [F.col(f"{name}_{side}") - F.col(side) for side in _SIDES]
 
-    customer_lean = _lean(other_baskets("online"), other_baskets("store"))
-    baskets = sales.groupBy(basket).agg(*votes("basket")).withColumn("customer_lean", customer_lean)
-    articles = sales.groupBy("article_id").agg(*votes("article"))
-    hot = HotKeys(sales, basket, ["article_id"])
-    evidence = lookup(sales, baskets, basket, spread_by=["sale_id"], hot=hot)
+    articles = sales.groupBy("article_id").agg(*_votes("article"))
+    hot = HotKeys(sales, ["customer_id"], _BASKET, ["article_id"])
+    evidence = _with_buyer_evidence(sales, hot)
     evidence = lookup(evidence, articles, ["article_id"], spread_by=["sale_id"], hot=hot)
     described = materialize(
         evidence.select(
