@@ -70,6 +70,7 @@ def test_pairs_are_counted_where_their_first_item_is_unless_it_is_hot(rows, monk
         (baskets.article_families, 130),
         (baskets.article_communities, 2),
         (baskets.frequent_article_sets, 1),
+        (baskets.articles_bought_together, 1),
     ],
 )
 def test_a_bulk_order_does_not_have_all_sales_stored_again(spark, stored, analysis, found):
