@@ -6,9 +6,9 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import frame, plan_of, small_star, tuples
+from tests.helpers import frame, plan_of, small_sources, small_star, text_rows, tuples
 from tillhouse.analytics import baskets
-from tillhouse.operators import cooccurrence, itemsets, lookup
+from tillhouse.operators import cooccurrence, itemsets, lookup, star
 from tillhouse.operators.cooccurrence import Groups, with_both_items
 
 BASKETS = ["abc", "abc", "ab", "bc", "cd", "d", "abcdefg"]
@@ -97,3 +97,38 @@ def test_only_baskets_that_could_hold_a_set_travel(rows, monkeypatch, counted_by
     found = itemsets.frequent_sets(groups, with_both_items(groups.pairs(3), groups.support()), 3, 3)
     assert tuples(found.where("size(items) = 3")) == [(["a", "b", "c"], 3)]
     assert max(sent) == most_sent
+
+
+@pytest.mark.parametrize(
+    "analysis, found",
+    [
+        (baskets.article_families, 3),
+    ],
+)
+def test_baskets_are_gathered_without_the_long_customer_ids(spark, stored, analysis, found):
+    bought = [("2024-01-01", f"both{n}", item, "1") for n in range(5) for item in "12"]
+    bought += [("2024-01-01", f"one{n}", "3", "1") for n in range(10)]
+    assert analysis(small_star(spark, bought)).count() == found
+    assert {dict(table.dtypes).get("customer_id") for table in stored} == {"bigint", None}
+
+
+@pytest.mark.parametrize("known, shared", [(["a", "b", "cc"], 3), (["a", "cc"], 2)])
+def test_customers_whose_hashes_collide_stay_apart(spark, monkeypatch, known, shared):
+    monkeypatch.setattr(star, "_short_id", F.length)
+    held = {"a": "12", "b": "123", "cc": "12"}
+    bought = [("2024-01-01", buyer, item, "1") for buyer in held for item in held[buyer]]
+    customers = text_rows(spark, ["customer_id"], zip(known))
+    sources = small_sources(spark, bought)._replace(customers=customers)
+    pairs = baskets.articles_bought_together(star.Star.from_sources(sources), min_baskets=1)
+    only_of_b = [(1,), (1,)] if "b" in known else []
+    assert sorted(tuples(pairs, "pair_baskets")) == [*only_of_b, (shared,)]
+
+
+def test_more_rows_are_gathered_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "ROWS_PER_TASK", 10)
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    listed = spark.range(10 * tasks).selectExpr("id DIV 2 AS number", "id % 2 AS item")
+    small = Groups.of(listed, ["number"]).small
+    _, before_shuffle = re.split(rf"hashpartitioning\(number#\d+L, {tasks}\)", plan_of(small))
+    assert "collect_set" not in before_shuffle
+    assert tuples(small) == [([0, 1],)] * 5 * tasks

@@ -23,7 +23,8 @@ _ARTICLE_PAIR = {"item_a": "article_a", "item_b": "article_b"}
 
 
 def _basket_groups(star: Star) -> Groups:
-    return Groups.of(star.sales().withColumnRenamed("article_id", "item"), BASKET)
+    sales = star.with_short_customer_ids().sales()
+    return Groups.of(sales.withColumnRenamed("article_id", "item"), BASKET)
 
 
 class Baskets:

@@ -29,6 +29,9 @@ HUGE_CHUNKS = 8
 # A task counts about this many meetings of two items, so that its counts stay in memory.
 MEETINGS_PER_TASK = 500_000
 
+# A task gathers about this many rows into arrays, so that it can sort them in memory.
+ROWS_PER_TASK = 1_000_000
+
 PAIR = ["item_a", "item_b"]
 
 
@@ -52,9 +55,10 @@ class Groups:
         key = list(key)
         rows = materialize(rows.select(*key, "item"))
         oversized = _oversized(rows, key, chunk_items)
+        tasks = _tasks(rows, rows.count() // ROWS_PER_TASK)
         if oversized is None:
-            return cls(_as_arrays(rows, key), None, key, chunk_items)
-        small = _as_arrays(_join_listed(rows, oversized, key, "left_anti"), key)
+            return cls(_as_arrays(rows, key, tasks), None, key, chunk_items)
+        small = _as_arrays(_join_listed(rows, oversized, key, "left_anti"), key, tasks)
         large = materialize(_join_listed(rows, oversized, key, "inner").distinct())
         return cls(small, large, key, chunk_items)
 
@@ -170,9 +174,14 @@ def _join_listed(rows: DataFrame, listed: DataFrame, key: list[str], how: str) -
     return lookup(rows, listed, key, how, spread_by=["item"])
 
 
-def _as_arrays(rows: DataFrame, key: list[str]) -> DataFrame:
+def _tasks(rows: DataFrame, needed: int) -> int:
+    return max(needed, rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def _as_arrays(rows: DataFrame, key: list[str], tasks: int) -> DataFrame:
+    """Rows are shuffled first: collecting them sorts them, and a whole input split would spill."""
     members = F.sort_array(F.collect_set("item")).alias("members")
-    return rows.groupBy(key).agg(members).select("members")
+    return rows.repartition(tasks, *key).groupBy(key).agg(members).select("members")
 
 
 def _count_by_item(arrays: DataFrame, counted: DataFrame | None = None) -> DataFrame:
@@ -195,8 +204,8 @@ def _count_by_item(arrays: DataFrame, counted: DataFrame | None = None) -> DataF
         counted = materialize(counted)
         meetings += counted.count()
         lists = lists.union(counted.selectExpr("item_a", "array(item_b)", "shared"))
-    cores = arrays.sparkSession.sparkContext.defaultParallelism
-    by_item = lists.where(~is_hot).repartition(max(cores, meetings // MEETINGS_PER_TASK), "item")
+    tasks = _tasks(arrays, meetings // MEETINGS_PER_TASK)
+    by_item = lists.where(~is_hot).repartition(tasks, "item")
     return totals(by_item).union(totals(lists.where(is_hot)))
 
 

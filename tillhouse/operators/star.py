@@ -68,6 +68,10 @@ def hot_ids(rows: DataFrame) -> HotKeys:
     return HotKeys(rows, *([source.key] for source in DIMENSIONS))
 
 
+def _short_id(key: str) -> Column:
+    return F.xxhash64(key)
+
+
 @dataclass(frozen=True)
 class Star:
     """Purchases with the article and customer dimensions that describe them.
@@ -131,6 +135,20 @@ class Star:
         of_known_articles = self._join(self.purchases, ARTICLES, ())
         return self._look_up(of_known_articles, numbers, CUSTOMERS.key, "inner"), numbers
 
+    def with_short_customer_ids(self) -> Star:
+        """The same sales with a 64-bit hash as ``customer_id``, unless two customers share one.
+
+        This is for jobs that tell buyers apart but never name them, as the long ids are most of
+        what they shuffle. Orphans are left out first, by their real ids, so results stay exact.
+        """
+        key = CUSTOMERS.key
+        customers = self.customers.withColumn(key, _short_id(key))
+        if not customers.groupBy(key).count().where("count > 1").isEmpty():
+            return self
+        sales = self.sales().withColumn(key, _short_id(key))
+        hot = hot_ids(sales)
+        return replace(self, purchases=sales, customers=customers, verified=True, hot=hot)
+
     def article_totals(self, *attributes: str, by: Sequence[Column | str] = ()) -> DataFrame:
         """``units`` and exact ``revenue`` per article and ``by``, with article ``attributes``."""
         return self._totals(ARTICLES, CUSTOMERS, attributes, by)
