@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import chain
 
-from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import number
@@ -38,10 +38,10 @@ from tillhouse.schemas import (
     Source,
     SourceRows,
 )
-from tillhouse.session import concurrently
+from tillhouse.session import concurrently, with_settings
 from tillhouse.sources.files import Files, unique_name
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.warehouse import Snapshot, Warehouse
+from tillhouse.sources.warehouse import OPEN_MONTH_FILES, Snapshot, Warehouse, fill_month_files
 
 log = logging.getLogger(__name__)
 
@@ -157,9 +157,12 @@ class FullLoad:
     def write_fact_slice(self) -> None:
         """Number and write the next range of lines, and save that it is done."""
         slices, counts = self._draft.notes["slices"], self._draft.notes["counts"]["fact_sales"]
-        sales = accepted(self._staged()).where(F.col("line_no").between(*slices[0]))
+        spark = with_settings(self._warehouse.spark, OPEN_MONTH_FILES)
+        sales = accepted(self._staged(spark)).where(F.col("line_no").between(*slices[0]))
         facts = conform(build_facts(sales, counts["loaded"] + 1, are_stored=True), FACT_SALES)
-        counts["loaded"] += self._draft.append("fact_sales", facts, tidy=False).count()
+        in_place = fill_month_files("fact_sales", facts)
+        stored = self._draft.append("fact_sales", facts, tidy=False, in_place=in_place)
+        counts["loaded"] += stored.count()
         slices.pop(0)
         self._draft.commit()
 
@@ -229,7 +232,7 @@ class FullLoad:
         dimensions = concurrently(spark, *(partial(self._stage_dimension, s) for s in DIMENSIONS))
         self._draft.tables.pop("fact_sales", None)
         tally = self._stage_transactions()
-        triaged = self._staged()
+        triaged = self._staged(spark)
         days = conform(build_dim_date(triaged), DIM_DATE)
         day_count, hot = concurrently(
             spark,
@@ -287,9 +290,9 @@ class FullLoad:
         self._draft.notes.update(staged=folder, staged_schema=clean.schema.toNullable().toDDL())
         return Row(**tally.get)
 
-    def _staged(self) -> DataFrame:
+    def _staged(self, spark: SparkSession) -> DataFrame:
         notes = self._draft.notes
-        return self._warehouse.spark.read.schema(notes["staged_schema"]).parquet(notes["staged"])
+        return spark.read.schema(notes["staged_schema"]).parquet(notes["staged"])
 
     def _hot_ids(self, triaged: DataFrame) -> list[int]:
         """What readers of the facts must spread when they join; nothing if they can broadcast."""
