@@ -1,9 +1,13 @@
 """A load, its checks and its reports send the sales around as seldom as possible."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.helpers import plan_of, small_sources, tuples
+from tillhouse.plans import refresh
+from tillhouse.plans.catalog import stored_star
 from tillhouse.plans.load import FullLoad
 from tillhouse.session import with_settings
 from tillhouse.sources import warehouse as storage
@@ -61,3 +65,18 @@ def test_settings_for_one_job_reach_no_other(spark, settings):
     assert session.conf.get("spark.sql.files.maxRecordsPerFile") == "7"
     assert session.conf.get("spark.sql.shuffle.partitions") == "5"
     assert spark.conf.getAll == before
+
+
+def test_exported_reports_shuffle_no_long_customer_id(sources, warehouse, tmp_path, monkeypatch):
+    keys, write_export = [], refresh.write_export
+
+    def recording(rows, *others):
+        keys.extend(re.findall(r"hashpartitioning\(customer_id#\d+(L?)", plan_of(rows)))
+        return write_export(rows, *others)
+
+    monkeypatch.setattr(refresh, "write_export", recording)
+    FullLoad(warehouse, sources).run()
+    exported = refresh.export_reports(stored_star(warehouse.snapshot()), str(tmp_path / "exports"))
+    assert set(keys) == {"L"}
+    buyers = tuples(exported["obj3_monthly_trend"], "unique_customers")
+    assert [int(count) for (count,) in buyers] == [5, 5, 5]

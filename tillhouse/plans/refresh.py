@@ -75,6 +75,9 @@ class Refreshed:
 
 
 def _write_reports(star: Star, folder: str) -> list[PendingExport]:
+    # Three reports total the sales by buyer, and none names one.
+    star = star.with_short_customer_ids()
+
     def write(report: Report) -> PendingExport:
         return write_export(report.build(star), report.order(), folder, report.export_name)
 
