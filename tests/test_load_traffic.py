@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.helpers import plan_of, small_sources, tuples
+from tillhouse.operators.audit import foreign_key_report
 from tillhouse.plans import refresh
 from tillhouse.plans.catalog import stored_star
 from tillhouse.plans.load import FullLoad
+from tillhouse.schemas import STAR_TABLES
 from tillhouse.session import with_settings
 from tillhouse.sources import warehouse as storage
 
@@ -80,3 +82,12 @@ def test_exported_reports_shuffle_no_long_customer_id(sources, warehouse, tmp_pa
     assert set(keys) == {"L"}
     buyers = tuples(exported["obj3_monthly_trend"], "unique_customers")
     assert [int(count) for (count,) in buyers] == [5, 5, 5]
+
+
+def test_a_foreign_key_report_shuffles_its_totals_once(sources, warehouse):
+    FullLoad(warehouse, sources._replace(customers=sources.customers.where("line_no > 1"))).run()
+    report = foreign_key_report(sources.transactions, {t: warehouse.read(t) for t in STAR_TABLES})
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan_of(report))
+    # For each of the two stages, its totals and the dimensions' keys.
+    assert len([key for key in shuffles if "value#" in key or "customer_id#" in key]) == 4
+    assert tuples(report.where("orphan_rows > 0")) == [("clean", "customer_id", 60, 12, 1, 12.0)]

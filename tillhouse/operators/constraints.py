@@ -106,12 +106,10 @@ def require_primary_key(rows: DataFrame, table: str, key: str) -> int:
 
 def key_usage(purchases: DataFrame, *aggregates: Column) -> DataFrame:
     """``aggregates`` for each ``value`` of each foreign key (``column_name``), from one scan."""
-    totals = purchases.groupingSets([[name] for name in FOREIGN_KEYS], *FOREIGN_KEYS).agg(
-        F.coalesce(*(F.when(F.grouping(n) == 0, n) for n in FOREIGN_KEYS)).alias("column_name"),
-        *aggregates,
-    )
-    value = F.coalesce(*(F.col(name).cast("string") for name in FOREIGN_KEYS))
-    return totals.withColumn("value", value)
+    cells = ", ".join(f"'{name}', CAST({name} AS STRING)" for name in FOREIGN_KEYS)
+    used = purchases.selectExpr("*", f"stack({len(FOREIGN_KEYS)}, {cells}) AS (column_name, value)")
+    # ``mark_orphans`` joins on these same columns, so the totals are not shuffled again.
+    return used.groupBy("column_name", "value").agg(*aggregates)
 
 
 def mark_orphans(usage: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
