@@ -80,3 +80,49 @@ def test_communities_merge_until_no_gain_is_left(spark):
     edges = frame(spark, "src dst weight", [(n, n + 1, 2**n) for n in range(9)])
     found = tuples(graph.communities(edges, resolution=0), "community")
     assert len(found) == 10 and len(set(found)) == 1
+
+
+def merged_greedily(edges):
+    """Each node's community, by the same rule in plain Python."""
+    label = {node: node for edge in edges for node in edge[:2]}
+    chance = 1 / (2 * sum(weight for *_, weight in edges))
+    while True:
+        strength, arcs, picks = Counter(), Counter(), {}
+        for a, b, weight in edges:
+            for src, dst in (label[a], label[b]), (label[b], label[a]):
+                strength[src] += weight
+                arcs[src, dst] += weight
+        for (src, dst), weight in arcs.items():
+            gain = weight - strength[src] * strength[dst] * chance
+            if src != dst and gain > 0:
+                picks[src] = max(picks.get(src, ()), (gain, dst))
+        anchors = {a for a, (_, b) in picks.items() if (strength[a], a) > (strength[b], b)}
+        moves = {a: b for a, (_, b) in picks.items() if a not in anchors and b in anchors}
+        if not moves:
+            return label
+        label = {node: moves.get(own, own) for node, own in label.items()}
+
+
+def test_communities_are_merged_with_each_link_stored_one_way(spark, no_broadcasts, monkeypatch):
+    stored, materialize = [], graph.materialize
+
+    def recording(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(graph, "materialize", recording)
+    draw = random.Random(5)
+    links = draw.sample(list(combinations(range(30), 2)), 70)
+    edges = [(a, b, draw.randint(1, 3)) for a, b in links] + [(40, 41, 1)]
+    found = graph.communities(frame(spark, "src dst weight", edges))
+    assert sorted(tuples(found)) == sorted(merged_greedily(edges).items())
+    held = [tuples(table, "src", "dst") for table in stored if "src" in table.columns]
+    assert len(held) > 2
+    for ends in held:
+        assert len({frozenset(pair) for pair in ends if pair[0] != pair[1]}) == len(ends)
+
+
+def test_nodes_that_never_merge_are_communities_of_their_own(spark):
+    edges = frame(spark, "src dst weight", [(1, 1, 9), (2, 2, 9), (1, 2, 1), (3, 3, 1)])
+    assert sorted(tuples(graph.communities(edges))) == [(1, 1), (2, 2), (3, 3)]
+    assert tuples(graph.communities(edges.limit(0))) == []

@@ -6,13 +6,12 @@ stored as the iterations go, which keeps plans short and bounds the cost of a lo
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import HotKeys, fits_broadcast, lookup, salted_join
-from tillhouse.session import concurrently
 from tillhouse.sources.scratch import materialize
 
 _ITERATIONS_PER_STORE = 5
@@ -23,10 +22,12 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", *others)
 
 
-def _with_node(arcs: DataFrame, nodes: DataFrame, end: str, how: str = "inner") -> DataFrame:
+def _with_node(
+    arcs: DataFrame, nodes: DataFrame, end: str, hubs: HotKeys | None = None
+) -> DataFrame:
     """Join what ``nodes`` holds per ``node`` to one end of the arcs, as ``<end>_<name>``."""
     renamed = nodes.toDF(*(end if name == "node" else f"{end}_{name}" for name in nodes.columns))
-    return lookup(arcs, renamed, [end], how, spread_by=["src", "dst"])
+    return lookup(arcs, renamed, [end], spread_by=["src", "dst"], hot=hubs)
 
 
 def _strengths(arcs: DataFrame) -> DataFrame:
@@ -107,43 +108,81 @@ def communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
     (Newman, 2004), and the graph shrinks to one node per community, until no merge is left. A
     higher ``resolution`` gives smaller communities.
     """
-    arcs = materialize(_both_ways(edges))
-    total_weight = arcs.agg(F.sum("weight")).first()[0] or 1
-    membership = arcs.selectExpr("src AS node", "src AS community").distinct()
-    while not (moves := materialize(_merges(arcs, resolution / total_weight))).isEmpty():
-        arcs, membership = concurrently(
-            edges.sparkSession, partial(_contract, arcs, moves), partial(_follow, membership, moves)
-        )
-    return membership
+    edges = materialize(edges)
+    linked = nodes = materialize(_strengths(_both_ways(edges)).drop("links"))
+    total_weight = nodes.agg(F.sum("strength")).first()[0] or 1
+    between = materialize(_with_both_ends(edges.where("src <> dst"), nodes))
+    history = []
+    while not (moves := materialize(_merges(between, resolution / total_weight))).isEmpty():
+        history.append(moves)
+        between, nodes = _contract(between, nodes, moves)
+    return _follow(linked, history)
+
+
+def _with_both_ends(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    hubs = HotKeys(edges, ["src"], ["dst"])
+    return _with_node(_with_node(edges, nodes, "src", hubs), nodes, "dst", hubs)
+
+
+def _contract(
+    between: DataFrame, nodes: DataFrame, moves: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The edges ``between`` communities, and the communities' strengths, after the ``moves``.
+
+    Strengths add up in a merge. So edges inside a community are not needed again, and one join
+    per end gives each other edge both the new name and the new strength of that end.
+    """
+    moved = nodes.join(moves, "node", "left").withColumn("target", F.coalesce("target", "node"))
+    moved = materialize(moved)
+    merged = moved.groupBy("target").agg(F.sum("strength").alias("strength"))
+    renamed = materialize(lookup(moved.drop("strength"), merged, ["target"], spread_by=["node"]))
+    ends = [
+        F.expr(f"struct({end}_target AS node, {end}_strength AS strength)")
+        for end in ("src", "dst")
+    ]
+    contracted = (
+        _with_both_ends(between.select("src", "dst", "weight"), renamed)
+        .where("src_target <> dst_target")
+        .select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"), "weight")
+        .select("low.*", "high.*", "weight")
+        .toDF("src", "src_strength", "dst", "dst_strength", "weight")
+        .groupBy("src", "src_strength", "dst", "dst_strength")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    return materialize(contracted), renamed.where("node = target").drop("target")
 
 
-def _contract(arcs: DataFrame, moves: DataFrame) -> DataFrame:
-    moved = _with_node(_with_node(arcs, moves, "src", "left"), moves, "dst", "left")
-    ends = [F.coalesce(f"{end}_target", end).alias(end) for end in ("src", "dst")]
-    return materialize(moved.groupBy(ends).agg(F.sum("weight").alias("weight")))
+def _follow(nodes: DataFrame, history: Sequence[DataFrame]) -> DataFrame:
+    """The ``community`` in which each ``node`` ends up after all the moves of ``history``.
+
+    The last moves are the fewest. Starting with them, only the final steps handle many nodes.
+    """
+    ends = nodes.selectExpr("node AS target", "node AS community").limit(0)
 
+    def followed(moves: DataFrame) -> DataFrame:
+        onward = lookup(moves, ends, ["target"], "left", spread_by=["node"])
+        return onward.select("node", F.coalesce("community", "target").alias("community"))
 
-def _follow(membership: DataFrame, moves: DataFrame) -> DataFrame:
-    renamed = moves.withColumnRenamed("node", "community")
-    moved = lookup(membership, renamed, ["community"], "left", spread_by=["node"])
-    return materialize(moved.select("node", F.coalesce("target", "community").alias("community")))
+    for moves in reversed(history):
+        ends = materialize(ends.union(followed(moves)))
+    return followed(nodes.selectExpr("node", "node AS target"))
 
 
-def _merges(arcs: DataFrame, chance_weight: float) -> DataFrame:
+def _merges(between: DataFrame, chance_weight: float) -> DataFrame:
     """The communities that join a neighbour, as ``node`` and ``target``.
 
     Each picks the neighbour with which it gains most. Those whose pick is weaker than they are
     stay put as anchors, and the others join their pick if that is an anchor. No target moves at
     the same time, so communities stay connected.
     """
-    nodes = materialize(_strengths(arcs).drop("links"))
-    between = _with_node(_with_node(arcs.where("src <> dst"), nodes, "src"), nodes, "dst")
     expected = F.col("src_strength").cast("double") * F.col("dst_strength") * chance_weight
+    offers = "stack(2, src, dst, is_stronger, dst, src, NOT is_stronger) AS (node, dst, is_anchor)"
     picks = materialize(
         between.withColumn("gain", F.col("weight") - expected)
         .where("gain > 0")
-        .withColumn("is_anchor", F.expr("(src_strength, src) > (dst_strength, dst)"))
-        .groupBy(F.col("src").alias("node"))
+        .withColumn("is_stronger", F.expr("(src_strength, src) > (dst_strength, dst)"))
+        .selectExpr("gain", offers)
+        .groupBy("node")
         .agg(F.max(F.struct("gain", "dst", "is_anchor")).alias("pick"))
         .selectExpr("node", "pick.dst AS target", "pick.is_anchor")
     )
