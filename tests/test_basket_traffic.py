@@ -134,3 +134,32 @@ def test_more_rows_are_gathered_by_more_tasks(spark, monkeypatch):
     _, before_shuffle = re.split(rf"hashpartitioning\(number#\d+L, {tasks}\)", plan_of(small))
     assert "collect_set" not in before_shuffle
     assert tuples(small) == [([0, 1],)] * 5 * tasks
+
+
+def test_baskets_hold_numbers_in_place_of_article_ids(spark, stored):
+    bought = [("2024-01-01", f"both{n}", item, "1") for n in range(5) for item in ("1", "gift")]
+    pairs = baskets.articles_bought_together(small_star(spark, bought))
+    assert tuples(pairs) == [("0000000001", "000000gift", 5, 1.0, 1.0, 1.0)]
+    kinds = {kind for table in stored for _, kind in table.dtypes}
+    assert "array<int>" in kinds and not kinds & {"string", "array<string>"}
+
+
+@pytest.mark.parametrize("counted_bytes", [lookup.MAX_COUNTED_BYTES, 0])
+def test_article_ids_of_any_form_come_back_as_they_were(spark, monkeypatch, counted_bytes):
+    monkeypatch.setattr(lookup, "MAX_COUNTED_BYTES", counted_bytes)
+    # Ids made up for the test: several read as the same number, or are too large for an integer.
+    ids = ["0000000000", "0000000001", "00000000001", "+000000001", "-000000001", "0000000001\n"]
+    ids += [" 000000001", "000000000١", "1999999999", "2147483648", "gift-voucher"]
+    shop = small_star(spark, [("2024-01-01", buyer, item, "1") for buyer in "ab" for item in ids])
+    pairs = tuples(baskets.articles_bought_together(shop, 2))
+    assert sorted(pairs) == [(*pair, 2, 1.0, 1.0, 1.0) for pair in combinations(sorted(ids), 2)]
+    sets = [("|".join(own), size, 2) for size in (2, 3) for own in combinations(sorted(ids), size)]
+    assert sorted(tuples(baskets.frequent_article_sets(shop, 2, 3))) == sorted(sets)
+
+
+def test_supports_are_counted_once_even_with_a_large_group(rows, stored):
+    groups = Groups.of(rows, ["number"], 3).stored()
+    assert sorted(tuples(groups.pairs(4))) == [("a", "b", 4), ("b", "c", 4)]
+    assert dict(tuples(groups.support())) == {n: "".join(BASKETS).count(n) for n in "abcdefg"}
+    assert "Exchange" not in plan_of(groups.support())
+    assert sum("support" in table.columns for table in stored) == 1

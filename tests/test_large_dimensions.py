@@ -176,3 +176,18 @@ def test_only_the_busiest_buyers_sales_are_joined_to_their_baskets(spark, monkey
     monkeypatch.setattr(sales_channel, "fit_logistic", all_features)
     assert evidence("b") == evidence("abc")
     assert joined == [20, 100]
+
+
+def test_ids_are_checked_in_large_tasks_with_one_shuffle_a_side(spark, sources, monkeypatch):
+    plans, materialize = [], lookup.materialize
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(lookup, "materialize", recording)
+    assert sorted(tuples(Star.from_sources(sources).sales(), "line_no")) == [(1,), (6,), (7,)]
+    (plan,) = plans
+    shuffled = sorted(re.findall(r"Exchange hashpartitioning\((\w+)", plan))
+    assert shuffled == ["article_id", "article_id", "customer_id", "customer_id"]
+    assert plan.count(f"Coalesce {spark.sparkContext.defaultParallelism}") == 2

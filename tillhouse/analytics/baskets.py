@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from tillhouse.functions.calendar import month_start
 from tillhouse.functions.labels import UNKNOWN
 from tillhouse.functions.money import ratio, units_and_revenue
 from tillhouse.operators import graph
-from tillhouse.operators.cooccurrence import Groups, with_both_items
+from tillhouse.operators.cooccurrence import PAIR, Groups, with_both_items
+from tillhouse.operators.id_numbers import IdNumbers
 from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.set_similarity import similar_pairs
@@ -22,22 +24,42 @@ BASKET = ["customer_id", "transaction_date"]
 _ARTICLE_PAIR = {"item_a": "article_a", "item_b": "article_b"}
 
 
-def _basket_groups(star: Star) -> Groups:
-    sales = star.with_short_customer_ids().sales()
-    return Groups.of(sales.withColumnRenamed("article_id", "item"), BASKET)
-
-
 class Baskets:
-    """The distinct articles of every basket, and each article's ``support``, worked out once."""
+    """The distinct articles of every basket, and each article's ``support``, worked out once.
+
+    The ``groups`` hold numbers in place of the article ids. All results name the ids again.
+    """
 
     def __init__(self, star: Star):
-        self.groups = _basket_groups(star).stored()
-        self.support = materialize(self.groups.support())
+        self._numbers = IdNumbers(star.articles.select("article_id"))
+        sales = star.with_short_customer_ids().sales().selectExpr(*BASKET, "article_id AS item")
+        self.groups = Groups.of(self._numbers.encode(sales, "item"), BASKET).stored()
+
+    @cached_property
+    def support(self) -> DataFrame:
+        return materialize(self._numbers.decode(self.groups.support(), "item"))
+
+    def links(self, min_baskets: int) -> DataFrame:
+        """Articles ``item_a < item_b`` that have ``shared`` enough baskets."""
+        return self._numbers.decode(self.groups.pairs(min_baskets), *PAIR).selectExpr(
+            "least(item_a, item_b) AS item_a", "greatest(item_a, item_b) AS item_b", "shared"
+        )
 
     def pairs(self, min_baskets: int) -> DataFrame:
-        """Articles ``item_a < item_b`` that share enough baskets, with both their supports."""
-        frequent = self.support.where(F.col("support") >= min_baskets)
-        return with_both_items(materialize(self.groups.pairs(min_baskets)), frequent)
+        """The ``links`` with the supports of both their articles."""
+        return _with_supports(self.links(min_baskets), self.support, min_baskets)
+
+    def sets(self, min_baskets: int, max_size: int) -> DataFrame:
+        """Sorted ``items``, two to ``max_size`` articles, that have ``shared`` enough baskets."""
+        pairs = _with_supports(self.groups.pairs(min_baskets), self.groups.support(), min_baskets)
+        found = frequent_sets(self.groups, pairs, min_baskets, max_size)
+        members = found.selectExpr("items AS numbers", "shared", "explode(items) AS item")
+        return (
+            self._numbers.decode(members, "item")
+            .groupBy("numbers", "shared")
+            .agg(F.sort_array(F.collect_list("item")).alias("items"))
+            .select("items", "shared")
+        )
 
     def with_lift(self, pairs: DataFrame) -> DataFrame:
         """Add how many times more often a pair meets than it would by chance."""
@@ -45,6 +67,10 @@ class Baskets:
         return pairs.withColumn("lift", lift)
 
 
+def _with_supports(pairs: DataFrame, support: DataFrame, min_baskets: int) -> DataFrame:
+    return with_both_items(materialize(pairs), support.where(F.col("support") >= min_baskets))
+
+
 def _as_edges(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("item_a AS src", "item_b AS dst", "shared AS weight")
 
@@ -94,8 +120,7 @@ def articles_bought_together(star: Star, min_baskets: int = 5) -> DataFrame:
 
 def frequent_article_sets(star: Star, min_baskets: int = 10, max_size: int = 4) -> DataFrame:
     """Outfits: sets of two to ``max_size`` articles that enough baskets hold in full."""
-    baskets = Baskets(star)
-    sets = frequent_sets(baskets.groups, baskets.pairs(min_baskets), min_baskets, max_size)
+    sets = Baskets(star).sets(min_baskets, max_size)
     return sets.selectExpr(
         "array_join(items, '|') AS article_ids", "size(items) AS set_size", "shared AS baskets"
     )
@@ -112,7 +137,7 @@ def similar_articles(
 
 def article_centrality(star: Star, min_baskets: int = 5, iterations: int = 20) -> DataFrame:
     """Rank articles by their weighted PageRank in the network of joint purchases."""
-    edges = _as_edges(_basket_groups(star).pairs(min_baskets))
+    edges = _as_edges(Baskets(star).links(min_baskets))
     return graph.pagerank(edges, iterations).withColumnRenamed("node", "article_id")
 
 

@@ -15,11 +15,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import HotKeys, are_few, lookup, shuffle_partitions
+from tillhouse.operators.lookup import HotKeys, are_few, in_large_tasks, lookup, shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
 # The length up to which a group is one array, and the number of chunks above which it is huge.
@@ -73,11 +74,16 @@ class Groups:
         return self.small.count() + large
 
     def support(self) -> DataFrame:
-        """Each ``item`` with the number of groups that hold it, as ``support``."""
-        items = self.small.select(F.explode("members").alias("item"))
+        """Each ``item`` with the number of groups that hold it, as ``support``. Counted once."""
+        return self._support
+
+    @cached_property
+    def _support(self) -> DataFrame:
+        small = in_large_tasks(self.small) if self.is_stored else self.small
+        items = small.select(F.explode("members").alias("item"))
         if self.large is not None:
             items = items.unionByName(self.large.select("item"))
-        return items.groupBy("item").agg(F.count("*").alias("support"))
+        return materialize(items.groupBy("item").agg(F.count("*").alias("support")))
 
     def pairs(self, min_shared: int) -> DataFrame:
         """Items ``item_a < item_b`` that have ``shared`` at least ``min_shared`` groups."""
